@@ -1,0 +1,209 @@
+"""The dense linear algebra that tasks run on one bounded Arrow batch.
+
+Spark decides which vectors meet in a task; these functions only multiply and solve. They travel
+with the task, so executors need NumPy and PyArrow but not this package.
+"""
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores exist only as tiles of at most this many queries by this many candidates.
+_TILE_QUERIES = 512
+_TILE_CANDIDATES = 2048
+
+# Upper bounds are widened by this share, so that rounding errors never prune a true match.
+_MARGIN = 1e-6
+
+# How many of the lowest ids are scanned first. They settle queries whose scores all tie.
+TIE_BREAKERS = 64
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as a matrix of doubles."""
+    values = np.asarray(pc.list_flatten(column), dtype=np.float64)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def lists(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.ListArray:
+    """A list column from the rows of a matrix, or from flat values cut to the given sizes."""
+    sizes = np.full(len(values), values.shape[1]) if sizes is None else sizes
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values.ravel())
+
+
+def polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and directions of vectors. A zero vector stays zero."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return lengths, vectors / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    """Scores as they are compared: rounded half away from zero, or unchanged without decimals."""
+    if decimals is None:
+        return scores
+    return np.trunc(scores * 10.0**decimals + np.copysign(0.5, scores)) / 10.0**decimals
+
+
+def outranks(score, match_id, rival_score, rival_id) -> np.ndarray:
+    """Whether a match goes before its rival: by higher score, then by lower id."""
+    return (score > rival_score) | ((score == rival_score) & (match_id <= rival_id))
+
+
+class Shelf(NamedTuple):
+    """Candidates in scanning order, with the greatest length and lowest id from each place on."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest: np.ndarray
+    lowest: np.ndarray
+    by_id: np.ndarray
+
+
+def shelve(candidates: pa.Table) -> Shelf:
+    """Order candidates for scanning: the tie breakers, then the rest from longest to shortest."""
+    ids, vectors = np.asarray(candidates["match_id"]), matrix(candidates["vector"])
+    lengths = np.linalg.norm(vectors, axis=1)
+    priority = lengths.copy()
+    priority[np.argsort(ids)[:TIE_BREAKERS]] = np.inf
+    order = np.lexsort((ids, -priority))
+    longest = np.maximum.accumulate(lengths[order[::-1]])[::-1]
+    lowest = np.minimum.accumulate(ids[order[::-1]])[::-1]
+    return Shelf(ids[order], vectors[order], longest, lowest, np.argsort(ids[order]))
+
+
+def best_matches(
+    queries: pa.RecordBatch, shelf: Shelf, k: int, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` best candidates that reach its `floor` and are not in its `skip` list."""
+    for offset in range(0, queries.num_rows, _TILE_QUERIES):
+        chunk = queries.slice(offset, _TILE_QUERIES)
+        rows, match_ids, scores = _scan(chunk, shelf, k, decimals)
+        sizes = np.bincount(rows, minlength=chunk.num_rows)
+        found = chunk.select(["query_id", "vector"])
+        found = found.append_column("match_ids", lists(match_ids, sizes))
+        yield found.append_column("scores", lists(scores, sizes))
+
+
+def _scan(queries: pa.RecordBatch, shelf: Shelf, k: int, decimals: int | None):
+    """Score tile by tile. A query stops once no remaining vector is long enough to place."""
+    vectors = matrix(queries["vector"])
+    reach = np.linalg.norm(vectors, axis=1) * (1 + _MARGIN)
+    skip_rows = np.asarray(pc.list_parent_indices(queries["skip"]))
+    skip_ids = np.asarray(pc.list_flatten(queries["skip"]))
+    skip_places = shelf.by_id[np.searchsorted(shelf.ids, skip_ids, sorter=shelf.by_id)]
+    tolerance = 0.0 if decimals is None else 10.0**-decimals
+
+    bar = rounded(np.array(queries["floor"]), decimals)
+    bar_id = np.full(len(vectors), np.iinfo(np.int64).max)
+    rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    stop = 0
+    while (start := stop) < len(shelf.ids):
+        stop = start + min(max(start, 8 * k, 2 * TIE_BREAKERS), _TILE_CANDIDATES)
+        ceiling = rounded(reach * shelf.longest[start], decimals)
+        is_open = outranks(ceiling, shelf.lowest[start], bar, bar_id)
+        active = np.flatnonzero(is_open)
+        if not len(active):
+            break
+        tile = vectors[active] @ shelf.vectors[start:stop].T
+        hidden = (skip_places >= start) & (skip_places < stop) & is_open[skip_rows]
+        tile[np.searchsorted(active, skip_rows[hidden]), skip_places[hidden] - start] = -np.inf
+        if start == 0 and tile.shape[1] > k:
+            kth = rounded(np.partition(tile, -k, axis=1)[:, -k], decimals)
+            bar[active] = np.maximum(bar[active], kth)
+
+        row, place = np.nonzero(tile > np.nextafter(bar[active] - tolerance, -np.inf)[:, None])
+        new_rows, new_ids, new_scores = active[row], shelf.ids[start + place], tile[row, place]
+        wins = outranks(rounded(new_scores, decimals), new_ids, bar[new_rows], bar_id[new_rows])
+        rows, ids = np.r_[rows, new_rows[wins]], np.r_[ids, new_ids[wins]]
+        scores = np.r_[scores, new_scores[wins]]
+
+        order = np.lexsort((ids, -rounded(scores, decimals), rows))
+        standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        kept, last = order[standing < k], order[standing == k - 1]
+        bar[rows[last]], bar_id[rows[last]] = rounded(scores[last], decimals), ids[last]
+        rows, ids, scores = rows[kept], ids[kept], scores[kept]
+    return rows, ids, scores
+
+
+def nearest_axes(batch: pa.RecordBatch, axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add the axis closest to each vector (`cone`), the `angle` to it and the vector's `length`."""
+    for offset in range(0, batch.num_rows, _TILE_QUERIES):
+        chunk = batch.slice(offset, _TILE_QUERIES)
+        lengths, directions = polar(matrix(chunk["vector"]))
+        cosines = directions @ axes.T
+        angles = np.where(lengths > 0, np.arccos(cosines.max(axis=1).clip(-1, 1)), 0.0)
+        chunk = chunk.append_column("cone", pa.array(cosines.argmax(axis=1)))
+        chunk = chunk.append_column("angle", pa.array(angles))
+        yield chunk.append_column("length", pa.array(lengths))
+
+
+def promising_cones(
+    queries: pa.RecordBatch, axes: np.ndarray, cones: pa.Table, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Add the `cones` that could hold a match ahead of each query's `floor` and `floor_id`."""
+    number, width, longest, lowest = (
+        np.asarray(cones[name]) for name in ("cone", "width", "longest", "lowest")
+    )
+    for offset in range(0, queries.num_rows, _TILE_QUERIES):
+        chunk = queries.slice(offset, _TILE_QUERIES)
+        lengths, directions = polar(matrix(chunk["vector"]))
+        gap = np.arccos((directions @ axes[number].T).clip(-1, 1)) - width - _MARGIN
+        ceiling = np.outer(lengths, longest * (1 + _MARGIN)) * np.cos(gap.clip(0, np.pi / 2))
+        floor, floor_id = (np.asarray(chunk[name])[:, None] for name in ("floor", "floor_id"))
+        worth = outranks(rounded(ceiling, decimals), lowest, rounded(floor, decimals), floor_id)
+        yield chunk.append_column("cones", lists(number[np.nonzero(worth)[1]], worth.sum(axis=1)))
+
+
+def solve_block(pairs: pa.Table, fixed: pa.Table, regularisation: float) -> pa.Table:
+    """Solve a block's vectors from its rated pairs and the `fixed` vectors of the other side.
+
+    `needed_by` lists the other side's blocks that use each result. Ids that are `split` over
+    several blocks also get their `sums`, to be added up and solved by `solve_sums`.
+    """
+    ids, first, group = np.unique(np.asarray(pairs["id"]), return_index=True, return_inverse=True)
+    place = np.asarray(pc.index_in(pairs["other_id"], fixed["id"]))
+    other = np.take(matrix(fixed["features"]).T, place, axis=1)
+    count, total, squares = (np.asarray(pairs[name]) for name in ("count", "total", "squares"))
+    weighted = other * count
+    gram = [np.bincount(group, weighted[i] * other[j]) for i, j in zip(*np.triu_indices(len(other)))]
+    moments = [np.bincount(group, total * component) for component in other]
+    sums = np.array([*gram, *moments, np.bincount(group, squares), np.bincount(group, count)]).T
+
+    routes = np.sort(np.asarray(pc.unique(group << 32 | np.asarray(pairs["other_block"]))))
+    needed_by = lists(routes.astype(np.int32), np.bincount(routes >> 32))
+    split = np.asarray(pairs["split"])[first]
+    solved = solve_sums(pa.array(ids), sums, needed_by, len(other), regularisation)
+    return solved.append_column("sums", lists(sums[split], split * sums.shape[1]))
+
+
+def solve_sums(
+    ids: pa.Array, sums: np.ndarray, needed_by: pa.Array, rank: int, regularisation: float
+) -> pa.Table:
+    """Solve one ridge regression per row of normal-equation sums, and give its share of the loss.
+
+    A row holds the upper triangle of Y'Y, then Y'r, r'r and the number of ratings.
+    """
+    upper = np.triu_indices(rank)
+    slot = np.zeros((rank, rank), int)
+    slot[upper] = slot.T[upper] = np.arange(len(upper[0]))
+    gram, moments, squares, count = sums[:, slot], sums[:, -rank - 2 : -2], sums[:, -2], sums[:, -1]
+    ridge = regularisation * count
+    solution = np.linalg.solve(gram + ridge[:, None, None] * np.eye(rank), moments[..., None])[..., 0]
+    own_loss = squares - (solution * moments).sum(axis=1)
+    return pa.table(
+        {
+            "id": ids,
+            "n_ratings": count.astype(np.int64),
+            "features": lists(solution),
+            "squared_error": (own_loss - ridge * (solution**2).sum(axis=1)).clip(0),
+            "loss": own_loss + regularisation * np.trace(gram, axis1=1, axis2=2),
+            "needed_by": needed_by,
+        }
+    )
