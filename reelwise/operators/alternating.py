@@ -37,6 +37,7 @@ class _Side:
     """The rated pairs, partitioned into the blocks in which one side's vectors are solved."""
 
     pairs: DataFrame
+    partitions: int
     has_split_keys: bool
 
     def deliver(self, vectors: DataFrame) -> DataFrame:
@@ -57,6 +58,8 @@ class _Side:
                 ids, sums, needed_by = batch.columns
                 yield from solve_sums(ids, matrix(sums), needed_by, rank, regularisation).to_batches()
 
+        # Vectors are partitioned like the pairs, so that only the vectors move.
+        delivered = delivered.repartitionById(self.partitions, "block")
         blocks = self.pairs.groupBy("block").cogroup(delivered.groupBy("block"))
         solved = blocks.applyInArrow(solve_pairs, f"{_SOLVED}, sums ARRAY<DOUBLE>")
         if not self.has_split_keys:
@@ -115,7 +118,7 @@ def _arrange(ratings: DataFrame, pairs_per_block: int) -> tuple[_Side, _Side]:
         )
         partitions = min(n_blocks, shuffle_partitions(spark))
         rows = rows.repartitionById(partitions, "block").sortWithinPartitions("block")
-        return _Side(rows, has_split_keys[side])
+        return _Side(rows, partitions, has_split_keys[side])
 
     return arranged("user", "item"), arranged("item", "user")
 
