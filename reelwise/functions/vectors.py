@@ -11,3 +11,8 @@ def dot(left: str, right: str, rank: int) -> Column:
     """
     terms = [f"double(`{left}`[{i}]) * double(`{right}`[{i}])" for i in range(rank)]
     return F.expr(" + ".join(["0D", *terms]))
+
+
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    """A vector with each of its `rank` components divided by another column."""
+    return F.array([F.expr(f"double(`{vector}`[{i}]) / `{divisor}`") for i in range(rank)])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.jobs import layout
 from reelwise.operators.parsing import drop_headers, parse_catalog, parse_ratings
 from reelwise.operators.ratings import RATING_COLUMNS, narrow_ids
-from reelwise.runtime import cached, concurrently
+from reelwise.runtime import cached
 from reelwise.sources.files import label_datasets, read_lines
 from reelwise.sources.store import Store, Table
 
@@ -35,12 +35,8 @@ class FileKind:
             *(f"nvl2(reason, {name}, NULL) AS {name}" for name in ("file_name", "line_text")),
         )
         with cached(parsed):
-            good = parsed.where("reason IS NULL").select("dataset", *self.columns)
-            bad = parsed.where("reason IS NOT NULL").drop(*self.columns)
-            accepted, _ = concurrently(
-                lines.sparkSession, lambda: save(self.accepted, good), lambda: save(self.rejected, bad)
-            )
-        return accepted
+            save(self.rejected, parsed.where("reason IS NOT NULL"))
+            return save(self.accepted, parsed.where("reason IS NULL"))
 
 
 RATING_FILES = FileKind(

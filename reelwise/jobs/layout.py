@@ -3,36 +3,55 @@
 from pyspark.sql import DataFrame
 
 from reelwise.operators.ratings import merge_ratings
-from reelwise.sources.store import Table
+from reelwise.sources.store import Table, regrouped
+
+_RATING = "user_id BIGINT, item_id BIGINT, rating DOUBLE"
+_SEQUENCED = f"{_RATING}, seq BIGINT"
+_REJECTED_LINE = "dataset STRING, file_name STRING, line_text STRING, reason STRING"
+_ENTRY = "item_id BIGINT, title STRING, prediction DOUBLE, rating_count BIGINT"
+
+# Tables that grow large are rewritten only after this many additions.
+SELDOM = 1024
 
 # Deliveries: typed rows, and the lines that could not be read.
-DELIVERED_RATINGS = Table("delivered_ratings", max_parts=1024)
-DELIVERED_TITLES = Table("delivered_titles")
-REJECTED_RATING_LINES = Table("rejected_rating_lines")
-REJECTED_CATALOG_LINES = Table("rejected_catalog_lines")
+DELIVERED_RATINGS = Table("delivered_ratings", f"dataset STRING, {_RATING}", max_parts=SELDOM)
+DELIVERED_TITLES = Table("delivered_titles", "dataset STRING, item_id BIGINT, title STRING")
+REJECTED_RATING_LINES = Table("rejected_rating_lines", _REJECTED_LINE)
+REJECTED_CATALOG_LINES = Table("rejected_catalog_lines", _REJECTED_LINE)
 
-# A copy of the ratings with 32-bit ids, and the rows that do not fit.
-NARROW_RATINGS = Table("narrow_ratings")
+# A copy of the ratings with 32-bit ids, and the rows that do not fit, with all their columns.
+NARROW_RATINGS = Table("narrow_ratings", "user_id INT, item_id INT, rating DOUBLE")
 REJECTED_RATINGS = Table("rejected_ratings")
 
-# Ratings with the `seq` of the update that set them. The history is large, so it is seldom
-# rewritten.
-HISTORY = Table("history", merge=merge_ratings, max_parts=1024)
-PROFILES = Table("profiles", merge=merge_ratings)
-LATEST_RATINGS = Table("latest_ratings", merge=merge_ratings)
-REJECTED_UPDATES = Table("rejected_updates", merge=DataFrame.distinct)
-REJECTED_REQUESTS = Table("rejected_requests", merge=DataFrame.distinct)
+# Ratings with the `seq` of the change that set them, and the changes that were refused.
+HISTORY = Table("history", _SEQUENCED, merge=merge_ratings, max_parts=SELDOM)
+PROFILES = Table("profiles", _SEQUENCED, merge=merge_ratings)
+LATEST_RATINGS = Table("latest_ratings", _SEQUENCED, merge=merge_ratings)
+REJECTED_UPDATES = Table(
+    "rejected_updates", f"{_SEQUENCED}, reason STRING", merge=regrouped(DataFrame.distinct)
+)
+REJECTED_REQUESTS = Table(
+    "rejected_requests",
+    "request_id BIGINT, user_id BIGINT, id_text STRING, rating_text STRING, reason STRING",
+    merge=regrouped(DataFrame.distinct),
+)
 
 # One row per movie.
-CATALOG = Table("catalog")
-ITEM_STATS = Table("item_stats", key=("item_id",))
+CATALOG = Table("catalog", "item_id BIGINT, title STRING")
+ITEM_STATS = Table(
+    "item_stats", "item_id BIGINT, rating_count BIGINT, avg_rating DOUBLE", key=("item_id",)
+)
 
-# The model, and the measurements that led to it.
+# The model, in the precision that it was made in, and the measurements that led to it.
 USER_FACTORS = Table("user_factors")
 ITEM_FACTORS = Table("item_factors")
 RANK_SCORES = Table("rank_scores")
 HOLDOUT_SCORE = Table("holdout_score")
 
 # Each user's list, as rows and as JSON documents.
-LISTS = Table("lists", key=("user_id",))
-LIST_DOCUMENTS = Table("list_documents", format="json")
+LISTS = Table("lists", f"user_id BIGINT, position INT, {_ENTRY}", key=("user_id",))
+LIST_DOCUMENTS = Table(
+    "list_documents",
+    f"user_id BIGINT, shown_titles ARRAY<STRING>, recommendations ARRAY<STRUCT<{_ENTRY}>>",
+    format="json",
+)

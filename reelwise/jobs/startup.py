@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise import defaults
 from reelwise.jobs import layout
 from reelwise.jobs.ingest import CATALOG_FILES, RATING_FILES, FileKind, read_datasets
 from reelwise.jobs.models import fit_settings, record_best_rank
 from reelwise.jobs.retraining import retrain_with_profiles
-from reelwise.operators.ratings import single_profile, unsequenced
+from reelwise.operators.ratings import starter_profile, unsequenced
 from reelwise.operators.statistics import eligible_items, item_stats
 from reelwise.operators.tuning import evaluate_holdout
 from reelwise.runtime import concurrently
@@ -29,7 +28,7 @@ def start_up(
     """
     spark = store.spark
     if profiles is None:
-        profiles = single_profile(spark, defaults.ANONYMOUS_USER, defaults.STARTER_PROFILE)
+        profiles = starter_profile(spark)
     rating_files = {"small": f"{small_dir}/ratings*", "complete": f"{complete_dir}/ratings*"}
     with store.publish() as draft:
         delivered, catalog, profiles = concurrently(
@@ -45,9 +44,10 @@ def start_up(
             lambda: draft.write(layout.ITEM_STATS, item_stats(complete)),
             lambda: record_best_rank(draft, delivered.where("dataset = 'small'")),
         )
+        settings = fit_settings(draft)
         holdout, lists = concurrently(
             spark,
-            lambda: draft.write(layout.HOLDOUT_SCORE, evaluate_holdout(history, fit_settings(draft))),
+            lambda: draft.write(layout.HOLDOUT_SCORE, evaluate_holdout(history, settings)),
             lambda: retrain_with_profiles(draft, history, profiles, eligible_items(stats, catalog)),
         )
     score = holdout.first()

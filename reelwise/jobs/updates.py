@@ -14,6 +14,7 @@ from reelwise.operators.ratings import (
     unsequenced,
     unusable,
 )
+from reelwise.operators.relational import lookup
 from reelwise.operators.requests import as_updates
 from reelwise.operators.statistics import item_stats, stat_changes
 from reelwise.runtime import concurrently, materialize
@@ -76,8 +77,8 @@ def refresh_item_stats(store: Store, ratings: DataFrame, updates: DataFrame) ->
         added = upsert(draft, layout.LATEST_RATINGS, updates)
         touched = materialize(added.select("item_id").distinct())
         current = apply_updates(
-            unsequenced(ratings.join(touched, "item_id", "left_semi")),
-            draft.read(layout.LATEST_RATINGS).join(touched, "item_id", "left_semi"),
+            unsequenced(lookup(ratings, touched, "item_id", "left_semi")),
+            lookup(draft.read(layout.LATEST_RATINGS), touched, "item_id", "left_semi"),
         )
         after = draft.add(layout.ITEM_STATS, item_stats(current))
     return stat_changes(before, after)

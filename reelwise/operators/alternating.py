@@ -1,175 +1,50 @@
 """Least squares steps from given vectors: fold-in, warm starts and fits with hot keys.
 
 Spark's own ALS cannot start from stored vectors or report its loss, and it gathers all ratings of
-a user or movie in one task. Here each step is a cogroup of bounded blocks of ratings with the
-vectors that they need. A key with too many ratings for one block is spread over several, and only
-its sums are brought together. The objective is that of Zhou et al. (AAIM 2008): squared error,
-plus each vector's squared length weighted by its number of ratings.
+a user or movie in one task. Here the ratings are partitioned once into bounded blocks, and each
+step cogroups those with the vectors that they need. An id with too many ratings for one block is
+split over several, and only its sums are brought together.
+
+The objective is that of Zhou et al. (AAIM 2008): squared error, plus each vector's squared length
+weighted by its number of ratings.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
-from reelwise.operators.kernels import matrix, solve_block, solve_sums
+from reelwise.kernels.least_squares import pack, solve_block, solve_sums
+from reelwise.limits import Limits
 from reelwise.operators.model import FactorModel, vector_length
-from reelwise.operators.ratings import PAIR
-from reelwise.runtime import cached, concurrently, materialize, shuffle_partitions
-
-PAIRS_PER_BLOCK = 250_000
+from reelwise.operators.relational import lookup
+from reelwise.runtime import concurrently, local_table, map_batches, materialize, shuffle_partitions
 
 _OTHER_SIDE = {"user": "item", "item": "user"}
+_BUNDLES = "block INT, ids ARRAY<BIGINT>, payload BINARY"
 _SOLVED = (
-    "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, "
-    "squared_error DOUBLE, loss DOUBLE, needed_by ARRAY<INT>"
+    "id BIGINT, n_ratings BIGINT, needed_by ARRAY<INT>, features ARRAY<DOUBLE>, "
+    "squared_error DOUBLE, loss DOUBLE"
 )
 
-
-@dataclass(frozen=True)
-class _Side:
-    """The rated pairs, partitioned into the blocks in which one side's vectors are solved."""
-
-    pairs: DataFrame
-    partitions: int
-    has_split_keys: bool
-
-    def deliver(self, vectors: DataFrame) -> DataFrame:
-        """Address the other side's (id, features) to the blocks that need them."""
-        needs = self.pairs.selectExpr("block", "other_id AS id").distinct()
-        return needs.join(vectors.toDF("id", "features"), "id").toDF("id", "block", "features")
-
-    def solve(self, delivered: DataFrame, rank: int, regularisation: float) -> DataFrame:
-        """This side's best vectors, given the other side's."""
-        if regularisation <= 0:
-            raise ValueError("Without positive regularisation the vectors are not unique")
-
-        def solve_pairs(pairs: pa.Table, fixed: pa.Table) -> pa.Table:
-            return solve_block(pairs, fixed, regularisation)
-
-        def solve_totals(batches):
-            for batch in batches:
-                ids, sums, needed_by = batch.columns
-                yield from solve_sums(ids, matrix(sums), needed_by, rank, regularisation).to_batches()
-
-        # Vectors are partitioned like the pairs, so that only the vectors move.
-        delivered = delivered.repartitionById(self.partitions, "block")
-        blocks = self.pairs.groupBy("block").cogroup(delivered.groupBy("block"))
-        solved = blocks.applyInArrow(solve_pairs, f"{_SOLVED}, sums ARRAY<DOUBLE>")
-        if not self.has_split_keys:
-            return solved.drop("sums")
-
-        solved = solved.checkpoint()
-        sums = ", ".join(f"sum(sums[{i}])" for i in range(rank * (rank + 3) // 2 + 2))
-        totals = (
-            solved.where("size(sums) > 0")
-            .groupBy("id")
-            .agg(F.expr(f"array({sums})"), F.array_distinct(F.flatten(F.collect_list("needed_by"))))
-            .toDF("id", "sums", "needed_by")
-        )
-        whole = solved.where("size(sums) = 0").drop("sums")
-        return whole.union(totals.mapInArrow(solve_totals, _SOLVED))
-
-
-def _arrange(ratings: DataFrame, pairs_per_block: int) -> tuple[_Side, _Side]:
-    """Reduce ratings to one row per pair, and give each pair a user block and a movie block."""
-    spark = ratings.sparkSession
-    pairs = materialize(
-        ratings.groupBy(PAIR).agg(
-            F.count("*").alias("count"),
-            F.sum("rating").alias("total"),
-            F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-        )
-    )
-    n_pairs = pairs.count()
-    n_blocks = max(math.ceil(n_pairs / pairs_per_block), spark.sparkContext.defaultParallelism)
-
-    has_split_keys = {}
-    placed = pairs
-    for side, other in _OTHER_SIDE.items():
-        heavy = _heavy_keys(pairs, side, pairs_per_block) if n_pairs > pairs_per_block else None
-        has_split_keys[side] = heavy is not None
-        if heavy is None:
-            placed = placed.withColumn("pieces", F.lit(1))
-        else:
-            placed = placed.join(heavy, f"{side}_id", "left").fillna({"pieces": 1})
-        # A piece takes whole blocks of the other side, which keeps the lists of blocks short.
-        piece = f"pmod(xxhash64({other}_id), {n_blocks}) % pieces"
-        block = f"int((pmod(xxhash64({side}_id), {n_blocks}) + {piece}) % {n_blocks})"
-        placed = placed.selectExpr("*", f"{block} AS {side}_block", f"pieces > 1 AS {side}_split")
-        placed = placed.drop("pieces")
-
-    def arranged(side: str, other: str) -> _Side:
-        rows = placed.selectExpr(
-            f"{side}_block AS block",
-            f"{side}_id AS id",
-            f"{side}_split AS split",
-            f"{other}_id AS other_id",
-            f"{other}_block AS other_block",
-            "count",
-            "total",
-            "squares",
-        )
-        partitions = min(n_blocks, shuffle_partitions(spark))
-        rows = rows.repartitionById(partitions, "block").sortWithinPartitions("block")
-        return _Side(rows, partitions, has_split_keys[side])
-
-    return arranged("user", "item"), arranged("item", "user")
-
-
-def _heavy_keys(pairs: DataFrame, side: str, pairs_per_block: int) -> DataFrame | None:
-    """The keys that need more than one block, with their number of `pieces`; None without any."""
-    pieces = F.ceil(F.count("*") / pairs_per_block).alias("pieces")
-    heavy = materialize(pairs.groupBy(f"{side}_id").agg(pieces).where("pieces > 1"))
-    return None if heavy.isEmpty() else heavy
-
-
-def _forward(solved: DataFrame) -> DataFrame:
-    return solved.selectExpr("id", "explode(needed_by) AS block", "features")
-
-
-def _vectors(solved: DataFrame, side: str) -> DataFrame:
-    return solved.selectExpr(f"id AS {side}_id", "n_ratings", "features")
-
-
-def _alternate(
-    ratings: DataFrame, items: DataFrame, regularisation: float, pairs_per_block: int
-) -> Iterator[tuple[FactorModel, DataFrame]]:
-    """Yield the model after each iteration, with the solved movies, which carry the loss.
-
-    The movies are checkpointed every time, so a lost executor costs one iteration at most.
-    """
-    rank, start = vector_length(items), items.select("item_id", "features")
-    by_user, by_item = _arrange(ratings.join(start, "item_id", "left_semi"), pairs_per_block)
-    with cached(by_user.pairs), cached(by_item.pairs):
-        concurrently(ratings.sparkSession, by_user.pairs.count, by_item.pairs.count)
-        delivered = by_user.deliver(start)
-        while True:
-            users = by_user.solve(delivered, rank, regularisation)
-            movies = by_item.solve(_forward(users), rank, regularisation).checkpoint()
-            yield FactorModel(_vectors(users, "user"), _vectors(movies, "item"), rank), movies
-            delivered = _forward(movies)
+# A lost executor costs at most this many iterations.
+_CHECKPOINT_INTERVAL = 5
 
 
 def fold_in(
-    ratings: DataFrame,
-    items: DataFrame,
-    regularisation: float = defaults.REGULARISATION,
-    pairs_per_block: int = PAIRS_PER_BLOCK,
+    ratings: DataFrame, items: DataFrame, regularisation: float = defaults.REGULARISATION
 ) -> DataFrame:
     """Each user's best vector for fixed movie vectors: `user_id`, `n_ratings` and `features`.
 
     Ratings of movies without a vector are ignored.
     """
-    fixed = items.select("item_id", "features")
-    by_user, _ = _arrange(ratings.join(fixed, "item_id", "left_semi"), pairs_per_block)
-    solved = by_user.solve(by_user.deliver(fixed), vector_length(items), regularisation)
+    blocks = RatingBlocks(_of_movies(ratings, items))
+    solved = blocks.by_user.solve(blocks.send(items), vector_length(items), regularisation)
     return _vectors(solved, "user")
 
 
@@ -178,15 +53,13 @@ def refine(
     items: DataFrame,
     iterations: int = defaults.ITERATIONS,
     regularisation: float = defaults.REGULARISATION,
-    pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> FactorModel:
     """Fit from given movie vectors. An iteration solves all users and then all movies.
 
     Ratings of movies without a starting vector are ignored.
     """
-    with closing(_alternate(ratings, items, regularisation, pairs_per_block)) as steps:
-        model, _ = next(islice(steps, iterations - 1, None))
-    return model
+    with RatingBlocks(_of_movies(ratings, items)) as blocks:
+        return blocks.fit(items, vector_length(items), iterations, regularisation)
 
 
 def converge(
@@ -195,21 +68,214 @@ def converge(
     tolerance: float = 1e-4,
     max_iterations: int = 30,
     regularisation: float = defaults.REGULARISATION,
-    pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> tuple[FactorModel, DataFrame]:
     """Like `refine`, but stop once an iteration lowers the loss by at most a `tolerance` share.
 
     Also returns each `iteration` with its `loss` and `rmse`.
     """
-    history = []
-    with closing(_alternate(ratings, items, regularisation, pairs_per_block)) as steps:
-        for iteration, (model, movies) in enumerate(islice(steps, max_iterations), start=1):
+    _require_iterations(max_iterations)
+    rank, trace, previous = vector_length(items), [], None
+    with RatingBlocks(_of_movies(ratings, items)) as blocks:
+        bundles = blocks.send(items)
+        for iteration in range(1, max_iterations + 1):
+            last_input = bundles
+            from_users = blocks.by_user.relay(bundles, rank, regularisation)
+            movies = blocks.by_item.solve(from_users, rank, regularisation).checkpoint()
             totals = movies.selectExpr("sum(loss)", "sqrt(sum(squared_error) / sum(n_ratings))")
             loss, rmse = totals.first()
             if loss is None:
                 break
-            history.append((iteration, loss, rmse))
-            if iteration > 1 and history[-2][1] - loss <= tolerance * history[-2][1]:
+            trace.append((iteration, loss, rmse))
+            if previous is not None and previous - loss <= tolerance * previous:
                 break
-    schema = "iteration INT, loss DOUBLE, rmse DOUBLE"
-    return model, ratings.sparkSession.createDataFrame(history, schema)
+            previous, bundles = loss, _bundled(movies)
+        users = blocks.by_user.solve(last_input, rank, regularisation)
+    report = local_table(ratings.sparkSession, trace, "iteration INT, loss DOUBLE, rmse DOUBLE")
+    return FactorModel(_vectors(users, "user"), _vectors(movies, "item"), rank), report
+
+
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """The `n_ratings` of each `id` on each `side`, 'user' or 'item', from one pass."""
+    sides = ratings.selectExpr(
+        "stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)"
+    )
+    return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+
+
+class RatingBlocks:
+    """Usable ratings in bounded blocks, once by user and once by movie.
+
+    Used as a context manager, it keeps both arrangements cached for repeated steps. `counts` is
+    the result of `rating_counts`, if the caller has it already.
+    """
+
+    def __init__(self, ratings: DataFrame, counts: DataFrame | None = None):
+        spark = ratings.sparkSession
+        counts = rating_counts(ratings) if counts is None else counts
+        block_size = Limits.of(spark).ratings_per_block
+        ids = counts.withColumn("pieces", F.ceil(F.col("n_ratings") / (block_size // 2)))
+        sides = ids.groupBy("side").agg(F.sum("n_ratings"), F.max("pieces")).collect()
+        split_sides = [side for side, _, pieces in sides if pieces > 1]
+        full_blocks = sides[0][1] / block_size if sides else 0
+
+        # Small inputs get smaller blocks, to use more cores; every partition gets equally many.
+        partitions = min(int(10 * full_blocks) + 1, shuffle_partitions(spark))
+        n_blocks = partitions * max(math.ceil(full_blocks / partitions), 1)
+        heavy = materialize(ids.where("pieces > 1")) if split_sides else None
+        pieces = {side: heavy.where(F.col("side") == side) for side in split_sides}
+        placed = _place(ratings, n_blocks, pieces)
+        self.by_user, self.by_item = (
+            _Side(_gather(placed, side, partitions), partitions, side in split_sides)
+            for side in ("user", "item")
+        )
+
+    def __enter__(self) -> "RatingBlocks":
+        tables = self.by_user.rated.persist(), self.by_item.rated.persist()
+        # Only once a cache is filled does Spark rely on its partitioning instead of shuffling it.
+        concurrently(tables[0].sparkSession, *(table.count for table in tables))
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.by_user.rated.unpersist()
+        self.by_item.rated.unpersist()
+
+    def send(self, items: DataFrame) -> DataFrame:
+        """Bundle given movie vectors for the blocks of users that need them."""
+        vectors = items.selectExpr("item_id AS id", "features")
+        return _bundled(self.by_item.rated.select("id", "needed_by").join(vectors, "id"))
+
+    def fit(
+        self, start: DataFrame, rank: int, iterations: int, regularisation: float
+    ) -> FactorModel:
+        """Alternate from the `start` vectors, which must cover every rated movie."""
+        _require_iterations(iterations)
+        bundles = self.send(start)
+        for iteration in range(1, iterations):
+            bundles = self.by_user.relay(bundles, rank, regularisation)
+            if iteration % _CHECKPOINT_INTERVAL or self.by_item.has_split_ids:
+                bundles = self.by_item.relay(bundles, rank, regularisation)
+            else:
+                bundles = _bundled(self.by_item.solve(bundles, rank, regularisation).checkpoint())
+        users = materialize(self.by_user.solve(bundles, rank, regularisation))
+        movies = self.by_item.solve(_bundled(users), rank, regularisation)
+        return FactorModel(_vectors(users, "user"), materialize(_vectors(movies, "item")), rank)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """One side's ids with their ratings, partitioned by the block in which they are solved."""
+
+    rated: DataFrame
+    partitions: int
+    has_split_ids: bool
+
+    def relay(self, bundles: DataFrame, rank: int, regularisation: float) -> DataFrame:
+        """Like `solve`, but return the vectors bundled for the other side."""
+        if self.has_split_ids:
+            return _bundled(self.solve(bundles, rank, regularisation))
+
+        def bundle(solved: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(pack(solved))
+
+        return self._solve_blocks(bundles, regularisation, bundle, _BUNDLES)
+
+    def solve(self, bundles: DataFrame, rank: int, regularisation: float) -> DataFrame:
+        """This side's best vectors, given bundles of the other side's."""
+        schema = f"{_SOLVED}, squares DOUBLE, sums ARRAY<DOUBLE>"
+        solved = self._solve_blocks(bundles, regularisation, lambda block: block, schema)
+        if not self.has_split_ids:
+            return solved.drop("squares", "sums")
+
+        solved = solved.checkpoint()
+        sums = ", ".join(f"sum(sums[{i}])" for i in range(rank * (rank + 3) // 2))
+        totals = (
+            solved.where("size(sums) > 0")
+            .groupBy("id")
+            .agg(
+                F.sum("n_ratings").alias("n_ratings"),
+                F.sum("squares").alias("squares"),
+                F.expr(f"array({sums}) AS sums"),
+                F.flatten(F.collect_list("needed_by")).alias("needed_by"),
+            )
+        )
+        finish = partial(solve_sums, rank=rank, regularisation=regularisation)
+        whole = solved.where("size(sums) = 0").drop("squares", "sums")
+        return whole.union(map_batches(totals, finish, _SOLVED))
+
+    def _solve_blocks(
+        self,
+        bundles: DataFrame,
+        regularisation: float,
+        finish: Callable[[pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        if regularisation <= 0:
+            raise ValueError("Without positive regularisation the vectors are not unique")
+        # The bundles are partitioned like the ratings, so that only the bundles move.
+        delivered = bundles.repartitionById(self.partitions, "block")
+        blocks = self.rated.groupBy("block").cogroup(delivered.groupBy("block"))
+        return blocks.applyInArrow(
+            lambda rated, received: finish(solve_block(rated, received, regularisation)), schema
+        )
+
+
+def _bundled(vectors: DataFrame) -> DataFrame:
+    return map_batches(vectors.select("id", "needed_by", "features"), pack, _BUNDLES)
+
+
+def _place(ratings: DataFrame, n_blocks: int, pieces: dict[str, DataFrame]) -> DataFrame:
+    """Give each rating its block on both sides. `pieces` has the ids to split, by side."""
+    placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
+    for side, other in _OTHER_SIDE.items():
+        if side in pieces:
+            heavy = pieces[side].selectExpr(f"id AS {side}_id", "pieces")
+            placed = lookup(placed, heavy, f"{side}_id", "left", ratings).fillna({"pieces": 1})
+        else:
+            placed = placed.withColumn("pieces", F.lit(1))
+        # A piece takes whole blocks of the other side, so its pieces name each of those once.
+        piece = f"pmod(xxhash64({other}_id), {n_blocks}) % pieces"
+        block = f"int((pmod(xxhash64({side}_id), {n_blocks}) + {piece}) % {n_blocks})"
+        placed = placed.selectExpr("*", f"{block} AS {side}_block", f"pieces > 1 AS {side}_split")
+        placed = placed.drop("pieces")
+
+    keys = placed.drop("rating").columns
+    measures = "1L AS count", "rating AS total", "rating * rating AS squares"
+    placed = placed.selectExpr(*keys, *measures)
+    if len(pieces) < 2:
+        return placed
+    # Repeats of one pair share a block. They can be many only if both ids are split: sum those up.
+    both = F.col("user_split") & F.col("item_split")
+    summed = placed.where(both).groupBy(keys).sum("count", "total", "squares")
+    return placed.where(~both).union(summed)
+
+
+def _gather(placed: DataFrame, side: str, partitions: int) -> DataFrame:
+    """One row per block and id, listing its ratings there: about half a block at most."""
+    other = _OTHER_SIDE[side]
+    renamed = placed.withColumnsRenamed({f"{side}_{key}": key for key in ("block", "id", "split")})
+    return (
+        renamed.repartitionById(partitions, "block")
+        .groupBy("id", "block", "split")
+        .agg(
+            F.sum("count").alias("n_ratings"),
+            F.sum("squares").alias("squares"),
+            F.collect_list(f"{other}_id").alias("other_ids"),
+            F.collect_list("count").alias("counts"),
+            F.collect_list("total").alias("totals"),
+            F.collect_set(f"{other}_block").alias("needed_by"),
+        )
+        .sortWithinPartitions("block")
+    )
+
+
+def _of_movies(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    return lookup(ratings, items.select("item_id"), "item_id", "left_semi")
+
+
+def _vectors(solved: DataFrame, side: str) -> DataFrame:
+    return solved.selectExpr(f"id AS {side}_id", "n_ratings", "features")
+
+
+def _require_iterations(iterations: int) -> None:
+    if iterations < 1:
+        raise ValueError(f"A fit needs at least one iteration, not {iterations}")

@@ -2,21 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import is_finite
 from reelwise.functions.vectors import dot
+from reelwise.operators.relational import lookup
 
 
 class InvalidModelError(ValueError):
     """The vectors cannot be used for scoring."""
 
 
-def vector_length(vectors: DataFrame) -> int:
-    """The number of components in a table's first `features`, or 0 if it has no rows."""
-    first = vectors.select("features").first()
-    return len(first.features or []) if first else 0
+def vector_length(vectors: DataFrame, column: str = "features") -> int:
+    """The number of components in a table's first vector, or 0 if it has no rows."""
+    first = vectors.select(column).first()
+    return len(first[column] or []) if first else 0
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,22 @@ class FactorModel:
         """Wrap two tables of vectors, taking the rank from the first vector found."""
         return cls(users, items, vector_length(items) or vector_length(users))
 
+    def user_features(self) -> DataFrame:
+        """`user_id` and `user_features`."""
+        return self.users.selectExpr("user_id", "features AS user_features")
+
+    def item_features(self) -> DataFrame:
+        """`item_id` and `item_features`."""
+        return self.items.selectExpr("item_id", "features AS item_features")
+
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add `item_features` and `user_features` to rows that have both ids.
+        """Add `item_features` and `user_features` to rows that have both ids."""
+        with_items = lookup(pairs, self.item_features(), "item_id", how)
+        return lookup(with_items, self.user_features(), "user_id", how, skewed_like=pairs)
 
-        These are plain lookups: Spark broadcasts a side while it is small, and otherwise splits
-        the partitions of hot users and movies adaptively.
-        """
-        items = self.items.selectExpr("item_id", "features AS item_features")
-        users = self.users.selectExpr("user_id", "features AS user_features")
-        return pairs.join(items, "item_id", how).join(users, "user_id", how)
+    def prediction(self) -> Column:
+        """The dot product of a row's two vectors, or null if it lacks one."""
+        return dot("user_features", "item_features", max(self.rank, 1))
 
     def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add the unclipped `prediction` to each row.
@@ -48,8 +56,7 @@ class FactorModel:
         Rows whose user or movie has no vector are left out, or kept with a null prediction.
         """
         joined = self.with_vectors(pairs, "left" if keep_unscored else "inner")
-        prediction = dot("user_features", "item_features", max(self.rank, 1))
-        return joined.select(*pairs.columns, prediction.alias("prediction"))
+        return joined.select(*pairs.columns, self.prediction().alias("prediction"))
 
     def vectors(self) -> DataFrame:
         """Both sides in one table, keyed by `side` ('user' or 'item') and `id`."""

@@ -1,47 +1,24 @@
 """Exact top-k by dot product between two tables of vectors, without forming their pairs.
 
-High dot products need long vectors. So the longest candidates, up to a fixed number, form a
-*head* that is broadcast and scanned by every query; a small table is all head. The other
-candidates, the *tail*, stay distributed, grouped by direction into cones. A query is shuffled
-only to the cones whose angle and length bound could beat its k-th match in the head.
-
-The bounds follow LEMP (Teflioudi et al., SIGMOD 2015) and cone trees (Ram and Gray, KDD 2012).
+High dot products need long vectors. So the longest candidates, up to a fixed number, form a *head*
+that is broadcast, and each query scans it until the remaining vectors are too short to place. A
+small table is all head. Any other candidates stay distributed, in a `ConeIndex`.
 """
 
-import math
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import random_fraction
-from reelwise.operators.kernels import (
-    TIE_BREAKERS,
-    Shelf,
-    best_matches,
-    matrix,
-    nearest_axes,
-    polar,
-    promising_cones,
-    shelve,
-)
-from reelwise.operators.relational import top_per_group
-from reelwise.runtime import materialize, shuffle_partitions
-
-_FOUND = "query_id BIGINT, vector ARRAY<DOUBLE>, match_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-_NO_FLOOR = float("-inf")
+from reelwise.functions.vectors import dot
+from reelwise.kernels.scoring import TIE_BREAKERS, Shelf, best_matches, shelve
+from reelwise.limits import Limits
+from reelwise.operators.cones import FOUND, NO_FLOOR, ConeIndex, match_rows
+from reelwise.operators.model import vector_length
+from reelwise.operators.relational import hot_keys
+from reelwise.runtime import map_batches, materialize, shuffle_partitions
 
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """Bounds on what is broadcast or held by one task. Exact results do not depend on them."""
-
-    head_size: int = 100_000
-    max_cones: int = 8192
-    cell_size: int = 16_384
-    queries_per_task: int = 16_384
+# Lengths are told apart in steps of about 1%, so doubles allow at most some 70,000 bands.
+_BANDS_PER_DOUBLING = 32
 
 
 class VectorIndex:
@@ -50,19 +27,20 @@ class VectorIndex:
     The candidates are read more than once, so pass a stored or materialized table.
     """
 
-    def __init__(self, candidates: DataFrame, limits: SearchLimits = SearchLimits()):
-        self.limits = limits
+    def __init__(self, candidates: DataFrame):
+        spark = candidates.sparkSession
+        limit = Limits.of(spark).broadcast_vectors
         self.candidates = as_vectors(candidates, "match_id")
         self.size = self.candidates.count()
         head, self._tail = self.candidates, None
-        if self.size > limits.head_size:
-            head = materialize(_longest(self.candidates, limits.head_size))
+        if self.size > limit:
+            placed = _with_place(self.candidates)
+            head = materialize(_head(placed, limit))
+            rest = placed.join(F.broadcast(head.select("match_id")), "match_id", "left_anti")
+            self._tail = ConeIndex(rest, self.size - limit)
         self._head_ids = F.broadcast(head.select("match_id"))
         # A plain tuple, so that executors can unpickle it without this package.
-        self._shelf = candidates.sparkSession.sparkContext.broadcast(tuple(shelve(head.toArrow())))
-        if self.size > limits.head_size:
-            tail = self.candidates.join(self._head_ids, "match_id", "left_anti")
-            self._tail = _Tail(tail, self.size - limits.head_size, limits)
+        self._shelf = spark.sparkContext.broadcast(tuple(shelve(head.toArrow())))
 
     def search(
         self,
@@ -80,118 +58,31 @@ class VectorIndex:
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
         shelf, partitions = self._shelf, shuffle_partitions(queries.sparkSession)
-        queries = as_vectors(queries, "query_id").withColumn("floor", F.lit(_NO_FLOOR))
+        queries = as_vectors(queries, "query_id").withColumn("floor", F.lit(NO_FLOOR))
         excluded = as_exclusions(excluded, queries)
-        in_head = excluded.join(self._head_ids, "match_id", "left_semi").distinct()
-        skips = _skip_lists(in_head.repartition(partitions, "query_id"), ["query_id"])
-
-        def scan_head(batches):
-            for batch in batches:
-                yield from best_matches(batch, Shelf(*shelf.value), k, decimals)
-
-        ready = queries.repartition(partitions, "query_id").join(skips, "query_id", "left")
-        found = ready.mapInArrow(scan_head, _FOUND)
-        if self._tail:
-            return self._tail.improve(found, excluded, k, decimals)
-        return match_rows(found)
-
-
-class _Tail:
-    """Candidates outside the head, in cones. Crowded cones are cut into several cells."""
-
-    def __init__(self, candidates: DataFrame, size: int, limits: SearchLimits):
-        self.limits = limits
-        self.n_cones = min(math.ceil(4 * size / limits.cell_size), limits.max_cones)
-        self.axes = directions(draw(candidates, "match_id", self.n_cones, size))
-        placed = materialize(assign_cones(candidates, self.axes))
-        cones = materialize(
-            placed.groupBy("cone").agg(
-                F.max("angle").alias("width"),
-                F.max("length").alias("longest"),
-                F.min("match_id").alias("lowest"),
-                F.ceil(F.count("*") / limits.cell_size).alias("cells"),
-            )
-        )
-        self.bounds = cones.toArrow()
-        self.cell_counts = F.broadcast(cones.select("cone", "cells"))
-        cell = self._cell(F.pmod(F.xxhash64("match_id"), "cells"))
-        self.members = placed.join(self.cell_counts, "cone").select(cell, "match_id", "vector")
-
-    def improve(
-        self, found: DataFrame, excluded: DataFrame, k: int, decimals: int | None
-    ) -> DataFrame:
-        """Merge the matches found in the head with any better ones in the tail."""
-        axes, bounds = self.axes, self.bounds
-
-        def route(batches):
-            for batch in batches:
-                yield from promising_cones(batch, axes, bounds, decimals)
-
-        with_floor = found.withColumns(
-            {
-                "floor": F.coalesce(F.get("scores", k - 1), F.lit(_NO_FLOOR)),
-                "floor_id": F.zeroifnull(F.get("match_ids", k - 1)),
-            }
+        ready = (
+            queries.repartition(partitions, "query_id")
+            .join(self._head_skips(excluded, partitions), "query_id", "left")
+            .sortWithinPartitions("query_id")
         )
-        schema = f"{_FOUND}, floor DOUBLE, floor_id BIGINT, cones ARRAY<BIGINT>"
-        routed = materialize(with_floor.mapInArrow(route, schema))
-        visits = (
-            routed.select("query_id", "vector", "floor", F.explode("cones").alias("cone"))
-            .join(self.cell_counts, "cone")
-            .withColumn("piece", _each_of("cells"))
-            .select(self._cell(F.col("piece")), "query_id", "vector", "floor")
+        found = map_batches(
+            ready, lambda batch: best_matches(batch, Shelf(*shelf.value), k, decimals), FOUND
         )
-        in_tail = excluded.distinct().join(self.members.drop("vector"), "match_id")
-        rivals = search_cells(visits, self.members, in_tail, k, decimals, self.limits)
-
-        contested = match_rows(routed.where("size(cones) > 0")).union(match_rows(rivals))
-        score = F.col("score") if decimals is None else F.round("score", decimals)
-        merged = top_per_group(contested, "query_id", [score.desc(), "match_id"], k)
-        return match_rows(routed.where("size(cones) = 0")).unionByName(merged)
-
-    def _cell(self, piece: Column) -> Column:
-        return (F.col("cone") + piece * self.n_cones).alias("cell")
-
-
-def search_cells(
-    visits: DataFrame,
-    members: DataFrame,
-    excluded: DataFrame,
-    k: int,
-    decimals: int | None,
-    limits: SearchLimits,
-) -> DataFrame:
-    """Find each visiting query's best matches among the members of the `cell` that it visits.
-
-    Cells must be bounded in size. A popular cell is copied once per `queries_per_task` visits, so
-    both sides of every task are bounded.
-    """
-    copies = F.ceil(F.count("*") / limits.queries_per_task).alias("copies")
-    demand = materialize(visits.groupBy("cell").agg(copies))
-    keys = ["cell", "query_id"]
-    asking = (
-        visits.join(demand, "cell")
-        .join(_skip_lists(excluded, keys), keys, "left")
-        .withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies"))
-    )
-    offered = members.join(demand, "cell").select("cell", "match_id", "vector", "copies")
-    offered = offered.withColumn("copy", _each_of("copies")).drop("copies")
-
-    def scan_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        shelf = shelve(candidates)
-        found = [
-            part for batch in queries.to_batches() for part in best_matches(batch, shelf, k, decimals)
-        ]
-        return pa.Table.from_batches(found) if found else pa.table({})
-
-    grouped = asking.groupBy("cell", "copy").cogroup(offered.groupBy("cell", "copy"))
-    return grouped.applyInArrow(scan_cell, _FOUND)
+        return self._tail.improve(found, excluded, k, decimals) if self._tail else match_rows(found)
+
+    def _head_skips(self, excluded: DataFrame, partitions: int) -> DataFrame:
+        """Each query's exclusions within the head, which bounds the length of its `skip` list."""
+        in_head = excluded.join(self._head_ids, "match_id", "left_semi")
+        if hot_keys(excluded, ["query_id"]):
+            in_head = in_head.distinct()
+        by_query = in_head.repartition(partitions, "query_id").groupBy("query_id")
+        return by_query.agg(F.collect_set("match_id").alias("skip"))
 
 
 def as_vectors(rows: DataFrame, id_name: str) -> DataFrame:
     """Give a table of (id, vector) the names and types that searches use."""
     named = rows.toDF(id_name, "vector")
-    return named.select(F.col(id_name).cast("bigint"), F.col("vector").cast("array<double>"))
+    return named.selectExpr(f"bigint({id_name})", "CAST(vector AS ARRAY<DOUBLE>)")
 
 
 def as_exclusions(excluded: DataFrame | None, queries: DataFrame) -> DataFrame:
@@ -201,53 +92,21 @@ def as_exclusions(excluded: DataFrame | None, queries: DataFrame) -> DataFrame:
     return excluded.toDF("query_id", "match_id")
 
 
-def match_rows(found: DataFrame) -> DataFrame:
-    """One row per match, from one row per query."""
-    entries = found.selectExpr("query_id", "posexplode(arrays_zip(match_ids, scores))")
-    return entries.selectExpr(
-        "query_id", "pos + 1 AS position", "col.match_ids AS match_id", "col.scores AS score"
-    )
-
-
-def draw(rows: DataFrame, id_name: str, n: int, total: int, purpose: str = "axes") -> DataFrame:
-    """A repeatable random choice of at most `n` rows from a table of at least `total`."""
-    chance = random_fraction(0, purpose, id_name)
-    return rows.where(chance < (2 * n + 50) / total).orderBy(chance, id_name).limit(n)
-
-
-def directions(sample: DataFrame) -> np.ndarray:
-    """The unit vectors of a sample from `draw`."""
-    return polar(matrix(sample.toArrow()["vector"]))[1]
-
-
-def assign_cones(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
-    """Add the number of the closest axis (`cone`), the `angle` to it and the vector's `length`."""
-
-    def assign(batches):
-        for batch in batches:
-            yield from nearest_axes(batch, axes)
-
-    schema = f"{vectors.schema.toDDL()}, cone BIGINT, angle DOUBLE, length DOUBLE"
-    return vectors.mapInArrow(assign, schema)
-
-
-def _longest(candidates: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` candidates: the lowest ids, and the longest vectors judging by a sample."""
-    lowest = candidates.orderBy("match_id").limit(min(TIE_BREAKERS, limit // 2))
-    room = limit - min(TIE_BREAKERS, limit // 2)
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda partial, x: partial + x * x)
-    sampled = min(room, 1000)
-    sample = candidates.where(random_fraction(0, "length", "match_id") < sampled / room)
-    top = sample.select(squared_length.alias("size")).orderBy(F.desc("size"))
-    cutoff = top.limit(math.ceil(0.9 * sampled)).agg(F.min("size")).first()[0] or 0.0
-    longest = candidates.where(squared_length >= cutoff).limit(room)
-    return lowest.union(longest).dropDuplicates(["match_id"])
-
-
-def _skip_lists(excluded: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather distinct exclusions. A list is no longer than the head or cell that it refers to."""
-    return excluded.groupBy(keys).agg(F.collect_list("match_id").alias("skip"))
-
-
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _with_place(candidates: DataFrame) -> DataFrame:
+    """Add each vector's approximate `place` by falling length, from a histogram and not a sort."""
+    squared_length = dot("vector", "vector", vector_length(candidates, "vector"))
+    band = F.floor(F.log2(squared_length + 1e-300) * _BANDS_PER_DOUBLING)
+    banded = candidates.withColumn("band", band)
+    end = F.sum("count").over(Window.orderBy(F.desc("band")))
+    histogram = materialize(banded.groupBy("band").count().withColumn("end", end))
+    place = F.col("end") - F.col("count") * random_fraction(0, "place", "match_id")
+    placed = banded.join(F.broadcast(histogram), "band")
+    return placed.select("match_id", "vector", place.alias("place"))
+
+
+def _head(placed: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` candidates: the lowest ids, which win ties, and the longest vectors."""
+    n_lowest = min(TIE_BREAKERS, limit // 2)
+    lowest = placed.orderBy("match_id").limit(n_lowest)
+    longest = placed.where(F.col("place") <= 0.95 * (limit - n_lowest)).limit(limit - n_lowest)
+    return lowest.union(longest).drop("place").dropDuplicates(["match_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import leading_decimal, leading_integer
 from reelwise.functions.text import shown_title
 from reelwise.operators.ratings import defect
+from reelwise.operators.relational import lookup
 from reelwise.runtime import materialize
 from reelwise.sources.files import opening_lines
 
@@ -19,9 +20,9 @@ _QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"(?:,|\z)'
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add `is_header`. The join key includes the text, so one huge file is no hot key."""
+    """Add `is_header`. The join key includes the text, so that one huge file is no hot key."""
     headers = materialize(opening_lines(lines)).withColumn("is_header", F.lit(True))
-    return lines.join(headers, ["file_name", "line_text"], "left").fillna({"is_header": False})
+    return lookup(lines, headers, ["file_name", "line_text"], "left").fillna({"is_header": False})
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:

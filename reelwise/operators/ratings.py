@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise import defaults
 from reelwise.functions.numbers import is_finite
-from reelwise.runtime import materialize
+from reelwise.operators.relational import lookup
+from reelwise.runtime import local_table, materialize
 
 PAIR = ["user_id", "item_id"]
 RATING_COLUMNS = [*PAIR, "rating"]
@@ -60,7 +62,12 @@ def profile_ratings(profiles: DataFrame, scale: float = 1.0) -> DataFrame:
 def single_profile(spark: SparkSession, user_id: int, stars: Mapping[int, float]) -> DataFrame:
     """One user's mapping from movie to stars, as ratings."""
     rows = [(user_id, item_id, float(rating)) for item_id, rating in stars.items()]
-    return spark.createDataFrame(rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    return local_table(spark, rows, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+
+
+def starter_profile(spark: SparkSession) -> DataFrame:
+    """The ratings with which the anonymous account starts."""
+    return single_profile(spark, defaults.ANONYMOUS_USER, defaults.STARTER_PROFILE)
 
 
 def append_profiles(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -81,20 +88,21 @@ def latest_ratings(updates: DataFrame) -> DataFrame:
     return usable(updates).groupBy(PAIR).agg(*newest)
 
 
-def merge_ratings(rows: DataFrame) -> DataFrame:
-    """Resolve a table together with batches of `latest_ratings`: the highest `seq` wins.
+def merge_ratings(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Resolve stored ratings together with usable changes: each pair's highest `seq` wins.
 
-    A pair that was never updated keeps all its rows. Those are the bulk of the table; they are
-    only filtered, and are not shuffled while the updates are few.
+    A pair without changes keeps all its rows. Those are the bulk of the table; they are only
+    filtered, and are not shuffled while the changes are few.
     """
-    updates = rows.where("seq IS NOT NULL")
-    untouched = rows.where("seq IS NULL").join(updates, PAIR, "left_anti")
-    return untouched.unionByName(latest_ratings(updates))
+    changed = changes.select(PAIR).distinct()
+    untouched = lookup(stored, changed, PAIR, "left_anti")
+    contested = stored.where("seq IS NOT NULL").join(changed, PAIR, "left_semi")
+    return untouched.unionByName(latest_ratings(contested.unionByName(changes)))
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert updates into ratings that have a `seq` column, whatever their order or repeats."""
-    return merge_ratings(stored.unionByName(materialize(latest_ratings(updates))))
+    """Upsert raw updates into ratings that have a `seq` column, whatever their order or repeats."""
+    return merge_ratings(stored, materialize(latest_ratings(updates)))
 
 
 def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:

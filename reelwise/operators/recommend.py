@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.functions.text import shown_title
-from reelwise.functions.vectors import dot
+from reelwise.functions.vectors import divided, dot
 from reelwise.operators.model import vector_length
-from reelwise.operators.nearest import SearchLimits, VectorIndex
+from reelwise.operators.nearest import VectorIndex
 from reelwise.operators.ratings import PAIR
-from reelwise.operators.relational import top_per_group
+from reelwise.operators.relational import lookup, top_per_group
 from reelwise.operators.shortlists import RecallTarget, approximate_search
 from reelwise.operators.statistics import MEAN_DECIMALS
-from reelwise.runtime import materialize
+from reelwise.runtime import fits_broadcast, materialize
 
 RANKED_COLUMNS = ["user_id", "position", "item_id", "prediction"]
 LIST_COLUMNS = ["user_id", "position", "item_id", "title", "prediction", "rating_count"]
@@ -27,11 +27,10 @@ class Recommender:
     Ineligible and rated movies are removed before ranking, so they take no place in a list.
     """
 
-    def __init__(
-        self, item_vectors: DataFrame, eligible: DataFrame, limits: SearchLimits = SearchLimits()
-    ):
-        self.items = materialize(eligible.join(item_vectors.select("item_id", "features"), "item_id"))
-        self._index = VectorIndex(self.items.select("item_id", "features"), limits)
+    def __init__(self, item_vectors: DataFrame, eligible: DataFrame):
+        vectors = item_vectors.select("item_id", "features")
+        self.items = materialize(eligible.join(vectors, "item_id"))
+        self._index = VectorIndex(self.items.select("item_id", "features"))
 
     def rank(
         self,
@@ -64,8 +63,20 @@ class Recommender:
         decimals: int | None = None,
     ) -> DataFrame:
         """Like `rank`, with each movie's title and number of ratings."""
-        details = self.items.select("item_id", "title", "rating_count")
-        return self.rank(users, rated, k, decimals).join(details, "item_id").select(LIST_COLUMNS)
+        ranked = self.rank(users, rated, k, decimals)
+        return self.describe(ranked, "title", "rating_count").select(LIST_COLUMNS)
+
+    def describe(self, ranked: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of the eligible movies to the result of `rank`.
+
+        Each user's rows stay together and users stay in order, so that reading one stored list
+        skips most of each file.
+        """
+        details = self.items.select("item_id", *columns)
+        if fits_broadcast(details):
+            return ranked.join(details, "item_id")
+        described = lookup(materialize(ranked), details, "item_id")
+        return described.sortWithinPartitions("user_id")
 
 
 def rated_by(users: DataFrame, *ratings: DataFrame) -> DataFrame:
@@ -73,7 +84,7 @@ def rated_by(users: DataFrame, *ratings: DataFrame) -> DataFrame:
     pairs = ratings[0].select(PAIR)
     for more in ratings[1:]:
         pairs = pairs.union(more.select(PAIR))
-    return pairs.join(users.select("user_id"), "user_id", "left_semi")
+    return lookup(pairs, users.select("user_id"), "user_id", "left_semi")
 
 
 def best_rated_for(
@@ -87,40 +98,33 @@ def best_rated_for(
     recommender = Recommender(means, eligible)
     everyone_alike = users.selectExpr("user_id", "array(1D) AS features")
     ranked = recommender.rank(everyone_alike, rated, k, MEAN_DECIMALS)
-    described = ranked.join(recommender.items, "item_id")
+    described = recommender.describe(ranked, "title", "avg_rating", "rating_count")
     return described.select("user_id", "position", "item_id", "title", "avg_rating", "rating_count")
 
 
 def audiences(
-    items: DataFrame,
-    users: DataFrame,
-    rated: DataFrame,
-    k: int = defaults.LIST_LENGTH,
-    limits: SearchLimits = SearchLimits(),
+    items: DataFrame, users: DataFrame, rated: DataFrame, k: int = defaults.LIST_LENGTH
 ) -> DataFrame:
     """For each movie, the `k` users with the highest prediction who have not rated it."""
-    index = VectorIndex(users.select("user_id", "features"), limits)
+    index = VectorIndex(users.select("user_id", "features"))
     found = index.search(items.select("item_id", "features"), k, rated.select("item_id", "user_id"))
     return found.toDF("item_id", "position", "user_id", "prediction")
 
 
 def similar_items(
-    items: DataFrame,
-    eligible: DataFrame,
-    k: int = defaults.SHOWN_LENGTH,
-    limits: SearchLimits = SearchLimits(),
+    items: DataFrame, eligible: DataFrame, k: int = defaults.SHOWN_LENGTH
 ) -> DataFrame:
     """For each movie with a non-zero vector, the `k` other eligible ones closest by cosine."""
-    length = F.sqrt(dot("features", "features", vector_length(items)))
+    rank = vector_length(items)
     directions = (
-        items.withColumn("length", length)
+        items.withColumn("length", F.sqrt(dot("features", "features", rank)))
         .where("length > 0")
-        .selectExpr("item_id", "transform(features, x -> double(x) / length) AS direction")
+        .select("item_id", divided("features", "length", rank).alias("direction"))
     )
     # Equal directions tie and the lower id wins, so only the first k + 1 of them can be listed.
     neighbours = directions.join(eligible, "item_id", "left_semi")
     neighbours = top_per_group(neighbours, "direction", ["item_id"], k + 1).drop("position")
-    index = VectorIndex(materialize(neighbours), limits)
+    index = VectorIndex(materialize(neighbours))
     itself = index.candidates.select("match_id", "match_id")
     found = index.search(directions, k, itself, _SIMILARITY_DECIMALS)
     return found.toDF("item_id", "position", "similar_item_id", "similarity")

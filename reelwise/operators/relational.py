@@ -1,8 +1,21 @@
 """Rankings and joins in the forms that stay balanced when one key holds much of a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.limits import Limits
+from reelwise.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
+
+# Any key after this many holds under 0.1% of the rows, and is left to adaptive execution.
+_MAX_HOT_KEYS = 1000
+
+# A key that is just hot is expected this many times in the sample that looks for it.
+_SIGHTINGS = 100
+
+_BYTES_PER_ROW = 32
+
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `position`.
@@ -20,12 +33,55 @@ def top_overall(rows: DataFrame, order: list[Column | str], k: int) -> DataFrame
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to an aggregate over the same key, leaving Spark free to split hot keys.
+    """Join rows that may have hot keys to a table that has few rows per key.
+
+    A table within the session's broadcast threshold is left for Spark to broadcast. Otherwise the
+    rows of hot keys are salted, and the table's rows for those keys are copied once per salt.
+    Finding the hot keys takes one more pass over `rows`, or over `skewed_like` if that is given
+    as a cheaper source of the same keys.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A '{how}' join would return the copies that salting makes")
+    keys = [on] if isinstance(on, str) else list(on)
+    sampled = rows if skewed_like is None else skewed_like
+    hot = [] if fits_broadcast(table) else hot_keys(sampled, keys)
+    if not hot:
+        return rows.join(table, keys, how)
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would get none, so it is rebalanced first.
+    is_hot = _fingerprint(keys, sampled).isin(hot)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random salt, the partition number stays the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", each_below(salts))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Fingerprints of the keys with more than about `Limits.hot_key_rows` rows.
+
+    They are estimated from a sample, since a mistake costs only balance and never a row.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    limit = Limits.of(rows.sparkSession).hot_key_rows
+    if estimated_bytes(rows.select(*keys)) < limit * _BYTES_PER_ROW:
+        return []
+    share = min(_SIGHTINGS / limit, 1.0)
+    seen = rows.select(*keys).sample(share, seed=0).groupBy(_fingerprint(keys, rows)).count()
+    hottest = seen.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
+    return [fingerprint for fingerprint, _ in hottest.take(_MAX_HOT_KEYS)]
+
+
+def each_below(count: Column) -> Column:
+    """Repeat a row `count` times, numbering the repeats from 0."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _fingerprint(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    """A hash of the keys that is the same on both sides of a join, even if their types differ."""
+    return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))

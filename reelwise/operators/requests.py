@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import leading_integer, whole_integer
 from reelwise.operators.model import FactorModel
+from reelwise.operators.relational import lookup
 
 
 def title_answers(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The title for each request whose `id_text` is wholly the id of a catalog movie."""
     asked = requests.select("request_id", whole_integer("id_text").alias("item_id"))
-    return asked.join(catalog, "item_id").select("request_id", "item_id", "title")
+    return lookup(asked, catalog, "item_id").select("request_id", "item_id", "title")
 
 
 def prediction_answers(requests: DataFrame, model: FactorModel) -> DataFrame:
@@ -21,7 +22,7 @@ def prediction_answers(requests: DataFrame, model: FactorModel) -> DataFrame:
 
 def list_answers(requests: DataFrame, lists: DataFrame) -> DataFrame:
     """The entries of the sender's list, for each request."""
-    answered = requests.select("request_id", "user_id").join(lists, "user_id")
+    answered = lookup(requests.select("request_id", "user_id"), lists, "user_id")
     return answered.select("request_id", *lists.columns)
 
 
@@ -35,6 +36,37 @@ def as_updates(requests: DataFrame) -> DataFrame:
         "user_id",
         leading_integer("id_text").alias("item_id"),
         leading_integer("rating_text").cast("double").alias("rating"),
+        "request_id",
         "id_text",
         "rating_text",
     )
+
+
+def request_outcomes(requests: DataFrame, catalog: DataFrame, model: FactorModel) -> DataFrame:
+    """Count each route's requests by the first thing that stands in their way, or as 'ok'."""
+    route = F.col("route")
+    item_id = F.when(route == "title", whole_integer("id_text")).when(
+        route.isin("predict", "rate"), leading_integer("id_text")
+    )
+    malformed = (
+        (route.isin("title", "predict", "rate") & F.isnull("item_id"))
+        | ((route == "rate") & leading_integer("rating_text").isNull())
+        | ((route == "search") & F.isnull("search_text"))
+    )
+    asked = requests.withColumn("item_id", item_id).withColumn("malformed", malformed)
+    checked = asked
+    for flag, table, key in (
+        ("catalogued", catalog, "item_id"),
+        ("item_known", model.items, "item_id"),
+        ("user_known", model.users, "user_id"),
+    ):
+        checked = lookup(checked, table.selectExpr(key, f"true AS {flag}"), key, "left", asked)
+    outcome = (
+        F.when(F.col("malformed"), "malformed")
+        .when(route.isin("predict", "rate", "top25") & F.isnull("user_id"), "no_sender")
+        .when(route.isin("predict", "top25") & F.isnull("user_known"), "user_without_vector")
+        .when((route == "predict") & F.isnull("item_known"), "item_without_vector")
+        .when((route == "title") & F.isnull("catalogued"), "item_not_in_catalog")
+        .otherwise("ok")
+    )
+    return checked.groupBy("route", outcome.alias("outcome")).agg(F.count("*").alias("n_requests"))

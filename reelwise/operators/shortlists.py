@@ -12,18 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.nearest import (
-    VectorIndex,
-    as_exclusions,
-    as_vectors,
-    assign_cones,
-    directions,
+from reelwise.limits import Limits
+from reelwise.operators.cones import (
+    NO_FLOOR,
+    assign_axes,
     draw,
     match_rows,
+    sample_axes,
     search_cells,
 )
+from reelwise.operators.nearest import VectorIndex, as_exclusions, as_vectors
+from reelwise.operators.relational import lookup
 from reelwise.runtime import concurrently, materialize, spread
 
+# The first shortlists that are tried are this many times as long as a result.
+_FIRST_LENGTH = 12
+
 
 @dataclass(frozen=True)
 class RecallTarget:
@@ -47,40 +51,57 @@ def approximate_search(
 ) -> DataFrame:
     """Like `VectorIndex.search`, with true scores and full lists but nearly best candidates.
 
-    Queries whose exclusions use up their shortlist are searched exactly, and so are all queries
-    if no shortlist of bounded length meets the target.
+    Queries whose exclusions use up their shortlist are searched exactly. So are all queries if
+    they or the candidates are few, or if no shortlist of bounded length meets the target.
     """
+    spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
     queries = as_vectors(queries, "query_id")
     excluded = as_exclusions(excluded, queries)
     total = queries.count()
-    if total <= 2 * target.probes:
+    lengths = _doublings(_FIRST_LENGTH * k, below=min(index.size, limits.vectors_per_cell))
+    if total <= 2 * target.probes or not lengths:
         return index.search(queries, k, excluded)
 
-    n_groups = min(2 * math.isqrt(total), index.limits.max_cones)
-    axes = directions(draw(queries, "query_id", n_groups, total))
-    grouped = materialize(assign_cones(spread(queries), axes).withColumnRenamed("cone", "cell"))
+    axes = sample_axes(queries, "query_id", min(2 * math.isqrt(total), limits.max_axes), total)
+    grouped = materialize(assign_axes(spread(queries), axes, F.lit(len(axes))))
+    grouped = grouped.withColumnRenamed("axis", "cell")
     probes = materialize(draw(grouped, "query_id", target.probes, total, "probes"))
     held_in = grouped.join(probes.select("query_id"), "query_id", "left_anti")
     centres, answers = concurrently(
-        queries.sparkSession,
+        spark,
         lambda: materialize(_mean_directions(held_in, axes.shape[1])),
         lambda: materialize(_exact_answers(index, probes, k, excluded)),
     )
-    shortlists = _calibrated_shortlists(index, centres, answers, k, target)
-    if shortlists is None:
-        return index.search(queries, k, excluded)
+    for length in lengths:
+        listed = index.search(centres, length).selectExpr("query_id AS cell", "match_id")
+        if _meets(target, shortlists := materialize(listed), answers):
+            return _search_shortlists(index, shortlists, grouped, k, excluded)
+    return index.search(queries, k, excluded)
+
 
+def _search_shortlists(
+    index: VectorIndex, shortlists: DataFrame, grouped: DataFrame, k: int, excluded: DataFrame
+) -> DataFrame:
     members = shortlists.join(index.candidates, "match_id")
-    visits = grouped.selectExpr("cell", "query_id", "vector", "double('-inf') AS floor")
-    on_shortlist = (
-        excluded.join(grouped.select("query_id", "cell"), "query_id")
-        .join(shortlists, ["cell", "match_id"], "left_semi")
-        .distinct()
-    )
-    found = materialize(search_cells(visits, members, on_shortlist, k, None, index.limits))
+    visits = grouped.select("cell", "query_id", "vector", F.lit(NO_FLOOR).alias("floor"))
+    on_any = lookup(excluded, shortlists.select("match_id").distinct(), "match_id", "left_semi")
+    in_cells = lookup(on_any, grouped.select("query_id", "cell"), "query_id", skewed_like=excluded)
+    on_own = lookup(in_cells, shortlists, ["cell", "match_id"], "left_semi")
+    found = materialize(search_cells(visits, members, on_own, k, None))
     is_full = F.size("match_ids") == k
-    redone = index.search(found.where(~is_full).select("query_id", "vector"), k, excluded)
-    return match_rows(found.where(is_full)).union(redone)
+    used_up = materialize(found.where(~is_full).select("query_id", "vector"))
+    served = match_rows(found.where(is_full))
+    return served if used_up.isEmpty() else served.union(_search_few(index, used_up, k, excluded))
+
+
+def _search_few(index: VectorIndex, queries: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
+    """An exact search that does not shuffle the exclusions of all the other queries."""
+    own = lookup(excluded, queries.select("query_id"), "query_id", "left_semi")
+    return index.search(queries.select("query_id", "vector"), k, own)
+
+
+def _doublings(first: int, below: int) -> list[int]:
+    return [first << step for step in range(below.bit_length()) if first << step < below]
 
 
 def _mean_directions(grouped: DataFrame, rank: int) -> DataFrame:
@@ -90,23 +111,10 @@ def _mean_directions(grouped: DataFrame, rank: int) -> DataFrame:
 
 def _exact_answers(index: VectorIndex, probes: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
     """The probes' true matches. Zero vectors are left out, since any candidate suits them."""
-    exact = index.search(probes.where("length > 0").select("query_id", "vector"), k, excluded)
+    exact = _search_few(index, probes.where("length > 0"), k, excluded)
     return exact.join(probes, "query_id").select("cell", "query_id", "match_id")
 
 
-def _calibrated_shortlists(
-    index: VectorIndex, centres: DataFrame, answers: DataFrame, k: int, target: RecallTarget
-) -> DataFrame | None:
-    length = 8 * k
-    while length <= index.limits.cell_size and length < 2 * index.size:
-        listed = index.search(centres, length).selectExpr("query_id AS cell", "match_id")
-        shortlists = materialize(listed)
-        if _meets(target, shortlists, answers):
-            return shortlists
-        length *= 2
-    return None
-
-
 def _meets(target: RecallTarget, shortlists: DataFrame, answers: DataFrame) -> bool:
     marked = answers.join(shortlists.withColumn("hit", F.lit(1)), ["cell", "match_id"], "left")
     per_probe = marked.groupBy("query_id").agg((F.count("hit") / F.count("*")).alias("recall"))

@@ -5,17 +5,22 @@ hit movie or a very active user costs one row per task. Functions expect usable
 they say otherwise.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.operators.ratings import PAIR, defect
-from reelwise.operators.relational import top_overall
+from reelwise.operators.relational import lookup, top_overall
 from reelwise.runtime import materialize
 
 # The history's rating scale: half steps from 0.5 to 5.
 RATING_SCALE = [step / 2 for step in range(1, 11)]
 
+# Profiles are entered in 1 to 10 stars. They can be used as they are, or halved.
+PROFILE_SCALES = (1.0, 0.5)
+
 # Means that agree to this many decimals tie, so that the order of summation decides nothing.
 MEAN_DECIMALS = 9
 
@@ -45,7 +50,7 @@ def user_stats(ratings: DataFrame) -> DataFrame:
     """How much each user rates, and their mean beside everyone's mean for the same movies."""
     means = materialize(item_stats(ratings).selectExpr("item_id", "avg_rating AS item_mean"))
     return (
-        ratings.join(means, "item_id")
+        lookup(ratings, means, "item_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("rating_count"),
@@ -119,7 +124,7 @@ def candidate_counts(
     Candidates are counted by subtraction; they are never listed.
     """
     offered = materialize(eligible.selectExpr("item_id", "true AS eligible"))
-    pairs = rated.select(PAIR).distinct().join(offered, "item_id", "left")
+    pairs = lookup(rated.select(PAIR).distinct(), offered, "item_id", "left", skewed_like=rated)
     known = known_users.selectExpr("user_id", "true AS known")
     counts = (
         pairs.unionByName(known, allowMissingColumns=True)
@@ -132,3 +137,30 @@ def candidate_counts(
         )
     )
     return counts.withColumn("full_list", F.col("has_vector") & (F.col("n_candidates") >= k))
+
+
+def scale_agreement(
+    profiles: DataFrame, stats: DataFrame, scales: Sequence[float] = PROFILE_SCALES
+) -> DataFrame:
+    """For each `scale`, how far profile stars times it lie from the same movies' mean ratings."""
+    compared = lookup(profiles, stats.select("item_id", "avg_rating"), "item_id")
+
+    def agreement(scale: float) -> Column:
+        gap = F.col("rating") * scale - F.col("avg_rating")
+        return F.struct(
+            F.lit(float(scale)).alias("scale"),
+            F.count("*").alias("n_compared"),
+            F.avg(gap).alias("mean_gap"),
+            F.sqrt(F.avg(gap * gap)).alias("rms_gap"),
+        )
+
+    totals = compared.agg(F.array([agreement(scale) for scale in scales]).alias("rows"))
+    return totals.select(F.inline("rows"))
+
+
+def catalog_gaps(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """The movies of each `dataset` that are rated but have no title, or that have several."""
+    keys = ["dataset", "item_id"]
+    rated = ratings.groupBy(keys).agg(F.count("*").alias("rating_count"))
+    named = titles.groupBy(keys).agg(F.count_distinct("title").alias("n_titles"))
+    return named.join(rated, keys, "full").fillna(0).where("n_titles <> 1")

@@ -49,8 +49,10 @@ def frequent_words(
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_words"
+    # Grouping by a constant gives no row for a text without words, where combining would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("n").alias("total_words"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_words")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators import parsing
+from reelwise.operators import parsing, statistics
 from reelwise.plans import sql
 from reelwise.sources.tables import read_table
 
@@ -38,3 +38,26 @@ SELECT file_name, line_no, {sql.leading_integer("line_text")} AS item_id,
     if(raw_title[1] = '"', raw_title[2:], raw_title) AS shown_title
 FROM marked WHERE NOT is_header
 """
+
+
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List a delivery's movies that are rated but have no title, or that have several titles.
+
+    The former can never be recommended, and of the latter start-up keeps only one title.
+    """
+    ratings, titles = (
+        parse(parsing.drop_headers(read_table(spark, data_dir, name))).where("reason IS NULL")
+        for parse, name in (
+            (parsing.parse_ratings, "rating_lines"),
+            (parsing.parse_catalog, "movie_lines"),
+        )
+    )
+    return statistics.catalog_gaps(ratings, titles)
+
+
+CATALOG_GAPS_SQL = f"""
+SELECT dataset, item_id, count(DISTINCT title) AS n_titles, count(rating) AS rating_count
+FROM ((WITH {sql.PARSED_RATINGS} FROM parsed) UNION ALL BY NAME
+    (WITH {sql.PARSED_CATALOG} FROM parsed))
+WHERE readable AND NOT is_header GROUP BY dataset, item_id HAVING n_titles <> 1
+"""

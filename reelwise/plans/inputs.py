@@ -11,6 +11,9 @@ from reelwise.operators.recommend import Recommender
 from reelwise.operators.statistics import eligible_items, item_stats
 from reelwise.sources.tables import read_table
 
+# The parts of a delivery of files: one to choose a rank on, and one to serve from.
+DATASETS = ("small", "complete")
+
 
 class SiteData:
     """The tables in one folder, and the standard views of them."""

@@ -14,7 +14,8 @@ def conform_ratings_schema(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store the ratings with 32-bit ids, and quarantine the rows that do not fit."""
-    return ingest.conform_ratings(Store(spark, store_dir), SiteData(spark, data_dir).table("ratings"))
+    ratings = SiteData(spark, data_dir).table("ratings")
+    return ingest.conform_ratings(Store(spark, store_dir), ratings)
 
 
 CONFORM_RATINGS_SCHEMA_SQL = f"""
@@ -51,9 +52,8 @@ UNION ALL SELECT user_id, item_id, rating, true FROM newcomers
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every rating with its part of the tuning split and of the holdout split."""
-    return SiteData(spark, data_dir).history.select(
-        *RATING_COLUMNS, tuning_label().alias("tuning_split"), holdout_label().alias("holdout_split")
-    )
+    ratings = SiteData(spark, data_dir).history.select(RATING_COLUMNS)
+    return ratings.withColumns({"tuning_split": tuning_label(), "holdout_split": holdout_label()})
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -80,7 +80,9 @@ FROM newcomers n FULL JOIN latest l USING (user_id, item_id)
 """
 
 
-def refresh_item_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def refresh_item_stats(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Update the stored figures of movies with changed ratings, and flag newly eligible ones."""
     data = SiteData(spark, data_dir)
     return updates.refresh_item_stats(Store(spark, store_dir), data.history, data.updates)

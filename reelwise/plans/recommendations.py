@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwise.jobs import lists, retraining
 from reelwise.operators import evaluation, recommend
-from reelwise.operators.ratings import append_profiles, latest_ratings, usable
+from reelwise.operators.ratings import append_profiles, latest_ratings, starter_profile, usable
+from reelwise.operators.relational import lookup
 from reelwise.plans import sql
 from reelwise.plans.inputs import SiteData
 from reelwise.runtime import materialize
@@ -47,17 +48,27 @@ def recommend_new_users(
     return retraining.recommend_new_users(store, data.history, data.newcomers, data.catalog)
 
 
+def recommend_starter_profile(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Retrain with the anonymous account's starter profile, and publish the list visitors see."""
+    data, store = SiteData(spark, data_dir), Store(spark, store_dir)
+    return retraining.recommend_new_users(store, data.history, starter_profile(spark), data.catalog)
+
+
 def rate_and_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the feed of changes to the profiles, retrain, and republish their owners' lists."""
     data, store = SiteData(spark, data_dir), Store(spark, store_dir)
-    return retraining.rate_and_refresh(store, data.history, data.newcomers, data.updates, data.catalog)
+    return retraining.rate_and_refresh(
+        store, data.history, data.newcomers, data.updates, data.catalog
+    )
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user without a vector the best-rated movies that they have not rated."""
     data = SiteData(spark, data_dir)
     everyone = append_profiles(data.history, data.newcomers)
-    rated = everyone.join(data.user_vectors, "user_id", "left_anti")
+    rated = lookup(everyone, data.user_vectors.select("user_id"), "user_id", "left_anti")
     return recommend.best_rated_for(rated.select("user_id").distinct(), data.eligible, rated)
 
 
@@ -134,7 +145,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     liked = materialize(latest_ratings(data.updates).where(F.col("rating") >= LIKED_STARS))
     users = materialize(data.user_vectors.join(liked.select("user_id").distinct(), "user_id"))
     ranked = data.recommender.rank(users, recommend.rated_by(users, data.history))
-    return evaluation.ranking_quality(ranked, liked.join(users, "user_id", "left_semi"))
+    return evaluation.ranking_quality(ranked, recommend.rated_by(users, liked))
 
 
 RANKING_QUALITY_SQL = f"""
@@ -150,7 +161,7 @@ FROM cutoffs LEFT JOIN per_user USING (k) GROUP BY k
 
 
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recommendable movie, find the 25 users who have not rated it and would like it most."""
+    """For each recommendable movie, find the 25 users yet to rate it who would like it most."""
     data = SiteData(spark, data_dir)
     items = data.item_vectors.join(data.eligible, "item_id", "left_semi")
     return recommend.audiences(items, data.user_vectors, data.history)
@@ -181,8 +192,8 @@ WITH {sql.ELIGIBLE}, sources AS (
     FROM sources a JOIN (SELECT * FROM sources SEMI JOIN eligible USING (item_id)) b
         ON a.item_id <> b.item_id)
 SELECT item_id,
-    (row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id))::INT
-        AS position,
+    (row_number() OVER (
+        PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id))::INT AS position,
     similar_item_id, similarity
 FROM compared QUALIFY position <= 10
 """

@@ -67,3 +67,27 @@ SERVE_RECOMMENDATION_SNAPSHOT_SQL = f"""
 WITH {sql.LISTS}
 SELECT request_id, lists.* FROM api_requests JOIN lists USING (user_id) WHERE route = 'top25'
 """
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per route, the requests that can be served and the reasons why others cannot."""
+    data = SiteData(spark, data_dir)
+    return requests.request_outcomes(data.table("api_requests"), data.catalog, data.model)
+
+
+REQUEST_OUTCOMES_SQL = rf"""
+WITH asked AS (SELECT *, {sql.leading_integer("id_text")} AS id FROM api_requests)
+SELECT route, CASE
+    WHEN route IN ('title', 'predict', 'rate') AND id IS NULL
+        OR route = 'title' AND NOT regexp_full_match(id_text, '[\t-\r ]*[+-]?[0-9]+[\t-\r ]*')
+        OR route = 'rate' AND {sql.leading_integer("rating_text")} IS NULL
+        OR route = 'search' AND search_text IS NULL THEN 'malformed'
+    WHEN route IN ('predict', 'rate', 'top25') AND user_id IS NULL THEN 'no_sender'
+    WHEN route IN ('predict', 'top25') AND user_id NOT IN (SELECT user_id FROM user_factors)
+        THEN 'user_without_vector'
+    WHEN route = 'predict' AND id NOT IN (SELECT item_id FROM item_factors)
+        THEN 'item_without_vector'
+    WHEN route = 'title' AND id NOT IN (SELECT item_id FROM movies) THEN 'item_not_in_catalog'
+    ELSE 'ok' END AS outcome, count(*) AS n_requests
+FROM asked GROUP BY route, outcome
+"""

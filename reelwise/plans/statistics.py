@@ -75,7 +75,8 @@ SELECT (SELECT count(*) FROM ratings) AS n_rows,
 def approx_item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each movie's distinct raters, to expose counts that repeats have inflated."""
     data = SiteData(spark, data_dir)
-    return statistics.estimate_raters(data.history.select(PAIR).union(usable(data.updates).select(PAIR)))
+    pairs = data.history.select(PAIR).union(usable(data.updates).select(PAIR))
+    return statistics.estimate_raters(pairs)
 
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,17 @@ counts AS (
     GROUP BY user_id)
 SELECT *, has_vector AND n_candidates >= 25 AS full_list FROM counts
 """
+
+
+def profile_scale_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far newcomers' stars lie from the history's means, as entered and halved."""
+    data = SiteData(spark, data_dir)
+    return statistics.scale_agreement(data.newcomers, data.stats)
+
+
+PROFILE_SCALE_GAP_SQL = f"""
+WITH {sql.STATS}, {sql.NEWCOMERS}, scales(scale) AS (VALUES (1.0::DOUBLE), (0.5))
+SELECT scale, count(rating) AS n_compared, avg(rating * scale - avg_rating) AS mean_gap,
+    sqrt(avg(pow(rating * scale - avg_rating, 2))) AS rms_gap
+FROM scales LEFT JOIN (newcomers JOIN stats USING (item_id)) ON true GROUP BY scale
+"""

@@ -3,12 +3,16 @@
 import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwise.sources.filesystem import hadoop_path
 
@@ -18,10 +22,22 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # ALS shuffles many small arrays, which Java serialization handles slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Iterations and streams leave shuffle files and checkpoints behind until they are collected.
+    "spark.cleaner.periodicGC.interval": "5min",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state never expires here, so it must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet's default row group, which one task reads alone.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 _scratch_folder = contextvars.ContextVar[str | None]("scratch_folder", default=None)
 
 
@@ -113,7 +129,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan with fewer splits than cores. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Deal out a table that is too small for its scan to keep all cores busy."""
+    if estimated_bytes(rows) > _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few given rows. Passed as Arrow, it has a known size and needs no workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def map_batches(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply a kernel to each Arrow batch of a table."""
+    return rows.mapInArrow(lambda batches: chain.from_iterable(map(kernel, batches)), schema)

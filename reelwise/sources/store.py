@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.runtime import new_folder
+from reelwise.runtime import local_table, new_folder
 from reelwise.sources.filesystem import create_file, last_match, read_file
 
 
@@ -28,18 +28,27 @@ from reelwise.sources.filesystem import create_file, last_match, read_file
 class Table:
     """A stored table, and what it means to add rows to it.
 
+    Rows are brought to the declared `schema`; without one, the table has the columns written.
+
     Adding rows writes only those rows; readers combine the parts. With a `key`, the new rows of a
-    key replace all its earlier rows. With `merge`, that function reduces the rows of all parts.
-    With neither, rows accumulate. A table is rewritten as one part when it exceeds `max_parts`.
+    key replace all its earlier rows. With `merge`, that function combines the first part with the
+    rows added since. With neither, rows accumulate. A table is rewritten as one part when it
+    exceeds `max_parts`.
     """
 
     name: str
+    schema: str | None = None
     key: tuple[str, ...] = ()
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     format: str = "parquet"
     max_parts: int = 32
 
 
+def regrouped(group: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
+    """A `merge` function that applies an aggregation to the old and the added rows together."""
+    return lambda first, added: group(first.unionByName(added))
+
+
 class Version:
     """The tables of a store at one moment, and the small values (`notes`) kept with them."""
 
@@ -59,20 +68,26 @@ class Version:
             raise LookupError(f"No table '{table.name}' is published in {self.store.root}")
         return [self._folder(table, part) for part in self._tables[table.name]["parts"]]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table."""
+    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
+        """The rows of a table. With `missing_ok`, a declared table not yet written is empty."""
+        if missing_ok and table.schema and not self.has(table):
+            return local_table(self.store.spark, [], table.schema)
         folders = self.folders(table)
         if len(folders) > 1 and table.key:
             return self._newest_per_key(table, folders)
-        rows = self._load(table, folders)
-        return table.merge(rows) if len(folders) > 1 and table.merge else rows
+        if len(folders) > 1 and table.merge:
+            return table.merge(self._load(table, folders[:1]), self._load(table, folders[1:]))
+        return self._load(table, folders)
 
     def _folder(self, table: Table, part: str) -> str:
         return f"{self.store.root}/data/{table.name}/{part}"
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        return self.store.spark.read.load(folders, table.format, schema, mode="FAILFAST")
+        reader = self.store.spark.read
+        return reader.load(folders, table.format, self._schema(table), mode="FAILFAST")
+
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._tables[table.name]["schema"])
 
     def _newest_per_key(self, table: Table, folders: list[str]) -> DataFrame:
         base, *patches = (self._load(table, [folder]) for folder in folders)
@@ -106,15 +121,15 @@ class Draft(Version):
         return added
 
     def _write_part(self, table: Table, rows: DataFrame, after: list[str]) -> DataFrame:
-        schema = rows.schema
         if after:
-            schema = StructType.fromJson(self._tables[table.name]["schema"])
-            expected = {field.name: field.dataType.simpleString() for field in schema}
-            if dict(rows.dtypes) != expected:
-                raise ValueError(f"'{table.name}' has columns {expected}, not {dict(rows.dtypes)}")
+            schema = self._schema(table)
+        else:
+            schema = StructType.fromDDL(table.schema) if table.schema else rows.schema.toNullable()
+        if missing := [name for name in schema.names if name not in rows.columns]:
+            raise ValueError(f"Rows for '{table.name}' lack the columns {missing}")
         part = f"{self.number}-{uuid.uuid4().hex}"
         folder = self._folder(table, part)
-        rows.write.save(folder, table.format, ignoreNullFields=False)
+        rows.to(schema).write.save(folder, table.format, ignoreNullFields=False)
         self._tables[table.name] = {"schema": schema.jsonValue(), "parts": [*after, part]}
         return self._load(table, [folder])
 

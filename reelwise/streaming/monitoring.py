@@ -10,19 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise import defaults
 from reelwise.functions.dates import utc_month
+from reelwise.jobs import layout
 from reelwise.operators.evaluation import error_summary, pooled_errors
 from reelwise.operators.model import FactorModel
 from reelwise.operators.ratings import usable
 from reelwise.operators.relational import top_per_group
 from reelwise.operators.statistics import eligible_items
-from reelwise.sources.store import Draft, Store, Table
+from reelwise.sources.store import Draft, Store, Table, regrouped
 from reelwise.streaming.sink import publish_batches, unlogged
 
 MONTHLY_ERRORS = Table(
-    "monthly_errors", merge=lambda rows: rows.groupBy("month_start").agg(*pooled_errors())
+    "monthly_errors",
+    "month_start DATE, n_ratings BIGINT, n_scored BIGINT, rmse DOUBLE",
+    merge=regrouped(lambda rows: rows.groupBy("month_start").agg(*pooled_errors())),
+)
+SCORED_UPDATES = Table(
+    "scored_updates",
+    "seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, prediction DOUBLE",
+    max_parts=layout.SELDOM,
+)
+ELIGIBLE_ITEMS = Table(
+    "eligible_items",
+    "item_id BIGINT, title STRING, rating_count BIGINT, eligible_at TIMESTAMP",
+    key=("item_id",),
 )
-SCORED_UPDATES = Table("scored_updates", max_parts=1024)
-ELIGIBLE_ITEMS = Table("eligible_items", key=("item_id",))
 
 
 def track_monthly_error(
@@ -54,8 +65,8 @@ def track_eligible_items(
     ratings: DataFrame,
     store: Store,
     catalog: DataFrame,
-    min_ratings: int = defaults.MIN_RATINGS,
     interval: str | None = None,
+    min_ratings: int = defaults.MIN_RATINGS,
 ) -> StreamingQuery:
     """Keep the movies with enough ratings in `ELIGIBLE_ITEMS`, with the time they reached that.
 
@@ -69,12 +80,13 @@ def track_eligible_items(
             F.slice(times, 1, min_ratings).alias("earliest"),
         )
 
-    item_support = Table("item_support", merge=combine)
+    item_support = Table("item_support", merge=regrouped(combine))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         counts = batch.groupBy("item_id").agg(F.count("*").alias("rating_count"))
         first = top_per_group(batch, "item_id", [F.asc_nulls_last("rated_at")], min_ratings)
-        times = first.groupBy("item_id").agg(F.sort_array(F.collect_list("rated_at")).alias("earliest"))
+        earliest = F.sort_array(F.collect_list("rated_at")).alias("earliest")
+        times = first.groupBy("item_id").agg(earliest)
         touched = draft.add(item_support, counts.join(times, "item_id"))
         current = draft.read(item_support).join(touched, "item_id", "left_semi")
         dated = current.withColumn("eligible_at", F.get("earliest", min_ratings - 1))

@@ -8,7 +8,7 @@ from reelwise.jobs import layout
 from reelwise.jobs.ingest import RATING_FILES
 from reelwise.jobs.updates import seed, upsert
 from reelwise.operators.ratings import latest_ratings
-from reelwise.sources.store import Draft, Store, Table
+from reelwise.sources.store import Draft, Store, Table, regrouped
 from reelwise.streaming.sink import publish_batches
 
 
@@ -20,7 +20,11 @@ def _add_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-DELIVERED_STATS = Table("delivered_stats", merge=_add_totals)
+DELIVERED_STATS = Table(
+    "delivered_stats",
+    "dataset STRING, item_id BIGINT, rating_count BIGINT, avg_rating DOUBLE, rating_sum DOUBLE",
+    merge=regrouped(_add_totals),
+)
 
 
 def track_latest_ratings(
@@ -55,7 +59,9 @@ def merge_into_history(
     return publish_batches(updates, store, "history", apply_batch, interval)
 
 
-def load_rating_files(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def load_rating_files(
+    lines: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append arriving files to `DELIVERED_RATINGS`, and keep `DELIVERED_STATS` current.
 
     `lines` comes from `stream_lines` and `label_datasets`. Unreadable lines are quarantined.

@@ -7,10 +7,12 @@ from reelwise.operators.words import word_counts
 from reelwise.sources.store import Draft, Store, Table
 from reelwise.streaming.sink import publish_batches
 
-WORD_COUNTS = Table("word_counts", key=("word",))
+WORD_COUNTS = Table("word_counts", "word STRING, word_count BIGINT", key=("word",))
 
 
-def track_word_counts(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def track_word_counts(
+    lines: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep the count of every word of `line_text` in `WORD_COUNTS`.
 
     The state store holds the running counts, and a batch writes only the words that it saw.
