@@ -23,14 +23,15 @@ def retrain_with_profiles(
 ) -> DataFrame:
     """Fit to history plus profiles; put the model and the profile owners' lists into a draft."""
     everything = append_profiles(history, profiles)
-    model, owners = concurrently(
+    owners = profiles.select("user_id").distinct()
+    model, offered, rated = concurrently(
         draft.store.spark,
         lambda: write_model(draft, fit(everything, fit_settings(draft))),
-        lambda: materialize(profiles.select("user_id").distinct()),
+        lambda: materialize(eligible),
+        lambda: materialize(rated_by(owners, everything)),
     )
     users = model.users.join(owners, "user_id", "left_semi")
-    lists = Recommender(model.items, eligible).recommend(users, rated_by(owners, everything))
-    return write_lists(draft, lists)
+    return write_lists(draft, Recommender(model.items, offered).recommend(users, rated))
 
 
 def refresh_profiles(

@@ -76,9 +76,14 @@ def best_matches(
         chunk = queries.slice(offset, _TILE_QUERIES)
         best = _scan(chunk, shelf, k, decimals)
         sizes = np.bincount(best.rows, minlength=chunk.num_rows)
-        found = chunk.select(["query_id", "vector"])
-        found = found.append_column("match_ids", lists(best.ids, sizes))
-        yield found.append_column("scores", lists(best.scores, sizes))
+        yield pa.record_batch(
+            {
+                "query_id": chunk["query_id"],
+                "vector": lists(matrix(chunk["vector"])),
+                "match_ids": lists(best.ids, sizes),
+                "scores": lists(best.scores, sizes),
+            }
+        )
 
 
 class _Standings:

@@ -80,9 +80,8 @@ class VectorIndex:
 
 
 def as_vectors(rows: DataFrame, id_name: str) -> DataFrame:
-    """Give a table of (id, vector) the names and types that searches use."""
-    named = rows.toDF(id_name, "vector")
-    return named.selectExpr(f"bigint({id_name})", "CAST(vector AS ARRAY<DOUBLE>)")
+    """Give a table of (id, vector) the names that searches use."""
+    return rows.toDF(id_name, "vector").selectExpr(f"bigint({id_name})", "vector")
 
 
 def as_exclusions(excluded: DataFrame | None, queries: DataFrame) -> DataFrame:

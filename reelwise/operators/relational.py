@@ -14,8 +14,12 @@ _MAX_HOT_KEYS = 1000
 # A key that is just hot is expected this many times in the sample that looks for it.
 _SIGHTINGS = 100
 
+# Tables with fewer bytes than this per row of a hot key are too small to be worth a look.
 _BYTES_PER_ROW = 32
 
+# Enough for the salts to fall evenly on even a few partitions.
+_MIN_SALTS = 64
+
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `position`.
@@ -56,9 +60,10 @@ def lookup(
         return rows.join(table, keys, how)
 
     is_hot = _fingerprint(keys, sampled).isin(hot)
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # Unlike a random salt, the partition number stays the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
+    # Unlike a random salt, a row's ids and partition stay the same when a lost task is run again.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
     copied = table.withColumn("_salt", each_below(salts))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
