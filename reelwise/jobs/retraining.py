@@ -14,7 +14,8 @@ from reelwise.operators.ratings import append_profiles
 from reelwise.operators.recommend import Recommender, rated_by
 from reelwise.operators.statistics import eligible_items, item_stats
 from reelwise.operators.training import fit
-from reelwise.runtime import concurrently, materialize
+from reelwise.runtime import concurrently
+from reelwise.scratch import materialize
 from reelwise.sources.store import Draft, Store
 
 

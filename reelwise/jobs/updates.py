@@ -17,7 +17,8 @@ from reelwise.operators.ratings import (
 from reelwise.operators.relational import lookup
 from reelwise.operators.requests import as_updates
 from reelwise.operators.statistics import item_stats, stat_changes
-from reelwise.runtime import concurrently, materialize
+from reelwise.runtime import concurrently
+from reelwise.scratch import materialize
 from reelwise.sources.store import Draft, Store, Table
 
 

@@ -2,16 +2,15 @@
 
 Spark's own ALS cannot start from stored vectors or report its loss, and it gathers all ratings of
 a user or movie in one task. Here the ratings are partitioned once into bounded blocks, and each
-step cogroups those with the vectors that they need. An id with too many ratings for one block is
-split over several, and only its sums are brought together.
+step cogroups those with bundles of the vectors that they need. Of an id that is split over several
+blocks, only sums are brought together.
 
 The objective is that of Zhou et al. (AAIM 2008): squared error, plus each vector's squared length
 weighted by its number of ratings.
 """
 
-import math
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -20,12 +19,12 @@ from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.kernels.least_squares import pack, solve_block, solve_sums
-from reelwise.limits import Limits
+from reelwise.operators.blocks import RatingBlocks, Side
 from reelwise.operators.model import FactorModel, vector_length
 from reelwise.operators.relational import lookup
-from reelwise.runtime import concurrently, local_table, map_batches, materialize, shuffle_partitions
+from reelwise.runtime import local_table, map_batches
+from reelwise.scratch import RecentTables, checkpointed, materialize
 
-_OTHER_SIDE = {"user": "item", "item": "user"}
 _BUNDLES = "block INT, ids ARRAY<BIGINT>, payload BINARY"
 _SOLVED = (
     "id BIGINT, n_ratings BIGINT, needed_by ARRAY<INT>, features ARRAY<DOUBLE>, "
@@ -35,6 +34,8 @@ _SOLVED = (
 # A lost executor costs at most this many iterations.
 _CHECKPOINT_INTERVAL = 5
 
+_log = logging.getLogger(__name__)
+
 
 def fold_in(
     ratings: DataFrame, items: DataFrame, regularisation: float = defaults.REGULARISATION
@@ -43,9 +44,9 @@ def fold_in(
 
     Ratings of movies without a vector are ignored.
     """
+    solver = Solver(vector_length(items), regularisation)
     blocks = RatingBlocks(_of_movies(ratings, items))
-    solved = blocks.by_user.solve(blocks.send(items), vector_length(items), regularisation)
-    return _vectors(solved, "user")
+    return _vectors(solver.solve(blocks.users, first_bundles(blocks, items)), "user")
 
 
 def refine(
@@ -58,8 +59,9 @@ def refine(
 
     Ratings of movies without a starting vector are ignored.
     """
+    solver = Solver(vector_length(items), regularisation)
     with RatingBlocks(_of_movies(ratings, items)) as blocks:
-        return blocks.fit(items, vector_length(items), iterations, regularisation)
+        return solver.fit(blocks, items, iterations)
 
 
 def converge(
@@ -74,200 +76,105 @@ def converge(
     Also returns each `iteration` with its `loss` and `rmse`.
     """
     _require_iterations(max_iterations)
-    rank, trace, previous = vector_length(items), [], None
+    solver, trace, previous = Solver(vector_length(items), regularisation), [], None
     with RatingBlocks(_of_movies(ratings, items)) as blocks:
-        bundles = blocks.send(items)
+        movies = None
         for iteration in range(1, max_iterations + 1):
-            last_input = bundles
-            from_users = blocks.by_user.relay(bundles, rank, regularisation)
-            movies = blocks.by_item.solve(from_users, rank, regularisation).checkpoint()
+            to_users = first_bundles(blocks, items) if movies is None else _bundled(movies)
+            movies = solver.solve_durably(blocks.items, solver.relay(blocks.users, to_users))
             totals = movies.selectExpr("sum(loss)", "sqrt(sum(squared_error) / sum(n_ratings))")
             loss, rmse = totals.first()
             if loss is None:
                 break
+            _log.info("Iteration %d leaves a loss of %.8g", iteration, loss)
             trace.append((iteration, loss, rmse))
             if previous is not None and previous - loss <= tolerance * previous:
                 break
-            previous, bundles = loss, _bundled(movies)
-        users = blocks.by_user.solve(last_input, rank, regularisation)
+            previous = loss
+        users = solver.solve(blocks.users, to_users)
     report = local_table(ratings.sparkSession, trace, "iteration INT, loss DOUBLE, rmse DOUBLE")
-    return FactorModel(_vectors(users, "user"), _vectors(movies, "item"), rank), report
-
-
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """The `n_ratings` of each `id` on each `side`, 'user' or 'item', from one pass."""
-    sides = ratings.selectExpr(
-        "stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)"
-    )
-    return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-
+    return FactorModel(_vectors(users, "user"), _vectors(movies, "item"), solver.rank), report
 
-class RatingBlocks:
-    """Usable ratings in bounded blocks, once by user and once by movie.
 
-    Used as a context manager, it keeps both arrangements cached for repeated steps. `counts` is
-    the result of `rating_counts`, if the caller has it already.
-    """
-
-    def __init__(self, ratings: DataFrame, counts: DataFrame | None = None):
-        spark = ratings.sparkSession
-        counts = rating_counts(ratings) if counts is None else counts
-        block_size = Limits.of(spark).ratings_per_block
-        ids = counts.withColumn("pieces", F.ceil(F.col("n_ratings") / (block_size // 2)))
-        sides = ids.groupBy("side").agg(F.sum("n_ratings"), F.max("pieces")).collect()
-        split_sides = [side for side, _, pieces in sides if pieces > 1]
-        full_blocks = sides[0][1] / block_size if sides else 0
-
-        # Small inputs get smaller blocks, to use more cores; every partition gets equally many.
-        partitions = min(int(10 * full_blocks) + 1, shuffle_partitions(spark))
-        n_blocks = partitions * max(math.ceil(full_blocks / partitions), 1)
-        heavy = materialize(ids.where("pieces > 1")) if split_sides else None
-        pieces = {side: heavy.where(F.col("side") == side) for side in split_sides}
-        placed = _place(ratings, n_blocks, pieces)
-        self.by_user, self.by_item = (
-            _Side(_gather(placed, side, partitions), partitions, side in split_sides)
-            for side in ("user", "item")
-        )
+def first_bundles(blocks: RatingBlocks, items: DataFrame) -> DataFrame:
+    """Bundle given movie vectors for the blocks of users that need them."""
+    vectors = items.selectExpr("item_id AS id", "features")
+    return _bundled(blocks.items.rated.select("id", "needed_by").join(vectors, "id"))
 
-    def __enter__(self) -> "RatingBlocks":
-        tables = self.by_user.rated.persist(), self.by_item.rated.persist()
-        # Only once a cache is filled does Spark rely on its partitioning instead of shuffling it.
-        concurrently(tables[0].sparkSession, *(table.count for table in tables))
-        return self
 
-    def __exit__(self, *error) -> None:
-        self.by_user.rated.unpersist()
-        self.by_item.rated.unpersist()
+class Solver:
+    """The steps of one fit."""
 
-    def send(self, items: DataFrame) -> DataFrame:
-        """Bundle given movie vectors for the blocks of users that need them."""
-        vectors = items.selectExpr("item_id AS id", "features")
-        return _bundled(self.by_item.rated.select("id", "needed_by").join(vectors, "id"))
+    def __init__(self, rank: int, regularisation: float):
+        if regularisation <= 0:
+            raise ValueError("Without positive regularisation the vectors are not unique")
+        self.rank, self.regularisation = rank, regularisation
+        # Both sides of the current iteration and of the one before.
+        self._recent = RecentTables(keep=4)
 
-    def fit(
-        self, start: DataFrame, rank: int, iterations: int, regularisation: float
-    ) -> FactorModel:
+    def fit(self, blocks: RatingBlocks, start: DataFrame, iterations: int) -> FactorModel:
         """Alternate from the `start` vectors, which must cover every rated movie."""
         _require_iterations(iterations)
-        bundles = self.send(start)
+        to_users = first_bundles(blocks, start)
         for iteration in range(1, iterations):
-            bundles = self.by_user.relay(bundles, rank, regularisation)
-            if iteration % _CHECKPOINT_INTERVAL or self.by_item.has_split_ids:
-                bundles = self.by_item.relay(bundles, rank, regularisation)
+            to_items = self.relay(blocks.users, to_users)
+            if iteration % _CHECKPOINT_INTERVAL:
+                to_users = self.relay(blocks.items, to_items)
             else:
-                bundles = _bundled(self.by_item.solve(bundles, rank, regularisation).checkpoint())
-        users = materialize(self.by_user.solve(bundles, rank, regularisation))
-        movies = self.by_item.solve(_bundled(users), rank, regularisation)
-        return FactorModel(_vectors(users, "user"), materialize(_vectors(movies, "item")), rank)
-
-
-@dataclass(frozen=True)
-class _Side:
-    """One side's ids with their ratings, partitioned by the block in which they are solved."""
-
-    rated: DataFrame
-    partitions: int
-    has_split_ids: bool
-
-    def relay(self, bundles: DataFrame, rank: int, regularisation: float) -> DataFrame:
-        """Like `solve`, but return the vectors bundled for the other side."""
-        if self.has_split_ids:
-            return _bundled(self.solve(bundles, rank, regularisation))
-
-        def bundle(solved: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(pack(solved))
-
-        return self._solve_blocks(bundles, regularisation, bundle, _BUNDLES)
-
-    def solve(self, bundles: DataFrame, rank: int, regularisation: float) -> DataFrame:
-        """This side's best vectors, given bundles of the other side's."""
+                to_users = _bundled(self.solve_durably(blocks.items, to_items))
+        users = materialize(self.solve(blocks.users, to_users))
+        items = materialize(_vectors(self.solve(blocks.items, _bundled(users)), "item"))
+        self._recent.clear()
+        return FactorModel(_vectors(users, "user"), items, self.rank)
+
+    def solve(self, side: Side, bundles: DataFrame) -> DataFrame:
+        """A side's best vectors, given bundles of the other side's."""
         schema = f"{_SOLVED}, squares DOUBLE, sums ARRAY<DOUBLE>"
-        solved = self._solve_blocks(bundles, regularisation, lambda block: block, schema)
-        if not self.has_split_ids:
+        solved = self._solve_blocks(side, bundles, lambda block: block, schema)
+        if not side.has_split_ids:
             return solved.drop("squares", "sums")
+        solved = self._recent.save(solved)
+        whole = solved.where("size(sums) = 0").drop("squares", "sums")
+        return whole.union(self._solve_split(solved.where("size(sums) > 0")))
 
-        solved = solved.checkpoint()
-        sums = ", ".join(f"sum(sums[{i}])" for i in range(rank * (rank + 3) // 2))
-        totals = (
-            solved.where("size(sums) > 0")
-            .groupBy("id")
-            .agg(
-                F.sum("n_ratings").alias("n_ratings"),
-                F.sum("squares").alias("squares"),
-                F.expr(f"array({sums}) AS sums"),
-                F.flatten(F.collect_list("needed_by")).alias("needed_by"),
-            )
+    def solve_durably(self, side: Side, bundles: DataFrame) -> DataFrame:
+        """Like `solve`, and cut the lineage. A side with split ids is saved in any case."""
+        solved = self.solve(side, bundles)
+        return solved if side.has_split_ids else checkpointed(solved)
+
+    def relay(self, side: Side, bundles: DataFrame) -> DataFrame:
+        """Like `solve`, but return the vectors bundled for the other side."""
+        if side.has_split_ids:
+            return _bundled(self.solve(side, bundles))
+        return self._solve_blocks(
+            side, bundles, lambda block: pa.Table.from_batches(pack(block)), _BUNDLES
         )
-        finish = partial(solve_sums, rank=rank, regularisation=regularisation)
-        whole = solved.where("size(sums) = 0").drop("squares", "sums")
-        return whole.union(map_batches(totals, finish, _SOLVED))
 
     def _solve_blocks(
-        self,
-        bundles: DataFrame,
-        regularisation: float,
-        finish: Callable[[pa.Table], pa.Table],
-        schema: str,
+        self, side: Side, bundles: DataFrame, then: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        if regularisation <= 0:
-            raise ValueError("Without positive regularisation the vectors are not unique")
+        solve = partial(solve_block, regularisation=self.regularisation)
         # The bundles are partitioned like the ratings, so that only the bundles move.
-        delivered = bundles.repartitionById(self.partitions, "block")
-        blocks = self.rated.groupBy("block").cogroup(delivered.groupBy("block"))
-        return blocks.applyInArrow(
-            lambda rated, received: finish(solve_block(rated, received, regularisation)), schema
+        delivered = bundles.repartitionById(side.partitions, "block")
+        blocks = side.rated.groupBy("block").cogroup(delivered.groupBy("block"))
+        return blocks.applyInArrow(lambda rated, received: then(solve(rated, received)), schema)
+
+    def _solve_split(self, pieces: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(sums[{i}])" for i in range(self.rank * (self.rank + 3) // 2))
+        totals = pieces.groupBy("id").agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("squares").alias("squares"),
+            F.expr(f"array({sums}) AS sums"),
+            F.flatten(F.collect_list("needed_by")).alias("needed_by"),
         )
+        solve = partial(solve_sums, rank=self.rank, regularisation=self.regularisation)
+        return map_batches(totals, solve, _SOLVED)
 
 
 def _bundled(vectors: DataFrame) -> DataFrame:
     return map_batches(vectors.select("id", "needed_by", "features"), pack, _BUNDLES)
 
 
-def _place(ratings: DataFrame, n_blocks: int, pieces: dict[str, DataFrame]) -> DataFrame:
-    """Give each rating its block on both sides. `pieces` has the ids to split, by side."""
-    placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
-    for side, other in _OTHER_SIDE.items():
-        if side in pieces:
-            heavy = pieces[side].selectExpr(f"id AS {side}_id", "pieces")
-            placed = lookup(placed, heavy, f"{side}_id", "left", ratings).fillna({"pieces": 1})
-        else:
-            placed = placed.withColumn("pieces", F.lit(1))
-        # A piece takes whole blocks of the other side, so its pieces name each of those once.
-        piece = f"pmod(xxhash64({other}_id), {n_blocks}) % pieces"
-        block = f"int((pmod(xxhash64({side}_id), {n_blocks}) + {piece}) % {n_blocks})"
-        placed = placed.selectExpr("*", f"{block} AS {side}_block", f"pieces > 1 AS {side}_split")
-        placed = placed.drop("pieces")
-
-    keys = placed.drop("rating").columns
-    measures = "1L AS count", "rating AS total", "rating * rating AS squares"
-    placed = placed.selectExpr(*keys, *measures)
-    if len(pieces) < 2:
-        return placed
-    # Repeats of one pair share a block. They can be many only if both ids are split: sum those up.
-    both = F.col("user_split") & F.col("item_split")
-    summed = placed.where(both).groupBy(keys).sum("count", "total", "squares")
-    return placed.where(~both).union(summed)
-
-
-def _gather(placed: DataFrame, side: str, partitions: int) -> DataFrame:
-    """One row per block and id, listing its ratings there: about half a block at most."""
-    other = _OTHER_SIDE[side]
-    renamed = placed.withColumnsRenamed({f"{side}_{key}": key for key in ("block", "id", "split")})
-    return (
-        renamed.repartitionById(partitions, "block")
-        .groupBy("id", "block", "split")
-        .agg(
-            F.sum("count").alias("n_ratings"),
-            F.sum("squares").alias("squares"),
-            F.collect_list(f"{other}_id").alias("other_ids"),
-            F.collect_list("count").alias("counts"),
-            F.collect_list("total").alias("totals"),
-            F.collect_set(f"{other}_block").alias("needed_by"),
-        )
-        .sortWithinPartitions("block")
-    )
-
-
 def _of_movies(ratings: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(ratings, items.select("item_id"), "item_id", "left_semi")
 

@@ -7,7 +7,8 @@ from reelwise import defaults
 from reelwise.operators.relational import lookup
 from reelwise.operators.splits import holdout_label
 from reelwise.operators.training import FitSettings, fit
-from reelwise.runtime import concurrently, materialize
+from reelwise.runtime import concurrently
+from reelwise.scratch import materialize
 
 # Offsets are averaged as if there were this many more ratings that had none.
 DAMPING = 5

@@ -19,7 +19,8 @@ from reelwise.kernels.directions import nearest_axes, promising_cones
 from reelwise.kernels.scoring import best_matches, shelve
 from reelwise.limits import Limits
 from reelwise.operators.relational import each_below, lookup, top_per_group
-from reelwise.runtime import map_batches, materialize, shuffle_partitions
+from reelwise.runtime import map_batches, shuffle_partitions
+from reelwise.scratch import materialize
 
 # One row per query, with its matches from best to worst.
 FOUND = "query_id BIGINT, vector ARRAY<DOUBLE>, match_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"

@@ -15,7 +15,8 @@ from reelwise.limits import Limits
 from reelwise.operators.cones import FOUND, NO_FLOOR, ConeIndex, match_rows
 from reelwise.operators.model import vector_length
 from reelwise.operators.relational import hot_keys
-from reelwise.runtime import map_batches, materialize, shuffle_partitions
+from reelwise.runtime import map_batches, shuffle_partitions
+from reelwise.scratch import materialize
 
 # Lengths are told apart in steps of about 1%, so doubles allow at most some 70,000 bands.
 _BANDS_PER_DOUBLING = 32

@@ -12,7 +12,7 @@ from reelwise.functions.numbers import leading_decimal, leading_integer
 from reelwise.functions.text import shown_title
 from reelwise.operators.ratings import defect
 from reelwise.operators.relational import lookup
-from reelwise.runtime import materialize
+from reelwise.scratch import materialize
 from reelwise.sources.files import opening_lines
 
 # A quoted field at the start of a text, closed right before a comma or the end.

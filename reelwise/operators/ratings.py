@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.functions.numbers import is_finite
 from reelwise.operators.relational import lookup
-from reelwise.runtime import local_table, materialize
+from reelwise.runtime import local_table
+from reelwise.scratch import materialize
 
 PAIR = ["user_id", "item_id"]
 RATING_COLUMNS = [*PAIR, "rating"]

@@ -12,7 +12,8 @@ from reelwise.operators.ratings import PAIR
 from reelwise.operators.relational import lookup, top_per_group
 from reelwise.operators.shortlists import RecallTarget, approximate_search
 from reelwise.operators.statistics import MEAN_DECIMALS
-from reelwise.runtime import fits_broadcast, materialize
+from reelwise.runtime import fits_broadcast
+from reelwise.scratch import materialize
 
 RANKED_COLUMNS = ["user_id", "position", "item_id", "prediction"]
 LIST_COLUMNS = ["user_id", "position", "item_id", "title", "prediction", "rating_count"]
@@ -35,30 +36,30 @@ class Recommender:
     def rank(
         self,
         users: DataFrame,
-        rated: DataFrame,
+        rated: DataFrame | None = None,
         k: int = defaults.LIST_LENGTH,
         decimals: int | None = None,
     ) -> DataFrame:
         """Each user's `k` highest predictions; ties, to `decimals` if given, go to the lower id."""
         vectors = users.select("user_id", "features")
-        return self._index.search(vectors, k, rated.select(PAIR), decimals).toDF(*RANKED_COLUMNS)
+        return self._index.search(vectors, k, _pairs(rated), decimals).toDF(*RANKED_COLUMNS)
 
     def rank_approximately(
         self,
         users: DataFrame,
-        rated: DataFrame,
+        rated: DataFrame | None = None,
         k: int = defaults.LIST_LENGTH,
         target: RecallTarget = RecallTarget(),
     ) -> DataFrame:
         """Like `rank`, but each user scores only a shortlist shared with like-minded users."""
         vectors = users.select("user_id", "features")
-        found = approximate_search(self._index, vectors, k, rated.select(PAIR), target)
+        found = approximate_search(self._index, vectors, k, _pairs(rated), target)
         return found.toDF(*RANKED_COLUMNS)
 
     def recommend(
         self,
         users: DataFrame,
-        rated: DataFrame,
+        rated: DataFrame | None = None,
         k: int = defaults.LIST_LENGTH,
         decimals: int | None = None,
     ) -> DataFrame:
@@ -69,8 +70,7 @@ class Recommender:
     def describe(self, ranked: DataFrame, *columns: str) -> DataFrame:
         """Add columns of the eligible movies to the result of `rank`.
 
-        Each user's rows stay together and users stay in order, so that reading one stored list
-        skips most of each file.
+        Partitions stay sorted by user, so that reading one stored list skips most of each file.
         """
         details = self.items.select("item_id", *columns)
         if fits_broadcast(details):
@@ -157,3 +157,7 @@ def list_documents(lists: DataFrame, shown: int = defaults.SHOWN_LENGTH) -> Data
         F.transform(F.slice("entries.title", 1, shown), shown_title).alias("shown_titles"),
         F.transform("entries", lambda each: each.dropFields("position")).alias("recommendations"),
     )
+
+
+def _pairs(rated: DataFrame | None) -> DataFrame | None:
+    return None if rated is None else rated.select(PAIR)

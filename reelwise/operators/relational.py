@@ -1,5 +1,6 @@
 """Rankings and joins in the forms that stay balanced when one key holds much of a table."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ _BYTES_PER_ROW = 32
 # Enough for the salts to fall evenly on even a few partitions.
 _MIN_SALTS = 64
 
+_log = logging.getLogger(__name__)
+
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `position`.
@@ -59,6 +62,7 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
+    _log.info("Salting %d hot values of %s", len(hot), keys)
     is_hot = _fingerprint(keys, sampled).isin(hot)
     salts = F.when(is_hot, max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
     # Unlike a random salt, a row's ids and partition stay the same when a lost task is run again.

@@ -6,6 +6,7 @@ shortlist. The length of the shortlists is not guessed: it doubles until a held-
 queries finds enough of its exact answer on them.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -23,11 +24,14 @@ from reelwise.operators.cones import (
 )
 from reelwise.operators.nearest import VectorIndex, as_exclusions, as_vectors
 from reelwise.operators.relational import lookup
-from reelwise.runtime import concurrently, materialize, spread
+from reelwise.runtime import concurrently, spread
+from reelwise.scratch import materialize
 
 # The first shortlists that are tried are this many times as long as a result.
 _FIRST_LENGTH = 12
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RecallTarget:
@@ -75,7 +79,9 @@ def approximate_search(
     for length in lengths:
         listed = index.search(centres, length).selectExpr("query_id AS cell", "match_id")
         if _meets(target, shortlists := materialize(listed), answers):
+            _log.info("Scoring shortlists of %d out of %d candidates", length, index.size)
             return _search_shortlists(index, shortlists, grouped, k, excluded)
+    _log.warning("No shortlist meets %s, so all queries are searched exactly", target)
     return index.search(queries, k, excluded)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.operators.ratings import PAIR, defect
 from reelwise.operators.relational import lookup, top_overall
-from reelwise.runtime import materialize
+from reelwise.scratch import materialize
 
 # The history's rating scale: half steps from 0.5 to 5.
 RATING_SCALE = [step / 2 for step in range(1, 11)]

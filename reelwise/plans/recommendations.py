@@ -9,7 +9,7 @@ from reelwise.operators.ratings import append_profiles, latest_ratings, starter_
 from reelwise.operators.relational import lookup
 from reelwise.plans import sql
 from reelwise.plans.inputs import SiteData
-from reelwise.runtime import materialize
+from reelwise.scratch import materialize
 from reelwise.sources.store import Store
 
 # Stars, out of ten, from which a rating counts as liking a movie.

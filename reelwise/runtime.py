@@ -1,8 +1,6 @@
-"""Sessions, shared working folders and the reuse of intermediate results."""
+"""Sessions, and small helpers for sizing and running Spark jobs."""
 
 import contextvars
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwise.sources.filesystem import hadoop_path
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,13 +28,16 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and micro-batches run the same plans again, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Parquet's default row group, which one task reads alone.
 _ROW_GROUP_BYTES = 128 * 2**20
 
-_scratch_folder = contextvars.ContextVar[str | None]("scratch_folder", default=None)
+_READ_AHEAD_BYTES = 64 * 2**20
 
 
 def build_session(
@@ -51,59 +50,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by `spark.checkpoint.dir`, and make sure `checkpoint()` works.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelwise-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/reelwise/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table in the shared folder and read them back.
-
-    The table survives the loss of executors, and its true size is known, so Spark broadcasts it
-    in a join only while it is small. It lasts until the enclosing `scratch_scope` ends, or else
-    until the application does.
-    """
-    spark = rows.sparkSession
-    if scope := _scratch_folder.get():
-        folder = f"{scope}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-    else:
-        folder = new_folder(spark, "scratch")
-        rows.write.parquet(folder)
-        filesystem, path = hadoop_path(spark, folder)
-        filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as endless jobs must."""
-    folder = new_folder(spark, "scratch")
-    token = _scratch_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scratch_folder.reset(token)
-        filesystem, path = hadoop_path(spark, folder)
-        filesystem.delete(path, True)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of the block."""
@@ -157,5 +103,20 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Apply a kernel to each Arrow batch of a table."""
-    return rows.mapInArrow(lambda batches: chain.from_iterable(map(kernel, batches)), schema)
+    """Apply a kernel to each Arrow batch of a table.
+
+    A bounded amount of input is read before any output is written, because a worker's socket can
+    stall while it is full in both directions.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size > _READ_AHEAD_BYTES:
+                yield from chain.from_iterable(map(kernel, held))
+                held, size = [], 0
+        yield from chain.from_iterable(map(kernel, held))
+
+    return rows.mapInArrow(run, schema)

@@ -10,6 +10,7 @@ writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.runtime import local_table, new_folder
+from reelwise.runtime import local_table
+from reelwise.scratch import new_folder
 from reelwise.sources.filesystem import create_file, last_match, read_file
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -160,6 +164,7 @@ class Store:
         draft = Draft(self.latest())
         yield draft
         create_file(self.spark, self._manifest_path(draft.number), draft.manifest())
+        _log.info("Published version %d of %s", draft.number, self.root)
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:012d}.json"

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from reelwise.jobs.models import load_model
-from reelwise.operators.alternating import RatingBlocks, converge, fold_in, refine
+from reelwise.operators.alternating import Solver, converge, first_bundles, fold_in, refine
+from reelwise.operators.blocks import RatingBlocks
 from reelwise.plans import training
 from reelwise.plans.inputs import SiteData
 from tests.support import brute_force
@@ -68,7 +69,7 @@ def test_blocks_stay_bounded_when_one_pair_has_a_third_of_the_rows(spark, cluste
         "3D AS rating",
     )
     blocks = RatingBlocks(ratings)
-    for side in (blocks.by_user, blocks.by_item):
+    for side in (blocks.users, blocks.items):
         loads = side.rated.selectExpr("block", "size(other_ids) AS held", "n_ratings")
         per_block = np.array(loads.groupBy("block").sum("held", "n_ratings").collect())
         assert per_block[:, 1].max() < 2 * 500
@@ -78,8 +79,8 @@ def test_blocks_stay_bounded_when_one_pair_has_a_third_of_the_rows(spark, cluste
 def test_a_step_shuffles_vectors_but_not_ratings(spark, odd_dir):
     data = SiteData(spark, odd_dir)
     with RatingBlocks(data.history.join(data.item_vectors, "item_id", "left_semi")) as blocks:
-        bundles = blocks.send(data.item_vectors).checkpoint()
-        tree = physical_plan(blocks.by_user.relay(bundles, 12, 0.1))
+        bundles = first_bundles(blocks, data.item_vectors).checkpoint()
+        tree = physical_plan(Solver(12, 0.1).relay(blocks.users, bundles))
     assert "Exchange" not in tree[: tree.index("InMemoryTableScan")]
 
 
@@ -87,7 +88,7 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, odd_dir):
     data = SiteData(spark, odd_dir)
     with RatingBlocks(data.history.join(data.item_vectors, "item_id", "left_semi")) as blocks:
         spark.catalog.clearCache()
-        model = blocks.fit(data.item_vectors, 12, 1, 0.1)
+        model = Solver(12, 0.1).fit(blocks, data.item_vectors, iterations=1)
     ratings, start = brute_force.usable(odd_dir), brute_force.stored_vectors(odd_dir, "item")
     ((_, items),) = brute_force.alternate(ratings, start, 1)
     brute_force.assert_same_vectors(brute_force.vectors_of(model)[1], items, 1e-9)

@@ -1,10 +1,14 @@
 """The per-task linear algebra, against brute force on generated inputs full of ties."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from reelwise.kernels.arrays import lists, matrix, polar
 from reelwise.kernels.directions import nearest_axes, promising_cones
@@ -117,3 +121,9 @@ def test_blocks_and_their_sums_give_the_ridge_solution(random, rank):
     for result in (solved, summed):
         np.testing.assert_allclose(matrix(result["features"]), list(best.values()), atol=1e-10)
         assert np.asarray(result["squared_error"]).sum() == pytest.approx(squared_error)
+
+
+def test_kernels_load_where_the_package_is_missing():
+    shipped = cloudpickle.dumps([best_matches, shelve, promising_cones, pack, solve_block])
+    load = "import pickle, sys; sys.modules['reelwise'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)

@@ -13,6 +13,7 @@ from reelwise.plans import recommendations
 from reelwise.plans.inputs import SiteData
 from tests.support import brute_force
 from tests.support.comparison import bag, fetch
+from tests.support.tables import RATES_EVERYTHING
 
 
 def assert_published(store, result, data_dir, profiles, owners=None):
@@ -61,6 +62,13 @@ def test_changes_are_published_with_their_model_or_not_at_all(spark, odd_dir, st
     assert_published(store, result, odd_dir, profiles)
 
 
+def test_rated_movies_stay_on_lists_unless_they_are_given(spark, odd_dir):
+    data = SiteData(spark, odd_dir)
+    user = data.user_vectors.where(f"user_id = {RATES_EVERYTHING}")
+    assert data.recommender.recommend(user).count() == 25
+    assert data.recommender.recommend(user, data.history).isEmpty()
+
+
 def test_patching_rewrites_only_the_lists_that_change(spark, odd_dir, store):
     data = SiteData(spark, odd_dir)
     before = lists.publish_lists(store, data.lists)

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from reelwise.limits import Limits
-from reelwise.runtime import concurrently, materialize, scratch_scope, shared_folder
+from reelwise.runtime import concurrently, map_batches
+from reelwise.scratch import RecentTables, materialize, scratch_scope, shared_folder
 from tests.support.sessions import settings
 
 
@@ -30,6 +31,16 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert earlier.count() == 1
 
 
+def test_a_loop_keeps_only_its_recent_tables(spark):
+    recent, rows, folders = RecentTables(keep=2), spark.range(1), []
+    for _ in range(3):
+        rows = recent.save(rows.selectExpr("id + 1 AS id"))
+        folders.append(folder_of(rows))
+    assert (rows.first().id, [folder.exists() for folder in folders]) == (3, [False, True, True])
+    recent.clear()
+    assert not any(folder.exists() for folder in folders)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -42,6 +53,12 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
 
 
+def test_reading_ahead_loses_no_batch(spark, monkeypatch):
+    monkeypatch.setattr("reelwise.runtime._READ_AHEAD_BYTES", 100_000)
+    doubled = map_batches(spark.range(0, 55_000, 1, 1), lambda batch: [batch] * 2, "id BIGINT")
+    assert doubled.selectExpr("count(*)", "count(DISTINCT id)").first() == (110_000, 55_000)
+
+
 def test_limits_come_from_the_session(spark):
     assert Limits.of(spark) == Limits()
     with settings(spark, {"spark.reelwise.hot_key_rows": "77"}):
