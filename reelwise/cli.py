@@ -14,7 +14,7 @@ from reelwise.jobs.startup import start_up
 from reelwise.jobs.text import top_words_in_files
 from reelwise.operators.ratings import profile_ratings
 from reelwise.plans import index
-from reelwise.runtime import build_session
+from reelwise.runtime import submitted_session
 from reelwise.sources.store import Store
 from reelwise.sources.tables import SCHEMAS
 
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    result = args.run(submitted_session(), args)
     if result is None:
         return
     if args.output:

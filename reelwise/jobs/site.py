@@ -14,6 +14,7 @@ from reelwise.jobs import layout
 from reelwise.jobs.lists import read_lists
 from reelwise.jobs.models import load_model
 from reelwise.jobs.retraining import refresh_profiles
+from reelwise.jobs.startup import delivered_history
 from reelwise.operators.ratings import unusable
 from reelwise.operators.relational import top_overall
 from reelwise.operators.statistics import eligible_items
@@ -55,7 +56,7 @@ class Site:
             last = draft.read(layout.PROFILES).agg(F.max("seq")).first()[0] or 0
             update = update.withColumn("seq", F.lit(last + 1).cast("bigint"))
             eligible = eligible_items(draft.read(layout.ITEM_STATS), draft.read(layout.CATALOG))
-            refresh_profiles(draft, draft.read(layout.HISTORY), update, eligible)
+            refresh_profiles(draft, delivered_history(draft), update, eligible)
         return self.top(user_id)
 
     def _pair(self, user_id: int, id_text: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reelwise.operators.ratings import starter_profile, unsequenced
 from reelwise.operators.statistics import eligible_items, item_stats
 from reelwise.operators.tuning import evaluate_holdout
 from reelwise.runtime import concurrently
-from reelwise.sources.store import Draft, Store
+from reelwise.sources.store import Draft, Store, Version
 
 
 def start_up(
@@ -21,7 +21,8 @@ def start_up(
 
     Each folder holds files or subfolders named `ratings*`; the complete one also `movies*`. The
     small dataset only chooses the rank, and may be the same folder. `profiles` are usable ratings
-    of the users to recommend to, by default the starter profile of the anonymous account.
+    of the users to recommend to, by default the starter profile of the anonymous account. They
+    replace any profiles that the store has.
 
     Everything is published as one version, so after a stop the job is simply run again. Returns
     the lists, with the chosen `model_rank` and its `holdout_rmse`.
@@ -37,11 +38,10 @@ def start_up(
             lambda: _load_catalog(draft, f"{complete_dir}/movies*"),
             lambda: draft.write(layout.PROFILES, unsequenced(profiles)),
         )
-        complete = delivered.where("dataset = 'complete'")
-        history, stats, _ = concurrently(
+        history = delivered_history(draft)
+        stats, _ = concurrently(
             spark,
-            lambda: draft.write(layout.HISTORY, unsequenced(complete)),
-            lambda: draft.write(layout.ITEM_STATS, item_stats(complete)),
+            lambda: draft.write(layout.ITEM_STATS, item_stats(history)),
             lambda: record_best_rank(draft, delivered.where("dataset = 'small'")),
         )
         settings = fit_settings(draft)
@@ -56,6 +56,11 @@ def start_up(
     )
 
 
+def delivered_history(version: Version) -> DataFrame:
+    """The ratings of the complete dataset, which lists are made from."""
+    return version.read(layout.DELIVERED_RATINGS).where("dataset = 'complete'").drop("dataset")
+
+
 def _load(draft: Draft, kind: FileKind, paths: dict[str, str]) -> DataFrame:
     accepted = kind.load(read_datasets(draft.store.spark, paths), draft.write)
     draft.notes[kind.rejected.name] = draft.read(kind.rejected).count()

@@ -42,43 +42,28 @@ def solve_block(rated: pa.Table, bundles: pa.Table, regularisation: float) -> pa
     An id that is `split` over several blocks also gets its `sums`, which `solve_sums` finishes
     once they are added up.
     """
-    other_ids = pc.list_flatten(bundles["ids"])
-    others = np.concatenate([np.frombuffer(each.as_buffer()) for each in bundles["payload"]])
-    others = others.reshape(len(other_ids), -1)
-    places = np.asarray(pc.index_in(pc.list_flatten(rated["other_ids"]), other_ids))
-    counts, totals = flat(rated["counts"]), flat(rated["totals"])
-    sizes = np.asarray(pc.list_value_length(rated["other_ids"]))
-    starts = np.cumsum(sizes) - sizes
-    ridge = regularisation * np.asarray(rated["n_ratings"])
-
-    rank = others.shape[1]
-    features, moments = np.empty((2, len(sizes), rank))
-    traces = np.empty(len(sizes))
-    for rows in _equally_sized(sizes):
-        entries = starts[rows, None] + np.arange(sizes[rows[0]])
-        known = others.take(places[entries], axis=0)
-        weighted, targets = known * counts[entries, None], totals[entries]
-        moments[rows] = np.einsum("ne,ner->nr", targets, known)
-        if entries.shape[1] < rank:
+    block = _Block(rated, bundles)
+    ridge, split = regularisation * np.asarray(rated["n_ratings"]), np.asarray(rated["split"])
+    above, beside = np.triu_indices(block.rank)
+    features, moments = np.empty((2, len(rated), block.rank))
+    traces, sums = np.empty(len(rated)), {}
+    for rows, size in block.equally_sized():
+        if size < block.rank and not split[rows].any():
             # With fewer ratings than components, the dual system is the smaller one.
-            system = weighted @ known.swapaxes(1, 2)
-            features[rows] = np.einsum("ne,ner->nr", _solve(system, ridge[rows], targets), known)
+            known, weighted, targets = block.gather(rows, 0, size)
+            system, moments[rows] = weighted @ known.swapaxes(1, 2), _combine(targets, known)
+            features[rows] = _combine(_solve(system, ridge[rows], targets), known)
         else:
-            system = weighted.swapaxes(1, 2) @ known
+            system, moments[rows] = block.normal_equations(rows, size)
             features[rows] = _solve(system, ridge[rows], moments[rows])
+            for row, own in zip(rows[split[rows]], system[split[rows]]):
+                sums[row] = np.append(own[above, beside], moments[row])
         traces[rows] = np.einsum("nii->n", system)
 
-    split, upper = np.asarray(rated["split"]), np.triu_indices(rank)
-    sums = np.empty((split.sum(), len(upper[0]) + rank))
-    for partial, row in zip(sums, np.flatnonzero(split)):
-        entries = slice(starts[row], starts[row] + sizes[row])
-        known = others.take(places[entries], axis=0)
-        partial[:] = np.r_[((known.T * counts[entries]) @ known)[upper], moments[row]]
-
+    in_order = np.array([sums[row] for row in sorted(sums)])
     solved = _solution(rated, features, moments, traces, regularisation)
-    return solved.append_column("squares", rated["squares"]).append_column(
-        "sums", lists(sums, split * sums.shape[1])
-    )
+    solved = solved.append_column("squares", rated["squares"])
+    return solved.append_column("sums", lists(in_order, split * (len(above) + block.rank)))
 
 
 def solve_sums(totals: pa.RecordBatch, rank: int, regularisation: float) -> list[pa.RecordBatch]:
@@ -91,12 +76,46 @@ def solve_sums(totals: pa.RecordBatch, rank: int, regularisation: float) -> list
     return _solution(totals, features, moments, traces, regularisation).to_batches()
 
 
-def _equally_sized(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Small groups of rows with equally many ratings, which can be solved as one stack."""
-    order = np.argsort(sizes, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-        step = max(_GATHERED // sizes[rows[0]], 1)
-        yield from (rows[start : start + step] for start in range(0, len(rows), step))
+class _Block:
+    """A block's ratings, each pointing to the vector of its counterpart."""
+
+    def __init__(self, rated: pa.Table, bundles: pa.Table):
+        ids = pc.list_flatten(bundles["ids"])
+        values = np.concatenate([np.frombuffer(each.as_buffer()) for each in bundles["payload"]])
+        self.rank = len(values) // len(ids)
+        self._vectors = values.reshape(len(ids), self.rank)
+        self._places = np.asarray(pc.index_in(pc.list_flatten(rated["other_ids"]), ids))
+        self._counts, self._totals = flat(rated["counts"]), flat(rated["totals"])
+        self._sizes = np.asarray(pc.list_value_length(rated["other_ids"]))
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def equally_sized(self) -> Iterator[tuple[np.ndarray, int]]:
+        """Small groups of rows with equally many ratings, which can be solved as one stack."""
+        order = np.argsort(self._sizes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(self._sizes[order])) + 1):
+            size = int(self._sizes[rows[0]])
+            step = max(_GATHERED // size, 1)
+            for start in range(0, len(rows), step):
+                yield rows[start : start + step], size
+
+    def gather(self, rows: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, ...]:
+        """For a range of each row's ratings: the vectors, those times their counts, and totals."""
+        entries = self._starts[rows, None] + np.arange(start, stop)
+        known = self._vectors.take(self._places[entries], axis=0)
+        return known, known * self._counts[entries, None], self._totals[entries]
+
+    def normal_equations(self, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Y'Y and Y'r of each row."""
+        system, moments = 0, 0
+        for start in range(0, size, _GATHERED):
+            known, weighted, targets = self.gather(rows, start, min(start + _GATHERED, size))
+            system += weighted.swapaxes(1, 2) @ known
+            moments += _combine(targets, known)
+        return system, moments
+
+
+def _combine(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ne,ner->nr", weights, vectors)
 
 
 def _solve(systems: np.ndarray, ridge: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -60,6 +60,7 @@ class RatingBlocks:
         split_sides = [side for side, _, most_pieces in sides if most_pieces > 1]
         full_blocks = max((n_ratings for _, n_ratings, _ in sides), default=0) / block_size
 
+        # The blocks come in whole waves of tasks, so that no core waits for a last one.
         wave = min(int(full_blocks / _SMALLEST_BLOCK) + 1, shuffle_partitions(spark))
         n_blocks = wave * max(math.ceil(full_blocks / wave), 1)
         partitions = min(n_blocks, max(wave, _OWN_TASKS))

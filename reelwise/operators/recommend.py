@@ -150,12 +150,13 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def list_documents(lists: DataFrame, shown: int = defaults.SHOWN_LENGTH) -> DataFrame:
     """One row per user: the whole list in order, and the titles that the page shows."""
-    entry = F.struct("position", "item_id", "title", "prediction", "rating_count")
-    ordered = lists.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    fields = "item_id", "title", "prediction", "rating_count"
+    entries = F.sort_array(F.collect_list(F.struct("position", *fields)))
+    ordered = lists.groupBy("user_id").agg(entries.alias("entries"))
     return ordered.select(
         "user_id",
         F.transform(F.slice("entries.title", 1, shown), shown_title).alias("shown_titles"),
-        F.transform("entries", lambda each: each.dropFields("position")).alias("recommendations"),
+        F.arrays_zip(*(f"entries.{name}" for name in fields)).alias("recommendations"),
     )
 
 

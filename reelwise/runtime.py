@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from itertools import chain
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +50,15 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def submitted_session() -> SparkSession:
+    """The running session, or a new one in which spark-submit's settings override the library's."""
+    if active := SparkSession.getActiveSession():
+        return active
+    # The submitted settings can be read only once the JVM is attached.
+    SparkContext._ensure_initialized()
+    return build_session(settings=dict(SparkConf().getAll()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of the block."""

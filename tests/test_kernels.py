@@ -102,7 +102,6 @@ def test_blocks_and_their_sums_give_the_ridge_solution(random, rank):
     twice_each = pa.table(
         {
             "id": range(len(rated)),
-            "split": [True] * len(rated),
             "n_ratings": [2 * len(items) for items in rated],
             "squares": [2 * given @ given for given in stars],
             "other_ids": rated,
@@ -112,13 +111,17 @@ def test_blocks_and_their_sums_give_the_ridge_solution(random, rank):
         }
     )
     sent = {"id": list(fixed), "features": list(fixed.values()), "needed_by": [[0]] * len(fixed)}
-    solved = solve_block(twice_each, pa.Table.from_batches(pack(pa.table(sent))), 0.1)
-    (summed,) = solve_sums(solved.to_batches()[0], rank, 0.1)
+    bundles = pa.Table.from_batches(pack(pa.table(sent)))
+    whole, split = (
+        solve_block(twice_each.append_column("split", [[flag] * len(rated)]), bundles, 0.1)
+        for flag in (False, True)
+    )
+    (summed,) = solve_sums(split.to_batches()[0], rank, 0.1)
 
     ratings = [(n, *pair) for n in range(len(rated)) for pair in zip(rated[n], stars[n])]
     best = brute_force.best_vectors(ratings * 2, fixed)
     squared_error = np.square(brute_force.errors(ratings * 2, best, fixed)).sum()
-    for result in (solved, summed):
+    for result in (whole, split, summed):
         np.testing.assert_allclose(matrix(result["features"]), list(best.values()), atol=1e-10)
         assert np.asarray(result["squared_error"]).sum() == pytest.approx(squared_error)
 

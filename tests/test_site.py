@@ -11,7 +11,7 @@ from reelwise import cli
 from reelwise.jobs import layout
 from reelwise.jobs.models import load_model
 from reelwise.jobs.site import Site
-from reelwise.jobs.startup import start_up
+from reelwise.jobs.startup import delivered_history, start_up
 from reelwise.operators.evaluation import NothingScoredError
 from reelwise.operators.splits import holdout_label
 from reelwise.operators.training import FitSettings, fit
@@ -81,7 +81,7 @@ def test_start_up_records_its_measurements(started, odd_dir):
     assert holdout.model_rank == load_model(version).rank == best
     assert set(bag(started.lists, "model_rank", "holdout_rmse")) == {(best, holdout.rmse)}
 
-    history = version.read(layout.HISTORY).drop("seq")
+    history = delivered_history(version)
     model = fit(history.where(holdout_label() == "train"), FitSettings(rank=best))
     test = history.where(holdout_label() == "test").collect()
     misses = brute_force.errors(test, *brute_force.vectors_of(model))
