@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.sources.filesystem import hadoop_path
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope = contextvars.ContextVar[str | None]("scratch_scope", default=None)
 
 
@@ -67,6 +69,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as it ends."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 class RecentTables:
     """Scratch tables of a loop in which each is made from the last few, and older ones can go."""
 
