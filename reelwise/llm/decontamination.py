@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.kernels.containment import ContainmentIndex
 from reelwise.llm.kernels.words import by_portion
-from reelwise.llm.running import with_totals_before
 from reelwise.llm.sharing import share
+from reelwise.operators.running import with_totals_before
 from reelwise.scratch import RecentTables, materialize
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, containment: DOUBLE>>"

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import attach
-from reelwise.llm.running import with_totals_before
 from reelwise.operators.relational import lookup
+from reelwise.operators.running import with_totals_before
 from reelwise.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
