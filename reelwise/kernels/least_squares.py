@@ -2,116 +2,231 @@
 
 For an id with `n` ratings `r`, whose counterparts have the vectors `Y`, the best vector solves
 `(Y'Y + regularisation * n * I) x = Y'r`.
+
+A *heavy* id has too many ratings for one block. Its ratings stay in its counterparts' blocks,
+which send it their share of `Y'Y` and `Y'r` instead of their vectors. Its own block holds only its
+ratings with other heavy ids.
 """
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from reelwise.kernels.arrays import flat, lists, matrix
+from reelwise.kernels.arrays import lists, matrix
 
 # How many vectors are gathered at a time: few enough to stay in the processor's cache.
 _GATHERED = 4096
-_PACKED = 65_536
-
-
-def pack(vectors: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Bundle vectors by the blocks that they are `needed_by`, so that few rows are shuffled."""
-    ids, features = np.asarray(vectors["id"]), matrix(vectors["features"])
-    owners = np.asarray(pc.list_parent_indices(vectors["needed_by"]))
-    targets = flat(vectors["needed_by"])
-    order = np.asarray(pc.sort_indices(targets))
-    for start in range(0, len(order), _PACKED):
-        routes = order[start : start + _PACKED]
-        blocks, sizes = np.unique(targets[routes], return_counts=True)
-        payloads = np.split(features.take(owners[routes], axis=0), np.cumsum(sizes)[:-1])
-        yield pa.record_batch(
-            {
-                "block": blocks,
-                "ids": lists(ids[owners[routes]], sizes),
-                "payload": [payload.tobytes() for payload in payloads],
-            }
-        )
-
-
-def solve_block(rated: pa.Table, bundles: pa.Table, regularisation: float) -> pa.Table:
-    """Solve each id of a block from its ratings and the bundles that `pack` sent to the block.
-
-    An id that is `split` over several blocks also gets its `sums`, which `solve_sums` finishes
-    once they are added up.
+
+
+class Ratings(NamedTuple):
+    """Ratings grouped by their owner. Each stands for `counts` rows of one pair."""
+
+    sizes: np.ndarray
+    counterparts: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def stacks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Small groups of owners with equally many ratings, and the places of those ratings."""
+        order, starts = np.argsort(self.sizes, kind="stable"), np.cumsum(self.sizes) - self.sizes
+        sizes, first = np.unique(self.sizes[order], return_index=True)
+        for size, owners in zip(sizes.tolist(), np.split(order, first[1:])):
+            step = max(_GATHERED // max(size, 1), 1)
+            for start in range(0, len(owners), step):
+                some = owners[start : start + step]
+                yield some, starts[some, None] + np.arange(size)
+
+    def gather(self, vectors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For a stack of ratings: the counterparts' vectors, those times the counts, and totals."""
+        known = vectors.take(self.counterparts[places], axis=0)
+        return known, known * self.counts[places, None], self.totals[places]
+
+
+class Block(NamedTuple):
+    """The ids of one block, their ratings, and what the other side's blocks need from them."""
+
+    ids: np.ndarray
+    is_heavy: np.ndarray
+    # Per id, the number of the rows held here and the sum of their squared ratings.
+    tallies: np.ndarray
+    other_ids: np.ndarray
+    held: Ratings
+    # The same ratings again for the heavy counterparts, which own them here.
+    heavy_others: np.ndarray
+    heavy_tallies: np.ndarray
+    lent: Ratings
+    # Per block of the other side, the ids whose vectors and the heavy ids whose sums go there.
+    routes: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def dump(self) -> bytes:
+        """The block as bytes, made of nothing but arrays and built-in containers."""
+        return pickle.dumps(tuple(self._replace(held=tuple(self.held), lent=tuple(self.lent))), 5)
+
+    @classmethod
+    def load(cls, packed: pa.Table | pa.RecordBatch) -> "Block":
+        """The block in a row that `arrange` made."""
+        block = cls(*pickle.loads(packed["content"][0].as_buffer()))
+        return block._replace(held=Ratings(*block.held), lent=Ratings(*block.lent))
+
+
+def arrange(rows: pa.Table, n_blocks: int) -> pa.Table:
+    """Sort one block's ratings once and for all, and pack them into a single row.
+
+    A row with a `count` of zero only announces a heavy id.
+    """
+    column = {name: np.asarray(rows[name]) for name in rows.column_names}
+    ids, owner = np.unique(column["id"], return_inverse=True)
+    is_heavy = np.bincount(owner, column["count"] == 0) > 0
+    order = np.lexsort((column["total"], column["other_id"], owner))
+    order = order[column["count"][order] > 0]
+    owner, column = owner[order], {name: values[order] for name, values in column.items()}
+    other_ids, other = np.unique(column["other_id"], return_inverse=True)
+
+    def grouped(places: np.ndarray, owners: np.ndarray, count: int, counterparts: np.ndarray):
+        counts, totals, squares = (column[name][places] for name in ("count", "total", "squares"))
+        tallies = np.column_stack([np.bincount(owners, each, count) for each in (counts, squares)])
+        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        sizes = np.bincount(owners, minlength=count)
+        return tallies, Ratings(sizes, counterparts[places].astype(np.int32), narrow, totals)
+
+    lent = np.flatnonzero(column["other_heavy"] & ~is_heavy[owner])
+    lent = lent[np.argsort(other[lent], kind="stable")]
+    heavy_others, first, borrower = np.unique(
+        column["other_id"][lent], return_index=True, return_inverse=True
+    )
+    direct = ~column["other_heavy"]
+    wanted = np.unique(column["other_block"][direct].astype(np.int64) * len(ids) + owner[direct])
+    vectors_for = _by_block(wanted // len(ids), wanted % len(ids), n_blocks)
+    sums_for = _by_block(column["other_block"][lent[first]], np.arange(len(first)), n_blocks)
+    everywhere = np.flatnonzero(is_heavy)
+    routes = {
+        target: (np.append(own, everywhere).astype(np.int32), sums)
+        for target, (own, sums) in enumerate(zip(vectors_for, sums_for))
+        if len(own) or len(sums) or len(everywhere)
+    }
+    tallies, held = grouped(np.arange(len(owner)), owner, len(ids), other)
+    borrowed = grouped(lent, borrower, len(heavy_others), owner)
+    block = Block(ids, is_heavy, tallies, other_ids, held, heavy_others, *borrowed, routes)
+    return pa.table({"block": rows["block"][:1], "content": [block.dump()]})
+
+
+def solve_block(packed: pa.Table, bundles: pa.Table, regularisation: float) -> pa.Table:
+    """A block's vectors, each with the squared error and the loss of its own ratings."""
+    block = Block.load(packed)
+    features, tallies, moments, traces = _solve_ids(block, bundles, regularisation)
+    n_ratings, squares = tallies.T
+    # At the optimum, the error plus the vector's own penalty is r'r - x'Y'r.
+    minimum = squares - np.einsum("nr,nr->n", features, moments)
+    own_size = n_ratings * np.einsum("nr,nr->n", features, features)
+    return pa.table(
+        {
+            "id": block.ids,
+            "n_ratings": n_ratings.astype(np.int64),
+            "features": lists(features),
+            "squared_error": (minimum - regularisation * own_size).clip(0),
+            "loss": minimum + regularisation * traces,
+        }
+    )
+
+
+def relay_block(packed: pa.Table, bundles: pa.Table, regularisation: float) -> pa.Table:
+    """Solve a block, and return the bundles that the other side needs from it."""
+    block = Block.load(packed)
+    return _bundles(block, _solve_ids(block, bundles, regularisation)[0])
+
+
+def send_block(packed: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The bundles that the other side needs from a block whose vectors are given."""
+    block, ids = Block.load(packed), np.asarray(vectors["id"])
+    return _bundles(block, matrix(vectors["features"])[_places(block.ids, ids)])
+
+
+def seed_blocks(packed: pa.RecordBatch, rank: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Like `send_block`, for blocks that start from `random_vectors`."""
+    for row in range(len(packed)):
+        block = Block.load(packed[row : row + 1])
+        yield from _bundles(block, random_vectors(block.ids, rank, seed)).to_batches()
+
+
+def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Vectors of about unit length that depend only on the seed and the id.
+
+    Components are positive, so that no iterations are spent on agreeing on a sign for the mean.
     """
-    block = _Block(rated, bundles)
-    ridge, split = regularisation * np.asarray(rated["n_ratings"]), np.asarray(rated["split"])
-    above, beside = np.triu_indices(block.rank)
-    features, moments = np.empty((2, len(rated), block.rank))
-    traces, sums = np.empty(len(rated)), {}
-    for rows, size in block.equally_sized():
-        if size < block.rank and not split[rows].any():
+    state = ids.astype(np.uint64)[:, None]
+    for key in np.random.default_rng(seed).integers(0, 2**64, (3, rank), np.uint64):
+        state = (state ^ state >> 32) * (key | 1) + key
+    return state / 2.0**64 * np.sqrt(3 / rank)
+
+
+def _solve_ids(block: Block, bundles: pa.Table, regularisation: float) -> tuple[np.ndarray, ...]:
+    """Each id's vector, its tallies over all blocks, its Y'r and the trace of its Y'Y."""
+    ids, heavy_ids = (_joined(bundles[name], np.int64) for name in ("ids", "heavy_ids"))
+    rank = bundles["rank"][0].as_py()
+    vectors = _joined(bundles["vectors"]).reshape(len(ids), rank)[_places(block.other_ids, ids)]
+
+    heavy, tallies = np.flatnonzero(block.is_heavy), block.tallies.astype(np.float64)
+    sums = np.zeros((len(heavy), rank * rank + rank + 2))
+    shares = _joined(bundles["sums"]).reshape(len(heavy_ids), sums.shape[1])
+    np.add.at(sums, block.ids[heavy].searchsorted(heavy_ids), shares)
+    tallies[heavy] += sums[:, -2:]
+
+    features, moments = np.empty((2, len(block.ids), rank))
+    traces, ridge = np.empty(len(block.ids)), regularisation * tallies[:, 0]
+    for owners, places in block.held.stacks():
+        known, weighted, targets = block.held.gather(vectors, places)
+        moments[owners], is_heavy = _combine(targets, known), block.is_heavy[owners]
+        if places.shape[1] < rank and not is_heavy.any():
             # With fewer ratings than components, the dual system is the smaller one.
-            known, weighted, targets = block.gather(rows, 0, size)
-            system, moments[rows] = weighted @ known.swapaxes(1, 2), _combine(targets, known)
-            features[rows] = _combine(_solve(system, ridge[rows], targets), known)
+            system = weighted @ known.swapaxes(1, 2)
+            features[owners] = _combine(_solve(system, ridge[owners], targets), known)
         else:
-            system, moments[rows] = block.normal_equations(rows, size)
-            features[rows] = _solve(system, ridge[rows], moments[rows])
-            for row, own in zip(rows[split[rows]], system[split[rows]]):
-                sums[row] = np.append(own[above, beside], moments[row])
-        traces[rows] = np.einsum("nii->n", system)
-
-    in_order = np.array([sums[row] for row in sorted(sums)])
-    solved = _solution(rated, features, moments, traces, regularisation)
-    solved = solved.append_column("squares", rated["squares"])
-    return solved.append_column("sums", lists(in_order, split * (len(above) + block.rank)))
-
-
-def solve_sums(totals: pa.RecordBatch, rank: int, regularisation: float) -> list[pa.RecordBatch]:
-    """Solve split ids from their `sums`: the upper triangle of Y'Y, followed by Y'r."""
-    sums, (above, beside) = matrix(totals["sums"]), np.triu_indices(rank)
-    system, moments = np.empty((len(sums), rank, rank)), sums[:, -rank:]
-    system[:, above, beside] = system[:, beside, above] = sums[:, :-rank]
-    features = _solve(system, regularisation * np.asarray(totals["n_ratings"]), moments)
-    traces = np.einsum("nii->n", system)
-    return _solution(totals, features, moments, traces, regularisation).to_batches()
-
-
-class _Block:
-    """A block's ratings, each pointing to the vector of its counterpart."""
-
-    def __init__(self, rated: pa.Table, bundles: pa.Table):
-        ids = pc.list_flatten(bundles["ids"])
-        values = np.concatenate([np.frombuffer(each.as_buffer()) for each in bundles["payload"]])
-        self.rank = len(values) // len(ids)
-        self._vectors = values.reshape(len(ids), self.rank)
-        self._places = np.asarray(pc.index_in(pc.list_flatten(rated["other_ids"]), ids))
-        self._counts, self._totals = flat(rated["counts"]), flat(rated["totals"])
-        self._sizes = np.asarray(pc.list_value_length(rated["other_ids"]))
-        self._starts = np.cumsum(self._sizes) - self._sizes
-
-    def equally_sized(self) -> Iterator[tuple[np.ndarray, int]]:
-        """Small groups of rows with equally many ratings, which can be solved as one stack."""
-        order = np.argsort(self._sizes, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(self._sizes[order])) + 1):
-            size = int(self._sizes[rows[0]])
-            step = max(_GATHERED // size, 1)
-            for start in range(0, len(rows), step):
-                yield rows[start : start + step], size
-
-    def gather(self, rows: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, ...]:
-        """For a range of each row's ratings: the vectors, those times their counts, and totals."""
-        entries = self._starts[rows, None] + np.arange(start, stop)
-        known = self._vectors.take(self._places[entries], axis=0)
-        return known, known * self._counts[entries, None], self._totals[entries]
-
-    def normal_equations(self, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Y'Y and Y'r of each row."""
-        system, moments = 0, 0
-        for start in range(0, size, _GATHERED):
-            known, weighted, targets = self.gather(rows, start, min(start + _GATHERED, size))
-            system += weighted.swapaxes(1, 2) @ known
-            moments += _combine(targets, known)
-        return system, moments
+            system = weighted.swapaxes(1, 2) @ known
+            if is_heavy.any():
+                elsewhere = sums[heavy.searchsorted(owners[is_heavy])]
+                system[is_heavy] += elsewhere[:, : rank * rank].reshape(-1, rank, rank)
+                moments[owners[is_heavy]] += elsewhere[:, rank * rank : -2]
+            features[owners] = _solve(system, ridge[owners], moments[owners])
+        traces[owners] = np.einsum("nii->n", system)
+    return features, tallies, moments, traces
+
+
+def _bundles(block: Block, features: np.ndarray) -> pa.Table:
+    """One row per block of the other side, so that few rows are shuffled."""
+    rank = features.shape[1]
+    sums = np.hstack((np.empty((len(block.heavy_others), rank * rank + rank)), block.heavy_tallies))
+    for owners, places in block.lent.stacks():
+        known, weighted, targets = block.lent.gather(features, places)
+        sums[owners, : rank * rank] = (weighted.swapaxes(1, 2) @ known).reshape(len(owners), -1)
+        sums[owners, rank * rank : -2] = _combine(targets, known)
+    routes = block.routes.values()
+    return pa.table(
+        {
+            "block": pa.array(list(block.routes), pa.int32()),
+            "rank": pa.array([rank] * len(routes), pa.int32()),
+            "ids": [block.ids[own].tobytes() for own, _ in routes],
+            "vectors": [features[own].tobytes() for own, _ in routes],
+            "heavy_ids": [block.heavy_others[others].tobytes() for _, others in routes],
+            "sums": [sums[others].tobytes() for _, others in routes],
+        }
+    )
+
+
+def _by_block(blocks: np.ndarray, values: np.ndarray, n_blocks: int) -> list[np.ndarray]:
+    order = np.argsort(blocks, kind="stable")
+    return np.split(values[order], blocks[order].searchsorted(np.arange(1, n_blocks)))
+
+
+def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids)
+    return order[ids[order].searchsorted(wanted)]
+
+
+def _joined(column: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
 def _combine(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -119,28 +234,7 @@ def _combine(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _solve(systems: np.ndarray, ridge: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    # Beside an absurdly large rating the ridge would be lost in rounding, and the system singular.
+    ridge = np.maximum(ridge, 1e-13 * np.einsum("nii->n", systems))
     regularised = systems + ridge[:, None, None] * np.eye(systems.shape[1])
     return np.linalg.solve(regularised, targets[..., None])[..., 0]
-
-
-def _solution(
-    rows: pa.Table | pa.RecordBatch,
-    features: np.ndarray,
-    moments: np.ndarray,
-    traces: np.ndarray,
-    regularisation: float,
-) -> pa.Table:
-    """The solved vectors, each with the squared error and the loss of its own ratings."""
-    # At the optimum, the error plus the vector's own penalty is r'r - x'Y'r.
-    minimum = np.asarray(rows["squares"]) - np.einsum("nr,nr->n", features, moments)
-    own_size = np.asarray(rows["n_ratings"]) * np.einsum("nr,nr->n", features, features)
-    return pa.table(
-        {
-            "id": rows["id"],
-            "n_ratings": rows["n_ratings"],
-            "needed_by": rows["needed_by"].cast(pa.list_(pa.int32())),
-            "features": lists(features),
-            "squared_error": (minimum - regularisation * own_size).clip(0),
-            "loss": minimum + regularisation * traces,
-        }
-    )

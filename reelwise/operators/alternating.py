@@ -1,9 +1,10 @@
-"""Least squares steps from given vectors: fold-in, warm starts and fits with hot keys.
+"""Alternating least squares from given vectors: fits, warm starts and fold-in.
 
-Spark's own ALS cannot start from stored vectors or report its loss, and it gathers all ratings of
-a user or movie in one task. Here the ratings are partitioned once into bounded blocks, and each
-step cogroups those with bundles of the vectors that they need. Of an id that is split over several
-blocks, only sums are brought together.
+Spark's own ALS cannot start from stored vectors or report its loss, needs 32-bit ids, and gathers
+all ratings of a user or movie in one task. Here the ratings are partitioned once into bounded
+blocks, and each step is one cogroup of those with bundles from the other side's blocks: the vectors
+that they need, and ready sums for ids with very many ratings. How the ratings are divided changes
+the result only by rounding.
 
 The objective is that of Zhou et al. (AAIM 2008): squared error, plus each vector's squared length
 weighted by its number of ratings.
@@ -18,21 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
-from reelwise.kernels.least_squares import pack, solve_block, solve_sums
-from reelwise.operators.blocks import RatingBlocks, Side
+from reelwise.kernels.least_squares import relay_block, seed_blocks, send_block, solve_block
+from reelwise.operators.blocks import RatingBlocks, Side, block_of
 from reelwise.operators.model import FactorModel, vector_length
 from reelwise.operators.relational import lookup
-from reelwise.runtime import local_table, map_batches
-from reelwise.scratch import RecentTables, checkpointed, materialize
+from reelwise.runtime import concurrently, local_table, map_batches
+from reelwise.scratch import RecentTables, materialize
 
-_BUNDLES = "block INT, ids ARRAY<BIGINT>, payload BINARY"
-_SOLVED = (
-    "id BIGINT, n_ratings BIGINT, needed_by ARRAY<INT>, features ARRAY<DOUBLE>, "
-    "squared_error DOUBLE, loss DOUBLE"
-)
+_BUNDLES = "block INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
+_SOLVED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, loss DOUBLE"
 
 # A lost executor costs at most this many iterations.
-_CHECKPOINT_INTERVAL = 5
+_CHECKPOINT_INTERVAL = 3
 
 _log = logging.getLogger(__name__)
 
@@ -61,7 +59,7 @@ def refine(
     """
     solver = Solver(vector_length(items), regularisation)
     with RatingBlocks(_of_movies(ratings, items)) as blocks:
-        return solver.fit(blocks, items, iterations)
+        return solver.fit(blocks, first_bundles(blocks, items), iterations)
 
 
 def converge(
@@ -76,13 +74,14 @@ def converge(
     Also returns each `iteration` with its `loss` and `rmse`.
     """
     _require_iterations(max_iterations)
-    solver, trace, previous = Solver(vector_length(items), regularisation), [], None
+    solver, recent = Solver(vector_length(items), regularisation), RecentTables(keep=2)
+    trace, previous = [], None
     with RatingBlocks(_of_movies(ratings, items)) as blocks:
-        movies = None
         for iteration in range(1, max_iterations + 1):
-            to_users = first_bundles(blocks, items) if movies is None else _bundled(movies)
-            movies = solver.solve_durably(blocks.items, solver.relay(blocks.users, to_users))
-            totals = movies.selectExpr("sum(loss)", "sqrt(sum(squared_error) / sum(n_ratings))")
+            to_users = first_bundles(blocks, items)
+            solved = solver.solve(blocks.items, solver.relay(blocks.users, to_users))
+            items = recent.save(solved.withColumnRenamed("id", "item_id"))
+            totals = items.selectExpr("sum(loss)", "sqrt(sum(squared_error) / sum(n_ratings))")
             loss, rmse = totals.first()
             if loss is None:
                 break
@@ -91,15 +90,21 @@ def converge(
             if previous is not None and previous - loss <= tolerance * previous:
                 break
             previous = loss
-        users = solver.solve(blocks.users, to_users)
+    users = _vectors(solver.solve(blocks.users, to_users), "user")
     report = local_table(ratings.sparkSession, trace, "iteration INT, loss DOUBLE, rmse DOUBLE")
-    return FactorModel(_vectors(users, "user"), _vectors(movies, "item"), solver.rank), report
+    return FactorModel(users, items.select("item_id", "n_ratings", "features"), solver.rank), report
 
 
 def first_bundles(blocks: RatingBlocks, items: DataFrame) -> DataFrame:
-    """Bundle given movie vectors for the blocks of users that need them."""
-    vectors = items.selectExpr("item_id AS id", "features")
-    return _bundled(blocks.items.rated.select("id", "needed_by").join(vectors, "id"))
+    """What the blocks of users need from given vectors, which must cover every rated movie."""
+    block = block_of("item_id", blocks.items.n_blocks).alias("block")
+    vectors = items.select(block, F.col("item_id").cast("bigint").alias("id"), "features")
+    return _step(blocks.items, vectors, send_block, _BUNDLES)
+
+
+def random_bundles(blocks: RatingBlocks, rank: int, seed: int) -> DataFrame:
+    """Like `first_bundles`, from vectors that depend only on the seed and the movie."""
+    return map_batches(blocks.items.packed, partial(seed_blocks, rank=rank, seed=seed), _BUNDLES)
 
 
 class Solver:
@@ -109,70 +114,47 @@ class Solver:
         if regularisation <= 0:
             raise ValueError("Without positive regularisation the vectors are not unique")
         self.rank, self.regularisation = rank, regularisation
-        # Both sides of the current iteration and of the one before.
-        self._recent = RecentTables(keep=4)
 
-    def fit(self, blocks: RatingBlocks, start: DataFrame, iterations: int) -> FactorModel:
-        """Alternate from the `start` vectors, which must cover every rated movie."""
+    def fit(self, blocks: RatingBlocks, to_users: DataFrame, iterations: int) -> FactorModel:
+        """Alternate from the first bundles. Only the movies' vectors are saved on the way."""
         _require_iterations(iterations)
-        to_users = first_bundles(blocks, start)
-        for iteration in range(1, iterations):
+        recent = RecentTables(keep=1)
+        for remaining in range(iterations - 1, 0, -1):
             to_items = self.relay(blocks.users, to_users)
-            if iteration % _CHECKPOINT_INTERVAL:
+            if (remaining - 1) % _CHECKPOINT_INTERVAL:
                 to_users = self.relay(blocks.items, to_items)
             else:
-                to_users = _bundled(self.solve_durably(blocks.items, to_items))
-        users = materialize(self.solve(blocks.users, to_users))
-        items = materialize(_vectors(self.solve(blocks.items, _bundled(users)), "item"))
-        self._recent.clear()
-        return FactorModel(_vectors(users, "user"), items, self.rank)
+                saved = recent.save(_vectors(self.solve(blocks.items, to_items), "item"))
+                to_users = first_bundles(blocks, saved)
+        to_items = self.relay(blocks.users, to_users)
+        users, items = concurrently(
+            to_users.sparkSession,
+            lambda: materialize(_vectors(self.solve(blocks.users, to_users), "user")),
+            lambda: materialize(_vectors(self.solve(blocks.items, to_items), "item")),
+        )
+        recent.clear()
+        return FactorModel(users, items, self.rank)
 
     def solve(self, side: Side, bundles: DataFrame) -> DataFrame:
-        """A side's best vectors, given bundles of the other side's."""
-        schema = f"{_SOLVED}, squares DOUBLE, sums ARRAY<DOUBLE>"
-        solved = self._solve_blocks(side, bundles, lambda block: block, schema)
-        if not side.has_split_ids:
-            return solved.drop("squares", "sums")
-        solved = self._recent.save(solved)
-        whole = solved.where("size(sums) = 0").drop("squares", "sums")
-        return whole.union(self._solve_split(solved.where("size(sums) > 0")))
-
-    def solve_durably(self, side: Side, bundles: DataFrame) -> DataFrame:
-        """Like `solve`, and cut the lineage. A side with split ids is saved in any case."""
-        solved = self.solve(side, bundles)
-        return solved if side.has_split_ids else checkpointed(solved)
+        """A side's best vectors, given the other side's bundles."""
+        kernel = partial(solve_block, regularisation=self.regularisation)
+        return _step(side, bundles, kernel, _SOLVED)
 
     def relay(self, side: Side, bundles: DataFrame) -> DataFrame:
-        """Like `solve`, but return the vectors bundled for the other side."""
-        if side.has_split_ids:
-            return _bundled(self.solve(side, bundles))
-        return self._solve_blocks(
-            side, bundles, lambda block: pa.Table.from_batches(pack(block)), _BUNDLES
-        )
-
-    def _solve_blocks(
-        self, side: Side, bundles: DataFrame, then: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        solve = partial(solve_block, regularisation=self.regularisation)
-        # The bundles are partitioned like the ratings, so that only the bundles move.
-        delivered = bundles.repartitionById(side.partitions, "block")
-        blocks = side.rated.groupBy("block").cogroup(delivered.groupBy("block"))
-        return blocks.applyInArrow(lambda rated, received: then(solve(rated, received)), schema)
-
-    def _solve_split(self, pieces: DataFrame) -> DataFrame:
-        sums = ", ".join(f"sum(sums[{i}])" for i in range(self.rank * (self.rank + 3) // 2))
-        totals = pieces.groupBy("id").agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum("squares").alias("squares"),
-            F.expr(f"array({sums}) AS sums"),
-            F.flatten(F.collect_list("needed_by")).alias("needed_by"),
-        )
-        solve = partial(solve_sums, rank=self.rank, regularisation=self.regularisation)
-        return map_batches(totals, solve, _SOLVED)
+        """Like `solve`, but return the bundles for the other side."""
+        kernel = partial(relay_block, regularisation=self.regularisation)
+        return _step(side, bundles, kernel, _BUNDLES)
 
 
-def _bundled(vectors: DataFrame) -> DataFrame:
-    return map_batches(vectors.select("id", "needed_by", "features"), pack, _BUNDLES)
+def _step(
+    side: Side, inputs: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    # The inputs are partitioned like the ratings, so that only the inputs move.
+    delivered = inputs.repartitionById(side.partitions, "block")
+    blocks = side.packed.groupBy("block").cogroup(delivered.groupBy("block"))
+    return blocks.applyInArrow(
+        lambda packed, received: kernel(packed, received) if len(packed) else pa.table({}), schema
+    )
 
 
 def _of_movies(ratings: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Arranging ratings in bounded blocks, once by user and once by movie, for least squares steps.
 
-An id's block follows from its hash. An id with more ratings than half a block holds is *split*
-into pieces, which go to consecutive blocks.
+An id's block follows from its hash. An id with more ratings than half a block holds is *heavy*: its
+ratings are not gathered, but stay spread over the blocks of its counterparts.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.kernels.least_squares import arrange
 from reelwise.limits import Limits
 from reelwise.operators.relational import lookup
 from reelwise.runtime import concurrently, shuffle_partitions
@@ -24,105 +25,95 @@ _SMALLEST_BLOCK = 0.1
 _OWN_TASKS = 1024
 
 
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """The `n_ratings` of each `id` on each `side`, 'user' or 'item', from one pass."""
-    sides = ratings.selectExpr(
-        "stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)"
-    )
-    return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-
-
 @dataclass(frozen=True)
 class Side:
-    """The users or the movies, partitioned by `block`.
-
-    `rated` has one row per block and `id`. It lists the `other_ids` that the id is rated with in
-    that block, and the other side's blocks that its vector is `needed_by`.
-    """
+    """The users or the movies: `packed` has one row per `block`, and is partitioned by it."""
 
-    rated: DataFrame
+    packed: DataFrame
+    n_blocks: int
     partitions: int
-    has_split_ids: bool
 
 
 class RatingBlocks:
-    """Both sides of some usable ratings. `counts` is their `rating_counts`, if known already.
+    """Both sides of some usable ratings, and their number.
 
     Used as a context manager, it keeps both sides cached for repeated steps.
     """
 
-    def __init__(self, ratings: DataFrame, counts: DataFrame | None = None):
+    def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
-        counts = rating_counts(ratings) if counts is None else counts
         block_size = Limits.of(spark).ratings_per_block
-        ids = counts.withColumn("pieces", F.ceil(F.col("n_ratings") / (block_size // 2)))
-        sides = ids.groupBy("side").agg(F.sum("n_ratings"), F.max("pieces")).collect()
-        split_sides = [side for side, _, most_pieces in sides if most_pieces > 1]
-        full_blocks = max((n_ratings for _, n_ratings, _ in sides), default=0) / block_size
+        counts = _rating_counts(ratings)
+        total, heaviest = counts.agg(F.sum("n_ratings"), F.max("n_ratings")).first()
+        self.n_ratings = (total or 0) // 2
+        heavy = counts.where(F.col("n_ratings") > block_size // 2)
+        heavy = materialize(heavy) if (heaviest or 0) > block_size // 2 else None
 
         # The blocks come in whole waves of tasks, so that no core waits for a last one.
+        full_blocks = self.n_ratings / block_size
         wave = min(int(full_blocks / _SMALLEST_BLOCK) + 1, shuffle_partitions(spark))
         n_blocks = wave * max(math.ceil(full_blocks / wave), 1)
-        partitions = min(n_blocks, max(wave, _OWN_TASKS))
-        heavy = materialize(ids.where("pieces > 1")) if split_sides else None
-        pieces = {side: heavy.where(F.col("side") == side) for side in split_sides}
-        placed = _place(ratings, n_blocks, pieces)
+        # Spark would not keep to a single partition, but shuffle the ratings again in every step.
+        partitions = max(min(n_blocks, max(wave, _OWN_TASKS)), 2)
         self.users, self.items = (
-            Side(_gather(placed, side, partitions), partitions, side in split_sides)
-            for side in ("user", "item")
+            _arranged(_entries(ratings, heavy, side), n_blocks, partitions) for side in _OTHER_SIDE
         )
 
     def __enter__(self) -> "RatingBlocks":
-        tables = self.users.rated.persist(), self.items.rated.persist()
+        tables = self.users.packed.persist(), self.items.packed.persist()
         # Only once a cache is filled does Spark rely on its partitioning instead of shuffling it.
         concurrently(tables[0].sparkSession, *(table.count for table in tables))
         return self
 
     def __exit__(self, *error) -> None:
-        self.users.rated.unpersist()
-        self.items.rated.unpersist()
-
-
-def _place(ratings: DataFrame, n_blocks: int, pieces: dict[str, DataFrame]) -> DataFrame:
-    """Give each rating its block on both sides. `pieces` has the ids to split, by side."""
-    placed = ratings.selectExpr("bigint(user_id)", "bigint(item_id)", "double(rating)")
-    for side, other in _OTHER_SIDE.items():
-        if side in pieces:
-            heavy = pieces[side].selectExpr(f"id AS {side}_id", "pieces")
-            placed = lookup(placed, heavy, f"{side}_id", "left", ratings).fillna({"pieces": 1})
-        else:
-            placed = placed.withColumn("pieces", F.lit(1))
-        # A piece takes whole blocks of the other side, so its pieces name each of those once.
-        piece = f"pmod(xxhash64({other}_id), {n_blocks}) % pieces"
-        block = f"int((pmod(xxhash64({side}_id), {n_blocks}) + {piece}) % {n_blocks})"
-        placed = placed.selectExpr("*", f"{block} AS {side}_block", f"pieces > 1 AS {side}_split")
-        placed = placed.drop("pieces")
-
-    keys = placed.drop("rating").columns
-    measures = "1L AS count", "rating AS total", "rating * rating AS squares"
-    placed = placed.selectExpr(*keys, *measures)
-    if len(pieces) < 2:
-        return placed
-    # Repeats of one pair share a block. They can be many only if both ids are split: sum those up.
-    both = F.col("user_split") & F.col("item_split")
-    summed = placed.where(both).groupBy(keys).sum("count", "total", "squares")
-    return placed.where(~both).union(summed)
-
-
-def _gather(placed: DataFrame, side: str, partitions: int) -> DataFrame:
-    """One row per block and id, listing its ratings there: about half a block at most."""
+        self.users.packed.unpersist()
+        self.items.packed.unpersist()
+
+
+def block_of(id_column: str, n_blocks: int) -> Column:
+    """The block of a user or movie."""
+    return F.pmod(F.xxhash64(F.col(id_column).cast("bigint")), F.lit(n_blocks)).cast("int")
+
+
+def _rating_counts(ratings: DataFrame) -> DataFrame:
+    """The `n_ratings` of each `id` on each `side`, 'user' or 'item', from one pass."""
+    sides = ratings.selectExpr(
+        "stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) AS (side, id)"
+    )
+    return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+
+
+def _entries(ratings: DataFrame, heavy: DataFrame | None, side: str) -> DataFrame:
+    """What the blocks of one side hold: each `id` with its ratings of or by an `other_id`."""
     other = _OTHER_SIDE[side]
-    renamed = placed.withColumnsRenamed({f"{side}_{key}": key for key in ("block", "id", "split")})
-    return (
-        renamed.repartitionById(partitions, "block")
-        .groupBy("id", "block", "split")
-        .agg(
-            F.sum("count").alias("n_ratings"),
-            F.sum("squares").alias("squares"),
-            F.collect_list(f"{other}_id").alias("other_ids"),
-            F.collect_list("count").alias("counts"),
-            F.collect_list("total").alias("totals"),
-            F.collect_set(f"{other}_block").alias("needed_by"),
-        )
-        .sortWithinPartitions("block")
+    pair = f"bigint({side}_id) AS id", f"bigint({other}_id) AS other_id"
+    measures = "1L AS count", "double(rating) AS total", "double(rating) * rating AS squares"
+    if heavy is None:
+        return ratings.selectExpr(*pair, "false AS other_heavy", *measures)
+
+    flagged = ratings
+    for name in _OTHER_SIDE:
+        flags = heavy.where(f"side = '{name}'").selectExpr(f"id AS {name}_id", f"1 AS {name}_heavy")
+        flagged = lookup(flagged, flags, f"{name}_id", "left", ratings)
+    columns = *pair, f"{other}_heavy IS NOT NULL AS other_heavy", *measures
+    light = flagged.where(f"{side}_heavy IS NULL").selectExpr(*columns)
+    # Only a pair of two heavy ids can have very many repeats.
+    both_heavy = (
+        flagged.where("user_heavy = item_heavy")
+        .selectExpr(*columns)
+        .groupBy("id", "other_id", "other_heavy")
+        .sum("count", "total", "squares")
+    )
+    announced = heavy.where(f"side = '{side}'").selectExpr("id", "0L", "false", "0L", "0D", "0D")
+    return light.union(both_heavy).union(announced)
+
+
+def _arranged(entries: DataFrame, n_blocks: int, partitions: int) -> Side:
+    blocks = {"block": block_of("id", n_blocks), "other_block": block_of("other_id", n_blocks)}
+    packed = (
+        entries.withColumns(blocks)
+        .repartitionById(partitions, "block")
+        .groupBy("block")
+        .applyInArrow(lambda rows: arrange(rows, n_blocks), "block INT, content BINARY")
     )
+    return Side(packed.repartitionById(partitions, "block"), n_blocks, partitions)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from reelwise.jobs.models import load_model
+from reelwise.kernels.least_squares import Block
 from reelwise.operators.alternating import Solver, converge, first_bundles, fold_in, refine
 from reelwise.operators.blocks import RatingBlocks
 from reelwise.plans import training
@@ -69,11 +70,12 @@ def test_blocks_stay_bounded_when_one_pair_has_a_third_of_the_rows(spark, cluste
         "3D AS rating",
     )
     blocks = RatingBlocks(ratings)
-    for side in (blocks.users, blocks.items):
-        loads = side.rated.selectExpr("block", "size(other_ids) AS held", "n_ratings")
-        per_block = np.array(loads.groupBy("block").sum("held", "n_ratings").collect())
-        assert per_block[:, 1].max() < 2 * 500
-        assert per_block[:, 2].sum() == 12_000
+    packed = (side.packed.toArrow() for side in (blocks.users, blocks.items))
+    sides = [[Block.load(table[row : row + 1]) for row in range(len(table))] for table in packed]
+    for own, other in (sides, sides[::-1]):
+        assert max(block.held.sizes.sum() for block in own) < 2 * 500
+        summed_elsewhere = sum(block.lent.counts.sum() for block in other)
+        assert sum(block.held.counts.sum() for block in own) + summed_elsewhere == 12_000
 
 
 def test_a_step_shuffles_vectors_but_not_ratings(spark, odd_dir):
@@ -88,7 +90,7 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, odd_dir):
     data = SiteData(spark, odd_dir)
     with RatingBlocks(data.history.join(data.item_vectors, "item_id", "left_semi")) as blocks:
         spark.catalog.clearCache()
-        model = Solver(12, 0.1).fit(blocks, data.item_vectors, iterations=1)
+        model = Solver(12, 0.1).fit(blocks, first_bundles(blocks, data.item_vectors), iterations=1)
     ratings, start = brute_force.usable(odd_dir), brute_force.stored_vectors(odd_dir, "item")
     ((_, items),) = brute_force.alternate(ratings, start, 1)
     brute_force.assert_same_vectors(brute_force.vectors_of(model)[1], items, 1e-9)

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from reelwise.kernels.arrays import lists, matrix, polar
 from reelwise.kernels.directions import nearest_axes, promising_cones
-from reelwise.kernels.least_squares import pack, solve_block, solve_sums
+from reelwise.kernels.least_squares import arrange, send_block, solve_block
 from reelwise.kernels.scoring import best_matches, shelve
 from tests.support import brute_force
 
@@ -93,40 +93,34 @@ def test_no_cone_with_a_better_match_is_ruled_out(random, rank):
         assert set(np.asarray(placed["axis"])[row >= floor]) <= set(chosen)
 
 
+def one_block(ratings, heavy, heavy_others):
+    """All of one side in one block. Heavy ids keep only their ratings with heavy counterparts."""
+    held = [rating for rating in ratings if rating[0] not in heavy or rating[1] in heavy_others]
+    rows = [(own, other, other in heavy_others, 2, 2 * r, 2 * r * r) for own, other, r in held]
+    rows += [(own, 0, False, 0, 0.0, 0.0) for own in heavy]
+    names = "id", "other_id", "other_heavy", "count", "total", "squares", "block", "other_block"
+    return arrange(pa.Table.from_pylist([dict(zip(names, (*row, 0, 0))) for row in rows]), 1)
+
+
 @repeatable
-@given(seeds, st.integers(1, 12))
-def test_blocks_and_their_sums_give_the_ridge_solution(random, rank):
+@given(seeds, st.integers(1, 12), st.sets(st.integers(0, 6)), st.sets(st.integers(0, 29)))
+def test_heavy_ids_or_not_blocks_give_the_ridge_solution(random, rank, heavy_users, heavy_items):
     fixed = dict(enumerate(coarse_vectors(random, 30, rank) / 4))
     rated = [random.choice(30, size) for size in (1, 1, 2, rank, rank + 1, 25, 5000)]
-    stars = [random.integers(1, 11, len(items)).astype(float) for items in rated]
-    twice_each = pa.table(
-        {
-            "id": range(len(rated)),
-            "n_ratings": [2 * len(items) for items in rated],
-            "squares": [2 * given @ given for given in stars],
-            "other_ids": rated,
-            "counts": [[2] * len(items) for items in rated],
-            "totals": [2 * given for given in stars],
-            "needed_by": [[0]] * len(rated),
-        }
-    )
-    sent = {"id": list(fixed), "features": list(fixed.values()), "needed_by": [[0]] * len(fixed)}
-    bundles = pa.Table.from_batches(pack(pa.table(sent)))
-    whole, split = (
-        solve_block(twice_each.append_column("split", [[flag] * len(rated)]), bundles, 0.1)
-        for flag in (False, True)
-    )
-    (summed,) = solve_sums(split.to_batches()[0], rank, 0.1)
+    ratings = [(n, item, float(random.integers(1, 11))) for n in range(7) for item in rated[n]]
+    users = one_block(ratings, heavy_users, heavy_items)
+    items = one_block([(item, user, r) for user, item, r in ratings], heavy_items, heavy_users)
+    bundles = send_block(items, pa.table({"id": list(fixed), "features": list(fixed.values())}))
+    solved = solve_block(users, bundles, 0.1)
 
-    ratings = [(n, *pair) for n in range(len(rated)) for pair in zip(rated[n], stars[n])]
     best = brute_force.best_vectors(ratings * 2, fixed)
     squared_error = np.square(brute_force.errors(ratings * 2, best, fixed)).sum()
-    for result in (whole, split, summed):
-        np.testing.assert_allclose(matrix(result["features"]), list(best.values()), atol=1e-10)
-        assert np.asarray(result["squared_error"]).sum() == pytest.approx(squared_error)
+    np.testing.assert_allclose(matrix(solved["features"]), list(best.values()), atol=1e-10)
+    assert np.asarray(solved["squared_error"]).sum() == pytest.approx(squared_error)
+    assert solved["n_ratings"].to_pylist() == [2 * len(own) for own in rated]
 
 
 def test_kernels_load_where_the_package_is_missing():
-    shipped = cloudpickle.dumps([best_matches, shelve, promising_cones, pack, solve_block])
+    shipped = cloudpickle.dumps([best_matches, shelve, promising_cones, arrange, solve_block])
     load = "import pickle, sys; sys.modules['reelwise'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
