@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,15 +77,14 @@ def lookup(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Fingerprints of the keys with more than about `Limits.hot_key_rows` rows.
 
-    They are estimated from a sample, since a mistake costs only balance and never a row.
+    They are estimated from a sample, and remembered for later joins of the same rows on the same
+    keys, since a mistake costs only balance and never a row.
     """
-    limit = Limits.of(rows.sparkSession).hot_key_rows
-    if estimated_bytes(rows.select(*keys)) < limit * _BYTES_PER_ROW:
+    limit, values = Limits.of(rows.sparkSession).hot_key_rows, rows.select(*keys)
+    size = estimated_bytes(values)
+    if size < limit * _BYTES_PER_ROW:
         return []
-    share = min(_SIGHTINGS / limit, 1.0)
-    seen = rows.select(*keys).sample(share, seed=0).groupBy(_fingerprint(keys, rows)).count()
-    hottest = seen.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
-    return [fingerprint for fingerprint, _ in hottest.take(_MAX_HOT_KEYS)]
+    return _sampled_hot_keys(_Keys(values, values.semanticHash(), size), limit)
 
 
 def each_below(count: Column) -> Column:
@@ -91,6 +92,24 @@ def each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
+@dataclass(frozen=True)
+class _Keys:
+    """A table of join keys, which equals any other that has the same plan and size."""
+
+    values: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
+@lru_cache(maxsize=64)
+def _sampled_hot_keys(keys: _Keys, limit: int) -> list[int]:
+    values, share = keys.values, min(_SIGHTINGS / limit, 1.0)
+    _log.debug("Sampling %s for hot keys", values.columns)
+    seen = values.sample(share, seed=0).groupBy(_fingerprint(values.columns, values)).count()
+    hottest = seen.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
+    return [fingerprint for fingerprint, _ in hottest.take(_MAX_HOT_KEYS)]
+
+
 def _fingerprint(keys: Sequence[str], typed_like: DataFrame) -> Column:
     """A hash of the keys that is the same on both sides of a join, even if their types differ."""
     return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))
