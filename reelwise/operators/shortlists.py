@@ -1,12 +1,11 @@
 """Approximate top-k by dot product, at a cost per query that barely grows with the candidates.
 
-Queries that point in a similar direction want much the same candidates. So queries are grouped by
-direction, one exact search per group draws up a shortlist, and each query scores only its group's
-shortlist. The length of the shortlists is not guessed: it doubles until a held-out sample of
-queries finds enough of its exact answer on them.
+Queries that point in a similar direction want much the same candidates. So queries are grouped into
+cells by direction, a few *probes* of each cell are searched exactly and deeply, and what they find
+is the shortlist that all queries of the cell score. Each cell goes as deep into its probes' results
+as it takes for every probe's own best to be found by the other probes.
 """
 
-import logging
 import math
 from dataclasses import dataclass
 
@@ -14,36 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.limits import Limits
-from reelwise.operators.cones import (
-    NO_FLOOR,
-    assign_axes,
-    draw,
-    match_rows,
-    sample_axes,
-    search_cells,
-)
+from reelwise.operators.cones import NO_FLOOR, assign_axes, match_rows, sample_axes, search_cells
 from reelwise.operators.nearest import VectorIndex, as_exclusions, as_vectors
-from reelwise.operators.relational import lookup
-from reelwise.runtime import concurrently, spread
+from reelwise.operators.relational import lookup, top_per_group
+from reelwise.runtime import spread
 from reelwise.scratch import materialize
 
-# The first shortlists that are tried are this many times as long as a result.
-_FIRST_LENGTH = 12
-
-_log = logging.getLogger(__name__)
+# The cell of the zero vectors, which have no direction and for which all candidates tie.
+_NO_DIRECTION = -1
 
 
 @dataclass(frozen=True)
 class RecallTarget:
-    """What the shortlists must achieve on a sample of `probes` queries.
+    """How the shortlists are drawn up.
 
-    `recall` is the share of exact matches found, and `poorly_served` the share of queries that may
-    find fewer than half of theirs.
+    Each cell has up to `probes` probes, whose results are `depth` times as long as a list.
+    `recall` is the share of each probe's best that the results of the others should hold.
     """
 
-    recall: float = 0.985
-    poorly_served: float = 0.002
-    probes: int = 2000
+    recall: float = 0.995
+    probes: int = 24
+    depth: int = 6
 
 
 def approximate_search(
@@ -55,34 +45,44 @@ def approximate_search(
 ) -> DataFrame:
     """Like `VectorIndex.search`, with true scores and full lists but nearly best candidates.
 
-    Queries whose exclusions use up their shortlist are searched exactly. So are all queries if
-    they or the candidates are few, or if no shortlist of bounded length meets the target.
+    The number of probes grows with the square root of the queries. Besides them, only a query
+    whose exclusions use up its shortlist meets all candidates, so that its list stays full.
     """
-    spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
     queries = as_vectors(queries, "query_id")
     excluded = as_exclusions(excluded, queries)
-    total = queries.count()
-    lengths = _doublings(_FIRST_LENGTH * k, below=min(index.size, limits.vectors_per_cell))
-    if total <= 2 * target.probes or not lengths:
-        return index.search(queries, k, excluded)
-
-    axes = sample_axes(queries, "query_id", min(2 * math.isqrt(total), limits.max_axes), total)
-    grouped = materialize(assign_axes(spread(queries), axes, F.lit(len(axes))))
-    grouped = grouped.withColumnRenamed("axis", "cell")
-    probes = materialize(draw(grouped, "query_id", target.probes, total, "probes"))
-    held_in = grouped.join(probes.select("query_id"), "query_id", "left_anti")
-    centres, answers = concurrently(
-        spark,
-        lambda: materialize(_mean_directions(held_in, axes.shape[1])),
-        lambda: materialize(_exact_answers(index, probes, k, excluded)),
+    total = max(queries.count(), 1)
+    n_cells = min(math.ceil(math.sqrt(total) / 2), Limits.of(queries.sparkSession).max_axes)
+    axes = sample_axes(queries, "query_id", n_cells, total)
+    cell = F.when(F.col("length") > 0, F.col("axis")).otherwise(_NO_DIRECTION).alias("cell")
+    placed = assign_axes(spread(queries), axes, F.lit(len(axes)))
+    grouped = materialize(placed.select("query_id", "vector", cell))
+    shortlists = materialize(_shortlists(index, grouped, k, target))
+    return _search_shortlists(index, shortlists, grouped, k, excluded)
+
+
+def _shortlists(index: VectorIndex, grouped: DataFrame, k: int, target: RecallTarget) -> DataFrame:
+    """The `match_id`s on the shortlist of each `cell`."""
+    chance = [F.xxhash64("query_id"), "query_id"]
+    probes = materialize(top_per_group(grouped, "cell", chance, target.probes))
+    results = index.search(probes.select("query_id", "vector"), k * target.depth)
+    places = (
+        results.join(F.broadcast(probes.select("query_id", "cell")), "query_id")
+        .repartition("cell")
+        .groupBy("cell", "match_id")
+        .agg(F.sort_array(F.collect_list("position")).alias("places"))
+    )
+    # A probe's match is found at the best place that another probe gives it. That is the second
+    # best place for the probe that likes it most, and within the first `k` for all others.
+    wanted_by = F.size(F.filter("places", lambda place: place <= k))
+    needed = F.when(wanted_by > 0, F.coalesce(F.get("places", 1), F.lit(k * target.depth)))
+    allowed_misses = F.floor(F.sum(wanted_by) * (1 - target.recall)).cast("int")
+    depth = F.get(F.sort_array(F.collect_list(needed), asc=False), allowed_misses)
+    cells = places.groupBy("cell").agg(
+        F.greatest(depth, F.lit(k)).alias("depth"),
+        F.collect_list(F.struct("match_id", F.col("places")[0].alias("best"))).alias("matches"),
     )
-    for length in lengths:
-        listed = index.search(centres, length).selectExpr("query_id AS cell", "match_id")
-        if _meets(target, shortlists := materialize(listed), answers):
-            _log.info("Scoring shortlists of %d out of %d candidates", length, index.size)
-            return _search_shortlists(index, shortlists, grouped, k, excluded)
-    _log.warning("No shortlist meets %s, so all queries are searched exactly", target)
-    return index.search(queries, k, excluded)
+    listed = cells.select("cell", "depth", F.inline("matches")).where("best <= depth")
+    return listed.select("cell", "match_id")
 
 
 def _search_shortlists(
@@ -104,25 +104,3 @@ def _search_few(index: VectorIndex, queries: DataFrame, k: int, excluded: DataFr
     """An exact search that does not shuffle the exclusions of all the other queries."""
     own = lookup(excluded, queries.select("query_id"), "query_id", "left_semi")
     return index.search(queries.select("query_id", "vector"), k, own)
-
-
-def _doublings(first: int, below: int) -> list[int]:
-    return [first << step for step in range(below.bit_length()) if first << step < below]
-
-
-def _mean_directions(grouped: DataFrame, rank: int) -> DataFrame:
-    means = ", ".join(f"avg(vector[{i}] / length)" for i in range(rank))
-    return grouped.where("length > 0").groupBy("cell").agg(F.expr(f"array({means}) AS vector"))
-
-
-def _exact_answers(index: VectorIndex, probes: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
-    """The probes' true matches. Zero vectors are left out, since any candidate suits them."""
-    exact = _search_few(index, probes.where("length > 0"), k, excluded)
-    return exact.join(probes, "query_id").select("cell", "query_id", "match_id")
-
-
-def _meets(target: RecallTarget, shortlists: DataFrame, answers: DataFrame) -> bool:
-    marked = answers.join(shortlists.withColumn("hit", F.lit(1)), ["cell", "match_id"], "left")
-    per_probe = marked.groupBy("query_id").agg((F.count("hit") / F.count("*")).alias("recall"))
-    recall, poorly_served = per_probe.selectExpr("avg(recall)", "avg(int(recall < 0.5))").first()
-    return recall is not None and recall >= target.recall and poorly_served <= target.poorly_served
