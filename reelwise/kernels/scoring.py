@@ -74,19 +74,19 @@ def best_matches(
     """Each query's `k` best candidates that reach its `floor` and are not in its `skip` list."""
     for offset in range(0, queries.num_rows, _TILE_QUERIES):
         chunk = queries.slice(offset, _TILE_QUERIES)
-        best = _scan(chunk, shelf, k, decimals)
-        sizes = np.bincount(best.rows, minlength=chunk.num_rows)
-        yield pa.record_batch(
-            {
-                "query_id": chunk["query_id"],
-                "vector": lists(matrix(chunk["vector"])),
-                "match_ids": lists(best.ids, sizes),
-                "scores": lists(best.scores, sizes),
-            }
-        )
+        yield _scan(chunk, shelf, k, decimals).report(chunk)
+
+
+def scan_by_length(
+    queries: pa.Table, candidates: pa.Table, k: int, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    """`best_matches` of all queries that visit one cell of candidates."""
+    shelf = shelve(candidates)
+    for batch in queries.to_batches():
+        yield from best_matches(batch, shelf, k, decimals)
 
 
-class _Standings:
+class Standings:
     """The best matches so far, and for each query the `bar` that a new one has to clear."""
 
     def __init__(self, floors: np.ndarray, k: int, decimals: int | None):
@@ -119,8 +119,20 @@ class _Standings:
         self.bar[self.rows[last]], self.bar_id[self.rows[last]] = compared[last], self.ids[last]
         self.rows, self.ids, self.scores = self.rows[kept], self.ids[kept], self.scores[kept]
 
+    def report(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+        """One row per query, with its settled matches from best to worst."""
+        sizes = np.bincount(self.rows, minlength=len(queries))
+        return pa.record_batch(
+            {
+                "query_id": queries["query_id"],
+                "vector": lists(matrix(queries["vector"])),
+                "match_ids": lists(self.ids, sizes),
+                "scores": lists(self.scores, sizes),
+            }
+        )
+
 
-def _scan(queries: pa.RecordBatch, shelf: Shelf, k: int, decimals: int | None) -> _Standings:
+def _scan(queries: pa.RecordBatch, shelf: Shelf, k: int, decimals: int | None) -> Standings:
     vectors = matrix(queries["vector"])
     lengths, directions = polar(vectors)
     directions = directions.astype(np.float32)
@@ -129,7 +141,7 @@ def _scan(queries: pa.RecordBatch, shelf: Shelf, k: int, decimals: int | None) -
     useful_twins = k + np.bincount(skip_rows, minlength=len(vectors))
     tolerance = 0.0 if decimals is None else 10.0**-decimals
 
-    best = _Standings(np.array(queries["floor"]), k, decimals)
+    best = Standings(np.array(queries["floor"]), k, decimals)
     for start in range(0, len(shelf.ids), _TILE_CANDIDATES):
         tile = slice(start, start + _TILE_CANDIDATES)
         reach = lengths * shelf.longest[start]

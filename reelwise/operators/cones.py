@@ -6,6 +6,7 @@ bounds follow LEMP (Teflioudi et al., SIGMOD 2015) and cone trees (Ram and Gray,
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import random_fraction
 from reelwise.kernels.arrays import matrix, polar
 from reelwise.kernels.directions import nearest_axes, promising_cones
-from reelwise.kernels.scoring import best_matches, shelve
+from reelwise.kernels.scoring import scan_by_length
 from reelwise.limits import Limits
 from reelwise.operators.relational import each_below, lookup, top_per_group
 from reelwise.runtime import map_batches, shuffle_partitions
@@ -32,9 +33,13 @@ _MAX_RINGS = 32
 
 
 class ConeIndex:
-    """`size` candidates: `match_id`, `vector` and their rough `place` by falling length."""
+    """`size` candidates: `match_id`, `vector` and their rough `place` by falling length.
 
-    def __init__(self, candidates: DataFrame, size: int):
+    `scan` is the kernel that searches one cell.
+    """
+
+    def __init__(self, candidates: DataFrame, size: int, scan: Callable = scan_by_length):
+        self._scan = scan
         self._limits = limits = Limits.of(candidates.sparkSession)
         n_axes = min(math.ceil(2 * size / limits.vectors_per_cell), limits.max_axes)
         self._axes = sample_axes(candidates, "match_id", n_axes, size)
@@ -61,10 +66,28 @@ class ConeIndex:
         cell = self._cell(F.pmod(F.xxhash64("match_id"), "cells"))
         self._members = placed.join(self._cell_counts, "cone").select(cell, "match_id", "vector")
 
+    def search_nearby(
+        self, queries: DataFrame, excluded: DataFrame, k: int, decimals: int | None
+    ) -> DataFrame:
+        """Each query's best matches in one `cell` around its closest axis, for `improve`."""
+        by_cone = self._bounds.sort_by("cone")
+        used, first = np.unique(by_cone["axis"], return_index=True)
+        homes = by_cone.select(["cone", "cells"]).take(first)
+        homes = homes.append_column("axis", pa.array(range(len(used))))
+        visits = materialize(
+            assign_axes(queries, self._axes[used], F.lit(len(used)))
+            .join(F.broadcast(queries.sparkSession.createDataFrame(homes)), "axis")
+            .select(self._cell(F.pmod(F.xxhash64("query_id"), "cells")), "query_id", "vector")
+        ).withColumn("floor", F.lit(NO_FLOOR))
+        return self._search(visits, visits, excluded, k, decimals)
+
     def improve(
         self, found: DataFrame, excluded: DataFrame, k: int, decimals: int | None
     ) -> DataFrame:
-        """Merge the matches `found` elsewhere with any better ones here, as `match_rows`."""
+        """Merge the matches `found` so far with any better ones here, as `match_rows`.
+
+        `found` also names the `cell` that each query has visited already, if any.
+        """
         with_floor = found.withColumns(
             {
                 "floor": F.coalesce(F.get("scores", k - 1), F.lit(NO_FLOOR)),
@@ -72,31 +95,42 @@ class ConeIndex:
             }
         )
         route = partial(promising_cones, axes=self._axes, cones=self._bounds, decimals=decimals)
-        schema = f"{FOUND}, floor DOUBLE, floor_id BIGINT, cones ARRAY<BIGINT>"
+        schema = f"{FOUND}, cell BIGINT, floor DOUBLE, floor_id BIGINT, cones ARRAY<BIGINT>"
         routed = materialize(map_batches(with_floor, route, schema))
         settled, unsettled = routed.where("size(cones) = 0"), routed.where("size(cones) > 0")
 
         visits = (
-            unsettled.select("query_id", "vector", "floor", F.explode("cones").alias("cone"))
+            unsettled.selectExpr("query_id", "vector", "floor", "cell", "explode(cones) AS cone")
             .join(self._cell_counts, "cone")
             .withColumn("piece", each_below(F.col("cells")))
+            .where(~self._cell(F.col("piece")).eqNullSafe(F.col("cell")))
             .select(self._cell(F.col("piece")), "query_id", "vector", "floor")
         )
-        relevant = lookup(excluded, unsettled.select("query_id"), "query_id", "left_semi")
-        in_cells = lookup(relevant, self._members.drop("vector"), "match_id", skewed_like=excluded)
-        rivals = search_cells(visits, self._members, in_cells, k, decimals)
+        rivals = self._search(visits, unsettled, excluded, k, decimals)
 
         contested = match_rows(unsettled).union(match_rows(rivals))
         score = F.col("score") if decimals is None else F.round("score", decimals)
         merged = top_per_group(contested, "query_id", [score.desc(), "match_id"], k)
         return match_rows(settled).unionByName(merged)
 
+    def _search(
+        self, visits: DataFrame, asking: DataFrame, excluded: DataFrame, k: int, decimals: int | None
+    ) -> DataFrame:
+        relevant = lookup(excluded, asking.select("query_id"), "query_id", "left_semi")
+        in_cells = lookup(relevant, self._members.drop("vector"), "match_id", skewed_like=excluded)
+        return search_cells(visits, self._members, in_cells, k, decimals, self._scan)
+
     def _cell(self, piece: Column) -> Column:
         return (F.col("cone") + piece * (_MAX_RINGS * self._limits.max_axes)).alias("cell")
 
 
 def search_cells(
-    visits: DataFrame, members: DataFrame, excluded: DataFrame, k: int, decimals: int | None
+    visits: DataFrame,
+    members: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    decimals: int | None,
+    scan: Callable = scan_by_length,
 ) -> DataFrame:
     """Find each visiting query's best matches among the members of the `cell` that it visits.
 
@@ -120,17 +154,17 @@ def search_cells(
     offered = members.join(demand, "cell").withColumn("copy", each_below(F.col("copies")))
 
     def scan_cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        shelf, found = shelve(candidates), []
-        for batch in queries.to_batches():
-            found.extend(best_matches(batch, shelf, k, decimals))
-        return pa.Table.from_batches(found) if found else pa.table({})
+        if not len(queries):
+            return pa.table({})
+        found = pa.Table.from_batches(scan(queries, candidates, k, decimals))
+        return found.append_column("cell", queries["cell"])
 
     # The work is far larger than the bytes suggest, so the partitions must not be coalesced.
     asking, offered = (
         side.repartition(shuffle_partitions(spark), "cell", "copy").groupBy("cell", "copy")
         for side in (asking.drop("copies"), offered.drop("copies"))
     )
-    return asking.cogroup(offered).applyInArrow(scan_cell, FOUND)
+    return asking.cogroup(offered).applyInArrow(scan_cell, f"{FOUND}, cell BIGINT")
 
 
 def match_rows(found: DataFrame) -> DataFrame:

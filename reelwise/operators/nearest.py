@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import random_fraction
 from reelwise.functions.vectors import dot
+from reelwise.kernels.angles import scan_by_angle
 from reelwise.kernels.scoring import TIE_BREAKERS, Shelf, best_matches, shelve
 from reelwise.limits import Limits
 from reelwise.operators.cones import FOUND, NO_FLOOR, ConeIndex, match_rows
 from reelwise.operators.model import vector_length
 from reelwise.operators.relational import hot_keys
-from reelwise.runtime import map_batches, shuffle_partitions
+from reelwise.runtime import local_table, map_batches, shuffle_partitions
 from reelwise.scratch import materialize
 
 # Lengths are told apart in steps of about 1%, so doubles allow at most some 70,000 bands.
@@ -69,7 +70,10 @@ class VectorIndex:
         found = map_batches(
             ready, lambda batch: best_matches(batch, Shelf(*shelf.value), k, decimals), FOUND
         )
-        return self._tail.improve(found, excluded, k, decimals) if self._tail else match_rows(found)
+        if not self._tail:
+            return match_rows(found)
+        in_no_cell = found.withColumn("cell", F.lit(None).cast("bigint"))
+        return self._tail.improve(in_no_cell, excluded, k, decimals)
 
     def _head_skips(self, excluded: DataFrame, partitions: int) -> DataFrame:
         """Each query's exclusions within the head, which bounds the length of its `skip` list."""
@@ -80,6 +84,22 @@ class VectorIndex:
         return by_query.agg(F.collect_set("match_id").alias("skip"))
 
 
+def closest_directions(
+    queries: DataFrame, candidates: DataFrame, k: int, decimals: int | None = None
+) -> DataFrame:
+    """Like `VectorIndex.search` between unit vectors, where no id matches itself.
+
+    There is no head, as all lengths are equal. A query takes a floor from the cell that it points
+    into, and then visits only the cones whose angle can beat it.
+    """
+    queries, candidates = as_vectors(queries, "query_id"), as_vectors(candidates, "match_id")
+    if not (size := candidates.count()):
+        return match_rows(local_table(queries.sparkSession, [], FOUND))
+    index = ConeIndex(candidates.withColumn("place", F.lit(size)), size, scan_by_angle)
+    none = as_exclusions(None, queries)
+    return index.improve(index.search_nearby(queries, none, k, decimals), none, k, decimals)
+
+
 def as_vectors(rows: DataFrame, id_name: str) -> DataFrame:
     """Give a table of (id, vector) the names that searches use."""
     return rows.toDF(id_name, "vector").selectExpr(f"bigint({id_name})", "vector")

@@ -7,9 +7,10 @@ from reelwise import defaults
 from reelwise.functions.text import shown_title
 from reelwise.functions.vectors import divided, dot
 from reelwise.operators.model import vector_length
-from reelwise.operators.nearest import VectorIndex
+from reelwise.operators.nearest import VectorIndex, closest_directions
 from reelwise.operators.ratings import PAIR
 from reelwise.operators.relational import lookup, top_per_group
+from reelwise.operators.running import with_totals_before
 from reelwise.operators.shortlists import RecallTarget, approximate_search
 from reelwise.operators.statistics import MEAN_DECIMALS
 from reelwise.runtime import fits_broadcast
@@ -19,6 +20,7 @@ RANKED_COLUMNS = ["user_id", "position", "item_id", "prediction"]
 LIST_COLUMNS = ["user_id", "position", "item_id", "title", "prediction", "rating_count"]
 
 _SIMILARITY_DECIMALS = 9
+_PLACES_PER_STRETCH = 1000
 
 
 class Recommender:
@@ -92,13 +94,25 @@ def best_rated_for(
 ) -> DataFrame:
     """For users without a vector: the `k` best-rated eligible movies that they have not rated.
 
-    This is the model of rank one in which every user is 1 and every movie is its mean rating.
+    All users share one order of movies. A user who has rated `n` of them finds the best `k` others
+    within its first `k + n` places, so the work follows the number of ratings.
     """
-    means = eligible.selectExpr("item_id", "array(avg_rating) AS features")
-    recommender = Recommender(means, eligible)
-    everyone_alike = users.selectExpr("user_id", "array(1D) AS features")
-    ranked = recommender.rank(everyone_alike, rated, k, MEAN_DECIMALS)
-    described = recommender.describe(ranked, "title", "avg_rating", "rating_count")
+    badness = -F.round("avg_rating", MEAN_DECIMALS)
+    ordered = eligible.withColumns({"badness": badness, "one": F.lit(1)})
+    places = materialize(with_totals_before(ordered, "one", ["badness", "item_id"], {"place": "one"}))
+    placed = lookup(rated.select(PAIR), places.select("item_id", "place"), "item_id")
+    taken = materialize(placed.select("user_id", "place").distinct())
+
+    counted = users.select("user_id").join(taken.groupBy("user_id").count(), "user_id", "left")
+    # Places are dealt out in stretches, so that a user with very many ratings fills several tasks.
+    stretches = (
+        counted.selectExpr("user_id", f"zeroifnull(count) + {k - 1} AS last")
+        .selectExpr("*", f"explode(sequence(0L, last, {_PLACES_PER_STRETCH}L)) AS first")
+        .repartition("user_id", "first")
+    )
+    within = f"explode(sequence(first, least(first + {_PLACES_PER_STRETCH - 1}, last))) AS place"
+    free = stretches.selectExpr("user_id", within).join(taken, ["user_id", "place"], "left_anti")
+    described = lookup(top_per_group(free, "user_id", ["place"], k), places, "place")
     return described.select("user_id", "position", "item_id", "title", "avg_rating", "rating_count")
 
 
@@ -124,9 +138,7 @@ def similar_items(
     # Equal directions tie and the lower id wins, so only the first k + 1 of them can be listed.
     neighbours = directions.join(eligible, "item_id", "left_semi")
     neighbours = top_per_group(neighbours, "direction", ["item_id"], k + 1).drop("position")
-    index = VectorIndex(materialize(neighbours))
-    itself = index.candidates.select("match_id", "match_id")
-    found = index.search(directions, k, itself, _SIMILARITY_DECIMALS)
+    found = closest_directions(directions, materialize(neighbours), k, _SIMILARITY_DECIMALS)
     return found.toDF("item_id", "position", "similar_item_id", "similarity")
 
 

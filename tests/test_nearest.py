@@ -3,8 +3,11 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelwise.kernels.angles import Fan
+from reelwise.kernels.arrays import lists, polar
 from reelwise.operators.nearest import VectorIndex
 from reelwise.operators.shortlists import RecallTarget, approximate_search
 from reelwise.plans import recommendations
@@ -51,6 +54,18 @@ def test_search_needs_no_exclusions_and_a_positive_k(spark):
         index.search(as_table(spark, queries), 0)
 
 
+def test_the_share_of_directions_scored_falls_as_they_grow_in_number():
+    shares = []
+    for count in (250, 2000, 16_000):
+        _, vectors = polar(np.random.default_rng(count).normal(0.3, 1, (count, 12)))
+        fan = Fan(pa.table({"match_id": range(count), "vector": lists(vectors)}))
+        asking = {"query_id": range(200), "vector": lists(vectors[:200]), "floor": [-np.inf] * 200}
+        found = fan.closest(pa.record_batch(asking), 10, None)["match_ids"].to_pylist()
+        assert found == np.argsort(-vectors[:200] @ vectors.T)[:, 1:11].tolist()
+        shares.append(fan.pairs_scored / (200 * count))
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.5
+
+
 def hit_shares(rows, queries, candidates, k, excluded):
     """Check approximate lists, and give each query's share of entries that belong in its best."""
     exact, listed = defaultdict(list), defaultdict(list)
@@ -70,17 +85,23 @@ def test_shortlists_trade_recall_as_asked_and_keep_lists_full(spark):
     queries, candidates = some_vectors(3, 600, rank=8), some_vectors(4, 1500, rank=8)
     queries[0] = np.zeros(8)
     excluded = {(1, each) for each in range(1498)} | {(query, query) for query in queries}
-    target = RecallTarget(recall=0.9, poorly_served=0.05, probes=150)
+    target = RecallTarget(recall=0.9)
     index, asking = VectorIndex(as_table(spark, candidates)), as_table(spark, queries)
     found = approximate_search(index, asking, 4, as_pairs(spark, excluded), target)
     assert 0.88 < hit_shares(found, queries, candidates, 4, excluded).mean() < 1
 
 
-def test_approximate_recommendations_are_nearly_the_best(spark, medium_dir):
-    users, items = (brute_force.stored_vectors(medium_dir, side) for side in ("user", "item"))
-    offered = {item: items[item] for item in brute_force.eligible(medium_dir) if item in items}
-    rated = {(user, item) for user, item, _ in brute_force.usable(medium_dir)}
-    found = recommendations.approx_recommendations(spark, medium_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "medium_dir"])
+def test_approximate_recommendations_are_nearly_the_best(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    users, items = (brute_force.stored_vectors(data_dir, side) for side in ("user", "item"))
+    offered = {item: items[item] for item in brute_force.eligible(data_dir) if item in items}
+    rated = {(user, item) for user, item, _ in brute_force.usable(data_dir)}
+    found = recommendations.approx_recommendations(spark, data_dir)
     shares = hit_shares(found, users, offered, 25, rated)
     assert shares.mean() >= 0.95
     assert (shares >= 0.5).mean() >= 0.99
+
+
+def test_without_users_there_are_no_approximate_lists(spark, empty_dir):
+    assert recommendations.approx_recommendations(spark, empty_dir).isEmpty()
