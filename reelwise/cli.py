@@ -43,8 +43,9 @@ def _start_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     profiles = None
     if args.profiles:
         stored = spark.read.schema(SCHEMAS["user_profiles"]).parquet(args.profiles)
-        profiles = profile_ratings(stored, args.scale)
-    return start_up(Store(spark, args.store), args.small or args.complete, args.complete, profiles)
+        profiles = profile_ratings(stored)
+    folders = args.small or args.complete, args.complete
+    return start_up(Store(spark, args.store), *folders, profiles, args.scale)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     starting = command("start-up", _start_up, "store", "complete")
     starting.add_argument("--small", help="a smaller delivery to choose the rank on")
     starting.add_argument("--profiles", help="a Parquet table of new users' profiles")
-    starting.add_argument("--scale", type=float, default=1.0, help="a factor for their stars")
+    starting.add_argument("--scale", type=float, default=1.0, help="a factor for profile stars")
 
     loading = command("ingest", _ingest, "store")
     loading.add_argument("kind", choices=["ratings", "catalog"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reelwise.operators.profiles import newest_per_source
 from reelwise.operators.ratings import merge_ratings
 from reelwise.sources.store import Table, regrouped
 
@@ -25,7 +26,6 @@ REJECTED_RATINGS = Table("rejected_ratings")
 
 # Ratings with the `seq` of the change that set them, and the changes that were refused.
 HISTORY = Table("history", _SEQUENCED, merge=merge_ratings, max_parts=SELDOM)
-PROFILES = Table("profiles", _SEQUENCED, merge=merge_ratings)
 LATEST_RATINGS = Table("latest_ratings", _SEQUENCED, merge=merge_ratings)
 REJECTED_UPDATES = Table(
     "rejected_updates", f"{_SEQUENCED}, reason STRING", merge=regrouped(DataFrame.distinct)
@@ -36,6 +36,13 @@ REJECTED_REQUESTS = Table(
     merge=regrouped(DataFrame.distinct),
 )
 
+# Each profile entry's newest change from every source, in stars as they were entered.
+PROFILES = Table(
+    "profiles",
+    f"{_SEQUENCED}, received_at TIMESTAMP, source STRING",
+    merge=regrouped(newest_per_source),
+)
+
 # One row per movie.
 CATALOG = Table("catalog", "item_id BIGINT, title STRING")
 ITEM_STATS = Table(
@@ -48,8 +55,11 @@ ITEM_FACTORS = Table("item_factors")
 RANK_SCORES = Table("rank_scores")
 HOLDOUT_SCORE = Table("holdout_score")
 
-# Each user's list, as rows and as JSON documents.
-LISTS = Table("lists", f"user_id BIGINT, position INT, {_ENTRY}", key=("user_id",))
+# Each user's list, as rows and as JSON documents. `model_version` is the version of the store whose
+# model made the list, or null if that model is kept elsewhere.
+LISTS = Table(
+    "lists", f"user_id BIGINT, position INT, {_ENTRY}, model_version BIGINT", key=("user_id",)
+)
 LIST_DOCUMENTS = Table(
     "list_documents",
     f"user_id BIGINT, shown_titles ARRAY<STRING>, recommendations ARRAY<STRUCT<{_ENTRY}>>",

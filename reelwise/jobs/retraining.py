@@ -1,75 +1,114 @@
 """Retraining from scratch and publishing the model together with the lists that it gives.
 
-`history` is always the usable rating history. It alone decides which movies have enough ratings:
-profiles shape the model, but never make a movie eligible.
+The rating history alone decides which movies have enough ratings: profiles shape the model, but
+never make a movie eligible. A retrain replaces the lists of the users that it is for, and leaves
+everyone else's in place.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.jobs import layout
-from reelwise.jobs.lists import write_lists
+from reelwise.jobs.lists import replace_lists, replace_most_lists
 from reelwise.jobs.models import fit_settings, write_model
-from reelwise.jobs.updates import seed, upsert
-from reelwise.operators.ratings import append_profiles
+from reelwise.jobs.profiles import add_changes, add_signups, on_history_scale, read_profiles
+from reelwise.operators.profiles import FEED
+from reelwise.operators.ratings import append_profiles, usable
 from reelwise.operators.recommend import Recommender, rated_by
-from reelwise.operators.statistics import eligible_items, item_stats
+from reelwise.operators.statistics import eligible_items
 from reelwise.operators.training import fit
 from reelwise.runtime import concurrently
 from reelwise.scratch import materialize
-from reelwise.sources.store import Draft, Store
+from reelwise.sources.filesystem import qualified
+from reelwise.sources.store import Draft, Store, Version
+from reelwise.sources.tables import read_table
 
 
-def retrain_with_profiles(
-    draft: Draft, history: DataFrame, profiles: DataFrame, eligible: DataFrame
-) -> DataFrame:
+@dataclass(frozen=True)
+class Basis:
+    """What lists are made from: the usable rating history and the catalog.
+
+    `data_dir` is the folder of tables that the history is read from, if it is.
+    """
+
+    history: DataFrame
+    catalog: DataFrame
+    data_dir: str | None = None
+
+    @classmethod
+    def of(cls, version: Version) -> "Basis":
+        """The basis of a version's last retrain: the tables that it named, or else a delivery."""
+        if data_dir := version.notes.get("data_dir"):
+            history = usable(read_table(version.store.spark, data_dir, "ratings"))
+        else:
+            delivered = version.read(layout.DELIVERED_RATINGS)
+            history = delivered.where("dataset = 'complete'").drop("dataset")
+        return cls(history, version.read(layout.CATALOG), data_dir)
+
+    def record(self, draft: Draft) -> None:
+        """Give a draft what serving needs. The history is large, so only its place is noted."""
+        draft.write(layout.CATALOG, self.catalog)
+        draft.notes["data_dir"] = self.data_dir and qualified(draft.store.spark, self.data_dir)
+
+
+def retrain_with_profiles(draft: Draft, basis: Basis, profiles: DataFrame) -> DataFrame:
     """Fit to history plus profiles; put the model and the profile owners' lists into a draft."""
-    everything = append_profiles(history, profiles)
+    everything = append_profiles(basis.history, on_history_scale(draft, profiles))
     owners = profiles.select("user_id").distinct()
-    model, offered, rated = concurrently(
+    model, rated = concurrently(
         draft.store.spark,
         lambda: write_model(draft, fit(everything, fit_settings(draft))),
-        lambda: materialize(eligible),
         lambda: materialize(rated_by(owners, everything)),
     )
+    # The fit has counted every movie's ratings, which saves a pass over the history.
+    counts = model.items.join(profiles.groupBy("item_id").count(), "item_id", "left").select(
+        "item_id", (F.col("n_ratings") - F.zeroifnull("count")).alias("rating_count")
+    )
+    recommender = Recommender(model.items, eligible_items(counts, basis.catalog))
     users = model.users.join(owners, "user_id", "left_semi")
-    return write_lists(draft, Recommender(model.items, offered).recommend(users, rated))
+    return replace_lists(draft, owners, recommender.recommend(users, rated), draft.number)
 
 
 def refresh_profiles(
-    draft: Draft, history: DataFrame, updates: DataFrame, eligible: DataFrame
+    draft: Draft, basis: Basis, updates: DataFrame, source: str = FEED
 ) -> DataFrame:
     """Upsert updates into a draft's profiles, then retrain with all of its profiles."""
-    upsert(draft, layout.PROFILES, updates)
-    profiles = draft.write(layout.PROFILES, draft.read(layout.PROFILES))
-    return retrain_with_profiles(draft, history, profiles, eligible)
+    add_changes(draft, updates, source)
+    return retrain_with_profiles(draft, basis, materialize(read_profiles(draft)))
 
 
-def retrain_and_publish(store: Store, history: DataFrame, catalog: DataFrame) -> DataFrame:
+def retrain_and_publish(store: Store, basis: Basis) -> DataFrame:
     """The periodic run: fit to the whole history, and publish a list for every user in it."""
     with store.publish() as draft:
-        model = write_model(draft, fit(history, fit_settings(draft)))
+        basis.record(draft)
+        model = write_model(draft, fit(basis.history, fit_settings(draft)))
         counts = model.items.selectExpr("item_id", "n_ratings AS rating_count")
-        recommender = Recommender(model.items, eligible_items(counts, catalog))
-        return write_lists(draft, recommender.recommend(model.users, history))
+        recommender = Recommender(model.items, eligible_items(counts, basis.catalog))
+        lists = recommender.recommend(model.users, basis.history)
+        return replace_most_lists(draft, model.users, lists, draft.number)
 
 
-def recommend_new_users(
-    store: Store, history: DataFrame, profiles: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Retrain with new users' profiles added, and publish the model and their lists."""
-    eligible = eligible_items(item_stats(history), catalog)
+def recommend_new_users(store: Store, basis: Basis, profiles: DataFrame) -> DataFrame:
+    """Retrain with new users' profiles added, and publish those, the model and their lists."""
     with store.publish() as draft:
-        return retrain_with_profiles(draft, history, profiles, eligible)
+        *_, lists = concurrently(
+            store.spark,
+            lambda: basis.record(draft),
+            lambda: add_signups(draft, profiles),
+            lambda: retrain_with_profiles(draft, basis, profiles),
+        )
+        return lists
 
 
 def rate_and_refresh(
-    store: Store, history: DataFrame, initial: DataFrame, updates: DataFrame, catalog: DataFrame
+    store: Store, basis: Basis, initial: DataFrame, updates: DataFrame
 ) -> DataFrame:
     """Apply updates to the profiles, retrain, and publish profiles, model and lists together.
 
-    `initial` holds the profiles to start from if the store has none yet.
+    `initial` holds the ratings that users gave on joining.
     """
-    eligible = eligible_items(item_stats(history), catalog)
     with store.publish() as draft:
-        seed(draft, layout.PROFILES, initial)
-        return refresh_profiles(draft, history, updates, eligible)
+        concurrently(store.spark, lambda: basis.record(draft), lambda: add_signups(draft, initial))
+        return refresh_profiles(draft, basis, updates)

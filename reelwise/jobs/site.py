@@ -1,4 +1,4 @@
-"""The site's five requests, answered one at a time from a store that the start-up job filled.
+"""The site's five requests, answered one at a time from a store that any retraining job filled.
 
 Each read is a filter that reaches the Parquet scan. To answer a whole log of requests at once,
 see `reelwise.operators.requests` and `reelwise.operators.search`.
@@ -13,11 +13,10 @@ from reelwise.functions.text import shown_title
 from reelwise.jobs import layout
 from reelwise.jobs.lists import read_lists
 from reelwise.jobs.models import load_model
-from reelwise.jobs.retraining import refresh_profiles
-from reelwise.jobs.startup import delivered_history
-from reelwise.operators.ratings import unusable
+from reelwise.jobs.retraining import Basis, refresh_profiles
+from reelwise.operators.profiles import DIRECT
+from reelwise.operators.ratings import PAIR, unusable
 from reelwise.operators.relational import top_overall
-from reelwise.operators.statistics import eligible_items
 from reelwise.sources.store import Store
 
 
@@ -43,8 +42,18 @@ class Site:
         return catalog.where(F.col("item_id") == whole_integer(F.lit(id_text)))
 
     def predict(self, id_text: str, user_id: int = defaults.ANONYMOUS_USER) -> DataFrame:
-        """The rating that a user would give a movie; no row if the model lacks either."""
-        return load_model(self.store.latest()).predict(self._pair(user_id, id_text))
+        """The rating that a user would give a movie; no row if the model lacks either.
+
+        The answer comes from the model that made the user's list, or without a list from the
+        newest. If that model is not in the store, only the listed movies have an answer.
+        """
+        version, pair = self.store.latest(), self._pair(user_id, id_text)
+        own = version.read(layout.LISTS, missing_ok=True).where(F.col("user_id") == user_id)
+        if listed := own.select("model_version").first():
+            if listed.model_version is None:
+                return pair.join(own, PAIR).select(*PAIR, "prediction")
+            version = self.store.version(listed.model_version)
+        return load_model(version).predict(pair)
 
     def rate(self, id_text: str, stars: str, user_id: int = defaults.ANONYMOUS_USER) -> DataFrame:
         """Set one entry of a user's profile, retrain, publish and return the user's new list."""
@@ -53,10 +62,8 @@ class Site:
         if rejected := unusable(update).first():
             raise ValueError(f"Cannot rate movie {id_text!r} with {stars!r}: {rejected.reason}")
         with self.store.publish() as draft:
-            last = draft.read(layout.PROFILES).agg(F.max("seq")).first()[0] or 0
-            update = update.withColumn("seq", F.lit(last + 1).cast("bigint"))
-            eligible = eligible_items(draft.read(layout.ITEM_STATS), draft.read(layout.CATALOG))
-            refresh_profiles(draft, delivered_history(draft), update, eligible)
+            order = {"seq": F.lit(draft.number), "received_at": F.current_timestamp()}
+            refresh_profiles(draft, Basis.of(draft), update.withColumns(order), DIRECT)
         return self.top(user_id)
 
     def _pair(self, user_id: int, id_text: str) -> DataFrame:

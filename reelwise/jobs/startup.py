@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from reelwise.jobs import layout
 from reelwise.jobs.ingest import CATALOG_FILES, RATING_FILES, FileKind, read_datasets
 from reelwise.jobs.models import fit_settings, record_best_rank
-from reelwise.jobs.retraining import retrain_with_profiles
-from reelwise.operators.ratings import starter_profile, unsequenced
-from reelwise.operators.statistics import eligible_items, item_stats
+from reelwise.jobs.retraining import Basis, retrain_with_profiles
+from reelwise.operators.profiles import signup_entries
+from reelwise.operators.ratings import starter_profile
+from reelwise.operators.statistics import item_stats
 from reelwise.operators.tuning import evaluate_holdout
 from reelwise.runtime import concurrently
-from reelwise.sources.store import Draft, Store, Version
+from reelwise.sources.store import Draft, Store
 
 
 def start_up(
-    store: Store, small_dir: str, complete_dir: str, profiles: DataFrame | None = None
+    store: Store,
+    small_dir: str,
+    complete_dir: str,
+    profiles: DataFrame | None = None,
+    scale: float = 1.0,
 ) -> DataFrame:
     """Load a delivery, choose a rank, measure its error, retrain with profiles and publish.
 
     Each folder holds files or subfolders named `ratings*`; the complete one also `movies*`. The
     small dataset only chooses the rank, and may be the same folder. `profiles` are usable ratings
     of the users to recommend to, by default the starter profile of the anonymous account. They
-    replace any profiles that the store has.
+    replace any profiles that the store has. Every fit in this store multiplies profile stars,
+    these and later ones, by `scale`.
 
     Everything is published as one version, so after a stop the job is simply run again. Returns
     the lists, with the chosen `model_rank` and its `holdout_rmse`.
@@ -32,23 +38,24 @@ def start_up(
         profiles = starter_profile(spark)
     rating_files = {"small": f"{small_dir}/ratings*", "complete": f"{complete_dir}/ratings*"}
     with store.publish() as draft:
-        delivered, catalog, profiles = concurrently(
+        draft.notes.update(profile_scale=scale, data_dir=None)
+        delivered, _, profiles = concurrently(
             spark,
             lambda: _load(draft, RATING_FILES, rating_files),
             lambda: _load_catalog(draft, f"{complete_dir}/movies*"),
-            lambda: draft.write(layout.PROFILES, unsequenced(profiles)),
+            lambda: draft.write(layout.PROFILES, signup_entries(profiles)),
         )
-        history = delivered_history(draft)
-        stats, _ = concurrently(
+        basis = Basis.of(draft)
+        concurrently(
             spark,
-            lambda: draft.write(layout.ITEM_STATS, item_stats(history)),
+            lambda: draft.write(layout.ITEM_STATS, item_stats(basis.history)),
             lambda: record_best_rank(draft, delivered.where("dataset = 'small'")),
         )
         settings = fit_settings(draft)
         holdout, lists = concurrently(
             spark,
-            lambda: draft.write(layout.HOLDOUT_SCORE, evaluate_holdout(history, settings)),
-            lambda: retrain_with_profiles(draft, history, profiles, eligible_items(stats, catalog)),
+            lambda: draft.write(layout.HOLDOUT_SCORE, evaluate_holdout(basis.history, settings)),
+            lambda: retrain_with_profiles(draft, basis, profiles),
         )
     score = holdout.first()
     return lists.withColumns(
@@ -56,11 +63,6 @@ def start_up(
     )
 
 
-def delivered_history(version: Version) -> DataFrame:
-    """The ratings of the complete dataset, which lists are made from."""
-    return version.read(layout.DELIVERED_RATINGS).where("dataset = 'complete'").drop("dataset")
-
-
 def _load(draft: Draft, kind: FileKind, paths: dict[str, str]) -> DataFrame:
     accepted = kind.load(read_datasets(draft.store.spark, paths), draft.write)
     draft.notes[kind.rejected.name] = draft.read(kind.rejected).count()

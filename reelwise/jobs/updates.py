@@ -7,15 +7,8 @@ batches may be repeated, overlap or come in any order.
 from pyspark.sql import DataFrame
 
 from reelwise.jobs import layout
-from reelwise.operators.ratings import (
-    apply_updates,
-    latest_ratings,
-    profile_changes,
-    unsequenced,
-    unusable,
-)
+from reelwise.operators.ratings import apply_updates, latest_ratings, unsequenced, unusable
 from reelwise.operators.relational import lookup
-from reelwise.operators.requests import as_updates
 from reelwise.operators.statistics import item_stats, stat_changes
 from reelwise.runtime import concurrently
 from reelwise.scratch import materialize
@@ -27,14 +20,12 @@ def seed(draft: Draft, table: Table, ratings: DataFrame) -> DataFrame:
     return draft.read(table) if draft.has(table) else draft.write(table, unsequenced(ratings))
 
 
-def upsert(
-    draft: Draft, table: Table, updates: DataFrame, quarantine: Table = layout.REJECTED_UPDATES
-) -> DataFrame:
+def upsert(draft: Draft, table: Table, updates: DataFrame) -> DataFrame:
     """Add the usable updates to a table and quarantine the rest. Returns the rows added."""
     added, _ = concurrently(
         updates.sparkSession,
         lambda: draft.add(table, latest_ratings(updates)),
-        lambda: draft.add(quarantine, unusable(updates).distinct()),
+        lambda: draft.add(layout.REJECTED_UPDATES, unusable(updates).distinct()),
     )
     return added
 
@@ -50,21 +41,6 @@ def merge_into_history(store: Store, ratings: DataFrame, updates: DataFrame) ->
         return draft.write(layout.HISTORY, apply_updates(stored, updates))
 
 
-def update_profiles(store: Store, initial: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert into the stored profiles, and report each entry as added, changed or kept."""
-    with store.publish() as draft:
-        before = seed(draft, layout.PROFILES, initial)
-        upsert(draft, layout.PROFILES, updates)
-    return profile_changes(before, draft.read(layout.PROFILES))
-
-
-def apply_rate_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """Upsert logged rating requests into the stored profiles, and return the profiles."""
-    with store.publish() as draft:
-        upsert(draft, layout.PROFILES, as_updates(requests), layout.REJECTED_REQUESTS)
-    return draft.read(layout.PROFILES).withColumnRenamed("seq", "request_id")
-
-
 def refresh_item_stats(store: Store, ratings: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the stored statistics of the updated movies up to date, and report how they moved.
 

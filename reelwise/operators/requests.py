@@ -36,6 +36,7 @@ def as_updates(requests: DataFrame) -> DataFrame:
         "user_id",
         leading_integer("id_text").alias("item_id"),
         leading_integer("rating_text").cast("double").alias("rating"),
+        F.col("requested_at").alias("received_at"),
         "request_id",
         "id_text",
         "rating_text",

@@ -28,19 +28,19 @@ def upsert_ratings(store: Store, inbox: str, data_dir: str, interval: str | None
 def retrain(store: Store, inbox: str, data_dir: str, interval: str | None) -> StreamingQuery:
     """Retrain after each batch of changes, and republish the lists of everyone who sent one."""
     data, changes = SiteData(store.spark, data_dir), _changes(store, inbox)
-    return recommendations.retrain_on_updates(changes, store, data.history, data.catalog, interval)
+    return recommendations.retrain_on_updates(changes, store, data.basis, interval)
 
 
 def rate_responses(store: Store, inbox: str, data_dir: str, interval: str | None) -> StreamingQuery:
     """Answer each arriving change with its sender's retrained list, and log the answers."""
     data, changes = SiteData(store.spark, data_dir), _changes(store, inbox)
-    return recommendations.answer_updates(changes, store, data.history, data.catalog, interval)
+    return recommendations.answer_updates(changes, store, data.basis, interval)
 
 
 def fold_in(store: Store, inbox: str, data_dir: str, interval: str | None) -> StreamingQuery:
     """Refresh senders' lists from the stored movie vectors, without retraining."""
     data = SiteData(store.spark, data_dir)
-    fixed = data.history, data.catalog, data.item_vectors
+    fixed = data.basis, data.item_vectors
     return recommendations.fold_in_updates(_changes(store, inbox), store, *fixed, interval)
 
 

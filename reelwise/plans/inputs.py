@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.jobs.retraining import Basis
 from reelwise.operators.model import FactorModel
 from reelwise.operators.ratings import usable
 from reelwise.operators.recommend import Recommender
@@ -50,6 +51,11 @@ class SiteData:
         """One row per movie, with its title."""
         return self.table("movies")
 
+    @cached_property
+    def basis(self) -> Basis:
+        """The history and the catalog, for retraining."""
+        return Basis(self.history, self.catalog, self._data_dir)
+
     @cached_property
     def stats(self) -> DataFrame:
         """Each movie's count and mean in the history."""

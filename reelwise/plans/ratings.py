@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs import ingest, updates
+from reelwise.jobs import ingest, profiles, updates
 from reelwise.operators.ratings import RATING_COLUMNS, append_profiles, profile_ratings
 from reelwise.operators.splits import holdout_label, tuning_label
 from reelwise.plans import sql
@@ -68,7 +68,7 @@ UPSERT_RATINGS_SQL = f"WITH {sql.MERGED} SELECT * FROM merged"
 def upsert_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the feed of changes to the stored profiles, and say what happened to each entry."""
     data = SiteData(spark, data_dir)
-    return updates.update_profiles(Store(spark, store_dir), data.newcomers, data.updates)
+    return profiles.update_profiles(Store(spark, store_dir), data.newcomers, data.updates)
 
 
 UPSERT_PROFILES_SQL = f"""

@@ -36,8 +36,7 @@ def retrain_and_publish(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Retrain on the whole history, and publish the model with a list for every user."""
-    data = SiteData(spark, data_dir)
-    return retraining.retrain_and_publish(Store(spark, store_dir), data.history, data.catalog)
+    return retraining.retrain_and_publish(Store(spark, store_dir), SiteData(spark, data_dir).basis)
 
 
 def recommend_new_users(
@@ -45,7 +44,7 @@ def recommend_new_users(
 ) -> DataFrame:
     """Retrain with the newcomers' profiles added, and publish the model with their lists."""
     data, store = SiteData(spark, data_dir), Store(spark, store_dir)
-    return retraining.recommend_new_users(store, data.history, data.newcomers, data.catalog)
+    return retraining.recommend_new_users(store, data.basis, data.newcomers)
 
 
 def recommend_starter_profile(
@@ -53,15 +52,13 @@ def recommend_starter_profile(
 ) -> DataFrame:
     """Retrain with the anonymous account's starter profile, and publish the list visitors see."""
     data, store = SiteData(spark, data_dir), Store(spark, store_dir)
-    return retraining.recommend_new_users(store, data.history, starter_profile(spark), data.catalog)
+    return retraining.recommend_new_users(store, data.basis, starter_profile(spark))
 
 
 def rate_and_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the feed of changes to the profiles, retrain, and republish their owners' lists."""
     data, store = SiteData(spark, data_dir), Store(spark, store_dir)
-    return retraining.rate_and_refresh(
-        store, data.history, data.newcomers, data.updates, data.catalog
-    )
+    return retraining.rate_and_refresh(store, data.basis, data.newcomers, data.updates)
 
 
 def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

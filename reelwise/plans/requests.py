@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.jobs import lists, updates
+from reelwise.jobs import lists, profiles
 from reelwise.operators import requests
 from reelwise.plans import sql
 from reelwise.plans.inputs import SiteData
@@ -41,7 +41,7 @@ def apply_rate_requests(
 ) -> DataFrame:
     """Upsert the rating requests into the stored profiles, and quarantine unreadable ones."""
     asked = SiteData(spark, data_dir).requests("rate")
-    return updates.apply_rate_requests(Store(spark, store_dir), asked)
+    return profiles.apply_rate_requests(Store(spark, store_dir), asked)
 
 
 APPLY_RATE_REQUESTS_SQL = f"""

@@ -46,14 +46,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to a scratch table in the shared folder and read them back.
 
     The table survives the loss of executors, and its true size is known, so Spark broadcasts it
     in a join only while it is small. It lasts until the enclosing `scratch_scope` ends, or else
-    until the application does.
+    until the application does. With `partition_by`, each value of that column gets a folder.
     """
-    return _ScratchTable(rows).rows
+    return _ScratchTable(rows, partition_by).rows
 
 
 @contextmanager
@@ -101,10 +101,10 @@ class RecentTables:
 
 
 class _ScratchTable:
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, partition_by: str | None = None):
         spark, scope = rows.sparkSession, _scope.get()
         folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
         self._filesystem, self._path = hadoop_path(spark, folder)
         if not scope:
             self._filesystem.deleteOnExit(self._path)

@@ -16,6 +16,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and whole path, so that it means the same from anywhere."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in order of name, that matches a glob pattern."""
     filesystem, path = hadoop_path(spark, pattern)

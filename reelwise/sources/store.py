@@ -159,9 +159,12 @@ class Store:
         return self._open(self._manifest_path(number))
 
     @contextmanager
-    def publish(self) -> Iterator[Draft]:
-        """Write the next version. It becomes visible only if the block ends without an error."""
-        draft = Draft(self.latest())
+    def publish(self, latest: Version | None = None) -> Iterator[Draft]:
+        """Write the next version. It becomes visible only if the block ends without an error.
+
+        A caller that has just looked up the `latest` version can pass it, to save a listing.
+        """
+        draft = Draft(latest or self.latest())
         yield draft
         create_file(self.spark, self._manifest_path(draft.number), draft.manifest())
         _log.info("Published version %d of %s", draft.number, self.root)

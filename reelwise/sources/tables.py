@@ -8,13 +8,15 @@ SCHEMAS = {
     "ratings": "user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP",
     "movies": "item_id BIGINT, title STRING",
     "newcomer_ratings": "user_id BIGINT, item_id BIGINT, rating DOUBLE",
-    "rating_updates": "seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE",
+    "rating_updates": (
+        "seq BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, received_at TIMESTAMP"
+    ),
     "user_factors": "user_id BIGINT, features ARRAY<FLOAT>",
     "item_factors": "item_id BIGINT, features ARRAY<FLOAT>",
     "user_profiles": "user_id BIGINT, entries ARRAY<STRUCT<item_id: BIGINT, rating: DOUBLE>>",
     "api_requests": (
         "request_id BIGINT, user_id BIGINT, route STRING, "
-        "id_text STRING, rating_text STRING, search_text STRING"
+        "id_text STRING, rating_text STRING, search_text STRING, requested_at TIMESTAMP"
     ),
     "rating_lines": _CSV_LINES,
     "movie_lines": _CSV_LINES,

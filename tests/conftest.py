@@ -29,15 +29,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The smallest of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def medium_dir(samples):
     """A sample data set with enough ratings for errors to be stable."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,13 @@ import pytest
 from reelwise import defaults
 from reelwise.jobs import layout, lists, retraining
 from reelwise.jobs.models import load_model
+from reelwise.jobs.profiles import read_profiles
+from reelwise.operators.recommend import best_rated_for
 from reelwise.plans import recommendations
 from reelwise.plans.inputs import SiteData
 from tests.support import brute_force
 from tests.support.comparison import bag, fetch
+from tests.support.sessions import physical_plan
 from tests.support.tables import RATES_EVERYTHING
 
 
@@ -31,7 +34,7 @@ def test_retraining_gives_every_user_a_list(spark, odd_dir, store):
     assert_published(store, result, odd_dir, [], everyone)
 
 
-def test_newcomers_shape_the_model_but_make_no_movie_eligible(spark, odd_dir, store):
+def test_newcomers_shape_the_model_but_make_no_movie_eligible(spark, odd_dir, store, any_shape):
     result = recommendations.recommend_new_users(spark, odd_dir, store.root)
     assert_published(store, result, odd_dir, brute_force.usable(odd_dir, "newcomer_ratings"))
 
@@ -50,13 +53,13 @@ def test_changes_are_published_with_their_model_or_not_at_all(spark, odd_dir, st
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(retraining, "write_lists", stop)
+    monkeypatch.setattr(retraining, "replace_lists", stop)
     data = SiteData(spark, odd_dir)
     later = data.updates.selectExpr("seq + 1000 AS seq", "user_id", "item_id", "1D AS rating")
     with pytest.raises(InterruptedError):
-        retraining.rate_and_refresh(store, data.history, data.newcomers, later, data.catalog)
+        retraining.rate_and_refresh(store, data.basis, data.newcomers, later)
 
-    stored = store.latest().read(layout.PROFILES)
+    stored = read_profiles(store.latest())
     assert sorted(bag(stored, "user_id", "item_id", "rating").elements()) == sorted(profiles)
     assert store.latest().read(layout.REJECTED_UPDATES).count() == 4
     assert_published(store, result, odd_dir, profiles)
@@ -69,6 +72,20 @@ def test_rated_movies_stay_on_lists_unless_they_are_given(spark, odd_dir):
     assert data.recommender.recommend(user, data.history).isEmpty()
 
 
+def test_cold_start_lists_need_no_python(spark, odd_dir):
+    plan = physical_plan(recommendations.cold_start_recommendations(spark, odd_dir))
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_cold_user_who_rated_nearly_everything_gets_what_is_left(spark):
+    eligible = spark.range(3000).selectExpr(
+        "id AS item_id", "'' AS title", "5D - id DIV 2 / 1000 AS avg_rating", "25L AS rating_count"
+    )
+    rated = eligible.where("item_id % 700 <> 699").selectExpr("7L AS user_id", "item_id")
+    found = best_rated_for(rated.select("user_id").distinct(), eligible, rated, k=3)
+    assert sorted(bag(found, "position", "item_id")) == [(1, 699), (2, 1399), (3, 2099)]
+
+
 def test_patching_rewrites_only_the_lists_that_change(spark, odd_dir, store):
     data = SiteData(spark, odd_dir)
     before = lists.publish_lists(store, data.lists)

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelwise import cli
+from reelwise import cli, defaults
 from reelwise.jobs import layout
 from reelwise.jobs.models import load_model
+from reelwise.jobs.profiles import read_profiles
+from reelwise.jobs.retraining import Basis
 from reelwise.jobs.site import Site
-from reelwise.jobs.startup import delivered_history, start_up
+from reelwise.jobs.startup import start_up
 from reelwise.operators.evaluation import NothingScoredError
 from reelwise.operators.splits import holdout_label
 from reelwise.operators.training import FitSettings, fit
@@ -81,7 +83,7 @@ def test_start_up_records_its_measurements(started, odd_dir):
     assert holdout.model_rank == load_model(version).rank == best
     assert set(bag(started.lists, "model_rank", "holdout_rmse")) == {(best, holdout.rmse)}
 
-    history = delivered_history(version)
+    history = Basis.of(version).history
     model = fit(history.where(holdout_label() == "train"), FitSettings(rank=best))
     test = history.where(holdout_label() == "test").collect()
     misses = brute_force.errors(test, *brute_force.vectors_of(model))
@@ -127,7 +129,16 @@ def test_rating_a_movie_takes_it_off_the_list(started):
     assert best not in [row.item_id for row in refreshed]
     after = started.store.latest()
     assert (after.number, load_model(after).rank) == (before.number + 1, load_model(before).rank)
-    assert (OWNER, best, 7.0, 1) in bag(after.read(layout.PROFILES))
+    assert (OWNER, best, 7.0, after.number, "direct") in bag(read_profiles(after))
+
+
+def test_one_scale_holds_for_the_starter_profile_and_later_ratings(started, store):
+    cli.main(["start-up", store.root, f"{started.folder}/complete", "--scale", "0.5"])
+    Site(store).rate("20", "9")
+    entered = {**defaults.STARTER_PROFILE, 20: 9}
+    history = list(bag(Basis.of(store.latest()).history).elements())
+    halved = [(0, item, stars / 2) for item, stars in entered.items()]
+    brute_force.assert_fitted_to(load_model(store.latest()), history + halved)
 
 
 @pytest.mark.parametrize(

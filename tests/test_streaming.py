@@ -1,6 +1,7 @@
 """Streams end where a batch job over everything would, whatever the batches, stops and replays."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -11,12 +12,14 @@ from reelwise import cli
 from reelwise.jobs import layout
 from reelwise.jobs.lists import read_lists
 from reelwise.jobs.models import load_model
+from reelwise.operators.rated import RatedPairs
 from reelwise.plans import feeds, sql
 from reelwise.plans.ratings import UPSERT_RATINGS_SQL
 from reelwise.sources import store as store_module
 from reelwise.streaming import monitoring, ratings, recommendations, words
 from tests.support import brute_force, tables
 from tests.support.comparison import assert_matches_sql, bag
+from tests.support.sessions import physical_plan
 
 ROWS = tables.odd_rows()
 
@@ -167,7 +170,7 @@ def test_retraining_ends_with_a_fit_to_all_final_profiles(feed, odd_dir):
     brute_force.assert_lists_follow(read_lists(final), model, odd_dir, everything, senders)
 
 
-def test_each_change_is_answered_by_the_first_model_that_includes_it(feed):
+def test_each_change_is_answered_by_the_first_model_that_includes_it(feed, cluster_shaped):
     expected, answered = Counter(), set()
     for part in range(2):
         feed.land("rating_updates", part, 2)
@@ -196,3 +199,10 @@ def test_folding_in_ends_with_the_lists_of_the_final_profiles(feed, odd_dir):
     )
     ranked = read_lists(final).select("user_id", "position", "item_id", "prediction")
     brute_force.assert_same_ranking(ranked, expected)
+
+
+def test_one_sender_costs_one_bucket_of_the_history(spark):
+    history = spark.range(2000).selectExpr("id % 100 AS user_id", "id % 7 AS item_id")
+    rated = RatedPairs(history, spark.range(3).toDF("item_id")).of(spark.range(1).toDF("user_id"))
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", physical_plan(rated))
+    assert bag(rated) == Counter([(0, 0), (0, 1), (0, 2)])
