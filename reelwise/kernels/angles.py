@@ -22,7 +22,7 @@ _TILE_QUERIES = 4096
 
 
 class Fan:
-    """Unit candidates (`match_id`, `vector`), each in the cone of the axis that is closest to it."""
+    """Unit candidates (`match_id`, `vector`), each in the cone of its closest axis."""
 
     def __init__(self, candidates: pa.Table):
         ids, vectors = np.asarray(candidates["match_id"]), matrix(candidates["vector"])

@@ -114,7 +114,12 @@ class ConeIndex:
         return match_rows(settled).unionByName(merged)
 
     def _search(
-        self, visits: DataFrame, asking: DataFrame, excluded: DataFrame, k: int, decimals: int | None
+        self,
+        visits: DataFrame,
+        asking: DataFrame,
+        excluded: DataFrame,
+        k: int,
+        decimals: int | None,
     ) -> DataFrame:
         relevant = lookup(excluded, asking.select("query_id"), "query_id", "left_semi")
         in_cells = lookup(relevant, self._members.drop("vector"), "match_id", skewed_like=excluded)

@@ -98,8 +98,9 @@ def best_rated_for(
     within its first `k + n` places, so the work follows the number of ratings.
     """
     badness = -F.round("avg_rating", MEAN_DECIMALS)
-    ordered = eligible.withColumns({"badness": badness, "one": F.lit(1)})
-    places = materialize(with_totals_before(ordered, "one", ["badness", "item_id"], {"place": "one"}))
+    movies = materialize(eligible).withColumns({"badness": badness, "one": F.lit(1)})
+    numbered = with_totals_before(movies, "one", ["badness", "item_id"], {"place": "one"})
+    places = materialize(numbered)
     placed = lookup(rated.select(PAIR), places.select("item_id", "place"), "item_id")
     taken = materialize(placed.select("user_id", "place").distinct())
 
