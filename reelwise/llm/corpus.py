@@ -9,7 +9,7 @@ Unless an operator says otherwise:
 - an empty table gives an empty result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.runtime import fits_broadcast
@@ -31,11 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def text_hash(text: Column) -> Column:
+    """The part of `TEXT_KEY` that tells apart the texts of rows with one id."""
+    return F.hash(F.coalesce(text, F.lit(""))).alias("text_hash")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The `TEXT_KEY` and the `text` of each document, without nulls."""
     text = F.coalesce("text", F.lit(""))
     return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.alias("text")
+        F.col("doc_id").cast("long"), text_hash(text), text.alias("text")
     )
 
 

@@ -79,7 +79,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     occurrences = _located(holders, {TERM_KIND: _TERM}, 0).withColumn("term", _folded("value"))
     columns = [*TEXT_KEY, "kind", "start", "end", "mask"]
     masked = entities.withColumn("mask", F.format_string("[%s]", F.upper("kind")))
-    spans = masked.select(columns).union(occurrences.join(risky, [*TEXT_KEY, "term"]).select(columns))
+    disclosing = occurrences.join(risky, [*TEXT_KEY, "term"])
+    spans = masked.select(columns).union(disclosing.select(columns))
 
     entity_end = F.when(F.col("kind") != TERM_KIND, F.col("end"))
     covered = F.max(entity_end).over(Window.partitionBy(TEXT_KEY).orderBy("start"))
@@ -106,7 +107,7 @@ def spans_by_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per row: `doc_id`, and the `text` with every span masked. A span inside another needs none."""
+    """Per row: `doc_id`, and the `text` with its spans masked. Nested spans share one mask."""
     in_order = Window.partitionBy(TEXT_KEY).orderBy("start", F.desc("end"), "kind")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     edits = (

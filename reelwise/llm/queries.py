@@ -127,7 +127,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id among its near duplicates."""
     classes = simhash.near_duplicate_classes(_documents(spark, data_dir))
-    return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    digits = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return classes.select("doc_id", digits, "component_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.components import connected_components
-from reelwise.llm.corpus import attach
+from reelwise.llm.corpus import TEXT_KEY, attach, text_hash
 from reelwise.llm.kernels import fingerprints as kernels
 from reelwise.llm.kernels.words import by_portion
 from reelwise.operators.relational import lookup, top_per_group
@@ -49,7 +49,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint`, and as `component_id` the smallest id that it is linked to.
+    """Per row: `doc_id`, `text_hash`, `fingerprint`, and the smallest linked id as `component_id`.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, directly or
     through others. Texts without words have the fingerprint 0 and are linked like any other. Rows
@@ -58,7 +58,9 @@ def near_duplicate_classes(
     """
     prints = materialize(
         docs.where(F.col("doc_id").isNotNull()).select(
-            "doc_id", fingerprint("text", shingle_words).alias("fingerprint")
+            "doc_id",
+            text_hash(F.col("text")),
+            fingerprint("text", shingle_words).alias("fingerprint"),
         )
     )
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -70,27 +72,29 @@ def near_duplicate_classes(
         "fingerprint",
         "left",
     ).select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
-    return lookup(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return lookup(prints, classes, "fingerprint").select(*TEXT_KEY, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The document with the smallest id of each class, with all its columns.
 
-    If several rows have that id, one of them stays: the one whose text comes first.
+    If several rows of the class have that id, one of them stays, chosen by the hash of its text.
     """
     leaders = materialize(
-        classes.groupBy("doc_id")
-        .agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
-        .where("doc_id = component_id")
-        .drop("component_id")
+        classes.where("doc_id = component_id")
+        .groupBy("doc_id")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("n_rows"))
     )
-    once, repeated = (leaders.where(f"n_rows {test}").select("doc_id") for test in ("= 1", "> 1"))
-    kept = attach(docs, once, docs["doc_id"] == once["doc_id"], "left_semi")
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        same = [docs["doc_id"] == keys["doc_id"], text_hash(docs["text"]) == keys["text_hash"]]
+        return attach(docs, keys, same, "left_semi")
+
+    kept, repeated = rows_of(leaders.where("n_rows = 1")), leaders.where("n_rows > 1")
     if repeated.isEmpty():
         return kept
-    rivals = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
-    rivals = rivals.select(F.struct("*").alias("row"))
-    return kept.union(top_per_group(rivals, "row.doc_id", ["row.text"], 1).select("row.*"))
+    rivals = rows_of(repeated).select(F.struct("*").alias("row"))
+    return kept.union(top_per_group(rivals, "row.doc_id", [F.to_json("row")], 1).select("row.*"))
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, max_shard: int = 1024) -> DataFrame:

@@ -31,8 +31,9 @@ def fit_tagger(
     Otherwise the words that set toxic documents apart from clean ones are tagged.
 
     The fit sees a fixed pseudo-random sample of whole texts: per class at most `max_documents`,
-    of together at most `max_bytes`. Null labels are ignored, and a document labelled both ways is
-    toxic. Without any label every text scores 0.5.
+    of together at most `max_bytes`, and none that would take over a tenth of that alone. Null
+    labels are ignored, and a document labelled both ways is toxic. Without any label every text
+    scores 0.5.
     """
     annotated = "spans" in labels.columns
     verdicts = (

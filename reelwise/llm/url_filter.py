@@ -42,6 +42,11 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """The rule as results show it."""
+        return self.host + self.path
+
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], order: int = 5, threshold: float = 0.5
@@ -159,9 +164,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     choices = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("label")),
         )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, label: string>"))
 

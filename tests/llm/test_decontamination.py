@@ -36,7 +36,8 @@ def test_exactly_the_documents_that_contain_an_item(spark, block_bytes):
     rows = [(n, f"{prose(n, 300)} {text} {prose(-n, n)}") for n, text in enumerate(planted())]
     rows += [*odd_rows(), rows[0], (None, ITEMS[3][1]), (99, f"{prose(0, 30_000)} {ITEMS[2][1]}")]
     listed = [*ITEMS, ITEMS[1], (20, None), (21, ""), (22, "ba ke"), (None, prose("twice", 60))]
-    docs, benchmark = documents(spark, rows), Benchmark(items(spark, listed), block_bytes=block_bytes)
+    docs = documents(spark, rows)
+    benchmark = Benchmark(items(spark, listed), block_bytes=block_bytes)
     assert bag(benchmark.matches(docs)) == leaks(rows, listed)
     clean = [row for row in rows if not leaks([row], listed)]
     assert bag(benchmark.remove_from(docs)) == bag(documents(spark, clean))

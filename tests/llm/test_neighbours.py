@@ -57,7 +57,7 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 
 def test_clusters_of_unequal_lengths_need_few_probes_even_for_unseen_queries(spark):
     chance = np.random.default_rng(1)
-    vectors = np.repeat(chance.normal(size=(100, 24)), 30, axis=0) + chance.normal(0, 0.2, (3000, 24))
+    vectors = chance.normal(np.repeat(chance.normal(size=(100, 24)), 30, axis=0), 0.2)
     vectors *= chance.uniform(0.8, 1, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = list(enumerate(vectors.tolist()))
     table = embeddings(spark, rows)

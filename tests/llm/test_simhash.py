@@ -65,9 +65,11 @@ def test_classes_of_odd_rows_and_the_rows_that_stay(spark, any_shape):
     base = prose("base", 400)
     rows = [(n, f"{base} {prose(n, n % 9)}") for n in range(5, 80)] + odd_rows()
     rows += [(n, base.upper()) for n in range(100, 160)] + [(n, prose(n, 30)) for n in range(5)]
+    rows.append((9006, base))
     docs, expected = documents(spark, rows), expected_classes(rows)
     classes = materialize(simhash.near_duplicate_classes(docs))
-    assert Counter((i, value % 2**64, first) for i, value, first in classes.collect()) == expected
+    found = ((i, value % 2**64, first) for i, _, value, first in classes.collect())
+    assert Counter(found) == expected
     kept = simhash.drop_near_duplicates(docs, classes)
     assert bag(kept, "doc_id") == {(first,): 1 for _, _, first in expected}
     assert bag(kept) <= bag(docs)

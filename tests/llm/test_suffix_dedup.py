@@ -81,7 +81,8 @@ def test_the_kernels_find_exactly_the_covered_bytes(length, divisions):
     for bucket in range(3):
         own = runs.filter(np.asarray(runs["bucket"]) == bucket).to_batches()
         for span in next(suffixes.merge_bucket(sampling, own)).to_pylist():
-            covered[span["doc_id"]][span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
+            doc_id, _, start, end = span.values()
+            covered[doc_id][start:end] = b"\1" * (end - start)
     assert covered == covered_bytes([text.encode() for text in texts], length)
 
 
@@ -100,11 +101,11 @@ def test_odd_rows_and_repeats_at_the_threshold(spark, per_task):
     passage, edge = prose("passage", 45), "".join(random.Random(1).choices("0123456789", k=399))
     rows = [(n, f"{prose(n, 30)} {passage} {prose(n + 0.5, 30)}") for n in range(100)]
     rows += [(200, f"a{edge[:200]}b{edge[200:]}c"), (201, f"d{edge[200:]}e{edge[:200]}f")]
-    rows += [(202, edge[::-1][:150]), (203, edge[::-1][150:300]), (204, edge[::-1]), (205, "q" * 200)]
+    rows += enumerate([edge[::-1][:150], edge[::-1][150:300], edge[::-1], "q" * 200], 202)
     rows += [(206, "é" + passage[::-1] + "é"), (207, "ĩ" + passage[::-1] + "è"), *odd_rows()]
     docs = documents(spark, rows)
     cut = suffix_dedup.remove_spans(docs, suffix_dedup.repeated_spans(docs, 200, per_task))
-    found = ((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in cut.collect())
+    found = ((*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cut.collect())
     assert Counter(found) == Counter(expected(rows, 200))
 
 
