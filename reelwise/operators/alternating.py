@@ -23,14 +23,14 @@ from reelwise.kernels.least_squares import relay_block, seed_blocks, send_block,
 from reelwise.operators.blocks import RatingBlocks, Side, block_of
 from reelwise.operators.model import FactorModel, vector_length
 from reelwise.operators.relational import lookup
-from reelwise.runtime import concurrently, local_table, map_batches
+from reelwise.runtime import local_table, map_batches
 from reelwise.scratch import RecentTables, materialize
 
 _BUNDLES = "block INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
 _SOLVED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, loss DOUBLE"
 
 # A lost executor costs at most this many iterations.
-_CHECKPOINT_INTERVAL = 3
+_CHECKPOINT_INTERVAL = 5
 
 _log = logging.getLogger(__name__)
 
@@ -97,9 +97,7 @@ def converge(
 
 def first_bundles(blocks: RatingBlocks, items: DataFrame) -> DataFrame:
     """What the blocks of users need from given vectors, which must cover every rated movie."""
-    block = block_of("item_id", blocks.items.n_blocks).alias("block")
-    vectors = items.select(block, F.col("item_id").cast("bigint").alias("id"), "features")
-    return _step(blocks.items, vectors, send_block, _BUNDLES)
+    return _sent(blocks.items, items, "item_id")
 
 
 def random_bundles(blocks: RatingBlocks, rank: int, seed: int) -> DataFrame:
@@ -119,21 +117,17 @@ class Solver:
         """Alternate from the first bundles. Only the movies' vectors are saved on the way."""
         _require_iterations(iterations)
         recent = RecentTables(keep=1)
-        for remaining in range(iterations - 1, 0, -1):
+        for iteration in range(1, iterations):
             to_items = self.relay(blocks.users, to_users)
-            if (remaining - 1) % _CHECKPOINT_INTERVAL:
+            if iteration % _CHECKPOINT_INTERVAL:
                 to_users = self.relay(blocks.items, to_items)
             else:
                 saved = recent.save(_vectors(self.solve(blocks.items, to_items), "item"))
                 to_users = first_bundles(blocks, saved)
-        to_items = self.relay(blocks.users, to_users)
-        users, items = concurrently(
-            to_users.sparkSession,
-            lambda: materialize(_vectors(self.solve(blocks.users, to_users), "user")),
-            lambda: materialize(_vectors(self.solve(blocks.items, to_items), "item")),
-        )
+        users = materialize(_vectors(self.solve(blocks.users, to_users), "user"))
         recent.clear()
-        return FactorModel(users, items, self.rank)
+        items = self.solve(blocks.items, _sent(blocks.users, users, "user_id"))
+        return FactorModel(users, materialize(_vectors(items, "item")), self.rank)
 
     def solve(self, side: Side, bundles: DataFrame) -> DataFrame:
         """A side's best vectors, given the other side's bundles."""
@@ -146,6 +140,12 @@ class Solver:
         return _step(side, bundles, kernel, _BUNDLES)
 
 
+def _sent(side: Side, vectors: DataFrame, id_column: str) -> DataFrame:
+    block = block_of(id_column, side.n_blocks).alias("block")
+    placed = vectors.select(block, F.col(id_column).cast("bigint").alias("id"), "features")
+    return _step(side, placed, send_block, _BUNDLES)
+
+
 def _step(
     side: Side, inputs: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
