@@ -14,7 +14,7 @@ class Limits:
 
     # Rows from which a join key counts as hot and is spread over several tasks.
     hot_key_rows: int = 200_000
-    # Ratings that one task handles at a time while fitting.
+    # Ratings that one task handles at a time while fitting. It should exceed the number of blocks.
     ratings_per_block: int = 500_000
     # Vectors that a top-k search broadcasts; any others stay distributed.
     broadcast_vectors: int = 300_000
