@@ -96,10 +96,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to keep all cores busy."""
-    if estimated_bytes(rows) > _ROW_GROUP_BYTES:
+    """Deal out a table that has too few bytes and files for its scan to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) > _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(cores)
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
