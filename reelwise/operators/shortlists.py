@@ -8,6 +8,7 @@ as it takes for every probe's own best to be found by the other probes.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,19 @@ from reelwise.scratch import materialize
 # The cell of the zero vectors, which have no direction and for which all candidates tie.
 _NO_DIRECTION = -1
 
+# A cell that misses the target searches its probes again, this many times as deeply.
+_WIDENING = 4
+
 
 @dataclass(frozen=True)
 class RecallTarget:
     """How the shortlists are drawn up.
 
-    Each cell has up to `probes` probes, whose results are `depth` times as long as a list.
+    Each cell has up to `probes` probes, whose results are at first `depth` times as long as a list.
     `recall` is the share of each probe's best that the results of the others should hold.
     """
 
-    recall: float = 0.995
+    recall: float = 0.98
     probes: int = 24
     depth: int = 6
 
@@ -45,8 +49,9 @@ def approximate_search(
 ) -> DataFrame:
     """Like `VectorIndex.search`, with true scores and full lists but nearly best candidates.
 
-    The number of probes grows with the square root of the queries. Besides them, only a query
-    whose exclusions use up its shortlist meets all candidates, so that its list stays full.
+    The number of probes grows with the square root of the queries. Besides them, a query meets
+    all candidates only if its exclusions use up its shortlist, or if its own cell cannot meet the
+    target with a shortlist that fits into a task.
     """
     queries = as_vectors(queries, "query_id")
     excluded = as_exclusions(excluded, queries)
@@ -56,15 +61,27 @@ def approximate_search(
     cell = F.when(F.col("length") > 0, F.col("axis")).otherwise(_NO_DIRECTION).alias("cell")
     placed = assign_axes(spread(queries), axes, F.lit(len(axes)))
     grouped = materialize(placed.select("query_id", "vector", cell))
-    shortlists = materialize(_shortlists(index, grouped, k, target))
-    return _search_shortlists(index, shortlists, grouped, k, excluded)
+    return _search_shortlists(index, _shortlists(index, grouped, k, target), grouped, k, excluded)
 
 
 def _shortlists(index: VectorIndex, grouped: DataFrame, k: int, target: RecallTarget) -> DataFrame:
-    """The `match_id`s on the shortlist of each `cell`."""
+    """The `match_id`s on the shortlist of each `cell` that meets the target with a bounded one."""
+    longest = Limits.of(grouped.sparkSession).vectors_per_cell
     chance = [F.xxhash64("query_id"), "query_id"]
     probes = materialize(top_per_group(grouped, "cell", chance, target.probes))
-    results = index.search(probes.select("query_id", "vector"), k * target.depth)
+    depth, drawn_up = k * target.depth, []
+    while True:
+        cells = materialize(_attempt(index, probes, k, depth, target.recall))
+        drawn_up.append(cells.select("cell", F.explode("shortlist").alias("match_id")))
+        missed, depth = cells.where("shortlist IS NULL"), depth * _WIDENING
+        if depth * target.probes > longest or missed.isEmpty():
+            return reduce(DataFrame.union, drawn_up)
+        probes = probes.join(missed, "cell", "left_semi")
+
+
+def _attempt(index: VectorIndex, probes: DataFrame, k: int, depth: int, recall: float) -> DataFrame:
+    """Each `cell` with its `shortlist`, or with null if its probes' first `depth` are too few."""
+    results = index.search(probes.select("query_id", "vector"), depth)
     places = (
         results.join(F.broadcast(probes.select("query_id", "cell")), "query_id")
         .repartition("cell")
@@ -74,15 +91,15 @@ def _shortlists(index: VectorIndex, grouped: DataFrame, k: int, target: RecallTa
     # A probe's match is found at the best place that another probe gives it. That is the second
     # best place for the probe that likes it most, and within the first `k` for all others.
     wanted_by = F.size(F.filter("places", lambda place: place <= k))
-    needed = F.when(wanted_by > 0, F.coalesce(F.get("places", 1), F.lit(k * target.depth)))
-    allowed_misses = F.floor(F.sum(wanted_by) * (1 - target.recall)).cast("int")
-    depth = F.get(F.sort_array(F.collect_list(needed), asc=False), allowed_misses)
+    found_at = F.when(wanted_by > 0, F.coalesce(F.get("places", 1), F.lit(depth + 1)))
+    allowed_misses = F.floor(F.sum(wanted_by) * (1 - recall)).cast("int")
+    needed = F.get(F.sort_array(F.collect_list(found_at), asc=False), allowed_misses)
     cells = places.groupBy("cell").agg(
-        F.greatest(depth, F.lit(k)).alias("depth"),
+        F.greatest(needed, F.lit(k)).alias("needed"),
         F.collect_list(F.struct("match_id", F.col("places")[0].alias("best"))).alias("matches"),
     )
-    listed = cells.select("cell", "depth", F.inline("matches")).where("best <= depth")
-    return listed.select("cell", "match_id")
+    listed = F.filter("matches", lambda match: match["best"] <= F.col("needed"))["match_id"]
+    return cells.select("cell", F.when(F.col("needed") <= depth, listed).alias("shortlist"))
 
 
 def _search_shortlists(

@@ -91,6 +91,16 @@ def test_shortlists_trade_recall_as_asked_and_keep_lists_full(spark):
     assert 0.88 < hit_shares(found, queries, candidates, 4, excluded).mean() < 1
 
 
+@pytest.mark.parametrize("longest", ["16384", "200"], ids=["widened", "searched exactly"])
+def test_cells_whose_first_shortlist_is_too_short_still_meet_the_target(spark, longest):
+    queries = some_vectors(5, 500, rank=16)
+    candidates = dict(enumerate(np.random.default_rng(6).choice([-1.0, 1.0], (1500, 16))))
+    with settings(spark, {"spark.reelwise.vectors_per_cell": longest}):
+        index, target = VectorIndex(as_table(spark, candidates)), RecallTarget(depth=1)
+        found = approximate_search(index, as_table(spark, queries), 4, target=target)
+        assert hit_shares(found, queries, candidates, 4, set()).mean() >= 0.95
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "medium_dir"])
 def test_approximate_recommendations_are_nearly_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
