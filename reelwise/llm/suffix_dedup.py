@@ -53,8 +53,11 @@ def repeated_spans(
     buckets = max(math.ceil(n_suffixes / suffixes_per_task), shuffle_partitions(spark))
     sampling = _with_hot_keys(texts, sampling, suffixes_per_task // 2)
 
+    # Which copies are folded depends on the order of the texts. A task that is run again after the
+    # loss of an executor must fold the same ones, as some buckets have seen its first output.
     found = (
-        texts.mapInArrow(partial(suffixes.form_runs, sampling, buckets, suffixes_per_task), _RUNS)
+        texts.sortWithinPartitions(TEXT_KEY)
+        .mapInArrow(partial(suffixes.form_runs, sampling, buckets, suffixes_per_task), _RUNS)
         .repartitionById(buckets, "bucket")
         .mapInArrow(partial(suffixes.merge_bucket, sampling), _SPANS)
     )
