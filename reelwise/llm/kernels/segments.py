@@ -42,10 +42,11 @@ def raw(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column that holds the bytes of each segment."""
-    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(
-        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
-    )
+    if values.nbytes >= 2**31:
+        raise OverflowError("A binary column holds less than 2 GB")
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def grouped(owners: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:

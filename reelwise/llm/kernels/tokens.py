@@ -1,5 +1,6 @@
 """Encoding texts as token ids, and packing those into blocks with Elias-Fano boundaries."""
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,26 +18,29 @@ _MAX_KNOWN_BYTES = 2**25
 
 _WORDS_PER_CALL = 256
 
+_IS_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+
+_PROBE = " It's  two\tlines,\r\nof 12 words... Or more. "
+
 
 class Encoder:
     """Turns texts into the ids that a tokenizer gives them.
 
-    With `by_word`, texts are split at ASCII white space and each distinct word is passed to the
-    tokenizer once, which is several times faster. It is right only for tokenizers that drop
-    white space, so a text of every block is also encoded whole and compared.
+    With `by_word`, texts are cut at ASCII white space and before the stops and commas that end a
+    word, and each distinct piece is passed to the tokenizer once, which is many times faster. That
+    is right only for tokenizers that cut there themselves and drop the white space. By default a
+    probe decides, and a text of every block is also encoded whole and compared.
     """
 
-    def __init__(self, definition: str, dtype: str, by_word: bool):
+    def __init__(self, definition: str, dtype: str, by_word: bool | None = None):
         self._definition, self.dtype, self._by_word = definition, np.dtype(dtype), by_word
-        self._tokenizer = None
+        self._tokenizer = self._ends_word = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts one after the other, and each text's offset in them."""
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+            self._load()
         if not self._by_word:
             encoded = [self._whole(text.as_py()) for text in texts]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
@@ -45,31 +49,62 @@ class Encoder:
         witness = int(np.argsort(np.diff(offsets))[len(texts) // 2])
         expected = self._whole(texts[witness].as_py())
         if not np.array_equal(ids[offsets[witness] : offsets[witness + 1]], expected):
-            raise ValueError("This tokenizer keeps white space; encode with by_word=False")
+            raise ValueError("This tokenizer does not work word by word; pass by_word=False")
         return ids, offsets
 
+    def _load(self) -> None:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        if self._by_word is None:
+            ids, _ = self._word_by_word(pa.array([_PROBE]))
+            self._by_word = np.array_equal(ids, self._whole(_PROBE))
+
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self.dtype)
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
-        # The known words come first, so they keep their numbers and the new ones follow.
-        numbered = pc.dictionary_encode(pa.chunked_array([self._words, words.flatten()])).chunks[-1]
-        new = self._look_up(numbered.dictionary[len(self._words) :])
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new])
-        data, word_offsets = raw(self._ids.take(numbered.indices))
+        numbered = pc.dictionary_encode(words.flatten())
+        data, offsets = raw(self._remembered(_stems_and_stops(numbered.dictionary)))
+        data, offsets = raw(binaries(data, offsets[::2]).take(numbered.indices))
+        return data.view(self.dtype), offsets[np.asarray(words.offsets)] // self.dtype.itemsize
+
+    def _remembered(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes. Only new pieces reach the tokenizer."""
         if len(self._words) > _MAX_KNOWN_WORDS or self._words.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
-        offsets = word_offsets[np.asarray(words.offsets)] // self.dtype.itemsize
-        return data.view(self.dtype), offsets
-
-    def _look_up(self, words: pa.Array) -> Iterator[pa.Array]:
-        """The ids of each word, as bytes."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            yield binaries(np.array(encoded.ids, self.dtype), offsets)
+        # The known pieces come first, so they keep their numbers and the new ones follow.
+        n_known = len(self._words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, pieces]))
+        new = numbered.dictionary[n_known:]
+        # Pieces of letters alone are kept together, since they can take the faster way.
+        order = np.argsort(np.asarray(pc.utf8_is_alpha(new)), kind="stable")
+        new = new.take(order)
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        found = pa.concat_arrays([self._ids[:0], *map(self._look_up, calls)])
+        self._ids = pa.concat_arrays([self._ids, found.take(np.argsort(order))])
+        self._words = numbered.dictionary
+        return self._ids.take(numbered.indices[n_known:])
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        listed = pieces.to_numpy(zero_copy_only=False).tolist()
+        if self._ends_word is not None and all(map(str.isalpha, listed)):
+            # One text costs half as much as a list of words, and its tokens show where they end.
+            ids = self._whole(" ".join(listed))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(listed):
+                return binaries(ids, np.append(0, ends))
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoded.word_ids, np.arange(len(listed) + 1))
+        return binaries(np.array(encoded.ids, self.dtype), offsets)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -117,3 +152,13 @@ def unpack_blocks(first: int, last: int, batch: pa.RecordBatch) -> Iterator[pa.R
                 "ids": binaries(ids[bounds[0] : bounds[-1]].astype("<u4"), bounds - bounds[0]),
             }
         )
+
+
+def _stems_and_stops(words: pa.Array) -> pa.Array:
+    """Each word as two pieces, cut before any stops and commas that follow its last letter."""
+    data, offsets = raw(words)
+    stem_ends = offsets[:-1] + np.asarray(pc.binary_length(pc.ascii_rtrim(words, ".,")))
+    is_cut = _IS_ASCII_LETTER[np.append(data, np.uint8(0))[stem_ends - 1]]
+    bounds = np.repeat(offsets, 2)[1:]
+    bounds[1::2] = np.where(is_cut, stem_ends, offsets[1:])
+    return binaries(data, bounds).view(pa.string())

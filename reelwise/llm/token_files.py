@@ -44,8 +44,6 @@ _BLOCK_OPTIONS = {
     "parquet.column.statistics.enabled#ids": "false",
 }
 
-_SPACED_TEXT = " It's  two\tlines,\r\nof 12 words. "
-
 
 def write_tokens(
     docs: DataFrame,
@@ -58,16 +56,15 @@ def write_tokens(
     """Encode every whole text, add `end_id` after each, and write the ids to a new folder.
 
     There is one shard per shuffle partition, and one block per `block_bytes` of text. `by_word`
-    encodes each distinct word once; by default it is on if the tokenizer drops white space.
+    encodes each distinct word once; by default it is on if that leaves the ids unchanged.
 
     A null or empty text is just the end id. Every row is written, so repeated rows are too; rows
     that share an id are ordered by the hash of their text. Rows without id are left out, and
     other columns are ignored.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-    by_word = _drops_white_space(tokenizer) if by_word is None else by_word
+    highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    dtype = "<u2" if highest < 2**16 else "<u4"
     encoder = share(spark, tokens.Encoder(definition, dtype, by_word))
     pack_blocks = tokens.pack_blocks
 
@@ -114,9 +111,3 @@ def read_tokens(
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole = tokenizer.encode(_SPACED_TEXT, add_special_tokens=False)
-    apart = tokenizer.encode(_SPACED_TEXT.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == apart.ids

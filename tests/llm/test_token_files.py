@@ -5,8 +5,10 @@ import os
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 
 from reelwise.llm import queries
 from reelwise.llm.kernels.elias_fano import EliasFano, encode
+from reelwise.llm.kernels.tokens import Encoder
 from reelwise.llm.token_files import read_tokens, write_tokens
 from tests.llm.support import documents, odd_rows, prose, stored, with_ids
 
@@ -55,6 +58,24 @@ def test_values_must_ascend_and_may_be_none():
         encode(np.array([2, 1]))
 
 
+@pytest.fixture(scope="module")
+def by_word():
+    definition = Path(tokenizer_file(queries.TOKENIZER_FILE)).read_text("utf-8")
+    return Encoder(definition, "<u2", by_word=True), Tokenizer.from_str(definition)
+
+
+PIECES = [*"aB'sé漢Σ1..,, \t\n\u0301\u00a0\x1c<>", "</w>", "<|endoftext|>", "word"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
+def test_encoding_by_word_gives_the_ids_of_whole_texts(by_word, texts):
+    encoder, tokenizer = by_word
+    ids, offsets = encoder.encode(pa.array(texts))
+    found = [(*own, 1) for own in np.split(ids, offsets[1:-1])]
+    assert found == [ids_of(tokenizer, text, 1) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("name", "end_id"), [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)]
 )
