@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.kernels import crf, crf_fitting
 from reelwise.llm.kernels.words import by_portion
 from reelwise.operators.relational import top_per_group
+from reelwise.scratch import materialize
 
 THRESHOLD = 0.7
 
@@ -36,7 +37,7 @@ def fit_tagger(
     scores 0.5.
     """
     annotated = "spans" in labels.columns
-    verdicts = (
+    verdicts = materialize(
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(
@@ -45,11 +46,10 @@ def fit_tagger(
         )
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = top_per_group(verdicts, "toxic", [F.xxhash64("doc_id"), "doc_id"], max_documents)
     texts = docs.select("doc_id", _readable("text").alias("text"))
     so_far = Window.partitionBy("toxic").orderBy("position")
     sample = (
-        texts.join(F.broadcast(drawn), "doc_id")
+        texts.join(F.broadcast(_drawn(verdicts, max_documents)), "doc_id")
         .where(F.octet_length("text") <= max_bytes // 10)
         .distinct()
         .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
@@ -81,6 +81,15 @@ def drop_toxic(docs: DataFrame, tagger: crf.Tagger, threshold: float = THRESHOLD
     return docs.where(_tagged(tagger)["score"] < threshold)
 
 
+def _drawn(verdicts: DataFrame, n: int) -> DataFrame:
+    """The `n` documents of each class with the lowest hashes. Only about `2 * n` are shuffled."""
+    n_toxic, n_clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    share = (2 * n + 50) / F.when(F.col("toxic"), n_toxic + 1).otherwise(n_clean + 1)
+    turn = F.xxhash64("doc_id")
+    likely = verdicts.where(turn / 2.0**64 + 0.5 <= share)
+    return top_per_group(likely, "toxic", [turn, "doc_id"], n)
+
+
 def _tagged(tagger: crf.Tagger) -> Column:
     kernel = partial(crf.tag, tagger)
 
