@@ -40,12 +40,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelwise/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows with a reliable checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to a scratch table in the shared folder and read them back.
 

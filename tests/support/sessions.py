@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark import TaskContext
+
 CLUSTER_SHAPED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.reelwise.hot_key_rows": "40",
@@ -34,3 +36,15 @@ def physical_plan(rows):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after handing some of them on."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError("executor lost for the test")
+
+    return rows.mapInArrow(relay, rows.schema)

@@ -3,13 +3,12 @@
 import re
 
 import pytest
-from pyspark import TaskContext
 
 from reelwise.jobs import layout, lists, updates
 from reelwise.plans import ratings, recommendations, requests, scoring, search, statistics
 from reelwise.plans.inputs import SiteData
 from tests.support.comparison import assert_matches_sql
-from tests.support.sessions import physical_plan, settings
+from tests.support.sessions import failing_once, physical_plan, settings
 
 
 def shuffles(rows):
@@ -56,18 +55,6 @@ def test_reading_a_patched_history_does_not_shuffle_it(spark, odd_dir, store):
     assert "SortMergeJoin" not in tree
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after handing some of them on."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise InterruptedError("executor lost for the test")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def test_retried_tasks_lose_and_repeat_nothing(spark, odd_dir, store):
     data = SiteData(spark, odd_dir)
     data.history, data.user_vectors = failing_once(data.history), failing_once(data.user_vectors)
