@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from reelwise.llm import queries
 from reelwise.llm.kernels import cross_polytope
