@@ -67,7 +67,8 @@ class Benchmark:
     def matches(self, docs: DataFrame) -> DataFrame:
         """One row per document and item that it contains: `doc_id`, `item_id`, `containment`.
 
-        Rows are judged one by one, so null and repeated ids are reported as they come.
+        Rows are judged one by one, so null and repeated ids are reported as they come. Other
+        columns are ignored, and if either table is empty there are no matches.
         """
         found = (docs.select("doc_id", F.inline(matches)) for matches in self._searches())
         return reduce(DataFrame.union, found)

@@ -32,6 +32,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
     A null or empty text is one empty line. Rows with the same id count as one document, so they
     never cost each other a line. Rows without id are left out, and other columns are ignored.
+    Texts and lines of any length count whole, and an empty table gives an empty result.
     """
     hashed = materialize(
         map_batches(keyed_texts(docs), partial(kernels.hash_lines, min_length), _HASHED)

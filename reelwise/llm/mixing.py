@@ -54,8 +54,9 @@ def plan_mix(
     on the rows and the seed, not on their order or partitioning.
 
     Null is a source like any other; a source without a positive weight gives nothing. Null and
-    empty texts have size 0 and are never taken. A null or non-positive priority ranks last. Equal
-    rows all count and share one decision. Rows without `doc_id` are left out.
+    empty texts have size 0 and are never taken. A null or non-positive priority ranks last, and
+    equal ranks go to the smaller id. Equal rows all count, and are drawn or left as one document.
+    Rows without `doc_id` are left out, other columns are ignored, and no rows give no plan.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     sized = docs.where(F.col("doc_id").isNotNull()).select(

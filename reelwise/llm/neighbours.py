@@ -41,7 +41,8 @@ class CrossPolytopeIndex:
 
     Tables have the columns `vec_id` and `embedding`; others are ignored. Rows without an id, and
     vectors that are null, zero, or hold a null or non-finite component take no part. Of several
-    rows with one id, the greatest vector counts. Short vectors are filled up with zeros.
+    rows with one id, the greatest vector counts. Short vectors are filled up with zeros. An empty
+    index, or a search without queries, gives no rows.
     """
 
     entries: DataFrame

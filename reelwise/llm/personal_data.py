@@ -65,8 +65,9 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     9 to 15 digits. A term that discloses an entity beside it is marked throughout that document,
     except inside entities. A document without an entity is never touched.
 
-    Null and empty texts have no spans. Equal rows give their spans once. Rows without id are left
-    out, and other columns are ignored.
+    Texts of any length are searched whole. Null and empty ones have no spans, nor has an empty
+    table. Equal rows give their spans once but all count in the frequencies. Rows without id are
+    left out, and other columns are ignored.
     """
     texts = keyed_texts(docs)
     suspects = materialize(

@@ -54,7 +54,7 @@ def near_duplicate_classes(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, directly or
     through others. Texts without words have the fingerprint 0 and are linked like any other. Rows
     that share an id are classed each by its own text. Rows without id are left out, and other
-    columns are ignored.
+    columns are ignored. Texts of any length count whole, and no rows give no classes.
     """
     prints = materialize(
         docs.where(F.col("doc_id").isNotNull()).select(

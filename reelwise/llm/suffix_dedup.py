@@ -42,7 +42,10 @@ def repeated_spans(
     Returns `doc_id`, `text_hash`, and the byte offsets `start` and `end`. The other occurrence may
     overlap or lie in the same document, but no match crosses documents. Every occurrence is
     reported, so a repeated row covers itself. A task sorts or merges about `suffixes_per_task`
-    suffixes at a time.
+    suffixes at a time, however long a text is.
+
+    Null, empty and short texts have no spans, nor has an empty table. Rows without id take no
+    part, and other columns are ignored.
     """
     if not 1 <= min_length <= _MAX_LENGTH:
         raise ValueError(f"min_length must be between 1 and {_MAX_LENGTH}")

@@ -60,7 +60,8 @@ def write_tokens(
 
     A null or empty text is just the end id. Every row is written, so repeated rows are too; rows
     that share an id are ordered by the hash of their text. Rows without id are left out, and
-    other columns are ignored.
+    other columns are ignored. A very long text gets a block of its own, and an empty table gives
+    a folder without blocks.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

@@ -70,7 +70,7 @@ def score_toxicity(docs: DataFrame, tagger: crf.Tagger) -> DataFrame:
 
     Spans count code points and exclude their end. A text of any length is tagged whole; a null or
     empty one has no spans and scores like a text without toxic words. Rows are judged one by one,
-    so null and repeated ids are kept. Other columns are ignored.
+    so null and repeated ids are kept. Other columns are ignored, and no rows give no scores.
     """
     tagged = docs.select("doc_id", _tagged(tagger).alias("tagged"))
     return tagged.select("doc_id", "tagged.score", "tagged.spans")

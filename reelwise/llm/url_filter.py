@@ -59,6 +59,7 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path and is scored as it stands. If
     either verdict has no URL to calibrate with, the probability is null and what no rule blocks is
     allowed. A repeated URL trains once. Null and repeated ids are kept, other columns ignored.
+    URLs of any length are scored whole, and an empty table gives an empty result.
     """
     if any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"A rule's verdict must be one of {VERDICTS}")
