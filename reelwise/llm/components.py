@@ -1,11 +1,17 @@
 """Connected components of a graph of any size."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.llm.kernels.graphs import first_connected
 from reelwise.operators.relational import lookup
+from reelwise.runtime import map_batches
 from reelwise.scratch import RecentTables, materialize
 
+_OFFERS = "node BIGINT, candidate BIGINT, turn BIGINT"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Name the `component` of every `node` that a link (`node`, `neighbour`) touches.
@@ -13,16 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each round every node
     takes the name of the first among itself and its neighbours in a fresh pseudo-random order, and
     links within a name vanish. The graph shrinks by a constant share, so even a long chain needs
-    only a logarithmic number of rounds. A component is named after one of its nodes.
+    only a logarithmic number of rounds. All nodes that one batch of links connects count as
+    neighbours, which saves most of those. A component is named after one of its nodes.
     """
     recent, rounds = RecentTables(keep=1), []
     links = recent.save(links.select("node", "neighbour"))
     while not rounds or not links.isEmpty():
-        around = links.selectExpr(
-            "stack(4, node, node, node, neighbour, neighbour, node, neighbour, neighbour)"
-        ).toDF("node", "candidate")
-        turn = F.xxhash64("candidate", F.lit(len(rounds)))
-        names = materialize(around.groupBy("node").agg(F.min_by("candidate", turn).alias("name")))
+        offers = map_batches(links, partial(first_connected, len(rounds)), _OFFERS)
+        names = materialize(offers.groupBy("node").agg(F.min_by("candidate", "turn").alias("name")))
         rounds.append(names)
         renamed = _renamed(_renamed(links, "node", names, links), "neighbour", names, links)
         links = recent.save(

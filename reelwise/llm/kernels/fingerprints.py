@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from reelwise.llm.kernels.graphs import united
 from reelwise.llm.kernels.hashing import xxh64
 from reelwise.llm.kernels.segments import expand, offsets_of, pieces, portions
 from reelwise.llm.kernels.words import SPACE, spaced_words
@@ -73,7 +74,7 @@ def spanning_links(max_distance: int, cell: pa.Table) -> pa.Table:
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     root = np.arange(len(nodes))
     for left, right in close_pairs(max_distance, masks, fingerprints):
-        root = _united(root, node_of[left], node_of[right])
+        root = united(root, node_of[left], node_of[right])
     linked, nodes = root != np.arange(len(nodes)), nodes.view(np.int64)
     return pa.table({"node": nodes[linked], "neighbour": nodes[root[linked]]})
 
@@ -97,13 +98,3 @@ def _posted_together(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     posting_ends = np.searchsorted(terms[order], terms[order], "right")
     left, step = expand(posting_ends - np.arange(len(terms)) - 1)
     return order[left], order[left + step + 1]
-
-
-def _united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each node's least connected node, once the given links are added."""
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, shortened := root[root]):
-            root = shortened
-    return root

@@ -15,6 +15,7 @@ from reelwise.scratch import materialize
 from tests.llm import support
 from tests.llm.support import documents, least_connected, odd_rows, prose
 from tests.support.comparison import bag
+from tests.support.sessions import settings
 
 
 def expected_classes(rows):
@@ -53,10 +54,12 @@ def test_links_connect_exactly_the_close_fingerprints(spark, max_distance, max_s
     assert least_connected(values, links) == least_connected(values, close)
 
 
-def test_components_of_a_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_components_of_a_chain_a_star_and_pairs(spark, links_per_batch):
     links = [*pairwise(range(60)), *((100, n) for n in range(101, 300)), (400, 401), (401, 400)]
     table = local_table(spark, [*links, (500, 500)], "node BIGINT, neighbour BIGINT")
-    found, first = dict(connected_components(table).collect()), {}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        found, first = dict(connected_components(table).collect()), {}
     named = {node: first.setdefault(found[node], node) for node in sorted(found)}
     assert named == least_connected([0, 100, 400, 500], links)
 
