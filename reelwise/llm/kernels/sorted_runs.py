@@ -12,6 +12,8 @@ import zstandard
 Record = tuple[int, bytes, bytes]
 
 _HEADER_BYTES = 4
+_COMPRESSION_LEVEL = 3
+_DICTIONARY_BYTES = 2**18
 
 # Most strings differ within this many bytes. Longer stretches are compared as whole numbers.
 _BYTEWISE = 6
@@ -28,27 +30,44 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     return end - (difference.bit_length() + 7) // 8
 
 
-def front_code(strings: Sequence[bytes], payloads: Sequence[bytes]) -> bytes:
-    """Pack sorted strings, each without the prefix that it shares with the one before."""
-    shared = list(map(common_prefix, (b"", *strings), strings))
-    tails = [string[known:] for string, known in zip(strings, shared)]
-    sizes = np.array([shared, list(map(len, tails)), list(map(len, payloads))], "<u2")
-    compressor = zstandard.ZstdCompressor(level=1)
-    table, body = map(compressor.compress, (sizes.tobytes(), b"".join((*tails, *payloads))))
-    return len(table).to_bytes(_HEADER_BYTES, "little") + table + body
-
-
-def decode(run: bytes) -> Iterator[Record]:
-    """The records of a front-coded run."""
-    body_at = _HEADER_BYTES + int.from_bytes(run[:_HEADER_BYTES], "little")
-    sizes = np.frombuffer(zstandard.decompress(run[_HEADER_BYTES:body_at]), "<u2").reshape(3, -1)
-    body, string = zstandard.decompress(run[body_at:]), b""
-    tail_at, payload_at = 0, int(sizes[1].sum())
-    for shared, tail, payload in zip(*sizes.tolist()):
-        string = string[:shared] + body[tail_at : tail_at + tail]
-        yield shared, string, body[payload_at : payload_at + payload]
-        tail_at += tail
-        payload_at += payload
+def learn_dictionary(samples: list[bytes]) -> bytes:
+    """A `Coder` dictionary for strings like the samples. It is empty if they are too few."""
+    size = min(sum(map(len, samples)) // 4, _DICTIONARY_BYTES)
+    try:
+        learnt = zstandard.train_dictionary(size, samples, k=256, d=6, level=_COMPRESSION_LEVEL)
+    except zstandard.ZstdError:
+        return b""
+    return learnt.as_bytes()
+
+
+class Coder:
+    """Packs and unpacks runs. With a `dictionary`, even a run of a few strings compresses well."""
+
+    def __init__(self, dictionary: bytes = b""):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        self._compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, known, write_dict_id=False)
+        self._decompressor = zstandard.ZstdDecompressor(known)
+
+    def front_code(self, strings: Sequence[bytes], payloads: Sequence[bytes]) -> bytes:
+        """Pack sorted strings, each without the prefix that it shares with the one before."""
+        shared = list(map(common_prefix, (b"", *strings), strings))
+        tails = [string[known:] for string, known in zip(strings, shared)]
+        sizes = np.array([shared, list(map(len, tails)), list(map(len, payloads))], "<u2")
+        count = len(strings).to_bytes(_HEADER_BYTES, "little")
+        return self._compressor.compress(b"".join((count, sizes.tobytes(), *tails, *payloads)))
+
+    def decode(self, run: bytes) -> Iterator[Record]:
+        """The records of a front-coded run."""
+        body, string = self._decompressor.decompress(run), b""
+        count = int.from_bytes(body[:_HEADER_BYTES], "little")
+        sizes = np.frombuffer(body, "<u2", 3 * count, _HEADER_BYTES).reshape(3, count)
+        tail_at = _HEADER_BYTES + sizes.nbytes
+        payload_at = tail_at + int(sizes[1].sum())
+        for shared, tail, payload in zip(*sizes.tolist()):
+            string = string[:shared] + body[tail_at : tail_at + tail]
+            yield shared, string, body[payload_at : payload_at + payload]
+            tail_at += tail
+            payload_at += payload
 
 
 def merge(runs: Iterable[Iterator[Record]]) -> Iterator[Record]:

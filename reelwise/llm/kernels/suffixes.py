@@ -8,7 +8,8 @@ window ends, and carries the bytes from where its first window starts: its *lead
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -109,39 +110,54 @@ def route_keys(sampling: Sampling, batch: pa.RecordBatch) -> Iterator[pa.RecordB
 
 
 def form_runs(
-    sampling: Sampling, buckets: int, run_size: int, batches: Iterable[pa.RecordBatch]
+    sampling: Sampling,
+    dictionary: bytes,
+    buckets: int,
+    run_size: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Sort about `run_size` suffixes at a time into one front-coded run per bucket."""
-    records, routes = [], []
+    coder, records, routes = sorted_runs.Coder(dictionary), [], []
     for batch in batches:
         for rows in text_portions(batch["text"]):
             for own, keys in _records(sampling, batch[rows]):
                 records += own
                 routes.append(keys % buckets)
                 if len(records) >= run_size:
-                    yield _sorted_runs(records, np.concatenate(routes), buckets)
+                    yield _sorted_runs(coder, records, np.concatenate(routes), buckets)
                     records, routes = [], []
     if records:
-        yield _sorted_runs(records, np.concatenate(routes), buckets)
+        yield _sorted_runs(coder, records, np.concatenate(routes), buckets)
 
 
-def merge_bucket(sampling: Sampling, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one bucket, and return the spans that are found to repeat."""
-    runs, spans = [], []
-    for batch in batches:
-        runs += batch["run"].drop_null().to_pylist()
-        spans += [np.frombuffer(known, _SPAN) for known in batch["spans"].drop_null().to_pylist()]
+def merge_buckets(
+    sampling: Sampling, dictionary: bytes, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge runs that come bucket by bucket, and return the spans that are found to repeat."""
+    coder = sorted_runs.Coder(dictionary)
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for _, bucket in groupby(rows, itemgetter("bucket")):
+        runs, spans = [], []
+        for row in bucket:
+            if row["run"] is None:
+                spans.append(np.frombuffer(row["spans"], _SPAN))
+            else:
+                runs.append(coder.decode(row["run"]))
+        found = np.array(_merged_repeats(sampling, runs), _SPAN)
+        spans = np.concatenate((*spans, found))
+        yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})
+
 
+def _merged_repeats(sampling: Sampling, runs: list[Iterator[sorted_runs.Record]]) -> list[tuple]:
+    """The repeats within each stretch of the merged runs whose suffixes share their core."""
     found, group, core = [], [], sampling.core
-    for record in sorted_runs.merge(map(sorted_runs.decode, runs)):
+    for record in sorted_runs.merge(runs):
         if record[0] < core:
             if len(group) > 1:
                 found += _repeats(group, sampling.length)
             group = []
         group.append(record)
-    found += _repeats(group, sampling.length)
-    spans = np.concatenate((*spans, np.array(found, _SPAN)))
-    yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})
+    return found + _repeats(group, sampling.length)
 
 
 def _divided(anchors: Anchors, width: int) -> Anchors:
@@ -168,7 +184,9 @@ def _records(sampling: Sampling, texts: pa.RecordBatch) -> Iterator[tuple[list,
         yield records, keys
 
 
-def _sorted_runs(records: list, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _sorted_runs(
+    coder: sorted_runs.Coder, records: list, routes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     """Rows of `bucket` and `run`, and of `bucket` and the `spans` that are already known.
 
     Suffixes that are equal in lead and all are repeats for sure. Only one of them travels, so
@@ -186,7 +204,7 @@ def _sorted_runs(records: list, routes: np.ndarray, buckets: int) -> pa.RecordBa
             else:
                 suffixes.append(suffix)
                 payloads.append(payload)
-        runs.append(sorted_runs.front_code(suffixes, payloads))
+        runs.append(coder.front_code(suffixes, payloads))
 
     # Any bucket can pass the known spans on. This choice differs from run to run.
     courier = int(routes.sum()) % buckets

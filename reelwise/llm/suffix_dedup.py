@@ -7,7 +7,8 @@ are read. Bytes are compared, never hashes, so the result is exact.
 
 Suffixes go to buckets by a hash of their opening bytes. That keeps possible matches together
 without a list of splitters that would grow with the corpus. Copies are folded before the
-exchange, and openings that are still too common are divided further.
+exchange, and openings that are still too common are divided further. The more buckets there are,
+the shorter is each run, so all runs are compressed with one dictionary of the corpus's words.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import TEXT_KEY, attach, keyed_texts
-from reelwise.llm.kernels import suffixes
+from reelwise.llm.kernels import sorted_runs, suffixes
 from reelwise.runtime import map_batches, shuffle_partitions
 from reelwise.scratch import materialize, shuffles_released
 
@@ -33,6 +34,13 @@ _SIGHTINGS = 32
 # Found per round of division. Any key after this many holds a tiny share of the suffixes.
 _MAX_HOT_KEYS = 20_000
 
+# Up to this many buckets get a task each, however few shuffle partitions the session has.
+_OWN_TASKS = 1024
+
+# The dictionary is learnt from at most this many pieces of text, each of so many code points.
+_DICTIONARY_PIECES = 4096
+_PIECE_LENGTH = 1024
+
 
 def repeated_spans(
     docs: DataFrame, min_length: int = 200, suffixes_per_task: int = 100_000
@@ -54,15 +62,23 @@ def repeated_spans(
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_suffixes = 2 * (n_bytes or 0) / (min_length - sampling.core + 2)
     buckets = max(math.ceil(n_suffixes / suffixes_per_task), shuffle_partitions(spark))
-    sampling = _with_hot_keys(texts, sampling, suffixes_per_task // 2)
+    partitions = min(buckets, max(shuffle_partitions(spark), _OWN_TASKS))
+
+    # The sample decides only how evenly and how compactly suffixes travel, and never a match.
+    hot_from = suffixes_per_task // 2
+    share = min(_SIGHTINGS / hot_from, 1.0)
+    sample = materialize(texts.sample(share, seed=0))
+    sampling, dictionary = _with_hot_keys(sample, sampling, hot_from * share), _dictionary(sample)
+    form_runs = partial(suffixes.form_runs, sampling, dictionary, buckets, suffixes_per_task)
 
     # Which copies are folded depends on the order of the texts. A task that is run again after the
     # loss of an executor must fold the same ones, as some buckets have seen its first output.
     found = (
         texts.sortWithinPartitions(TEXT_KEY)
-        .mapInArrow(partial(suffixes.form_runs, sampling, buckets, suffixes_per_task), _RUNS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(suffixes.merge_bucket, sampling), _SPANS)
+        .mapInArrow(form_runs, _RUNS)
+        .repartitionById(partitions, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(suffixes.merge_buckets, sampling, dictionary), _SPANS)
     )
     with shuffles_released(spark):
         return materialize(_maximal(found))
@@ -92,16 +108,21 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _with_hot_keys(texts: DataFrame, sampling: suffixes.Sampling, limit: int) -> suffixes.Sampling:
-    """Mark the keys that more than about `limit` distinct suffixes have, until none is left.
+def _dictionary(sample: DataFrame) -> bytes:
+    """A compression dictionary from a bounded number of pieces, drawn from all over the sample."""
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}"), 0)
+    pieces = sample.select(F.explode(cut.cast("array<binary>")).alias("piece"))
+    drawn = pieces.orderBy(F.xxhash64("piece")).limit(_DICTIONARY_PIECES).toArrow()
+    return sorted_runs.learn_dictionary(drawn["piece"].to_pylist())
 
-    They are estimated from a sample, since a mistake costs only balance and never a match.
-    """
-    share = min(_SIGHTINGS / limit, 1.0)
-    sample = materialize(texts.sample(share, seed=0))
+
+def _with_hot_keys(
+    sample: DataFrame, sampling: suffixes.Sampling, limit: float
+) -> suffixes.Sampling:
+    """Mark the keys that `limit` or more distinct sampled suffixes have, until none is left."""
     while True:
         keys = map_batches(sample, partial(suffixes.route_keys, sampling), "key LONG, content LONG")
-        counts = keys.distinct().groupBy("key").count().where(F.col("count") >= limit * share)
+        counts = keys.distinct().groupBy("key").count().where(F.col("count") >= limit)
         hottest = counts.orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS).toArrow()
         hot = np.union1d(sampling.hot, np.asarray(hottest["key"]).view(np.uint64))
         if len(hot) == len(sampling.hot):

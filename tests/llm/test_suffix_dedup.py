@@ -17,6 +17,9 @@ from reelwise.llm.kernels import sorted_runs, suffixes
 from tests.llm.support import covered_bytes, documents, odd_rows, prose, stored, with_ids
 from tests.support.comparison import bag
 
+DICTIONARY = sorted_runs.learn_dictionary([prose(n, 100).encode() for n in range(300)])
+CODER = sorted_runs.Coder()
+
 
 def batch_of(texts, first_id=0):
     ids = np.arange(len(texts)) + first_id
@@ -37,20 +40,22 @@ def expected(rows, length):
         yield doc_id, len(text), spans, bytes(b for b, mark in zip(text, marks) if not mark)
 
 
+@pytest.mark.parametrize("dictionary", [b"", DICTIONARY], ids=["plain", "dictionary"])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.from_regex(b"\\A(a{9})?[ab\0]{0,4}\\Z")), max_size=9))
-def test_the_loser_tree_sorts_and_knows_each_common_prefix(runs):
-    coded = [sorted_runs.front_code(sorted(r), [s[::-1] for s in sorted(r)]) for r in runs]
+def test_the_loser_tree_sorts_and_knows_each_common_prefix(dictionary, runs):
+    coder = sorted_runs.Coder(dictionary)
+    coded = [coder.front_code(sorted(r), [s[::-1] for s in sorted(r)]) for r in runs]
     ordered = sorted(string for run in runs for string in run)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
-    merged = list(sorted_runs.merge(map(sorted_runs.decode, coded)))
+    merged = list(sorted_runs.merge(map(coder.decode, coded)))
     assert merged == [(known, string, string[::-1]) for known, string in zip(shared, ordered)]
 
 
 def test_a_known_prefix_is_never_compared_again(monkeypatch):
     chance, compare, matched = random.Random(0), sorted_runs.common_prefix, []
     runs = [sorted(b"p" * 500 + chance.randbytes(3) for _ in range(50)) for _ in range(7)]
-    decoded = [list(sorted_runs.decode(sorted_runs.front_code(r, [b""] * 50))) for r in runs]
+    decoded = [list(CODER.decode(CODER.front_code(r, [b""] * 50))) for r in runs]
 
     def counting(a, b, known):
         matched.append(compare(a, b, known) - known)
@@ -61,6 +66,18 @@ def test_a_known_prefix_is_never_compared_again(monkeypatch):
     assert sum(matched) == learnt - sum(shared for run in decoded for shared, _, _ in run)
 
 
+def test_a_dictionary_shrinks_a_run_of_one_suffix():
+    run = [prose("unseen", 45).encode()], [b""]
+    assert len(sorted_runs.Coder(DICTIONARY).front_code(*run)) < 0.9 * len(CODER.front_code(*run))
+
+
+@pytest.mark.parametrize("samples", [[], [b"a"], [b"a" * 500] * 3, [b"z" * 1024] * 500])
+def test_runs_survive_a_dictionary_from_poor_samples(samples):
+    coder = sorted_runs.Coder(sorted_runs.learn_dictionary(samples))
+    run = coder.front_code([b"ab", b"ac"], [b"1", b""])
+    assert list(coder.decode(run)) == [(0, b"ab", b"1"), (1, b"ac", b"")]
+
+
 @pytest.mark.parametrize("divisions", [0, 1, 4])
 @pytest.mark.parametrize("length", [1, 5, 24, 25, 40, 90, 200])
 def test_the_kernels_find_exactly_the_covered_bytes(length, divisions):
@@ -76,11 +93,10 @@ def test_the_kernels_find_exactly_the_covered_bytes(length, divisions):
         hot = np.append(sampling.hot, keys_of(sampling, texts)[::2].view(np.uint64))
         sampling = sampling._replace(hot=hot)
     inputs = [batch_of(texts[start : start + 6], start) for start in range(0, 60, 6)]
-    runs = pa.Table.from_batches(suffixes.form_runs(sampling, 3, 20, inputs))
+    runs = pa.Table.from_batches(suffixes.form_runs(sampling, DICTIONARY, 3, 20, inputs))
     covered = [bytearray(len(text)) for text in texts]
-    for bucket in range(3):
-        own = runs.filter(np.asarray(runs["bucket"]) == bucket).to_batches()
-        for span in next(suffixes.merge_bucket(sampling, own)).to_pylist():
+    for spans in suffixes.merge_buckets(sampling, DICTIONARY, runs.sort_by("bucket").to_batches(7)):
+        for span in spans.to_pylist():
             doc_id, _, start, end = span.values()
             covered[doc_id][start:end] = b"\1" * (end - start)
     assert covered == covered_bytes([text.encode() for text in texts], length)
@@ -97,7 +113,8 @@ def test_dividing_hot_keys_spreads_a_common_phrase():
 
 
 @pytest.mark.parametrize("per_task", [100_000, 150], ids=["large tasks", "hot keys"])
-def test_odd_rows_and_repeats_at_the_threshold(spark, per_task):
+def test_odd_rows_and_repeats_at_the_threshold(spark, per_task, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_OWN_TASKS", 1)
     passage, edge = prose("passage", 45), "".join(random.Random(1).choices("0123456789", k=399))
     rows = [(n, f"{prose(n, 30)} {passage} {prose(n + 0.5, 30)}") for n in range(100)]
     rows += [(200, f"a{edge[:200]}b{edge[200:]}c"), (201, f"d{edge[200:]}e{edge[:200]}f")]
