@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelwise import defaults
 from reelwise.kernels.least_squares import relay_block, seed_blocks, send_block, solve_block
+from reelwise.kernels.workers import settle_worker
 from reelwise.operators.blocks import RatingBlocks, Side, block_of
 from reelwise.operators.model import FactorModel, vector_length
 from reelwise.operators.relational import lookup
@@ -149,12 +150,14 @@ def _sent(side: Side, vectors: DataFrame, id_column: str) -> DataFrame:
 def _step(
     side: Side, inputs: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
+    def run(packed: pa.Table, received: pa.Table) -> pa.Table:
+        settle_worker()
+        return kernel(packed, received) if len(packed) else pa.table({})
+
     # The inputs are partitioned like the ratings, so that only the inputs move.
     delivered = inputs.repartitionById(side.partitions, "block")
     blocks = side.packed.groupBy("block").cogroup(delivered.groupBy("block"))
-    return blocks.applyInArrow(
-        lambda packed, received: kernel(packed, received) if len(packed) else pa.table({}), schema
-    )
+    return blocks.applyInArrow(run, schema)
 
 
 def _of_movies(ratings: DataFrame, items: DataFrame) -> DataFrame:

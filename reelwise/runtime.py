@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwise.kernels.workers import settle_worker
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # ALS shuffles many small arrays, which Java serialization handles slowly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Iterations and streams leave shuffle files and checkpoints behind until they are collected.
     "spark.cleaner.periodicGC.interval": "5min",
@@ -32,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after each of its stages, which is slow for a fit's long chains.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # Parquet's default row group, which one task reads alone.
@@ -120,6 +123,7 @@ def map_batches(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         held, size = [], 0
         for batch in batches:
             held.append(batch)

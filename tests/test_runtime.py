@@ -1,11 +1,14 @@
 """Working folders, settings and concurrent steps."""
 
+import gc
+import weakref
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from reelwise.kernels.workers import settle_worker
 from reelwise.limits import Limits
 from reelwise.runtime import concurrently, map_batches
 from reelwise.scratch import RecentTables, materialize, scratch_scope, shared_folder
@@ -65,3 +68,19 @@ def test_limits_come_from_the_session(spark):
         assert Limits.of(spark).hot_key_rows == 77
     with settings(spark, {"spark.reelwise.max_axes": "0"}), pytest.raises(ValueError):
         Limits.of(spark)
+
+
+def test_a_settled_worker_still_collects_the_garbage_of_later_tasks():
+    class Cycle:
+        def __init__(self):
+            self.itself = self
+
+    try:
+        settle_worker()
+        later = Cycle()
+        settle_worker()
+        later = weakref.ref(later)
+        gc.collect()
+        assert gc.get_freeze_count() and later() is None
+    finally:
+        gc.unfreeze()
