@@ -45,7 +45,7 @@ def test_kernels_load_where_the_package_is_missing():
         fingerprints.spanning_links,
         lines.hash_lines,
         suffixes.form_runs,
-        suffixes.merge_bucket,
+        suffixes.merge_buckets,
         tokens.Encoder,
         tokens.unpack_blocks,
     ]
