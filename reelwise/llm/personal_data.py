@@ -1,7 +1,7 @@
 """Finding personal data, and sanitising the terms that would give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking
-those is not enough if a term beside them, such as a rare name, identifies the entity anyway.
+those is not enough if another term of the document, such as a rare name, identifies them anyway.
 Following Sánchez and Batet (2016), a term `t` *discloses* an entity `e` if it carries too large a
 share of the entity's information content:
 
@@ -48,10 +48,8 @@ class Policy:
 
     # The share of an entity's information that a term may carry.
     max_disclosure: float = 0.8
-    # The documents in which a term must stand beside an entity before that is evidence.
+    # The documents that must hold both a term and an entity before that is evidence.
     min_support: int = 2
-    # How many code points to either side of an entity count as beside it.
-    context: int = 80
     # The code points that a generalised term keeps.
     kept_letters: int = 3
 
@@ -62,8 +60,8 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Offsets count code points and exclude the end; `mask` is the text to put in the span's place.
     Each kind's matches are leftmost and do not overlap, and invalid ones are dropped: addresses
     with a part over 255, cards without 13 to 19 digits that pass the Luhn check, phones without
-    9 to 15 digits. A term that discloses an entity beside it is marked throughout that document,
-    except inside entities. A document without an entity is never touched.
+    9 to 15 digits. A term that discloses an entity is marked throughout every document that holds
+    the entity, except inside entities. A document without an entity is never touched.
 
     Texts of any length are searched whole. Null and empty ones have no spans, nor has an empty
     table. Equal rows give their spans once but all count in the frequencies. Rows without id are
@@ -73,11 +71,11 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     suspects = materialize(
         texts.where(F.col("text").rlike(_HINT)).groupBy(*TEXT_KEY, "text").count()
     )
-    entities = materialize(_entities(suspects, policy.context))
-    risky = materialize(_disclosing_terms(texts, entities, policy))
+    entities = materialize(_entities(suspects))
+    risky = materialize(_disclosing_terms(texts, suspects, entities, policy))
 
     holders = attach(suspects, risky, TEXT_KEY, "left_semi")
-    occurrences = _located(holders, {TERM_KIND: _TERM}, 0).withColumn("term", _folded("value"))
+    occurrences = _located(holders, {TERM_KIND: _TERM}).withColumn("term", _folded("value"))
     columns = [*TEXT_KEY, "kind", "start", "end", "mask"]
     masked = entities.withColumn("mask", F.format_string("[%s]", F.upper("kind")))
     disclosing = occurrences.join(risky, [*TEXT_KEY, "term"])
@@ -137,8 +135,8 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _located(texts: DataFrame, patterns: dict[str, str], context: int) -> DataFrame:
-    """Each match's `kind`, `value` and offsets, and the text `before` and `after` it.
+def _located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Each match's `kind`, `value` and offsets.
 
     Offsets are running sums of the lengths of the matches and of the gaps between them.
     """
@@ -153,22 +151,20 @@ def _located(texts: DataFrame, patterns: dict[str, str], context: int) -> DataFr
             "col.value",
             F.lit(kind).alias("kind"),
             F.length("col.gap").alias("gap"),
-            F.right("col.gap", F.lit(context + 1)).alias("before"),
-            F.left("col.gap", F.lit(context + 1)).alias("opening"),
         )
 
     in_order = Window.partitionBy(*TEXT_KEY, "kind").orderBy("pos")
     end = F.sum(F.col("gap") + F.length("value")).over(in_order).cast("int")
     return (
         reduce(DataFrame.union, map(pieces, patterns))
-        .withColumns({"end": end, "after": F.lead("opening").over(in_order)})
+        .withColumn("end", end)
         .where(F.col("value").isNotNull())
         .withColumn("start", F.col("end") - F.length("value"))
     )
 
 
-def _entities(suspects: DataFrame, context: int) -> DataFrame:
-    """Valid matches, each with the `entity` that it names and the whole `terms` beside it."""
+def _entities(suspects: DataFrame) -> DataFrame:
+    """Valid matches, each with the `entity` that it names."""
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     valid = (
         F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.rlike(_IP_PART)))
@@ -177,61 +173,81 @@ def _entities(suspects: DataFrame, context: int) -> DataFrame:
         .otherwise(True)
     )
     name = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower("value"))
-
-    def whole_terms(side: str, cut_term: str) -> Column:
-        trimmed = F.when(F.length(side) > context, F.regexp_replace(side, cut_term, ""))
-        return _terms(trimmed.otherwise(F.col(side)))
-
-    beside = whole_terms("before", f"^{_TERM}"), whole_terms("after", rf"{_TERM}\z")
     return (
-        _located(suspects, PATTERNS, context)
+        _located(suspects, PATTERNS)
         .where(valid)
-        .withColumns({"entity": F.concat_ws(":", kind, name), "terms": F.concat(*beside)})
-        .select(*TEXT_KEY, "count", "kind", "start", "end", "entity", "terms")
+        .withColumn("entity", F.concat_ws(":", kind, name))
+        .select(*TEXT_KEY, "count", "kind", "start", "end", "entity")
     )
 
 
-def _disclosing_terms(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, each `term` that discloses an entity beside it, and its `mask`."""
+def _disclosing_terms(
+    texts: DataFrame, suspects: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """Per document, each `term` that discloses one of its entities, and the term's `mask`."""
+    each_term = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
     stem = F.left("term", F.lit(policy.kept_letters)).alias("stem")
+    information = -F.log(F.col("with_entity") / max(texts.count(), 1))
+
+    def discloses(together: Column, alone: str) -> Column:
+        mutual_information = F.log(together / F.col(alone)) + information
+        return mutual_information > policy.max_disclosure * information
+
     with_term = materialize(
-        texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    with_stem = with_term.groupBy(stem).agg(F.sum("with_term").alias("with_stem"))
-    with_entity = (
-        entities.dropDuplicates([*TEXT_KEY, "entity"])
-        .groupBy("entity")
-        .agg(F.sum("count").alias("with_entity"))
+        texts.select(each_term).groupBy("term").agg(F.count("*").alias("with_term"))
     )
-    beside = materialize(
-        entities.select(*TEXT_KEY, "count", "entity", F.explode("terms").alias("term")).distinct()
+    held = materialize(_recurring_entities(entities, policy.min_support))
+    holders = attach(suspects, held.select(TEXT_KEY), TEXT_KEY, "left_semi")
+    terms = materialize(holders.select(*TEXT_KEY, each_term))
+
+    # A pair shares no more documents than the rarer of the two has. If even that many would
+    # disclose too little, the pair need not be counted.
+    recurring = lookup(terms, with_term.where(F.col("with_term") >= policy.min_support), "term")
+    possible = recurring.join(held, TEXT_KEY).where(
+        discloses(F.least("with_entity", "with_term"), "with_term")
     )
-    pairs = materialize(
-        beside.groupBy("entity", "term", stem).agg(F.sum("count").alias("together"))
+    risky = materialize(
+        possible.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("count").alias("together"))
+        .where(F.col("together") >= policy.min_support)
+        .where(discloses(F.col("together"), "with_term"))
+        .select("entity", "term", stem, "with_entity")
     )
-    stem_pairs = pairs.groupBy("entity", "stem").agg(F.sum("together").alias("stem_together"))
-
-    supported = counted = pairs.where(F.col("together") >= policy.min_support)
-    for counts in (with_term, with_stem, with_entity, stem_pairs):
-        counted = lookup(counted, counts, counts.columns[:-1], skewed_like=supported)
-
-    information = -F.log(F.col("with_entity") / max(texts.count(), 1))
-
-    def discloses(together: str, alone: str) -> Column:
-        mutual_information = F.log(F.col(together) / F.col(alone)) + information
-        return mutual_information > policy.max_disclosure * information
 
+    # A stem stands for all terms that begin with it, also those that disclose nothing themselves.
+    with_stem = materialize(
+        with_term.groupBy(stem)
+        .agg(F.sum("with_term").alias("with_stem"))
+        .join(risky.select("stem").distinct(), "stem")
+    )
+    stem_pairs = materialize(
+        lookup(terms.select(*TEXT_KEY, stem), with_stem, "stem")
+        .join(held, TEXT_KEY)
+        .groupBy("entity", "stem", "with_stem")
+        .agg(F.sum("count").alias("stem_together"))
+    )
     has_stem = F.length("term") > policy.kept_letters
-    risky = counted.where(discloses("together", "with_term")).select(
-        "entity", "term", (has_stem & ~discloses("stem_together", "with_stem")).alias("generalise")
+    generalise = has_stem & ~discloses(F.col("stem_together"), "with_stem")
+    judged = lookup(risky, stem_pairs, ["entity", "stem"]).select(
+        "entity", "term", generalise.alias("generalise")
     )
+
     mask = F.when(F.bool_and("generalise"), F.concat(stem, F.lit("*"))).otherwise("[REMOVED]")
-    found = lookup(beside, materialize(risky), ["entity", "term"])
+    found = lookup(possible, materialize(judged), ["entity", "term"])
     return found.groupBy(*TEXT_KEY, "term").agg(mask.alias("mask"))
 
 
+def _recurring_entities(entities: DataFrame, min_support: int) -> DataFrame:
+    """Per document, each `entity` that enough documents hold, and their number `with_entity`."""
+    held = entities.select(*TEXT_KEY, "count", "entity").distinct()
+    with_entity = materialize(
+        held.groupBy("entity")
+        .agg(F.sum("count").alias("with_entity"))
+        .where(F.col("with_entity") >= min_support)
+    )
+    return lookup(held, with_entity, "entity", skewed_like=entities)
+
+
 def _passes_luhn(digits: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         value = digit.try_cast("int") * (place % 2 + 1)
