@@ -35,8 +35,9 @@ class Benchmark:
 
     A document contains an item if it has at least `threshold` of the item's distinct shingles of
     `shingle_words` words, anywhere in its whole text. Words are runs of letters and digits, without
-    case. Items with fewer words than a shingle, or without id, match nothing, and so do null and
-    empty texts. A repeated item counts once. A block's index takes about `block_bytes` at most.
+    case. An item with fewer words than a shingle is one shingle, so it must be quoted whole. Items
+    without words or without id match nothing, and so do null and empty texts. A repeated item
+    counts once. A block's index takes about `block_bytes` at most.
     """
 
     def __init__(

@@ -21,12 +21,13 @@ _FILTER_BITS = 22
 
 
 class Partition(NamedTuple):
-    """The items with more than half of `window` shingles and at most that many.
+    """The items with more than half of `window` shingles of `length` words and at most that many.
 
     `minima` are all their MinHash values in ascending order, and `items` says whose each is.
     `present` is a bit filter on the minima, which spares most look-ups the search.
     """
 
+    length: int
     window: int
     minima: np.ndarray
     items: np.ndarray
@@ -40,46 +41,51 @@ class ContainmentIndex(NamedTuple):
     words: Words
     partitions: list[Partition]
     min_shared: np.ndarray
-    shingle_words: int
+    lengths: np.ndarray
     threshold: float
 
     @classmethod
     def build(
         cls, ids: np.ndarray, texts: pa.Array, shingle_words: int, threshold: float
     ) -> "ContainmentIndex":
-        """Index the items that have at least one shingle."""
+        """Index the items that have words. One shorter than a shingle is its own only shingle."""
         words = plain_words(texts)
-        shingles, offsets = shingle_hashes(words, shingle_words)
-        sizes = np.array([len(np.unique(own)) for own in np.split(shingles, offsets[1:])[:-1]], int)
-        items = np.flatnonzero(sizes)
+        lengths = np.minimum(words.counts, shingle_words)
+        sizes = np.zeros(len(texts), np.int64)
+        signatures = np.zeros((len(texts), len(_PERMUTATIONS)), np.uint64)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            shingles, offsets = shingle_hashes(words, length)
+            own, counts = lengths == length, np.diff(offsets)
+            shingles, starts = shingles[np.repeat(own, counts)], offsets_of(counts[own])[:-1]
+            sizes[own] = [len(np.unique(part)) for part in np.split(shingles, starts[1:])]
+            for column, odd in enumerate(_PERMUTATIONS):
+                signatures[own, column] = np.minimum.reduceat(shingles * odd, starts)
         windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-        signatures = np.column_stack(
-            [np.minimum.reduceat(shingles * odd, offsets[items]) for odd in _PERMUTATIONS]
-        )
 
-        partitions = []
-        for window in np.unique(windows[items]).tolist():
-            own = windows[items] == window
+        partitions, items = [], np.flatnonzero(sizes)
+        for length, window in sorted(set(zip(lengths[items].tolist(), windows[items].tolist()))):
+            own = np.flatnonzero((lengths == length) & (windows == window))
             minima = signatures[own].ravel()
             order, present = np.argsort(minima), np.zeros(2**_FILTER_BITS, bool)
             present[_filter_slots(minima)] = True
-            owners = np.repeat(items[own], len(_PERMUTATIONS)).astype(np.int32)
-            partitions.append(Partition(window, minima[order], owners[order], present))
+            owners = np.repeat(own, len(_PERMUTATIONS)).astype(np.int32)
+            partitions.append(Partition(length, window, minima[order], owners[order], present))
 
         # An item's least shingle is in the text with a chance of at least `threshold`, and is then
         # the least of its window unless one of the window's other shingles undercuts it.
         chances, which = np.unique(threshold * sizes / (sizes + windows), return_inverse=True)
         min_shared = np.array([_sure_collisions(chance) for chance in chances], int)[which]
-        return cls(ids, words, partitions, min_shared, shingle_words, threshold)
+        return cls(ids, words, partitions, min_shared, lengths, threshold)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the items whose shingles it contains to at least the threshold."""
         words, found = plain_words(texts), []
         for text, items in self.candidates(words):
-            own = shingle_set(words, text, self.shingle_words)
-            for item in items:
-                wanted = shingle_set(self.words, item, self.shingle_words)
-                if (containment := len(wanted & own) / len(wanted)) >= self.threshold:
+            lengths = self.lengths[items].tolist()
+            own = {length: shingle_set(words, text, length) for length in set(lengths)}
+            for item, length in zip(items, lengths):
+                wanted = shingle_set(self.words, item, length)
+                if (containment := len(wanted & own[length]) / len(wanted)) >= self.threshold:
                     found.append((text, item, containment))
         owners, items, containments = np.array(found).reshape(-1, 3).T
         item_ids = self.ids[items.astype(np.int64)]
@@ -87,25 +93,16 @@ class ContainmentIndex(NamedTuple):
 
     def candidates(self, words: Words) -> Iterator[tuple[int, np.ndarray]]:
         """The texts whose windows share enough MinHash values with some items, and those items."""
-        shingles, offsets = shingle_hashes(words, self.shingle_words)
-        # Each partition's windows are unions of the smaller windows before them.
-        cuts, finer = [], np.arange(len(shingles))
-        for partition in self.partitions:
-            owners, starts = pieces(offsets, partition.window)
-            cuts.append((owners, np.searchsorted(finer, starts)))
-            finer = starts
-
+        classes = [(partition.length, partition.window) for partition in self.partitions]
         collisions = [np.empty(0, np.int64)]
-        for odd in _PERMUTATIONS:
-            minima = shingles * odd
-            for partition, (owners, starts) in zip(self.partitions, cuts):
-                minima = np.minimum.reduceat(minima, starts)
-                likely = np.flatnonzero(partition.present[_filter_slots(minima)])
-                first = np.searchsorted(partition.minima, minima[likely])
-                stop = np.searchsorted(partition.minima, minima[likely], "right")
-                hit, step = expand(stop - first)
-                pairs = owners[likely[hit]] * len(self.ids) + partition.items[first[hit] + step]
-                collisions.append(np.unique(pairs))
+        for number, owners, minima in window_minima(words, classes):
+            partition = self.partitions[number]
+            likely = np.flatnonzero(partition.present[_filter_slots(minima)])
+            first = np.searchsorted(partition.minima, minima[likely])
+            stop = np.searchsorted(partition.minima, minima[likely], "right")
+            hit, step = expand(stop - first)
+            pairs = owners[likely[hit]] * len(self.ids) + partition.items[first[hit] + step]
+            collisions.append(np.unique(pairs))
 
         pairs, shared = np.unique(np.concatenate(collisions), return_counts=True)
         texts, items = np.divmod(pairs, max(len(self.ids), 1))
@@ -114,6 +111,30 @@ class ContainmentIndex(NamedTuple):
         return zip(texts.tolist(), np.split(items[enough], first[1:]))
 
 
+def window_minima(
+    words: Words, classes: list[tuple[int, int]]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per size class and permutation: the class's number, and each window's text and least hash.
+
+    A class is a shingle length and a window size. They must be given in ascending order.
+    """
+    for length in sorted({length for length, _ in classes}):
+        shingles, offsets = shingle_hashes(words, length)
+        # Each class's windows are unions of the smaller windows before them.
+        cuts, finer = [], np.arange(len(shingles))
+        for number, (own_length, window) in enumerate(classes):
+            if own_length == length:
+                owners, starts = pieces(offsets, window)
+                cuts.append((number, owners, np.searchsorted(finer, starts)))
+                finer = starts
+
+        for odd in _PERMUTATIONS:
+            minima = shingles * odd
+            for number, owners, starts in cuts:
+                minima = np.minimum.reduceat(minima, starts)
+                yield number, owners, minima
+
+
 def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of `length` words within a text, and each text's offset in them."""
     hashes, counts = words.hashes(), np.maximum(words.counts - length + 1, 0)

@@ -124,14 +124,20 @@ def covered_bytes(texts, length):
     return covered
 
 
+def plain_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
 def shingles(text, length=5):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = plain_words(text)
     return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
 
 
 def leaks(docs, items, threshold=0.8):
     """Every (doc_id, item_id, containment) that reaches the threshold."""
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if item_id is not None]
-    held = [(doc_id, shingles(text)) for doc_id, text in docs]
-    shares = ((d, i, len(own & item) / len(item)) for d, own in held for i, item in wanted if item)
+    sized = [(i, text, min(len(plain_words(text)), 5)) for i, text in set(items) if i is not None]
+    wanted = [(i, n, shingles(text, n)) for i, text, n in sized if n]
+    lengths = {n for _, n, _ in wanted}
+    held = [(doc_id, {n: shingles(text, n) for n in lengths}) for doc_id, text in docs]
+    shares = ((d, i, len(own[n] & item) / len(item)) for d, own in held for i, n, item in wanted)
     return Counter(match for match in shares if match[2] >= threshold)

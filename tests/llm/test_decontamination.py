@@ -43,6 +43,18 @@ def test_exactly_the_documents_that_contain_an_item(spark, block_bytes):
     assert bag(benchmark.remove_from(docs)) == bag(documents(spark, clean))
 
 
+@pytest.mark.parametrize("block_bytes", [2**28, 2000], ids=["one block", "several blocks"])
+def test_items_shorter_than_a_shingle_are_found_when_quoted_whole(spark, block_bytes):
+    listed = [(1, "Quux"), (2, "red fox"), (3, "who is it?"), (4, "a b c d"), (5, "a b c d e")]
+    rows = [(1, "QUUX"), (2, "the Red, fox"), (3, "who is it now"), (4, "a b c d e")]
+    clean = [(5, "fox red"), (6, "fox who is"), (7, "a b c x d quuxes"), (8, "?!"), (9, None)]
+    docs = documents(spark, rows + clean)
+    benchmark = Benchmark(items(spark, [*listed, (6, "?!")]), block_bytes=block_bytes)
+    pairs = [(1, 1), (2, 2), (3, 3), (4, 4), (4, 5)]
+    assert bag(benchmark.matches(docs)) == {(*pair, 1.0): 1 for pair in pairs}
+    assert bag(benchmark.remove_from(docs)) == bag(documents(spark, clean))
+
+
 def test_a_stray_phrase_does_not_make_a_candidate():
     ids, texts = zip(*ITEMS)
     index = ContainmentIndex.build(np.array(ids), pa.array(texts), 5, 0.8)
