@@ -6,24 +6,29 @@ its own size. That turns the containment threshold into a number of MinHash valu
 must share with an item, whatever the document's length. Candidates are then verified on the words
 themselves. At the default threshold, about one match in a million is missed at worst.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is read once per block.
+Tasks sign the items. If their index fits one block it is broadcast. Otherwise the signatures are
+joined to the windows' minima, so the passes over the corpus do not grow with the benchmark.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.kernels.containment import ContainmentIndex
+from reelwise.llm.corpus import attach
+from reelwise.llm.kernels.containment import ContainmentIndex, contained_shares, probes, sign
 from reelwise.llm.kernels.words import by_portion
 from reelwise.llm.sharing import share
-from reelwise.operators.running import with_totals_before
-from reelwise.scratch import RecentTables, materialize
+from reelwise.operators.relational import lookup
+from reelwise.runtime import map_batches
+from reelwise.scratch import materialize
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, containment: DOUBLE>>"
+_SIGNED = (
+    "item_id BIGINT, text STRING, length BIGINT, window BIGINT, min_shared BIGINT, "
+    "signature ARRAY<BIGINT>"
+)
+_PROBES = "digest BINARY, length BIGINT, window BIGINT, minimum BIGINT"
 
 # What the index of a block takes per item, and at most per byte of its text.
 _BYTES_PER_ITEM = 800
@@ -37,7 +42,7 @@ class Benchmark:
     `shingle_words` words, anywhere in its whole text. Words are runs of letters and digits, without
     case. An item with fewer words than a shingle is one shingle, so it must be quoted whole. Items
     without words or without id match nothing, and so do null and empty texts. A repeated item
-    counts once. A block's index takes about `block_bytes` at most.
+    counts once. What is broadcast takes about `block_bytes` at most.
     """
 
     def __init__(
@@ -49,21 +54,18 @@ class Benchmark:
     ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
-        self._settings = shingle_words, threshold
+        self._shingle_words, self._threshold = shingle_words, threshold
+        self._block_bytes = block_bytes
         distinct = (
             items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
             .dropna()
             .distinct()
         )
+        signed = map_batches(distinct, lambda rows: [sign(rows, shingle_words, threshold)], _SIGNED)
+        # Different texts may share an id, so each item also gets a number of its own.
+        self._items = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
         cost = F.octet_length("text").cast("long") * _BYTES_PER_TEXT_BYTE + _BYTES_PER_ITEM
-        placed = with_totals_before(
-            distinct.withColumns({"cost": cost, "benchmark": F.lit(0)}),
-            "benchmark",
-            ["item_id", "text"],
-            {"offset": "cost"},
-        )
-        block = F.floor(F.col("offset") / block_bytes).alias("block")
-        self._items = materialize(placed.select("item_id", "text", block))
+        self._fits_block = (self._items.agg(F.sum(cost)).first()[0] or 0) <= block_bytes
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """One row per document and item that it contains: `doc_id`, `item_id`, `containment`.
@@ -71,25 +73,24 @@ class Benchmark:
         Rows are judged one by one, so null and repeated ids are reported as they come. Other
         columns are ignored, and if either table is empty there are no matches.
         """
-        found = (docs.select("doc_id", F.inline(matches)) for matches in self._searches())
-        return reduce(DataFrame.union, found)
+        if self._fits_block:
+            return docs.select("doc_id", F.inline(self._search()))
+        keys = docs.select("doc_id", _digest(docs))
+        return lookup(keys, self._joined(docs), "digest").select("doc_id", "item_id", "containment")
 
     def remove_from(self, docs: DataFrame) -> DataFrame:
-        """The rows that contain no item, with all their columns. Nothing is shuffled."""
-        passes = RecentTables(keep=1)
-        for number, matches in enumerate(self._searches()):
-            # Storing each pass keeps a task from holding the indexes of all blocks together.
-            docs = (passes.save(docs) if number else docs).where(F.size(matches) == 0)
-        return docs
-
-    def _searches(self) -> Iterator[Column]:
-        blocks = self._items.select("block").distinct().collect()
-        return map(self._search, sorted(block for (block,) in blocks) or [0])
-
-    def _search(self, block: int) -> Column:
-        items = self._items.where(F.col("block") == block).toArrow().sort_by("item_id")
-        ids, texts = np.asarray(items["item_id"]), items["text"].combine_chunks()
-        index = share(self._items.sparkSession, ContainmentIndex.build(ids, texts, *self._settings))
+        """The rows that contain no item, with all their columns. One block needs no shuffle."""
+        if self._fits_block:
+            return docs.where(F.size(self._search()) == 0)
+        keys = docs.select("doc_id", _digest(docs))
+        leaking = materialize(lookup(keys, self._joined(docs), "digest", "left_semi").distinct())
+        # With the id in the key, the copies of one text do not gather in one task.
+        same = docs["doc_id"].eqNullSafe(leaking["doc_id"]) & (_digest(docs) == leaking["digest"])
+        return attach(docs, leaking, same, "left_anti")
+
+    def _search(self) -> Column:
+        items = self._items.toArrow().sort_by("item_id")
+        index = share(self._items.sparkSession, ContainmentIndex.of_signed(items, self._threshold))
 
         @F.arrow_udf(_MATCHES)
         def contained_items(texts: pa.Array) -> pa.Array:
@@ -97,3 +98,55 @@ class Benchmark:
 
         # Otherwise the optimizer may search once to filter and again to list the matches.
         return contained_items.asNondeterministic()(F.make_valid_utf8("text"))
+
+    def _joined(self, docs: DataFrame) -> DataFrame:
+        """The `digest` of each distinct text with `item_id` and `containment` of its matches."""
+        texts = docs.select(_digest(docs), F.make_valid_utf8("text").alias("text")).dropna()
+        shingle_words = self._shingle_words
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def shares(texts: pa.Array, items: pa.Array) -> pa.Array:
+            return contained_shares(texts, items, shingle_words)
+
+        candidates = materialize(self._candidates(texts))
+        suspects = attach(texts.distinct(), candidates, "digest", "inner")
+        containment = shares.asNondeterministic()("text", "items.text").alias("containment")
+        return materialize(
+            suspects.select("digest", "items.item_id", containment)
+            .select("digest", F.inline(F.arrays_zip("item_id", "containment")))
+            .where(F.col("containment") >= self._threshold)
+        )
+
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        """Per `digest`, the `items` with which its windows share enough MinHash values."""
+        classes = sorted(map(tuple, self._items.select("length", "window").distinct().collect()))
+        minimum = F.explode("signature").alias("minimum")
+        minima = self._items.select("item", "min_shared", "length", "window", minimum)
+        present = share(texts.sparkSession, self._bit_filter(minima))
+        windows = map_batches(texts, lambda rows: probes(rows, classes, present.value), _PROBES)
+        pairs = materialize(
+            windows.distinct()
+            .join(minima.hint("merge"), ["length", "window", "minimum"])
+            .groupBy("digest", "item", "min_shared")
+            .count()
+            .where("count >= min_shared")
+            .select("digest", "item")
+        )
+        return (
+            lookup(pairs, self._items.select("item", "item_id", "text"), "item")
+            .groupBy("digest")
+            .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        )
+
+    def _bit_filter(self, minima: DataFrame) -> np.ndarray:
+        """A bit for the low end of each minimum, in at most an eighth of a block."""
+        present = np.zeros(2 ** (self._block_bytes // 128).bit_length(), np.int64)
+        word = F.shiftright("minimum", 6).bitwiseAND(len(present) - 1).alias("word")
+        bits = F.bit_or(F.expr("shiftleft(1L, int(minimum & 63))")).alias("bits")
+        words = minima.groupBy(word).agg(bits).toArrow()
+        present[np.asarray(words["word"])] = np.asarray(words["bits"])
+        return present.view(np.uint64)
+
+
+def _digest(docs: DataFrame) -> Column:
+    return F.unhex(F.sha2(docs["text"], 256)).alias("digest")

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from reelwise.llm.kernels.hashing import mix
 from reelwise.llm.kernels.segments import expand, grouped, offsets_of, pieces
-from reelwise.llm.kernels.words import Words, plain_words
+from reelwise.llm.kernels.words import Words, plain_words, text_portions
 
 # Odd multipliers, each of which is one permutation of the shingles' hashes.
 _PERMUTATIONS = mix(np.arange(1, 65, dtype=np.uint64)) | 1
@@ -38,7 +38,7 @@ class ContainmentIndex(NamedTuple):
     """Items, their signatures by size, and how many values a candidate must share with each."""
 
     ids: np.ndarray
-    words: Words
+    texts: pa.Array
     partitions: list[Partition]
     min_shared: np.ndarray
     lengths: np.ndarray
@@ -48,34 +48,28 @@ class ContainmentIndex(NamedTuple):
     def build(
         cls, ids: np.ndarray, texts: pa.Array, shingle_words: int, threshold: float
     ) -> "ContainmentIndex":
-        """Index the items that have words. One shorter than a shingle is its own only shingle."""
-        words = plain_words(texts)
-        lengths = np.minimum(words.counts, shingle_words)
-        sizes = np.zeros(len(texts), np.int64)
-        signatures = np.zeros((len(texts), len(_PERMUTATIONS)), np.uint64)
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            shingles, offsets = shingle_hashes(words, length)
-            own, counts = lengths == length, np.diff(offsets)
-            shingles, starts = shingles[np.repeat(own, counts)], offsets_of(counts[own])[:-1]
-            sizes[own] = [len(np.unique(part)) for part in np.split(shingles, starts[1:])]
-            for column, odd in enumerate(_PERMUTATIONS):
-                signatures[own, column] = np.minimum.reduceat(shingles * odd, starts)
-        windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-
-        partitions, items = [], np.flatnonzero(sizes)
-        for length, window in sorted(set(zip(lengths[items].tolist(), windows[items].tolist()))):
+        """Sign and index some items."""
+        items = pa.record_batch({"item_id": ids, "text": texts})
+        return cls.of_signed(pa.table(sign(items, shingle_words, threshold)), threshold)
+
+    @classmethod
+    def of_signed(cls, items: pa.Table, threshold: float) -> "ContainmentIndex":
+        """Index items that have the columns which `sign` adds."""
+        ids, lengths, windows, min_shared = (
+            np.asarray(items[name]) for name in ("item_id", "length", "window", "min_shared")
+        )
+        values = np.asarray(items["signature"].combine_chunks().flatten())
+        signatures = values.view(np.uint64).reshape(-1, len(_PERMUTATIONS))
+
+        partitions = []
+        for length, window in sorted(set(zip(lengths.tolist(), windows.tolist()))):
             own = np.flatnonzero((lengths == length) & (windows == window))
             minima = signatures[own].ravel()
             order, present = np.argsort(minima), np.zeros(2**_FILTER_BITS, bool)
             present[_filter_slots(minima)] = True
             owners = np.repeat(own, len(_PERMUTATIONS)).astype(np.int32)
             partitions.append(Partition(length, window, minima[order], owners[order], present))
-
-        # An item's least shingle is in the text with a chance of at least `threshold`, and is then
-        # the least of its window unless one of the window's other shingles undercuts it.
-        chances, which = np.unique(threshold * sizes / (sizes + windows), return_inverse=True)
-        min_shared = np.array([_sure_collisions(chance) for chance in chances], int)[which]
-        return cls(ids, words, partitions, min_shared, lengths, threshold)
+        return cls(ids, items["text"].combine_chunks(), partitions, min_shared, lengths, threshold)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the items whose shingles it contains to at least the threshold."""
@@ -83,8 +77,9 @@ class ContainmentIndex(NamedTuple):
         for text, items in self.candidates(words):
             lengths = self.lengths[items].tolist()
             own = {length: shingle_set(words, text, length) for length in set(lengths)}
-            for item, length in zip(items, lengths):
-                wanted = shingle_set(self.words, item, length)
+            item_words = plain_words(self.texts.take(items))
+            for number, (item, length) in enumerate(zip(items, lengths)):
+                wanted = shingle_set(item_words, number, length)
                 if (containment := len(wanted & own[length]) / len(wanted)) >= self.threshold:
                     found.append((text, item, containment))
         owners, items, containments = np.array(found).reshape(-1, 3).T
@@ -111,6 +106,72 @@ class ContainmentIndex(NamedTuple):
         return zip(texts.tolist(), np.split(items[enough], first[1:]))
 
 
+def sign(items: pa.RecordBatch, shingle_words: int, threshold: float) -> pa.RecordBatch:
+    """The items that have words, with shingle `length`, `window`, `min_shared` and `signature`.
+
+    An item that is shorter than a shingle is its own only shingle.
+    """
+    words = plain_words(items["text"])
+    lengths = np.minimum(words.counts, shingle_words)
+    sizes = np.zeros(len(items), np.int64)
+    signatures = np.zeros((len(items), len(_PERMUTATIONS)), np.uint64)
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        shingles, offsets = shingle_hashes(words, length)
+        own, counts = lengths == length, np.diff(offsets)
+        shingles, starts = shingles[np.repeat(own, counts)], offsets_of(counts[own])[:-1]
+        sizes[own] = [len(np.unique(part)) for part in np.split(shingles, starts[1:])]
+        for column, odd in enumerate(_PERMUTATIONS):
+            signatures[own, column] = np.minimum.reduceat(shingles * odd, starts)
+    windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+
+    # An item's least shingle is in the text with a chance of at least `threshold`, and is then
+    # the least of its window unless one of the window's other shingles undercuts it.
+    chances, which = np.unique(threshold * sizes / (sizes + windows), return_inverse=True)
+    min_shared = np.array([_sure_collisions(chance) for chance in chances], int)[which]
+    bounds = np.arange(len(items) + 1, dtype=np.int32) * len(_PERMUTATIONS)
+    return (
+        items.append_column("length", pa.array(lengths))
+        .append_column("window", pa.array(windows))
+        .append_column("min_shared", pa.array(min_shared))
+        .append_column("signature", pa.ListArray.from_arrays(bounds, signatures.view("i8").ravel()))
+        .filter(pa.array(sizes > 0))
+    )
+
+
+def probes(
+    texts: pa.RecordBatch, classes: list[tuple[int, int]], present: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The `digest` of each text with the `length`, `window` and `minimum` of each of its windows.
+
+    `present` is a bit filter in 64-bit words. A minimum whose bit is not set belongs to no item.
+    """
+    for rows in text_portions(texts["text"]):
+        digests, words = texts["digest"][rows], plain_words(texts["text"][rows])
+        for number, owners, minima in window_minima(words, classes):
+            likely = np.flatnonzero(present[minima >> 6 & len(present) - 1] >> (minima & 63) & 1)
+            if len(likely):
+                yield pa.record_batch(
+                    {
+                        "digest": digests.take(owners[likely]),
+                        "length": np.full(len(likely), classes[number][0]),
+                        "window": np.full(len(likely), classes[number][1]),
+                        "minimum": minima[likely].view(np.int64),
+                    }
+                )
+
+
+def contained_shares(texts: pa.Array, items: pa.ListArray, shingle_words: int) -> pa.ListArray:
+    """Per text, the share that it contains of the shingles of each item in its list."""
+    shares = []
+    for row in range(len(texts)):
+        words, item_words = plain_words(texts[row : row + 1]), plain_words(items[row].values)
+        lengths = np.minimum(item_words.counts, shingle_words).tolist()
+        own = {length: shingle_set(words, 0, length) for length in set(lengths)}
+        wanted = (shingle_set(item_words, item, length) for item, length in enumerate(lengths))
+        shares.append([len(item & own[n]) / len(item) for item, n in zip(wanted, lengths)])
+    return pa.array(shares, pa.list_(pa.float64()))
+
+
 def window_minima(
     words: Words, classes: list[tuple[int, int]]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -11,6 +11,7 @@ from reelwise.llm.kernels.words import plain_words
 from reelwise.runtime import local_table
 from tests.llm.support import documents, leaks, odd_rows, prose, stored
 from tests.support.comparison import bag
+from tests.support.sessions import physical_plan
 
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([5, 6, 9, 14, 24, 54, 130, 900])]
 
@@ -55,6 +56,23 @@ def test_items_shorter_than_a_shingle_are_found_when_quoted_whole(spark, block_b
     assert bag(benchmark.remove_from(docs)) == bag(documents(spark, clean))
 
 
+def test_a_large_benchmark_is_joined_and_never_collected(spark, cluster_shaped, monkeypatch):
+    listed = [*ITEMS, (3, prose("same id", 20))]
+    rows = [(1, listed[-1][1]), (1, prose(1, 30)), (None, ITEMS[4][1]), (None, None), *ITEMS[:4]]
+    docs, collected = documents(spark, rows), []
+    to_arrow = type(docs).toArrow
+
+    def recorded(table):
+        collected.extend(table.columns)
+        return to_arrow(table)
+
+    monkeypatch.setattr(type(docs), "toArrow", recorded)
+    matches = Benchmark(items(spark, listed), block_bytes=5000).matches(docs)
+    assert bag(matches) == leaks(rows, listed)
+    assert not {"text", "signature"} & set(collected)
+    assert "Union" not in physical_plan(matches)
+
+
 def test_a_stray_phrase_does_not_make_a_candidate():
     ids, texts = zip(*ITEMS)
     index = ContainmentIndex.build(np.array(ids), pa.array(texts), 5, 0.8)
