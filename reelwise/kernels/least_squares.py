@@ -3,9 +3,12 @@
 For an id with `n` ratings `r`, whose counterparts have the vectors `Y`, the best vector solves
 `(Y'Y + regularisation * n * I) x = Y'r`.
 
-A *heavy* id has too many ratings for one block. Its ratings stay in its counterparts' blocks,
-which send it their share of `Y'Y` and `Y'r` instead of their vectors. Its own block holds only its
-ratings with other heavy ids.
+A *heavy* id has too many ratings to be worth gathering. Its ratings stay in its counterparts'
+blocks, which send it their share of `Y'Y` and `Y'r` instead of their vectors. Its own block holds
+only its ratings with other heavy ids.
+
+A light id's vector goes just to the blocks that hold a rating of it. Both ends know which those
+are, so these vectors travel in order of id, without their ids.
 """
 
 import pickle
@@ -42,17 +45,21 @@ class Ratings(NamedTuple):
     def gather(self, vectors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """For a stack of ratings: the counterparts' vectors, those times the counts, and totals."""
         known = vectors.take(self.counterparts[places], axis=0)
-        return known, known * self.counts[places, None], self.totals[places]
+        return known, known * self.counts[places, None], self.totals[places].astype(np.float64)
 
 
 class Block(NamedTuple):
     """The ids of one block, their ratings, and what the other side's blocks need from them."""
 
+    number: int
     ids: np.ndarray
     is_heavy: np.ndarray
     # Per id, the number of the rows held here and the sum of their squared ratings.
     tallies: np.ndarray
-    other_ids: np.ndarray
+    # Counterparts are numbered as their vectors arrive: light ones by block and id, then the heavy
+    # ones, which come with their ids.
+    n_light_others: int
+    named_others: np.ndarray
     held: Ratings
     # The same ratings again for the heavy counterparts, which own them here.
     heavy_others: np.ndarray
@@ -62,55 +69,94 @@ class Block(NamedTuple):
     routes: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def dump(self) -> bytes:
-        """The block as bytes, made of nothing but arrays and built-in containers."""
-        return pickle.dumps(tuple(self._replace(held=tuple(self.held), lent=tuple(self.lent))), 5)
+        """The block as compressed bytes, made of nothing but arrays and built-in types."""
+        plain = pickle.dumps(tuple(self._replace(held=tuple(self.held), lent=tuple(self.lent))), 5)
+        return _compressed(plain)
 
     @classmethod
     def load(cls, packed: pa.Table | pa.RecordBatch) -> "Block":
         """The block in a row that `arrange` made."""
-        block = cls(*pickle.loads(packed["content"][0].as_buffer()))
+        block = cls(*pickle.loads(_decompressed(packed["content"][0])))
         return block._replace(held=Ratings(*block.held), lent=Ratings(*block.lent))
 
 
+def wrap_parcels(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row per `block`, with its rows as compressed columns, which shuffle in fewer bytes."""
+    blocks = np.asarray(rows["block"])
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for places in _by_block(blocks, np.arange(len(rows)), blocks.max(initial=0) + 1):
+        if len(places):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_batch(rows.take(places))
+            parcel = sink.getvalue().to_pybytes()
+            yield pa.record_batch({"block": blocks[places[:1]], "parcel": [parcel]})
+
+
+def open_parcels(parcels: pa.Table) -> pa.Table:
+    """The rows that `wrap_parcels` was given for one block, in the narrowest exact types."""
+
+    def opened(parcel: pa.BinaryScalar) -> pa.Table:
+        rows = pa.ipc.open_stream(parcel.as_buffer()).read_all()
+        return pa.table({name: _narrowed(np.array(rows[name])) for name in rows.column_names})
+
+    # Arrow keeps the memory of earlier tasks for itself, but sorting a block needs it for NumPy.
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(map(opened, parcels["parcel"]), promote_options="permissive")
+
+
 def arrange(rows: pa.Table, n_blocks: int) -> pa.Table:
     """Sort one block's ratings once and for all, and pack them into a single row.
 
     A row with a `count` of zero only announces a heavy id.
     """
-    column = {name: np.asarray(rows[name]) for name in rows.column_names}
-    ids, owner = np.unique(column["id"], return_inverse=True)
-    is_heavy = np.bincount(owner, column["count"] == 0) > 0
-    order = np.lexsort((column["total"], column["other_id"], owner))
-    order = order[column["count"][order] > 0]
-    owner, column = owner[order], {name: values[order] for name, values in column.items()}
-    other_ids, other = np.unique(column["other_id"], return_inverse=True)
+
+    def column(name: str, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.concatenate([np.asarray(chunk) for chunk in rows[name].chunks])[places]
+
+    ids, owner = _numbered(column("id"))
+    is_rating = column("count") > 0
+    is_heavy = np.bincount(owner[~is_rating], minlength=len(ids)) > 0
+    order = np.flatnonzero(is_rating).astype(np.int32)
+    other_ids, other = _numbered(column("other_id", order))
+    by_pair = np.lexsort((column("total", order), owner[order].astype(np.int64) << 32 | other))
+    order, other = order[by_pair], other[by_pair]
+    owner = owner[order]
+    del by_pair
+
+    examples = np.empty(len(other_ids), np.int32)
+    examples[other] = order
+    homes = column("other_block", examples).astype(np.int32)
+    is_named = column("other_heavy", examples)
+    arrival = np.empty(len(other_ids), np.int32)
+    arrival[np.argsort(np.where(is_named, n_blocks, homes), kind="stable")] = np.arange(len(homes))
 
     def grouped(places: np.ndarray, owners: np.ndarray, count: int, counterparts: np.ndarray):
-        counts, totals, squares = (column[name][places] for name in ("count", "total", "squares"))
+        counts, totals, squares = (column(name, places) for name in ("count", "total", "squares"))
         tallies = np.column_stack([np.bincount(owners, each, count) for each in (counts, squares)])
         narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
         sizes = np.bincount(owners, minlength=count)
-        return tallies, Ratings(sizes, counterparts[places].astype(np.int32), narrow, totals)
+        return tallies, Ratings(sizes, counterparts, narrow, _narrowed(totals))
 
-    lent = np.flatnonzero(column["other_heavy"] & ~is_heavy[owner])
+    lent = np.flatnonzero(is_named[other] & ~is_heavy[owner]).astype(np.int32)
     lent = lent[np.argsort(other[lent], kind="stable")]
-    heavy_others, first, borrower = np.unique(
-        column["other_id"][lent], return_index=True, return_inverse=True
-    )
-    direct = ~column["other_heavy"]
-    wanted = np.unique(column["other_block"][direct].astype(np.int64) * len(ids) + owner[direct])
+    borrowers, borrower = _numbered(other[lent])
+    direct = ~is_named[other]
+    wanted, _ = _numbered(homes[other[direct]].astype(np.int64) * len(ids) + owner[direct])
     vectors_for = _by_block(wanted // len(ids), wanted % len(ids), n_blocks)
-    sums_for = _by_block(column["other_block"][lent[first]], np.arange(len(first)), n_blocks)
+    sums_for = _by_block(homes[borrowers], np.arange(len(borrowers)), n_blocks)
     everywhere = np.flatnonzero(is_heavy)
     routes = {
         target: (np.append(own, everywhere).astype(np.int32), sums)
         for target, (own, sums) in enumerate(zip(vectors_for, sums_for))
         if len(own) or len(sums) or len(everywhere)
     }
-    tallies, held = grouped(np.arange(len(owner)), owner, len(ids), other)
-    borrowed = grouped(lent, borrower, len(heavy_others), owner)
-    block = Block(ids, is_heavy, tallies, other_ids, held, heavy_others, *borrowed, routes)
-    return pa.table({"block": rows["block"][:1], "content": [block.dump()]})
+    tallies, held = grouped(order, owner, len(ids), arrival[other])
+    others = int((~is_named).sum()), other_ids[is_named]
+    borrowed = other_ids[borrowers], *grouped(order[lent], borrower, len(borrowers), owner[lent])
+    number = rows["block"][0].as_py()
+    block = Block(number, ids, is_heavy, tallies, *others, held, *borrowed, routes)
+    return pa.table({"block": pa.array([number], pa.int32()), "content": [block.dump()]})
 
 
 def solve_block(packed: pa.Table, bundles: pa.Table, regularisation: float) -> pa.Table:
@@ -164,14 +210,17 @@ def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
 
 def _solve_ids(block: Block, bundles: pa.Table, regularisation: float) -> tuple[np.ndarray, ...]:
     """Each id's vector, its tallies over all blocks, its Y'r and the trace of its Y'Y."""
-    ids, heavy_ids = (_joined(bundles[name], np.int64) for name in ("ids", "heavy_ids"))
-    rank = bundles["rank"][0].as_py()
-    vectors = _joined(bundles["vectors"]).reshape(len(ids), rank)[_places(block.other_ids, ids)]
+    rank, by_source = bundles["rank"][0].as_py(), np.argsort(np.asarray(bundles["source"]))
+    received = [bundles[row : row + 1] for row in by_source.tolist()]
+    vectors, upper = _counterparts(block, received, rank), np.triu_indices(rank)
+    square, n_upper = np.empty((rank, rank), int), len(upper[0])
+    square[upper] = square.T[upper] = np.arange(n_upper)
 
     heavy, tallies = np.flatnonzero(block.is_heavy), block.tallies.astype(np.float64)
-    sums = np.zeros((len(heavy), rank * rank + rank + 2))
-    shares = _joined(bundles["sums"]).reshape(len(heavy_ids), sums.shape[1])
-    np.add.at(sums, block.ids[heavy].searchsorted(heavy_ids), shares)
+    heavy_ids, sums = block.ids[heavy], np.zeros((len(heavy), n_upper + rank + 2))
+    for bundle in received:
+        owners = heavy_ids.searchsorted(_ids(bundle, "heavy_ids"))
+        sums[owners] += _doubles(bundle, "sums").reshape(-1, sums.shape[1])
     tallies[heavy] += sums[:, -2:]
 
     features, moments = np.empty((2, len(block.ids), rank))
@@ -187,34 +236,74 @@ def _solve_ids(block: Block, bundles: pa.Table, regularisation: float) -> tuple[
             system = weighted.swapaxes(1, 2) @ known
             if is_heavy.any():
                 elsewhere = sums[heavy.searchsorted(owners[is_heavy])]
-                system[is_heavy] += elsewhere[:, : rank * rank].reshape(-1, rank, rank)
-                moments[owners[is_heavy]] += elsewhere[:, rank * rank : -2]
+                system[is_heavy] += elsewhere[:, square]
+                moments[owners[is_heavy]] += elsewhere[:, n_upper:-2]
             features[owners] = _solve(system, ridge[owners], moments[owners])
         traces[owners] = np.einsum("nii->n", system)
     return features, tallies, moments, traces
 
 
+def _counterparts(block: Block, bundles: list[pa.Table], rank: int) -> np.ndarray:
+    """The vectors that a block's ratings refer to, from its bundles in order of their source."""
+    vectors = np.empty((block.n_light_others + len(block.named_others), rank))
+    ids, named, end = [_ids(bundle, "ids") for bundle in bundles], [], 0
+    for bundle, names in zip(bundles, ids):
+        sent = _doubles(bundle, "vectors").reshape(-1, rank)
+        n_light = len(sent) - len(names)
+        vectors[end : end + n_light] = sent[:n_light]
+        named.append(sent[n_light:].copy())
+        end += n_light
+    if end != block.n_light_others:
+        raise ValueError("The ratings changed between being read by user and by movie")
+    vectors[end:] = np.concatenate(named)[_places(block.named_others, np.concatenate(ids))]
+    return vectors
+
+
 def _bundles(block: Block, features: np.ndarray) -> pa.Table:
     """One row per block of the other side, so that few rows are shuffled."""
     rank = features.shape[1]
-    sums = np.hstack((np.empty((len(block.heavy_others), rank * rank + rank)), block.heavy_tallies))
+    rows, columns = np.triu_indices(rank)
+    sums = np.hstack((np.zeros((len(block.heavy_others), len(rows) + rank)), block.heavy_tallies))
     for owners, places in block.lent.stacks():
-        known, weighted, targets = block.lent.gather(features, places)
-        sums[owners, : rank * rank] = (weighted.swapaxes(1, 2) @ known).reshape(len(owners), -1)
-        sums[owners, rank * rank : -2] = _combine(targets, known)
+        for start in range(0, places.shape[1], _GATHERED):
+            some = places[:, start : start + _GATHERED]
+            known, weighted, targets = block.lent.gather(features, some)
+            sums[owners, : len(rows)] += (weighted.swapaxes(1, 2) @ known)[:, rows, columns]
+            sums[owners, len(rows) : -2] += _combine(targets, known)
     routes = block.routes.values()
     return pa.table(
         {
             "block": pa.array(list(block.routes), pa.int32()),
+            "source": pa.array([block.number] * len(routes), pa.int32()),
             "rank": pa.array([rank] * len(routes), pa.int32()),
-            "ids": [block.ids[own].tobytes() for own, _ in routes],
-            "vectors": [features[own].tobytes() for own, _ in routes],
+            "ids": [block.ids[block.is_heavy].tobytes()] * len(routes),
+            "vectors": [_in_planes(features.take(own, axis=0)) for own, _ in routes],
             "heavy_ids": [block.heavy_others[others].tobytes() for _, others in routes],
-            "sums": [sums[others].tobytes() for _, others in routes],
+            "sums": [_in_planes(sums[others]) for _, others in routes],
         }
     )
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's place among them, in less memory than `np.unique`."""
+    order, is_first = np.argsort(values), np.ones(len(values), bool)
+    values = values[order]
+    is_first[1:] = values[1:] != values[:-1]
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return values[is_first].astype(np.int64), numbers
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same numbers in a smaller type, if one holds them all exactly."""
+    for dtype in {"i": (np.int8, np.int32), "f": (np.float32,)}.get(values.dtype.kind, ()):
+        with np.errstate(over="ignore"):
+            narrow = values.astype(dtype)
+        if np.array_equal(narrow, values):
+            return narrow
+    return values
+
+
 def _by_block(blocks: np.ndarray, values: np.ndarray, n_blocks: int) -> list[np.ndarray]:
     order = np.argsort(blocks, kind="stable")
     return np.split(values[order], blocks[order].searchsorted(np.arange(1, n_blocks)))
@@ -225,8 +314,29 @@ def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[ids[order].searchsorted(wanted)]
 
 
-def _joined(column: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def _ids(bundle: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(bundle[name][0].as_py(), np.int64)
+
+
+def _in_planes(doubles: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, so that signs and exponents compress."""
+    return _compressed(doubles.ravel().view(np.uint8).reshape(-1, 8).T.copy().tobytes())
+
+
+def _doubles(bundle: pa.Table, name: str) -> np.ndarray:
+    """Exactly the numbers that `_in_planes` was given."""
+    planes = np.frombuffer(_decompressed(bundle[name][0]), np.uint8).reshape(8, -1)
+    return np.stack(planes, axis=1).ravel().view(np.float64)
+
+
+def _compressed(plain: bytes) -> bytes:
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _decompressed(value: pa.BinaryScalar) -> bytes:
+    content = value.as_buffer()
+    size = int.from_bytes(content[:8].to_pybytes(), "little")
+    return pa.decompress(content[8:], size, "zstd", asbytes=True)
 
 
 def _combine(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:

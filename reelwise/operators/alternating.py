@@ -25,14 +25,19 @@ from reelwise.operators.blocks import RatingBlocks, Side, block_of
 from reelwise.operators.model import FactorModel, vector_length
 from reelwise.operators.relational import lookup
 from reelwise.runtime import local_table, map_batches
-from reelwise.scratch import RecentTables, materialize
+from reelwise.scratch import RecentTables, materialize, shuffles_released
 
-_BUNDLES = "block INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
+_BUNDLES = (
+    "block INT, source INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
+)
 _SOLVED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, loss DOUBLE"
 
 # A lost executor costs at most this many iterations.
 _CHECKPOINT_INTERVAL = 5
 
+# Shuffle files stay until the next checkpoint, which is due once a vector has cost this many bytes.
+_CHECKPOINT_BYTES = 200
+
 _log = logging.getLogger(__name__)
 
 
@@ -115,20 +120,25 @@ class Solver:
         self.rank, self.regularisation = rank, regularisation
 
     def fit(self, blocks: RatingBlocks, to_users: DataFrame, iterations: int) -> FactorModel:
-        """Alternate from the first bundles. Only the movies' vectors are saved on the way."""
+        """Alternate from the first bundles.
+
+        Only the movies' vectors are saved on the way, which frees the shuffle files before them.
+        """
         _require_iterations(iterations)
-        recent = RecentTables(keep=1)
-        for iteration in range(1, iterations):
-            to_items = self.relay(blocks.users, to_users)
-            if iteration % _CHECKPOINT_INTERVAL:
-                to_users = self.relay(blocks.items, to_items)
-            else:
-                saved = recent.save(_vectors(self.solve(blocks.items, to_items), "item"))
-                to_users = first_bundles(blocks, saved)
-        users = materialize(_vectors(self.solve(blocks.users, to_users), "user"))
-        recent.clear()
-        items = self.solve(blocks.items, _sent(blocks.users, users, "user_id"))
-        return FactorModel(users, materialize(_vectors(items, "item")), self.rank)
+        recent, vector_bytes = RecentTables(keep=1), 8 * max(self.rank, 1)
+        interval = min(max(_CHECKPOINT_BYTES // vector_bytes, 1), _CHECKPOINT_INTERVAL)
+        with shuffles_released(blocks.users.packed.sparkSession):
+            for iteration in range(1, iterations):
+                to_items = self.relay(blocks.users, to_users)
+                if iteration % interval:
+                    to_users = self.relay(blocks.items, to_items)
+                else:
+                    saved = recent.save(_vectors(self.solve(blocks.items, to_items), "item"))
+                    to_users = first_bundles(blocks, saved)
+            users = materialize(_vectors(self.solve(blocks.users, to_users), "user"))
+            recent.clear()
+            items = self.solve(blocks.items, _sent(blocks.users, users, "user_id"))
+            return FactorModel(users, materialize(_vectors(items, "item")), self.rank)
 
     def solve(self, side: Side, bundles: DataFrame) -> DataFrame:
         """A side's best vectors, given the other side's bundles."""

@@ -1,7 +1,7 @@
 """Arranging ratings in bounded blocks, once by user and once by movie, for least squares steps.
 
-An id's block follows from its hash. An id with more ratings than half a block holds is *heavy*: its
-ratings are not gathered, but stay spread over the blocks of its counterparts.
+An id's block follows from its hash. A hot id, or a movie with many ratings in every block of users,
+is *heavy*: its ratings are not gathered, but stay spread over the blocks of its counterparts.
 """
 
 import math
@@ -10,16 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.least_squares import arrange
+from reelwise.kernels.least_squares import arrange, open_parcels, wrap_parcels
 from reelwise.limits import Limits
-from reelwise.operators.relational import lookup
-from reelwise.runtime import concurrently, shuffle_partitions
+from reelwise.runtime import concurrently, map_batches, shuffle_partitions
 from reelwise.scratch import materialize
 
 _OTHER_SIDE = {"user": "item", "item": "user"}
 
 # To keep more cores busy, small inputs get blocks down to this share of the full size.
-_SMALLEST_BLOCK = 0.1
+_SMALLEST_BLOCK = 0.01
+
+# From this many ratings per block of users, a movie's sums are smaller than its raters' vectors.
+_WORTH_SUMMING = 8
 
 # Up to this many blocks get a task each, however few shuffle partitions the session has.
 _OWN_TASKS = 1024
@@ -42,19 +44,17 @@ class RatingBlocks:
 
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
-        block_size = Limits.of(spark).ratings_per_block
-        counts = _rating_counts(ratings)
-        total, heaviest = counts.agg(F.sum("n_ratings"), F.max("n_ratings")).first()
-        self.n_ratings = (total or 0) // 2
-        heavy = counts.where(F.col("n_ratings") > block_size // 2)
-        heavy = materialize(heavy) if (heaviest or 0) > block_size // 2 else None
-
-        # The blocks come in whole waves of tasks, so that no core waits for a last one.
-        full_blocks = self.n_ratings / block_size
-        wave = min(int(full_blocks / _SMALLEST_BLOCK) + 1, shuffle_partitions(spark))
+        self.n_ratings = ratings.count()
+
+        # The blocks come in whole waves of tasks, so that no core waits for a last one. More blocks
+        # than that would only mean more copies of each vector.
+        full_blocks = self.n_ratings / Limits.of(spark).ratings_per_block
+        cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        wave = min(int(full_blocks / _SMALLEST_BLOCK) + 1, cores)
         n_blocks = wave * max(math.ceil(full_blocks / wave), 1)
         # Spark would not keep to a single partition, but shuffle the ratings again in every step.
         partitions = max(min(n_blocks, max(wave, _OWN_TASKS)), 2)
+        heavy = _heavy_ids(ratings, n_blocks) if n_blocks > 1 else {}
         self.users, self.items = (
             _arranged(_entries(ratings, heavy, side), n_blocks, partitions) for side in _OTHER_SIDE
         )
@@ -83,37 +83,54 @@ def _rating_counts(ratings: DataFrame) -> DataFrame:
     return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
 
 
-def _entries(ratings: DataFrame, heavy: DataFrame | None, side: str) -> DataFrame:
+def _heavy_ids(ratings: DataFrame, n_blocks: int) -> dict[str, DataFrame]:
+    """Each heavy `id`, for the sides that have any. They are far fewer than a block's ratings."""
+    limits = Limits.of(ratings.sparkSession)
+    hot = min(limits.ratings_per_block // 2, max(limits.hot_key_rows, _WORTH_SUMMING * n_blocks))
+    popular = f"side = 'item' AND n_ratings > {_WORTH_SUMMING * n_blocks}"
+    heavy = materialize(_rating_counts(ratings).where(f"n_ratings > {hot} OR {popular}"))
+    sides = heavy.select("side").distinct().collect()
+    return {side: heavy.where(F.col("side") == side).select("id") for (side,) in sides}
+
+
+def _entries(ratings: DataFrame, heavy: dict[str, DataFrame], side: str) -> DataFrame:
     """What the blocks of one side hold: each `id` with its ratings of or by an `other_id`."""
     other = _OTHER_SIDE[side]
     pair = f"bigint({side}_id) AS id", f"bigint({other}_id) AS other_id"
     measures = "1L AS count", "double(rating) AS total", "double(rating) * rating AS squares"
-    if heavy is None:
-        return ratings.selectExpr(*pair, "false AS other_heavy", *measures)
+    columns = *pair, f"{other}_heavy IS NOT NULL AS other_heavy", *measures
 
     flagged = ratings
     for name in _OTHER_SIDE:
-        flags = heavy.where(f"side = '{name}'").selectExpr(f"id AS {name}_id", f"1 AS {name}_heavy")
-        flagged = lookup(flagged, flags, f"{name}_id", "left", ratings)
-    columns = *pair, f"{other}_heavy IS NOT NULL AS other_heavy", *measures
-    light = flagged.where(f"{side}_heavy IS NULL").selectExpr(*columns)
-    # Only a pair of two heavy ids can have very many repeats.
-    both_heavy = (
-        flagged.where("user_heavy = item_heavy")
-        .selectExpr(*columns)
-        .groupBy("id", "other_id", "other_heavy")
-        .sum("count", "total", "squares")
-    )
-    announced = heavy.where(f"side = '{side}'").selectExpr("id", "0L", "false", "0L", "0D", "0D")
-    return light.union(both_heavy).union(announced)
+        if name in heavy:
+            flags = heavy[name].selectExpr(f"id AS {name}_id", f"1 AS {name}_heavy")
+            flagged = flagged.join(F.broadcast(flags), f"{name}_id", "left")
+        else:
+            flagged = flagged.withColumn(f"{name}_heavy", F.lit(None))
+    entries = flagged.where(f"{side}_heavy IS NULL").selectExpr(*columns)
+    if side not in heavy:
+        return entries
+    if other in heavy:
+        # Only a pair of two heavy ids can have very many repeats.
+        entries = entries.union(
+            flagged.where("user_heavy = item_heavy")
+            .selectExpr(*columns)
+            .groupBy("id", "other_id", "other_heavy")
+            .sum("count", "total", "squares")
+        )
+    announced = heavy[side].selectExpr("id", "0L", "false", "0L", "0D", "0D")
+    return entries.union(announced)
 
 
 def _arranged(entries: DataFrame, n_blocks: int, partitions: int) -> Side:
     blocks = {"block": block_of("id", n_blocks), "other_block": block_of("other_id", n_blocks)}
+    placed = entries.withColumns(blocks)
     packed = (
-        entries.withColumns(blocks)
+        map_batches(placed, wrap_parcels, "block INT, parcel BINARY", merged=True)
         .repartitionById(partitions, "block")
         .groupBy("block")
-        .applyInArrow(lambda rows: arrange(rows, n_blocks), "block INT, content BINARY")
+        .applyInArrow(
+            lambda parcels: arrange(open_parcels(parcels), n_blocks), "block INT, content BINARY"
+        )
     )
     return Side(packed.repartitionById(partitions, "block"), n_blocks, partitions)

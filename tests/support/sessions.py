@@ -2,6 +2,8 @@
 
 import contextlib
 import io
+from collections import Counter
+from pathlib import Path
 
 from pyspark import TaskContext
 
@@ -38,6 +40,22 @@ def physical_plan(rows):
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def shuffles_left(spark):
+    """After the block, the bytes on disk of each shuffle that it made and did not free."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes = [Path(folder) for folder in disks.localDirsString()], Counter()
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before = files()
+    yield sizes
+    for file in files() - before:
+        with contextlib.suppress(FileNotFoundError):
+            sizes[file.name.split("_")[1]] += file.stat().st_size
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt dies after handing some of them on."""
 
