@@ -66,3 +66,10 @@ def test_dividing_a_fit_into_blocks_keeps_double_precision(spark, ratings, items
         divided = alternating.refine(ratings, items, iterations=2)
     for sides in zip(brute_force.vectors_of(divided), brute_force.vectors_of(whole)):
         brute_force.assert_same_vectors(*sides, 1e-12)
+
+
+def test_refining_leaves_neither_its_join_nor_its_iterations_on_disk(spark, ratings, items):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffles_left(spark) as left:
+            alternating.refine(ratings, items, iterations=3).items.collect()
+    assert len(left) <= SETUP_SHUFFLES
