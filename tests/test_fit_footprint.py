@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.kernels.least_squares import open_parcels, wrap_parcels
-from reelwise.operators import alternating
+from reelwise.operators import alternating, tuning
 from reelwise.operators.blocks import RatingBlocks
 from reelwise.scratch import shuffles_released
 from tests.support import brute_force
@@ -73,3 +73,17 @@ def test_refining_leaves_neither_its_join_nor_its_iterations_on_disk(spark, rati
         with shuffles_left(spark) as left:
             alternating.refine(ratings, items, iterations=3).items.collect()
     assert len(left) <= SETUP_SHUFFLES
+
+
+def test_cross_validation_fits_one_fold_at_a_time(ratings, monkeypatch):
+    events, fit_each = [], tuning.fit_each
+
+    def watched(*arguments):
+        events.append("start")
+        models = fit_each(*arguments)
+        events.append("end")
+        return models
+
+    monkeypatch.setattr(tuning, "fit_each", watched)
+    tuning.cross_validate(ratings, [0.1], folds=2, settings=tuning.FitSettings(2, iterations=1))
+    assert events == ["start", "end"] * 2
