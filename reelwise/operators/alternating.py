@@ -82,7 +82,8 @@ def converge(
     _require_iterations(max_iterations)
     solver, recent = Solver(vector_length(items), regularisation), RecentTables(keep=2)
     trace, previous = [], None
-    with RatingBlocks(_of_movies(ratings, items)) as blocks:
+    spark = ratings.sparkSession
+    with RatingBlocks(_of_movies(ratings, items)) as blocks, shuffles_released(spark):
         for iteration in range(1, max_iterations + 1):
             to_users = first_bundles(blocks, items)
             solved = solver.solve(blocks.items, solver.relay(blocks.users, to_users))
@@ -97,7 +98,7 @@ def converge(
                 break
             previous = loss
     users = _vectors(solver.solve(blocks.users, to_users), "user")
-    report = local_table(ratings.sparkSession, trace, "iteration INT, loss DOUBLE, rmse DOUBLE")
+    report = local_table(spark, trace, "iteration INT, loss DOUBLE, rmse DOUBLE")
     return FactorModel(users, items.select("item_id", "n_ratings", "features"), solver.rank), report
 
 

@@ -87,3 +87,10 @@ def test_cross_validation_fits_one_fold_at_a_time(ratings, monkeypatch):
     monkeypatch.setattr(tuning, "fit_each", watched)
     tuning.cross_validate(ratings, [0.1], folds=2, settings=tuning.FitSettings(2, iterations=1))
     assert events == ["start", "end"] * 2
+
+
+def test_converging_frees_the_shuffles_of_each_iteration(spark, ratings, items):
+    with shuffles_left(spark) as left:
+        model, _ = alternating.converge(ratings, items, tolerance=0, max_iterations=3)
+        model.items.collect()
+    assert len(left) <= SETUP_SHUFFLES
