@@ -3,8 +3,9 @@
 import pytest
 
 from reelwise.operators.recommend import Recommender
+from reelwise.operators.search import search_titles
 from tests.support.comparison import bag
-from tests.support.sessions import physical_plan, settings
+from tests.support.sessions import physical_plan, settings, shuffles_left
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +23,24 @@ def test_lists_get_their_titles_without_being_shuffled(spark, limit):
         described = recommender.describe(ranked, "title")
     assert "hashpartitioning" not in physical_plan(described)
     assert sorted(bag(described, "user_id", "title")) == [(n, str(n % 5)) for n in range(200)]
+
+
+@pytest.fixture
+def searched(spark):
+    """Searches for each digit and for a missing word, and 20,000 titles of 32 hex digits."""
+    searches = spark.range(11).selectExpr("id user_id", "if(id < 10, string(id), 'z') search_text")
+    return searches, spark.range(20_000).selectExpr("id AS item_id", "md5(string(id)) AS title")
+
+
+def test_searching_shuffles_titles_but_not_their_pieces(spark, searched):
+    with shuffles_left(spark) as left:
+        results = search_titles(*searched)
+        assert len(results.collect()) == 100
+    assert sum(left.values()) < 20_000 * 250
+
+
+def test_a_filter_that_lets_everything_through_changes_no_match(searched, monkeypatch):
+    searches, catalog = searched[0], searched[1].where("item_id < 50")
+    filtered = bag(search_titles(searches, catalog))
+    monkeypatch.setattr("reelwise.operators.search.sieve", lambda rows, table, key: rows)
+    assert bag(search_titles(searches, catalog)) == filtered
