@@ -3,7 +3,7 @@
 import pytest
 
 from reelwise.operators.recommend import Recommender
-from reelwise.operators.search import search_titles
+from reelwise.operators.search import search_demand, search_titles
 from tests.support.comparison import bag
 from tests.support.sessions import physical_plan, settings, shuffles_left
 
@@ -44,3 +44,12 @@ def test_a_filter_that_lets_everything_through_changes_no_match(searched, monkey
     filtered = bag(search_titles(searches, catalog))
     monkeypatch.setattr("reelwise.operators.search.sieve", lambda rows, table, key: rows)
     assert bag(search_titles(searches, catalog)) == filtered
+
+
+def test_matches_are_counted_before_they_are_shuffled(spark, searched):
+    titles = [row.title for row in searched[1].collect()]
+    with shuffles_left(spark) as left:
+        demand = search_demand(*searched)
+        counts = {row.search_text: row.n_matches for row in demand.collect()}
+    assert counts == {text: sum(text in title for title in titles) for text in "0123456789z"}
+    assert sum(left.values()) < 20_000 * 250
