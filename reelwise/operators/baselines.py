@@ -24,10 +24,11 @@ def compare_with_baselines(
     """
     label = holdout_label(seed)
     train, test = ratings.where(label == "train"), ratings.where(label == "test")
-    model, guessed = concurrently(
-        ratings.sparkSession, lambda: fit(train, settings), lambda: _with_baselines(train, test)
+    model, baselines = concurrently(
+        ratings.sparkSession, lambda: fit(train, settings), lambda: _fit_baselines(train)
     )
-    scored = model.predict(guessed).withColumnRenamed("prediction", "factor_model")
+    predicted = model.predict(test).withColumnRenamed("prediction", "factor_model")
+    scored = _with_baselines(predicted, test, *baselines)
     scores = [
         F.struct(
             F.lit(name).alias("predictor"),
@@ -39,13 +40,21 @@ def compare_with_baselines(
     return scored.agg(F.array(scores).alias("scores")).select(F.inline("scores"))
 
 
-def _with_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Add each baseline's prediction to the test rows whose user and movie occur in training."""
+def _fit_baselines(train: DataFrame) -> tuple[Column, DataFrame, DataFrame]:
+    """The overall mean, the movies' offsets from it, and the users' offsets from both."""
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     items = _offsets(train, "item_id", F.col("rating") - mean)
-    residuals = lookup(train, items, "item_id")
+    residuals = lookup(train, items, "item_id", hashed=True)
     users = _offsets(residuals, "user_id", F.col("rating") - mean - F.col("by_item_id"))
-    known = lookup(lookup(test, items, "item_id"), users, "user_id", skewed_like=test)
+    return mean, items, users
+
+
+def _with_baselines(
+    predicted: DataFrame, test: DataFrame, mean: Column, items: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Add each baseline's prediction. Hot keys are sought in `test`, so that no join runs twice."""
+    by_user = lookup(predicted, users, "user_id", skewed_like=test, hashed=True)
+    known = lookup(by_user, items, "item_id", skewed_like=test, hashed=True)
     return known.withColumns(
         {
             "overall_mean": mean,

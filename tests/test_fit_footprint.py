@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.kernels.least_squares import open_parcels, wrap_parcels
-from reelwise.operators import alternating, tuning
+from reelwise.operators import alternating, baselines, relational, tuning
 from reelwise.operators.blocks import RatingBlocks
 from reelwise.scratch import shuffles_released
 from tests.support import brute_force
@@ -94,3 +94,11 @@ def test_converging_frees_the_shuffles_of_each_iteration(spark, ratings, items):
         model, _ = alternating.converge(ratings, items, tolerance=0, max_iterations=3)
         model.items.collect()
     assert len(left) <= SETUP_SHUFFLES
+
+
+def test_comparing_baselines_runs_no_join_just_to_find_hot_keys(spark, ratings, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(relational, "hot_keys", lambda rows, keys: sampled.append(rows.columns))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        baselines.compare_with_baselines(ratings, tuning.FitSettings(2, iterations=1))
+    assert sampled and all(columns == ratings.columns for columns in sampled)
