@@ -2,6 +2,7 @@
 
 Lengths rule nothing out here, so candidates are grouped into narrow cones. A query scores its
 nearest cones first, and the further ones only while a bound on their angle can beat what it has.
+Pairs are screened in single precision, and only the few that could place are scored exactly.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,17 @@ from reelwise.kernels.scoring import MARGIN, Standings
 _CANDIDATES_PER_CONE = 24
 _CENTRING_ROUNDS = 3
 
+# Beyond this many, bounding more cones would cost more than scoring their members.
+_MAX_CONES = 700
+
 # How many of its nearest cones a query has been offered after each round but the last.
 _ROUNDS = (2, 12)
 
-_TILE_QUERIES = 4096
+_TILE_QUERIES = 5000
+_TILE_CANDIDATES = 512
+
+# How many screened pairs are scored exactly at a time.
+_EXACT_PAIRS = 2**18
 
 
 class Fan:
@@ -26,10 +34,12 @@ class Fan:
 
     def __init__(self, candidates: pa.Table):
         ids, vectors = np.asarray(candidates["match_id"]), matrix(candidates["vector"])
-        axes = vectors[np.argsort(ids)[::_CANDIDATES_PER_CONE]]
+        by_id = np.argsort(ids)
+        axes = vectors[by_id[:: max(_CANDIDATES_PER_CONE, len(ids) // _MAX_CONES)]]
+        guides = vectors[by_id[:: max(len(ids) // (_CANDIDATES_PER_CONE * _MAX_CONES), 1)]]
         for _ in range(_CENTRING_ROUNDS):
             sums = np.zeros_like(axes)
-            np.add.at(sums, _closest(vectors, axes), vectors)
+            np.add.at(sums, _closest(guides, axes), guides)
             lengths, centres = polar(sums)
             axes = np.where(lengths[:, None] > 0, centres, axes)
         used, cone = np.unique(_closest(vectors, axes), return_inverse=True)
@@ -37,43 +47,82 @@ class Fan:
         self._axes, self._ids, self._vectors = axes[used], ids[order], vectors[order]
         self._starts = np.searchsorted(cone[order], np.arange(len(used) + 1))
         angles = _angles(np.einsum("nr,nr->n", self._vectors, self._axes[cone[order]]))
-        self._widths = np.maximum.reduceat(angles, self._starts[:-1])
-        self._chords = np.sqrt((2 - 2 * self._axes @ self._axes.T).clip(0)) + MARGIN
+        widths = np.maximum.reduceat(angles, self._starts[:-1])
+        rims = np.cos(widths), np.sin(widths), widths > np.pi / 2, np.ones(len(widths))
+        chords = np.sqrt((2 - 2 * self._axes @ self._axes.T).clip(0)) + MARGIN
+        self._rims, self._chords = np.array(rims, np.float32), chords.astype(np.float32)
+        self._rough = self._vectors.astype(np.float32)
         self.pairs_scored = 0
 
+    @classmethod
+    def restored(cls, state: dict) -> "Fan":
+        """A fan from the `vars` of another, which can be unpickled without this package."""
+        fan = cls.__new__(cls)
+        vars(fan).update(state)
+        return fan
+
+    def scan(
+        self, queries: pa.RecordBatch, k: int, decimals: int | None
+    ) -> Iterator[pa.RecordBatch]:
+        """`closest` for any number of queries, a tile at a time."""
+        for offset in range(0, queries.num_rows, _TILE_QUERIES):
+            yield self.closest(queries.slice(offset, _TILE_QUERIES), k, decimals)
+
     def closest(self, queries: pa.RecordBatch, k: int, decimals: int | None) -> pa.RecordBatch:
         """Each query's `k` closest candidates that reach its `floor`, other than its own id."""
         vectors, own_ids = matrix(queries["vector"]), np.asarray(queries["query_id"])
-        cosines = vectors @ self._axes.T
+        rough = vectors.astype(np.float32)
+        cosines = rough @ self._axes.T.astype(np.float32)
         slack = MARGIN + (0.0 if decimals is None else 10.0**-decimals)
-        ceilings, falling = self._ceilings(cosines) + slack, -np.sort(-cosines, axis=1)
+        falling = np.sort(cosines, axis=1)[:, ::-1]
+        borders = (falling[:, :1] - MARGIN - cosines) / self._chords[cosines.argmax(axis=1)]
         best, unseen = Standings(np.array(queries["floor"]), k, decimals), cosines > -np.inf
 
         for offered in (*_ROUNDS, len(self._axes)):
-            near = cosines >= falling[:, :offered][:, -1:]
-            due = np.ascontiguousarray((unseen & near & (ceilings >= best.bar[:, None])).T)
+            near, needed = cosines >= falling[:, :offered][:, -1:], best.bar - slack
+            due = np.ascontiguousarray((unseen & near & self._reaches(cosines, borders, needed)).T)
             unseen &= ~near
-            for cone in np.flatnonzero(due.any(axis=1)):
-                rows, members = np.flatnonzero(due[cone]), slice(*self._starts[cone : cone + 2])
-                scores = vectors[rows] @ self._vectors[members].T
-                self.pairs_scored += scores.size
-                row, column = np.nonzero(scores >= (best.bar[rows] - slack)[:, None])
-                rows, ids, scores = rows[row], self._ids[members][column], scores[row, column]
+            for rows, places in _regrouped(self._screen(rough, due, needed, k, slack)):
+                left, right = vectors.take(rows, axis=0), self._vectors.take(places, axis=0)
+                ids, scores = self._ids[places], np.einsum("nr,nr->n", left, right)
                 is_other = ids != own_ids[rows]
                 best.enter(rows[is_other], ids[is_other], scores[is_other])
-            best.settle()
+                best.settle()
         return best.report(queries)
 
-    def _ceilings(self, cosines: np.ndarray) -> np.ndarray:
-        """The highest cosine that each query can have with a member of each cone.
+    def _reaches(self, cosines: np.ndarray, borders: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Whether a member of each cone can have the `needed` cosine with each query.
 
         A member lies within its cone's width of the axis, and on its own side of the plane
-        halfway between that axis and the query's nearest one.
+        halfway between that axis and the query's nearest one, whose distance is in `borders`.
         """
-        past_rim = _angles(cosines) - self._widths
-        lead = cosines.max(axis=1, keepdims=True) - cosines
-        past_border = np.arcsin((lead / self._chords[cosines.argmax(axis=1)]).clip(0, 1))
-        return np.cos(np.maximum(past_rim, past_border))
+        radius = _angles(needed)
+        is_obtuse = radius > np.pi / 2
+        sines = np.where(is_obtuse, np.inf, np.sin(radius)).astype(np.float32)
+        # The cosine of radius plus width, lowered beyond any cosine if either angle is obtuse.
+        terms = np.broadcast_arrays(np.cos(radius), -np.sin(radius), -3, -3 * is_obtuse - MARGIN)
+        rims = np.column_stack(terms).astype(np.float32) @ self._rims
+        return (cosines >= rims) & (borders <= sines[:, None])
+
+    def _screen(
+        self, rough: np.ndarray, due: np.ndarray, needed: np.ndarray, k: int, slack: float
+    ) -> Iterator[np.ndarray]:
+        """Pairs of a query's row and a member of its `due` cones that are worth scoring."""
+        needed = needed.astype(np.float32)
+        has_no_bar = np.isneginf(needed)
+        for cone in np.flatnonzero(due.any(axis=1)):
+            rows, (first, end) = np.flatnonzero(due[cone]), self._starts[cone : cone + 2].tolist()
+            asking = rough.take(rows, axis=0)
+            for start in range(first, end, _TILE_CANDIDATES):
+                scores = asking @ self._rough[start : min(start + _TILE_CANDIDATES, end)].T
+                self.pairs_scored += scores.size
+                if scores.shape[1] > k and has_no_bar[rows].any():
+                    # One more than k, as a query may meet itself.
+                    last = np.partition(scores, -k - 1, axis=1)[:, -k - 1]
+                    needed[rows] = np.maximum(needed[rows], last - slack)
+                hits = np.flatnonzero(scores >= needed[rows, None])
+                row, column = np.divmod(hits, scores.shape[1])
+                yield np.array((rows[row], start + column))
 
 
 def scan_by_angle(
@@ -81,8 +130,21 @@ def scan_by_angle(
 ) -> Iterator[pa.RecordBatch]:
     """The closest candidates of all queries that visit one cell."""
     fan = Fan(candidates)
-    for batch in queries.combine_chunks().to_batches(_TILE_QUERIES):
-        yield fan.closest(batch, k, decimals)
+    for batch in queries.combine_chunks().to_batches():
+        yield from fan.scan(batch, k, decimals)
+
+
+def _regrouped(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same columns in fewer arrays, of at most `_EXACT_PAIRS` each."""
+    held, size = [], 0
+    for some in pairs:
+        held.append(some)
+        size += some.shape[1]
+        if size >= _EXACT_PAIRS:
+            yield from np.array_split(np.hstack(held), size // _EXACT_PAIRS + 1, axis=1)
+            held, size = [], 0
+    if size:
+        yield np.hstack(held)
 
 
 def _closest(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:

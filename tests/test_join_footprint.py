@@ -1,9 +1,13 @@
 """What lists, searches and statistics shuffle when Spark broadcasts no table by itself."""
 
+import numpy as np
 import pytest
 
+from reelwise.kernels.arrays import polar
+from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender
 from reelwise.operators.search import search_demand, search_titles
+from reelwise.runtime import local_table
 from tests.support.comparison import bag
 from tests.support.sessions import physical_plan, settings, shuffles_left
 
@@ -53,3 +57,14 @@ def test_matches_are_counted_before_they_are_shuffled(spark, searched):
         counts = {row.search_text: row.n_matches for row in demand.collect()}
     assert counts == {text: sum(text in title for title in titles) for text in "0123456789z"}
     assert sum(left.values()) < 20_000 * 250
+
+
+@pytest.mark.parametrize("limit", ["1000", "250"], ids=["broadcast", "in cells"])
+def test_closest_directions_are_exact_and_use_cells_only_when_many(spark, limit):
+    _, vectors = polar(np.random.default_rng(0).normal(0.3, 1, (600, 12)))
+    rows = local_table(spark, list(enumerate(vectors.tolist())), "id BIGINT, v ARRAY<DOUBLE>")
+    with settings(spark, {"spark.reelwise.broadcast_vectors": limit}):
+        found = closest_directions(rows, rows, 3)
+    assert ("CoGroups" in physical_plan(found)) == (limit == "250")
+    matches = [match for *_, match in sorted(bag(found, "query_id", "position", "match_id"))]
+    assert matches == np.argsort(-vectors @ vectors.T)[:, 1:4].ravel().tolist()
