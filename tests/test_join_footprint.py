@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from reelwise.kernels.arrays import polar
+from reelwise.operators.evaluation import error_summary
 from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender
 from reelwise.operators.search import search_demand, search_titles
+from reelwise.plans.inputs import SiteData
 from reelwise.runtime import local_table
 from tests.support.comparison import bag
 from tests.support.sessions import physical_plan, settings, shuffles_left
@@ -68,3 +70,9 @@ def test_closest_directions_are_exact_and_use_cells_only_when_many(spark, limit)
     assert ("CoGroups" in physical_plan(found)) == (limit == "250")
     matches = [match for *_, match in sorted(bag(found, "query_id", "position", "match_id"))]
     assert matches == np.argsort(-vectors @ vectors.T)[:, 1:4].ravel().tolist()
+
+
+def test_ratings_are_scored_without_being_sorted(spark, odd_dir):
+    data = SiteData(spark, odd_dir)
+    plan = physical_plan(error_summary(data.model, data.history))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
