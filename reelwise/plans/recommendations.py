@@ -86,7 +86,8 @@ def export_recommendations_json(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Export one JSON document per user, and read back each list with the ten titles shown."""
-    documents = lists.export_lists(Store(spark, store_dir), SiteData(spark, data_dir).lists)
+    data = SiteData(spark, data_dir)
+    documents = lists.export_lists(Store(spark, store_dir), data.lists, data.user_vectors.count())
     return documents.select(
         "user_id",
         F.size("recommendations").alias("n_items"),

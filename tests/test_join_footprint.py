@@ -1,14 +1,20 @@
 """What lists, searches and statistics shuffle when Spark broadcasts no table by itself."""
 
+import gzip
+import json
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from reelwise.jobs import layout, lists
 from reelwise.kernels.arrays import polar
 from reelwise.operators.evaluation import error_summary
 from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender
 from reelwise.operators.search import search_demand, search_titles
 from reelwise.plans.inputs import SiteData
+from reelwise.plans.recommendations import export_recommendations_json
 from reelwise.runtime import local_table
 from tests.support.comparison import bag
 from tests.support.sessions import physical_plan, settings, shuffles_left
@@ -76,3 +82,16 @@ def test_ratings_are_scored_without_being_sorted(spark, odd_dir):
     data = SiteData(spark, odd_dir)
     plan = physical_plan(error_summary(data.model, data.history))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_large_export_is_compressed_and_has_the_same_documents(
+    spark, odd_dir, store, monkeypatch
+):
+    plain = export_recommendations_json(spark, odd_dir).collect()
+    monkeypatch.setattr(lists, "DOCUMENTS_PER_TASK", len(plain) // 5)
+    compressed = export_recommendations_json(spark, odd_dir, store.root).collect()
+    assert sorted(compressed) == sorted(plain)
+    (folder,) = store.latest().folders(layout.LIST_DOCUMENTS)
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.json.gz"))
+    stored = {row["user_id"]: row["recommendations"] for row in map(json.loads, text.splitlines())}
+    assert stored == {row.user_id: json.loads(row.payload) for row in plain}
