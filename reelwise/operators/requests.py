@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.numbers import leading_integer, whole_integer
 from reelwise.operators.model import FactorModel
 from reelwise.operators.relational import lookup
+from reelwise.operators.sieve import sieve
+from reelwise.runtime import fits_broadcast
 
 
 def title_answers(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -21,8 +23,10 @@ def prediction_answers(requests: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def list_answers(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """The entries of the sender's list, for each request."""
-    answered = lookup(requests.select("request_id", "user_id"), lists, "user_id")
+    """The entries of the sender's list, for each request. Few other users' lists are shuffled."""
+    asked = requests.select("request_id", "user_id")
+    wanted = lists if fits_broadcast(asked) else sieve(lists, asked, "user_id")
+    answered = lookup(asked, wanted, "user_id")
     return answered.select("request_id", *lists.columns)
 
 

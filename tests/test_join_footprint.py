@@ -12,6 +12,7 @@ from reelwise.kernels.arrays import polar
 from reelwise.operators.evaluation import error_summary
 from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender
+from reelwise.operators.requests import list_answers
 from reelwise.operators.search import search_demand, search_titles
 from reelwise.plans.inputs import SiteData
 from reelwise.plans.recommendations import export_recommendations_json
@@ -95,3 +96,12 @@ def test_a_large_export_is_compressed_and_has_the_same_documents(
     text = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.json.gz"))
     stored = {row["user_id"]: row["recommendations"] for row in map(json.loads, text.splitlines())}
     assert stored == {row.user_id: json.loads(row.payload) for row in plain}
+
+
+def test_serving_does_not_shuffle_the_lists_that_nobody_asked_for(spark):
+    entries = spark.range(200_000).selectExpr("id DIV 2 AS user_id", "xxhash64(id) AS item_id")
+    asked = spark.range(10).selectExpr("id AS request_id", "int(nullif(id % 5, 0)) AS user_id")
+    with shuffles_left(spark) as left:
+        answers = list_answers(asked, entries)
+        assert len(answers.collect()) == 16
+    assert sum(left.values()) < 20_000
