@@ -14,6 +14,7 @@ from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender
 from reelwise.operators.requests import list_answers
 from reelwise.operators.search import search_demand, search_titles
+from reelwise.operators.statistics import user_stats
 from reelwise.plans.inputs import SiteData
 from reelwise.plans.recommendations import export_recommendations_json
 from reelwise.runtime import local_table
@@ -105,3 +106,15 @@ def test_serving_does_not_shuffle_the_lists_that_nobody_asked_for(spark):
         answers = list_answers(asked, entries)
         assert len(answers.collect()) == 16
     assert sum(left.values()) < 20_000
+
+
+def test_user_stats_take_more_tasks_for_more_ratings(spark, monkeypatch):
+    ratings = spark.range(2000).selectExpr(
+        "if(id < 1000, -1, id DIV 4) AS user_id", "id % 2 AS item_id", "id % 2 + 1D AS rating"
+    )
+    monkeypatch.setattr("reelwise.operators.statistics._PAIRS_PER_TASK", 100)
+    with settings(spark, {"spark.reelwise.hot_key_rows": "40"}):
+        stats = user_stats(ratings)
+    assert stats.rdd.getNumPartitions() >= 20
+    expected = [(-1, 1000, 2, 1.5, 1.5), *((user, 4, 2, 1.5, 1.5) for user in range(250, 500))]
+    assert sorted(map(tuple, stats.collect())) == expected
