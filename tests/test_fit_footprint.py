@@ -75,6 +75,12 @@ def test_refining_leaves_neither_its_join_nor_its_iterations_on_disk(spark, rati
     assert len(left) <= SETUP_SHUFFLES
 
 
+def test_more_shuffle_partitions_than_cores_make_no_more_blocks(spark, ratings):
+    many = {"spark.sql.shuffle.partitions": "200", "spark.reelwise.ratings_per_block": "10000"}
+    with settings(spark, many):
+        assert RatingBlocks(ratings).users.n_blocks == spark.sparkContext.defaultParallelism
+
+
 def test_cross_validation_fits_one_fold_at_a_time(ratings, monkeypatch):
     events, fit_each = [], tuning.fit_each
 
