@@ -184,6 +184,24 @@ def relay_block(packed: pa.Table, bundles: pa.Table, regularisation: float) -> p
     return _bundles(block, _solve_ids(block, bundles, regularisation)[0])
 
 
+def keep_block(packed: pa.Table, bundles: pa.Table, regularisation: float) -> pa.Table:
+    """Like `relay_block`, but return one row that holds each vector once, to be stored."""
+    block = Block.load(packed)
+    features = _solve_ids(block, bundles, regularisation)[0]
+    outline = _bundles(block, features, np.arange(len(features), dtype=np.int64))
+    return pa.table({"vectors": [_in_planes(features)], "outline": [pickle.dumps(outline, 5)]})
+
+
+def restore_bundles(kept: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The bundles that rows of `keep_block` stand for."""
+    for row in range(len(kept)):
+        outline = pickle.loads(kept["outline"][row].as_py())
+        features = _doubles(kept[row : row + 1], "vectors").reshape(-1, outline["rank"][0].as_py())
+        for bundle in outline.to_batches(max_chunksize=1):
+            sent = _in_planes(features.take(_doubles(bundle, "vectors").view(np.int64), axis=0))
+            yield bundle.set_column(bundle.schema.get_field_index("vectors"), "vectors", [sent])
+
+
 def send_block(packed: pa.Table, vectors: pa.Table) -> pa.Table:
     """The bundles that the other side needs from a block whose vectors are given."""
     block, ids = Block.load(packed), np.asarray(vectors["id"])
@@ -259,9 +277,12 @@ def _counterparts(block: Block, bundles: list[pa.Table], rank: int) -> np.ndarra
     return vectors
 
 
-def _bundles(block: Block, features: np.ndarray) -> pa.Table:
-    """One row per block of the other side, so that few rows are shuffled."""
-    rank = features.shape[1]
+def _bundles(block: Block, features: np.ndarray, stand_ins: np.ndarray | None = None) -> pa.Table:
+    """One row per block of the other side, so that few rows are shuffled.
+
+    `stand_ins` has a 64-bit integer per id, to take the place of its vector.
+    """
+    rank, sent = features.shape[1], features if stand_ins is None else stand_ins
     rows, columns = np.triu_indices(rank)
     sums = np.hstack((np.zeros((len(block.heavy_others), len(rows) + rank)), block.heavy_tallies))
     for owners, places in block.lent.stacks():
@@ -277,7 +298,7 @@ def _bundles(block: Block, features: np.ndarray) -> pa.Table:
             "source": pa.array([block.number] * len(routes), pa.int32()),
             "rank": pa.array([rank] * len(routes), pa.int32()),
             "ids": [block.ids[block.is_heavy].tobytes()] * len(routes),
-            "vectors": [_in_planes(features.take(own, axis=0)) for own, _ in routes],
+            "vectors": [_in_planes(sent.take(own, axis=0)) for own, _ in routes],
             "heavy_ids": [block.heavy_others[others].tobytes() for _, others in routes],
             "sums": [_in_planes(sums[others]) for _, others in routes],
         }

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
-from reelwise.kernels.least_squares import relay_block, seed_blocks, send_block, solve_block
+from reelwise.kernels.least_squares import (
+    keep_block,
+    relay_block,
+    restore_bundles,
+    seed_blocks,
+    send_block,
+    solve_block,
+)
 from reelwise.kernels.workers import settle_worker
 from reelwise.operators.blocks import RatingBlocks, Side, block_of
 from reelwise.operators.model import FactorModel, vector_length
@@ -30,13 +37,14 @@ from reelwise.scratch import RecentTables, materialize, shuffles_released
 _BUNDLES = (
     "block INT, source INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
 )
+_KEPT = "vectors BINARY, outline BINARY"
 _SOLVED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, loss DOUBLE"
 
 # A lost executor costs at most this many iterations.
-_CHECKPOINT_INTERVAL = 5
+_CHECKPOINT_INTERVAL = 3
 
-# Shuffle files stay until the next checkpoint, which is due once a vector has cost this many bytes.
-_CHECKPOINT_BYTES = 200
+# Shuffle files stay until the next checkpoint, which is due before they exceed this many bytes.
+_CHECKPOINT_BYTES = 64 * 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -112,6 +120,11 @@ def random_bundles(blocks: RatingBlocks, rank: int, seed: int) -> DataFrame:
     return map_batches(blocks.items.packed, partial(seed_blocks, rank=rank, seed=seed), _BUNDLES)
 
 
+def iterations_on_disk(blocks: RatingBlocks, rank: int) -> int:
+    """How many iterations may keep their shuffle files at once, at about a vector per rating."""
+    return max(_CHECKPOINT_BYTES // max(8 * rank * blocks.n_ratings, 1), 1)
+
+
 class Solver:
     """The steps of one fit."""
 
@@ -124,18 +137,19 @@ class Solver:
         """Alternate from the first bundles.
 
         Only the movies' vectors are saved on the way, which frees the shuffle files before them.
+        A large fit does so in every iteration.
         """
         _require_iterations(iterations)
-        recent, vector_bytes = RecentTables(keep=1), 8 * max(self.rank, 1)
-        interval = min(max(_CHECKPOINT_BYTES // vector_bytes, 1), _CHECKPOINT_INTERVAL)
+        recent, keep = RecentTables(keep=1), partial(keep_block, regularisation=self.regularisation)
+        interval = min(iterations_on_disk(blocks, self.rank), _CHECKPOINT_INTERVAL)
         with shuffles_released(blocks.users.packed.sparkSession):
             for iteration in range(1, iterations):
                 to_items = self.relay(blocks.users, to_users)
                 if iteration % interval:
                     to_users = self.relay(blocks.items, to_items)
                 else:
-                    saved = recent.save(_vectors(self.solve(blocks.items, to_items), "item"))
-                    to_users = first_bundles(blocks, saved)
+                    saved = recent.save(_step(blocks.items, to_items, keep, _KEPT))
+                    to_users = map_batches(saved, restore_bundles, _BUNDLES)
             users = materialize(_vectors(self.solve(blocks.users, to_users), "user"))
             recent.clear()
             items = self.solve(blocks.items, _sent(blocks.users, users, "user_id"))

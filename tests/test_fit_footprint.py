@@ -7,9 +7,9 @@ import pytest
 from reelwise.kernels.least_squares import open_parcels, wrap_parcels
 from reelwise.operators import alternating, baselines, relational, tuning
 from reelwise.operators.blocks import RatingBlocks
-from reelwise.scratch import shuffles_released
+from reelwise.scratch import RecentTables, shuffles_released
 from tests.support import brute_force
-from tests.support.sessions import settings, shuffles_left
+from tests.support.sessions import physical_plan, settings, shuffles_left
 
 # Counting the ratings, and per side two shuffles to arrange the blocks and one to cache them.
 SETUP_SHUFFLES = 7
@@ -108,3 +108,23 @@ def test_comparing_baselines_runs_no_join_just_to_find_hot_keys(spark, ratings,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         baselines.compare_with_baselines(ratings, tuning.FitSettings(2, iterations=1))
     assert sampled and all(columns == ratings.columns for columns in sampled)
+
+
+def test_a_large_fit_saves_every_iteration_and_gives_the_same_vectors(
+    spark, ratings, items, monkeypatch
+):
+    plans, save = [], RecentTables.save
+
+    def watched(tables, rows):
+        plans.append(physical_plan(rows).partition("\n\n")[0])
+        return save(tables, rows)
+
+    solver, divided = alternating.Solver(2, 0.1), {"spark.reelwise.ratings_per_block": "5000"}
+    with settings(spark, divided), RatingBlocks(ratings) as blocks:
+        small = solver.fit(blocks, alternating.first_bundles(blocks, items), 3)
+        monkeypatch.setattr(RecentTables, "save", watched)
+        blocks.n_ratings = 50_000_000
+        large = solver.fit(blocks, alternating.first_bundles(blocks, items), 3)
+    assert [plan.count("FlatMapCoGroupsInArrow") for plan in plans] == [3, 2]
+    for sides in zip(brute_force.vectors_of(large), brute_force.vectors_of(small)):
+        brute_force.assert_same_vectors(*sides, 1e-15)
