@@ -1,5 +1,7 @@
 """What fits shuffle, and what they leave on disk."""
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -128,3 +130,21 @@ def test_a_large_fit_saves_every_iteration_and_gives_the_same_vectors(
     assert [plan.count("FlatMapCoGroupsInArrow") for plan in plans] == [3, 2]
     for sides in zip(brute_force.vectors_of(large), brute_force.vectors_of(small)):
         brute_force.assert_same_vectors(*sides, 1e-15)
+
+
+def test_large_candidates_take_turns_and_leave_no_scoring_on_disk(spark, ratings, monkeypatch):
+    alone, fit = threading.Lock(), alternating.Solver.fit
+
+    def watched(*arguments):
+        assert alone.acquire(blocking=False)
+        model = fit(*arguments)
+        alone.release()
+        return model
+
+    monkeypatch.setattr(alternating.Solver, "fit", watched)
+    monkeypatch.setattr(alternating, "_CHECKPOINT_BYTES", 1000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffles_left(spark) as left:
+            scores = tuning.tune_rank(ratings, [1, 2], tuning.FitSettings(iterations=1))
+            assert [row.model_rank for row in scores.collect()] == [1, 2]
+    assert len(left) <= SETUP_SHUFFLES
