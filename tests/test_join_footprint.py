@@ -18,6 +18,7 @@ from reelwise.operators.statistics import user_stats
 from reelwise.plans.inputs import SiteData
 from reelwise.plans.recommendations import export_recommendations_json
 from reelwise.runtime import local_table
+from reelwise.streaming import recommendations as streams
 from tests.support.comparison import bag
 from tests.support.sessions import physical_plan, settings, shuffles_left
 
@@ -118,3 +119,19 @@ def test_user_stats_take_more_tasks_for_more_ratings(spark, monkeypatch):
     assert stats.rdd.getNumPartitions() >= 20
     expected = [(-1, 1000, 2, 1.5, 1.5), *((user, 4, 2, 1.5, 1.5) for user in range(250, 500))]
     assert sorted(map(tuple, stats.collect())) == expected
+
+
+def test_answering_changes_leaves_no_shuffled_lists_on_disk(spark, store, tmp_path, monkeypatch):
+    entries = spark.range(20_000).selectExpr(
+        "id DIV 2 AS user_id", "int(id % 2 + 1) AS position", "xxhash64(id) AS item_id"
+    )
+    entries = entries.selectExpr("*", "'Heat' AS title", "3D AS prediction", "25L AS rating_count")
+    monkeypatch.setattr(streams, "_retraining", lambda basis: lambda draft, batch: entries)
+    changes = spark.range(6).selectExpr("id seq", "id % 3 user_id", "id item_id", "4D rating")
+    changes.write.parquet(inbox := str(tmp_path / "inbox"))
+    with shuffles_left(spark) as left:
+        arriving = spark.readStream.schema(changes.schema).parquet(inbox)
+        streams.answer_updates(arriving, store, None).awaitTermination()
+        logged = bag(store.latest().read(streams.RATE_RESPONSES), "seq", "user_id", "position")
+    assert sorted(logged.elements()) == [(seq, seq % 3, at) for seq in range(6) for at in (1, 2)]
+    assert not left
