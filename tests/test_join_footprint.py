@@ -135,3 +135,18 @@ def test_answering_changes_leaves_no_shuffled_lists_on_disk(spark, store, tmp_pa
         logged = bag(store.latest().read(streams.RATE_RESPONSES), "seq", "user_id", "position")
     assert sorted(logged.elements()) == [(seq, seq % 3, at) for seq in range(6) for at in (1, 2)]
     assert not left
+
+
+def test_lists_are_replaced_without_being_shuffled(spark, store):
+    entries = spark.range(50_000).selectExpr(
+        "id DIV 25 AS user_id", "int(id % 25 + 1) AS position", "md5(string(id)) AS title"
+    )
+    entries = entries.selectExpr("*", "position item_id", "3D AS prediction", "25L AS rating_count")
+    users, new = spark.range(1, 2000).toDF("user_id"), entries.where("user_id > 1")
+    with shuffles_left(spark) as left, store.publish() as draft:
+        lists.write_lists(draft, entries, 1)
+        assert lists.replace_lists(draft, users, new, 2).count() == 1998 * 25
+    assert sum(left.values()) < 50_000 * 2
+    stored = store.latest().read(layout.LISTS).where("position IS NOT NULL")
+    expected = {(0, 1): 25} | {(user, 2): 25 for user in range(2, 2000)}
+    assert bag(stored, "user_id", "model_version") == expected
