@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwise.jobs import retraining
 from reelwise.kernels.least_squares import open_parcels, wrap_parcels
 from reelwise.operators import alternating, baselines, relational, tuning
 from reelwise.operators.blocks import RatingBlocks
@@ -148,3 +149,14 @@ def test_large_candidates_take_turns_and_leave_no_scoring_on_disk(spark, ratings
             scores = tuning.tune_rank(ratings, [1, 2], tuning.FitSettings(iterations=1))
             assert [row.model_rank for row in scores.collect()] == [1, 2]
     assert len(left) <= SETUP_SHUFFLES
+
+
+def test_a_retrain_frees_the_shuffles_of_its_lists(spark, ratings, store, monkeypatch):
+    monkeypatch.setattr(retraining, "fit_settings", lambda _: tuning.FitSettings(2, iterations=1))
+    basis = retraining.Basis(ratings, spark.range(20).selectExpr("id item_id", "string(id) title"))
+    profiles = spark.range(5).selectExpr("-1L AS user_id", "id AS item_id", "4D AS rating")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffles_left(spark) as left, store.publish() as draft:
+            entries = retraining.retrain_with_profiles(draft, basis, profiles).collect()
+    assert sorted(row.item_id for row in entries) == list(range(5, 20))
+    assert len(left) <= SETUP_SHUFFLES

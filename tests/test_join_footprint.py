@@ -11,7 +11,7 @@ from reelwise.jobs import layout, lists
 from reelwise.kernels.arrays import polar
 from reelwise.operators.evaluation import error_summary
 from reelwise.operators.nearest import closest_directions
-from reelwise.operators.recommend import Recommender
+from reelwise.operators.recommend import Recommender, rated_by
 from reelwise.operators.requests import list_answers
 from reelwise.operators.search import search_demand, search_titles
 from reelwise.operators.statistics import user_stats
@@ -150,3 +150,11 @@ def test_lists_are_replaced_without_being_shuffled(spark, store):
     stored = store.latest().read(layout.LISTS).where("position IS NOT NULL")
     expected = {(0, 1): 25} | {(user, 2): 25 for user in range(2, 2000)}
     assert bag(stored, "user_id", "model_version") == expected
+
+
+def test_finding_what_some_users_rated_does_not_shuffle_the_history(spark):
+    history = spark.range(200_000).selectExpr("id DIV 2 AS user_id", "xxhash64(id) AS item_id")
+    with shuffles_left(spark) as left:
+        rated = rated_by(spark.range(10).toDF("user_id"), history)
+        assert sorted(rated.collect()) == sorted(history.where("user_id < 10").collect())
+    assert sum(left.values()) < 20_000
