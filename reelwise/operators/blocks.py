@@ -7,6 +7,7 @@ is *heavy*: its ratings are not gathered, but stay spread over the blocks of its
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,12 +126,16 @@ def _entries(ratings: DataFrame, heavy: dict[str, DataFrame], side: str) -> Data
 def _arranged(entries: DataFrame, n_blocks: int, partitions: int) -> Side:
     blocks = {"block": block_of("id", n_blocks), "other_block": block_of("other_id", n_blocks)}
     placed = entries.withColumns(blocks)
+
+    # Unlike `applyInArrow`, an aggregate keeps the partitioning, so no block is shuffled again.
+    @F.arrow_udf("binary")
+    def pack(parcels: pa.Array) -> bytes:
+        return arrange(open_parcels(pa.table({"parcel": parcels})), n_blocks)["content"][0].as_py()
+
     packed = (
         map_batches(placed, wrap_parcels, "block INT, parcel BINARY", merged=True)
         .repartitionById(partitions, "block")
         .groupBy("block")
-        .applyInArrow(
-            lambda parcels: arrange(open_parcels(parcels), n_blocks), "block INT, content BINARY"
-        )
+        .agg(pack("parcel").alias("content"))
     )
-    return Side(packed.repartitionById(partitions, "block"), n_blocks, partitions)
+    return Side(packed, n_blocks, partitions)

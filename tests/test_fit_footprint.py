@@ -160,3 +160,11 @@ def test_a_retrain_frees_the_shuffles_of_its_lists(spark, ratings, store, monkey
             entries = retraining.retrain_with_profiles(draft, basis, profiles).collect()
     assert sorted(row.item_id for row in entries) == list(range(5, 20))
     assert len(left) <= SETUP_SHUFFLES
+
+
+def test_arranging_blocks_shuffles_the_ratings_once(spark, ratings):
+    with settings(spark, {"spark.reelwise.ratings_per_block": "5000"}):
+        packed = RatingBlocks(ratings).users.packed
+    with shuffles_left(spark) as left:
+        assert sorted(row.block for row in packed.collect()) == [0, 1, 2, 3]
+    assert len(left) == 1
