@@ -108,7 +108,7 @@ def open_parcels(parcels: pa.Table) -> pa.Table:
 def arrange(rows: pa.Table, n_blocks: int) -> pa.Table:
     """Sort one block's ratings once and for all, and pack them into a single row.
 
-    A row with a `count` of zero only announces a heavy id.
+    The other side has `n_blocks` blocks. A row with a `count` of zero only announces a heavy id.
     """
 
     def column(name: str, places: np.ndarray | slice = slice(None)) -> np.ndarray:

@@ -53,12 +53,11 @@ class RatingBlocks:
         cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         wave = min(int(full_blocks / _SMALLEST_BLOCK) + 1, cores)
         n_blocks = wave * max(math.ceil(full_blocks / wave), 1)
-        # Spark would not keep to a single partition, but shuffle the ratings again in every step.
-        partitions = max(min(n_blocks, max(wave, _OWN_TASKS)), 2)
-        heavy = _heavy_ids(ratings, n_blocks) if n_blocks > 1 else {}
-        self.users, self.items = (
-            _arranged(_entries(ratings, heavy, side), n_blocks, partitions) for side in _OTHER_SIDE
-        )
+        heavy, spared = _heavy_ids(ratings, n_blocks) if n_blocks > 1 else ({}, 0)
+        # Movies' blocks are filled as far as users', so the work that they are spared saves blocks.
+        n_item_blocks = n_blocks - n_blocks * spared // max(self.n_ratings, 1)
+        self.users = _arranged(_entries(ratings, heavy, "user"), n_blocks, n_item_blocks, wave)
+        self.items = _arranged(_entries(ratings, heavy, "item"), n_item_blocks, n_blocks, wave)
 
     def __enter__(self) -> "RatingBlocks":
         tables = self.users.packed.persist(), self.items.packed.persist()
@@ -84,14 +83,22 @@ def _rating_counts(ratings: DataFrame) -> DataFrame:
     return sides.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
 
 
-def _heavy_ids(ratings: DataFrame, n_blocks: int) -> dict[str, DataFrame]:
-    """Each heavy `id`, for the sides that have any. They are far fewer than a block's ratings."""
+def _heavy_ids(ratings: DataFrame, n_blocks: int) -> tuple[dict[str, DataFrame], int]:
+    """Each heavy `id`, for the sides that have any. They are far fewer than a block's ratings.
+
+    Also returns how many ratings the movies' blocks are spared, at least: those of heavy movies,
+    less the worth of the sums that come instead, and less any by heavy users.
+    """
     limits = Limits.of(ratings.sparkSession)
     hot = min(limits.ratings_per_block // 2, max(limits.hot_key_rows, _WORTH_SUMMING * n_blocks))
     popular = f"side = 'item' AND n_ratings > {_WORTH_SUMMING * n_blocks}"
     heavy = materialize(_rating_counts(ratings).where(f"n_ratings > {hot} OR {popular}"))
-    sides = heavy.select("side").distinct().collect()
-    return {side: heavy.where(F.col("side") == side).select("id") for (side,) in sides}
+    totals = heavy.groupBy("side").agg(F.count("*"), F.sum("n_ratings")).collect()
+    sizes = {side: size for side, *size in totals}
+    (n_users, by_users), (n_items, of_items) = (sizes.get(side, (0, 0)) for side in _OTHER_SIDE)
+    kept = n_items * _WORTH_SUMMING * n_blocks + min(by_users, n_users * n_items)
+    ids = {side: heavy.where(F.col("side") == side).select("id") for side in sizes}
+    return ids, max(of_items - kept, 0)
 
 
 def _entries(ratings: DataFrame, heavy: dict[str, DataFrame], side: str) -> DataFrame:
@@ -123,14 +130,17 @@ def _entries(ratings: DataFrame, heavy: dict[str, DataFrame], side: str) -> Data
     return entries.union(announced)
 
 
-def _arranged(entries: DataFrame, n_blocks: int, partitions: int) -> Side:
-    blocks = {"block": block_of("id", n_blocks), "other_block": block_of("other_id", n_blocks)}
+def _arranged(entries: DataFrame, n_blocks: int, n_others: int, wave: int) -> Side:
+    """One side in `n_blocks` blocks, which send to the `n_others` blocks of the other side."""
+    # Spark would not keep to a single partition, but shuffle the ratings again in every step.
+    partitions = max(min(n_blocks, max(wave, _OWN_TASKS)), 2)
+    blocks = {"block": block_of("id", n_blocks), "other_block": block_of("other_id", n_others)}
     placed = entries.withColumns(blocks)
 
     # Unlike `applyInArrow`, an aggregate keeps the partitioning, so no block is shuffled again.
     @F.arrow_udf("binary")
     def pack(parcels: pa.Array) -> bytes:
-        return arrange(open_parcels(pa.table({"parcel": parcels})), n_blocks)["content"][0].as_py()
+        return arrange(open_parcels(pa.table({"parcel": parcels})), n_others)["content"][0].as_py()
 
     packed = (
         map_batches(placed, wrap_parcels, "block INT, parcel BINARY", merged=True)

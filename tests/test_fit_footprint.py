@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.jobs import retraining
-from reelwise.kernels.least_squares import open_parcels, wrap_parcels
+from reelwise.kernels.least_squares import Block, open_parcels, wrap_parcels
 from reelwise.operators import alternating, baselines, relational, tuning
 from reelwise.operators.blocks import RatingBlocks
 from reelwise.scratch import RecentTables, shuffles_released
@@ -168,3 +168,15 @@ def test_arranging_blocks_shuffles_the_ratings_once(spark, ratings):
     with shuffles_left(spark) as left:
         assert sorted(row.block for row in packed.collect()) == [0, 1, 2, 3]
     assert len(left) == 1
+
+
+def test_movies_get_no_blocks_for_the_ratings_that_are_summed_elsewhere(spark):
+    ratings = spark.range(20_000).selectExpr(
+        "id DIV 10 AS user_id", "if(id % 10 < 6, id % 10, id) AS item_id", "id % 7 / 2 AS rating"
+    )
+    with settings(spark, {"spark.reelwise.ratings_per_block": "5000"}):
+        blocks = RatingBlocks(ratings)
+    assert (blocks.users.n_blocks, blocks.items.n_blocks) == (4, 2)
+    packed = blocks.items.packed.toArrow()
+    held = [Block.load(packed[row : row + 1]).held.sizes.sum() for row in range(len(packed))]
+    assert sum(held) == 8000 and max(held) <= 5000
