@@ -10,10 +10,11 @@ import pytest
 from reelwise.jobs import layout, lists
 from reelwise.kernels.arrays import polar
 from reelwise.operators.evaluation import error_summary
+from reelwise.operators.model import FactorModel
 from reelwise.operators.nearest import closest_directions
 from reelwise.operators.recommend import Recommender, rated_by
 from reelwise.operators.requests import list_answers
-from reelwise.operators.search import search_demand, search_titles
+from reelwise.operators.search import search_demand, search_titles, search_with_predictions
 from reelwise.operators.statistics import user_stats
 from reelwise.plans.inputs import SiteData
 from reelwise.plans.recommendations import export_recommendations_json
@@ -158,3 +159,15 @@ def test_finding_what_some_users_rated_does_not_shuffle_the_history(spark):
         rated = rated_by(spark.range(10).toDF("user_id"), history)
         assert sorted(rated.collect()) == sorted(history.where("user_id < 10").collect())
     assert sum(left.values()) < 20_000
+
+
+def test_searching_does_not_shuffle_the_vectors_of_other_users(spark, searched):
+    searches = searched[0].selectExpr("*", "user_id AS request_id")
+    catalog = searched[1].where("item_id < 50")
+    users = spark.range(200_000).selectExpr("id AS user_id", "array(double(id)) AS features")
+    model = FactorModel(users, catalog.selectExpr("item_id", "array(2D) AS features"), 1)
+    stats = catalog.selectExpr("item_id", "1L AS rating_count")
+    with shuffles_left(spark) as left:
+        results = search_with_predictions(searches, catalog, stats, model)
+        assert [row.prediction - 2 * row.user_id for row in results.collect()] == [0] * 100
+    assert sum(left.values()) < 200_000
