@@ -209,10 +209,11 @@ def send_block(packed: pa.Table, vectors: pa.Table) -> pa.Table:
 
 
 def seed_blocks(packed: pa.RecordBatch, rank: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Like `send_block`, for blocks that start from `random_vectors`."""
+    """Like `send_block`, for `random_vectors`. Only their ids travel, and receivers draw them."""
     for row in range(len(packed)):
         block = Block.load(packed[row : row + 1])
-        yield from _bundles(block, random_vectors(block.ids, rank, seed)).to_batches()
+        features = random_vectors(block.ids, rank, seed)
+        yield from _bundles(block, features, block.ids, seed).to_batches()
 
 
 def random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
@@ -266,7 +267,10 @@ def _counterparts(block: Block, bundles: list[pa.Table], rank: int) -> np.ndarra
     vectors = np.empty((block.n_light_others + len(block.named_others), rank))
     ids, named, end = [_ids(bundle, "ids") for bundle in bundles], [], 0
     for bundle, names in zip(bundles, ids):
-        sent = _doubles(bundle, "vectors").reshape(-1, rank)
+        sent = _doubles(bundle, "vectors")
+        if (seed := bundle["seed"][0].as_py()) is not None:
+            sent = random_vectors(sent.view(np.int64), rank, seed)
+        sent = sent.reshape(-1, rank)
         n_light = len(sent) - len(names)
         vectors[end : end + n_light] = sent[:n_light]
         named.append(sent[n_light:].copy())
@@ -277,10 +281,13 @@ def _counterparts(block: Block, bundles: list[pa.Table], rank: int) -> np.ndarra
     return vectors
 
 
-def _bundles(block: Block, features: np.ndarray, stand_ins: np.ndarray | None = None) -> pa.Table:
+def _bundles(
+    block: Block, features: np.ndarray, stand_ins: np.ndarray | None = None, seed: int | None = None
+) -> pa.Table:
     """One row per block of the other side, so that few rows are shuffled.
 
-    `stand_ins` has a 64-bit integer per id, to take the place of its vector.
+    `stand_ins` has a 64-bit integer per id, to take the place of its vector. With a `seed`, those
+    are the ids themselves.
     """
     rank, sent = features.shape[1], features if stand_ins is None else stand_ins
     rows, columns = np.triu_indices(rank)
@@ -297,6 +304,7 @@ def _bundles(block: Block, features: np.ndarray, stand_ins: np.ndarray | None =
             "block": pa.array(list(block.routes), pa.int32()),
             "source": pa.array([block.number] * len(routes), pa.int32()),
             "rank": pa.array([rank] * len(routes), pa.int32()),
+            "seed": pa.array([seed] * len(routes), pa.int64()),
             "ids": [block.ids[block.is_heavy].tobytes()] * len(routes),
             "vectors": [_in_planes(sent.take(own, axis=0)) for own, _ in routes],
             "heavy_ids": [block.heavy_others[others].tobytes() for _, others in routes],

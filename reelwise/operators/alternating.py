@@ -35,7 +35,8 @@ from reelwise.runtime import fits_broadcast, local_table, map_batches
 from reelwise.scratch import RecentTables, materialize, shuffles_released
 
 _BUNDLES = (
-    "block INT, source INT, rank INT, ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
+    "block INT, source INT, rank INT, seed BIGINT, "
+    "ids BINARY, vectors BINARY, heavy_ids BINARY, sums BINARY"
 )
 _KEPT = "vectors BINARY, outline BINARY"
 _SOLVED = "id BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>, squared_error DOUBLE, loss DOUBLE"

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.jobs import retraining
-from reelwise.kernels.least_squares import Block, open_parcels, wrap_parcels
+from reelwise.kernels.least_squares import Block, open_parcels, random_vectors, wrap_parcels
 from reelwise.operators import alternating, baselines, relational, tuning
 from reelwise.operators.blocks import RatingBlocks
 from reelwise.scratch import RecentTables, shuffles_released
@@ -180,3 +180,14 @@ def test_movies_get_no_blocks_for_the_ratings_that_are_summed_elsewhere(spark):
     packed = blocks.items.packed.toArrow()
     held = [Block.load(packed[row : row + 1]).held.sizes.sum() for row in range(len(packed))]
     assert sum(held) == 8000 and max(held) <= 5000
+
+
+def test_starting_vectors_are_drawn_where_they_are_needed(spark):
+    ratings = spark.range(5000).selectExpr("id % 50 user_id", "id - 9 item_id", "id / 999 rating")
+    blocks, ids = RatingBlocks(ratings), np.arange(5000) - 9
+    start = alternating.random_bundles(blocks, 8, 5)
+    drawn = random_vectors(ids, 8, 5)
+    assert start.toArrow().nbytes < drawn.nbytes / 8
+    solved = alternating.Solver(8, 0.1).solve(blocks.users, start).collect()
+    expected = brute_force.best_vectors(ratings.collect(), dict(zip(ids.tolist(), drawn)))
+    brute_force.assert_same_vectors({row.id: row.features for row in solved}, expected, 1e-10)
