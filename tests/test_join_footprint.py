@@ -171,3 +171,15 @@ def test_searching_does_not_shuffle_the_vectors_of_other_users(spark, searched):
         results = search_with_predictions(searches, catalog, stats, model)
         assert [row.prediction - 2 * row.user_id for row in results.collect()] == [0] * 100
     assert sum(left.values()) < 200_000
+
+
+def test_long_texts_are_matched_with_one_shuffle_of_the_titles(spark):
+    catalog = spark.range(2000).selectExpr("id item_id", "'Episode ' || sha2(hex(id), 512) title")
+    titles = [row.title for row in catalog.collect()]
+    texts = [titles[0][:size] for size in (8, 9, 64, 73, 136)] + [titles[1][5:], titles[0] + "!"]
+    searches = local_table(spark, list(enumerate(texts)), "user_id BIGINT, search_text STRING")
+    with shuffles_left(spark) as left:
+        demand = search_demand(searches, catalog)
+        counts = {row.search_text: row.n_matches for row in demand.collect()}
+    assert counts == {text: sum(text in title for title in titles) for text in texts}
+    assert sum(left.values()) < 1.5 * sum(map(len, titles))
