@@ -41,7 +41,8 @@ def fold_in(store: Store, inbox: str, data_dir: str, interval: str | None) -> St
     """Refresh senders' lists from the stored movie vectors, without retraining."""
     data = SiteData(store.spark, data_dir)
     fixed = data.basis, data.item_vectors
-    return recommendations.fold_in_updates(_changes(store, inbox), store, *fixed, interval)
+    index = recommendations.FoldInIndex(*fixed)
+    return recommendations.fold_in_updates(_changes(store, inbox), store, index, interval)
 
 
 def score_updates(store: Store, inbox: str, data_dir: str, interval: str | None) -> StreamingQuery:

@@ -56,6 +56,18 @@ def shuffles_left(spark):
             sizes[file.name.split("_")[1]] += file.stat().st_size
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def relay(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(relay, rows.schema), reads
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt dies after handing some of them on."""
 

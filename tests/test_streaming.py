@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,14 @@ from reelwise.jobs.lists import read_lists
 from reelwise.jobs.models import load_model
 from reelwise.operators.rated import RatedPairs
 from reelwise.plans import feeds, sql
+from reelwise.plans.inputs import SiteData
 from reelwise.plans.ratings import UPSERT_RATINGS_SQL
 from reelwise.sources import store as store_module
+from reelwise.sources.tables import stream_table
 from reelwise.streaming import monitoring, ratings, recommendations, words
 from tests.support import brute_force, tables
 from tests.support.comparison import assert_matches_sql, bag
-from tests.support.sessions import physical_plan
+from tests.support.sessions import counting_reads, physical_plan
 
 ROWS = tables.odd_rows()
 
@@ -186,8 +189,7 @@ def test_each_change_is_answered_by_the_first_model_that_includes_it(feed, clust
     assert bag(version.read(recommendations.RATE_RESPONSES)) == expected
 
 
-def test_folding_in_ends_with_the_lists_of_the_final_profiles(feed, odd_dir):
-    final = feed.replay(feeds.fold_in, "rating_updates")
+def assert_lists_are_folded_in(final, odd_dir):
     items = brute_force.stored_vectors(odd_dir, "item")
     profiles = brute_force.latest_changes(odd_dir)
     expected = brute_force.top_k(
@@ -201,6 +203,23 @@ def test_folding_in_ends_with_the_lists_of_the_final_profiles(feed, odd_dir):
     brute_force.assert_same_ranking(ranked, expected)
 
 
+def test_folding_in_ends_with_the_lists_of_the_final_profiles(feed, odd_dir):
+    assert_lists_are_folded_in(feed.replay(feeds.fold_in, "rating_updates"), odd_dir)
+
+
+def test_folding_in_resumes_without_reading_the_history_again(spark, feed, odd_dir):
+    data = SiteData(spark, odd_dir)
+    history, reads = counting_reads(data.history)
+    index = recommendations.FoldInIndex(replace(data.basis, history=history), data.item_vectors)
+    for_the_index = reads.value
+    for part in range(2):
+        feed.land("rating_updates", part, 2)
+        changes = stream_table(spark, str(feed.inbox), "rating_updates")
+        recommendations.fold_in_updates(changes, feed.store, index).awaitTermination()
+    assert reads.value == for_the_index > 0
+    assert_lists_are_folded_in(feed.store.latest(), odd_dir)
+
+
 def test_one_sender_costs_one_bucket_of_the_history(spark):
     history = spark.range(2000).selectExpr("id % 100 AS user_id", "id % 7 AS item_id")
     rated = RatedPairs(history, spark.range(3).toDF("item_id")).of(spark.range(1).toDF("user_id"))
