@@ -4,7 +4,9 @@ Each batch is reduced to a summary that merges with earlier ones in any order. T
 ordinary batch queries, which pre-aggregate hot keys and split skewed joins.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,7 @@ from reelwise.operators.model import FactorModel
 from reelwise.operators.ratings import usable
 from reelwise.operators.relational import top_per_group
 from reelwise.operators.statistics import eligible_items
+from reelwise.runtime import fits_broadcast
 from reelwise.sources.store import Draft, Store, Table, regrouped
 from reelwise.streaming.sink import publish_batches, unlogged
 
@@ -73,22 +76,35 @@ def track_eligible_items(
     A movie's state is its count and its `min_ratings` earliest times, however often it is rated.
     """
 
-    def combine(support: DataFrame) -> DataFrame:
+    def combine(support: DataFrame, *more: Column) -> DataFrame:
         times = F.sort_array(F.flatten(F.collect_list("earliest")))
         return support.groupBy("item_id").agg(
             F.sum("rating_count").alias("rating_count"),
             F.slice(times, 1, min_ratings).alias("earliest"),
+            *more,
         )
 
     item_support = Table("item_support", merge=regrouped(combine))
 
+    def add_support(draft: Draft, summary: DataFrame) -> DataFrame:
+        """Store a batch's summary, and return the whole state of the movies in it."""
+        if not draft.has(item_support):
+            return draft.add(item_support, summary)
+        earlier = draft.read(replace(item_support, merge=None))
+        added = draft.add(item_support, summary)
+        # A join saves shuffling only as a broadcast. Otherwise a flag finds the batch's movies.
+        if fits_broadcast(ids := added.select("item_id")):
+            earlier = earlier.join(ids, "item_id", "left_semi")
+        flagged = added.withColumn("touched", F.lit(True))
+        both = earlier.unionByName(flagged, allowMissingColumns=True)
+        return combine(both, F.bool_or("touched").alias("touched")).where("touched").drop("touched")
+
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         counts = batch.groupBy("item_id").agg(F.count("*").alias("rating_count"))
         first = top_per_group(batch, "item_id", [F.asc_nulls_last("rated_at")], min_ratings)
         earliest = F.sort_array(F.collect_list("rated_at")).alias("earliest")
         times = first.groupBy("item_id").agg(earliest)
-        touched = draft.add(item_support, counts.join(times, "item_id"))
-        current = draft.read(item_support).join(touched, "item_id", "left_semi")
+        current = add_support(draft, counts.join(times, "item_id"))
         dated = current.withColumn("eligible_at", F.get("earliest", min_ratings - 1))
         draft.add(ELIGIBLE_ITEMS, eligible_items(dated.drop("earliest"), catalog, min_ratings))
 

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -17,12 +18,13 @@ from reelwise.operators.rated import RatedPairs
 from reelwise.plans import feeds, sql
 from reelwise.plans.inputs import SiteData
 from reelwise.plans.ratings import UPSERT_RATINGS_SQL
+from reelwise.runtime import local_table
 from reelwise.sources import store as store_module
 from reelwise.sources.tables import stream_table
 from reelwise.streaming import monitoring, ratings, recommendations, words
 from tests.support import brute_force, tables
 from tests.support.comparison import assert_matches_sql, bag
-from tests.support.sessions import counting_reads, physical_plan
+from tests.support.sessions import counting_reads, physical_plan, settings
 
 ROWS = tables.odd_rows()
 
@@ -127,6 +129,42 @@ def test_late_ratings_move_eligibility_earlier(feed, odd_dir):
     assert [tuple(row.values()) for row in rows] == expected
 
 
+@pytest.mark.parametrize(("threshold", "scans"), [("-1", [1, 2, 2]), ("10m", [1, 3, 3])])
+def test_a_batch_republishes_only_its_movies_in_few_scans(
+    spark, feed, monkeypatch, threshold, scans
+):
+    early, middle, late = (datetime(2020, 1, day, tzinfo=timezone.utc) for day in (1, 2, 3))
+    batches = [
+        [(1, late), (1, late), (2, middle), (2, late), (3, None), (4, early), (None, early)],
+        [(None, early), (None, None)],
+        [(2, early), (3, early), (4, early), (5, early)],
+    ]
+    titles = [(1, "Idle"), (2, "Moved"), (3, None), (5, "Short")]
+    catalog = local_table(spark, titles, "item_id BIGINT, title STRING")
+    eligible_items, plans = monitoring.eligible_items, []
+
+    def recording(current, *arguments):
+        plans.append(physical_plan(current))
+        return eligible_items(current, *arguments)
+
+    monkeypatch.setattr(monitoring, "eligible_items", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for part, batch in enumerate(batches):
+            rows = [(7, item, 4.0, time) for item, time in batch]
+            tables.write_table(feed.inbox / f"{part}.parquet", "ratings", rows)
+            arrivals = stream_table(spark, str(feed.inbox), "ratings")
+            query = monitoring.track_eligible_items(arrivals, feed.store, catalog, min_ratings=2)
+            query.awaitTermination()
+
+    final = feed.store.latest()
+    rows = final.read(monitoring.ELIGIBLE_ITEMS).toArrow().sort_by("item_id").to_pylist()
+    expected = [(1, "Idle", 2, late), (2, "Moved", 3, middle), (3, None, 2, None)]
+    assert [tuple(row.values()) for row in rows] == expected
+    last_part = spark.read.parquet(final.folders(monitoring.ELIGIBLE_ITEMS)[-1])
+    assert bag(last_part, "item_id") == Counter([(2,), (3,)])
+    assert [plan.count("Location: ") for plan in plans] == scans
+
+
 def test_each_rating_file_counts_once(feed):
     # The files, with their unreadable line, are made up.
     small, complete = feed.inbox / "small", feed.inbox / "complete"
