@@ -87,7 +87,9 @@ def export_recommendations_json(
 ) -> DataFrame:
     """Export one JSON document per user, and read back each list with the ten titles shown."""
     data = SiteData(spark, data_dir)
-    documents = lists.export_lists(Store(spark, store_dir), data.lists, data.user_vectors.count())
+    documents = lists.export_lists(
+        Store(spark, store_dir), data.lists, data.user_vectors.count(), made_by=data.recommender
+    )
     return documents.select(
         "user_id",
         F.size("recommendations").alias("n_items"),

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -101,6 +102,34 @@ def test_a_large_export_is_compressed_and_has_the_same_documents(
     assert stored == {row.user_id: json.loads(row.payload) for row in plain}
 
 
+@pytest.mark.parametrize("are_few", [True, False], ids=["few movies", "many movies"])
+def test_a_large_export_shuffles_titles_only_if_they_are_too_many_to_broadcast(
+    spark, store, monkeypatch, are_few
+):
+    columns = "id item_id", "nullif(string(id), '2') title", "25 + id rating_count"
+    movies = spark.range(3).selectExpr(*columns, "array(id / 2) features")
+    users = spark.range(2).selectExpr("id user_id", "array(1D) features")
+    pairs = [(0, 1), (0, 1), (0, None), (None, 2)]
+    rated = local_table(spark, pairs, "user_id BIGINT, item_id BIGINT")
+    recommender = Recommender(movies, movies.drop("features"))
+    entries = recommender.recommend(users, rated, k=2)
+    list_documents, shuffled = lists.list_documents, []
+
+    def recording(rows):
+        shuffled.extend(re.findall(r"\) Exchange\nInput .*", physical_plan(rows)))
+        return list_documents(rows)
+
+    monkeypatch.setattr(lists, "list_documents", recording)
+    monkeypatch.setattr(lists, "DOCUMENTS_PER_TASK", 1)
+    with settings(spark, {"spark.reelwise.broadcast_vectors": "3" if are_few else "2"}):
+        documents = lists.export_lists(store, entries, 2, made_by=recommender)
+    assert shuffled and any("title#" in exchange for exchange in shuffled) != are_few
+    assert sorted(documents.collect()) == [
+        (0, [None, "0"], [(2, None, 1.0, 27), (0, "0", 0.0, 25)]),
+        (1, [None, "1"], [(2, None, 1.0, 27), (1, "1", 0.5, 26)]),
+    ]
+
+
 def test_serving_does_not_shuffle_the_lists_that_nobody_asked_for(spark):
     entries = spark.range(200_000).selectExpr("id DIV 2 AS user_id", "xxhash64(id) AS item_id")
     asked = spark.range(10).selectExpr("id AS request_id", "int(nullif(id % 5, 0)) AS user_id")
